@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures
 from tallyline.functions.calendar import day_literal
 from tallyline.functions.profiles import source_claim
-from tallyline.operators.filters import having
+from tallyline.operators.filters import between_days, having
 from tallyline.operators.joins import HOT_KEY_ROWS, Salting
 from tallyline.plans.lineage import checkpointed
 
@@ -34,9 +34,10 @@ def cohort_retention(feed: DataFrame, cohort_date: date, by: str = "source") ->
     a user was active earlier under another value; ``retention_matrix`` has neither effect.
     """
     known = having(feed, "user_id", "time")
-    visits = known.select("user_id", by, F.to_date("time").alias("date")).distinct()
-    starts = visits.groupBy("user_id", by).agg(F.min("date").alias("start"))
+    starts = between_days(known, None, cohort_date).groupBy("user_id", by)
+    starts = starts.agg(F.min(F.to_date("time")).alias("start"))
     members = starts.where(F.col("start") == day_literal(cohort_date))
+    visits = known.select("user_id", by, F.to_date("time").alias("date")).distinct()
     user_days = visits.groupBy("user_id", "date").count()
     curve = members.join(user_days, "user_id").groupBy(by, F.datediff("date", "start").alias("days"))
     peak = F.max("active").over(Window.partitionBy(by))

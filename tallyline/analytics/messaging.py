@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import seconds_between
 from tallyline.operators import graphs
-from tallyline.operators.filters import having
 from tallyline.operators.ranking import exact_median
 from tallyline.operators.timelines import latest_before
 from tallyline.plans.lineage import checkpointed
@@ -56,7 +55,7 @@ def replies(messages: DataFrame) -> DataFrame:
     """
     from_a = F.col("from_a")
     turns = latest_before(
-        by_pair(having(messages, "time")).distinct(),
+        by_pair(messages),
         PAIR,
         tie_break=~from_a,
         marks={"last_a": from_a, "last_b": ~from_a},

@@ -86,9 +86,9 @@ def engagement_decay(feed: DataFrame) -> DataFrame:
 
 
 def reactions(feed: DataFrame) -> DataFrame:
-    """The distinct views and likes whose user, post and time are known."""
+    """The views and likes whose user, post and time are known."""
     known = having(feed, "user_id", "post_id", "time").where(measures.is_view() | measures.is_like())
-    return known.select("user_id", "post_id", "action", "time").distinct()
+    return known.select("user_id", "post_id", "action", "time")
 
 
 def attribute_likes(feed: DataFrame) -> DataFrame:

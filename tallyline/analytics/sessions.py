@@ -18,14 +18,12 @@ def feed_sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Sessions are found among time slots rather than among events, and the events' sums join them
     slot by slot. An account that never pauses is thus spread over all tasks.
     """
-    slot_posts = (
-        having(feed, "user_id", "time")
-        .withColumn("slot", spell_slot("time", gap))
-        .groupBy("user_id", "slot", "post_id")
-        .agg(*extent("time", "time"), F.count("*").alias("events"), measures.views(), measures.likes())
-    )
-    slots = slot_posts.groupBy("user_id", "slot").agg(*extent())
+    slotted = having(feed, "user_id", "time").withColumn("slot", spell_slot("time", gap))
+    slots = slotted.groupBy("user_id", "slot").agg(*extent("time", "time"))
     numbered = number_spells(slots, ["user_id"], gap, "session_no")
+    slot_posts = slotted.groupBy("user_id", "slot", "post_id").agg(
+        *extent("time", "time"), F.count("*").alias("events"), measures.views(), measures.likes()
+    )
     return (
         slot_posts.join(numbered.select("user_id", "slot", "session_no"), ["user_id", "slot"])
         .groupBy("user_id", "session_no")

@@ -54,13 +54,13 @@ class PageStore:
         """Take over pages, unique by collection and key, that were collected elsewhere."""
         new = pages.join(self.pages().select(*PAGE_ID), PAGE_ID, "left_anti")
         new = new.withColumn("fetch_id", F.lit(None).cast(LONG))
-        self._table.add(uuid.uuid4().hex, new, rescan=True)
+        self._table.add(uuid.uuid4().hex, new, self._table.sizes_of(pages))
 
     def add(self, choices: DataFrame, fetches: DataFrame, collection: str) -> None:
         """Store the one ``fetch_id`` chosen per ``page_key``, unless the key is already there."""
         new = written(unstored(choices, self.pages(), collection), "new-pages")
-        pages = fetches.select("fetch_id", "url", "html").join(new, "fetch_id")
-        self._table.add(uuid.uuid4().hex, pages.withColumn("collection", F.lit(collection)), rescan=True)
+        pages = fetches.select("fetch_id", "url", "html", F.lit(collection).alias("collection"))
+        self._table.add(uuid.uuid4().hex, pages.join(new, "fetch_id"), self._table.sizes_of(new))
 
     def offer(self, fetches: DataFrame, collection: str) -> None:
         """Store the earliest usable fetch of each key that is new to the collection."""
@@ -89,7 +89,7 @@ class PageStore:
             mended = fetches.select("fetch_id", "url", "html").join(places, "fetch_id")
             return _named(stored).join(repairs, PAGE_ID, "left_anti").unionByName(mended)
 
-        self._table.rewrite(f"repair-{uuid.uuid4().hex}", self._table.partitions_of(repairs), mend)
+        self._table.rewrite(f"repair-{uuid.uuid4().hex}", self._table.sizes_of(repairs), mend)
 
 
 def _named(stored: DataFrame) -> DataFrame:

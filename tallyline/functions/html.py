@@ -15,15 +15,17 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Runs of plain characters are atomic groups, (?>[^<]*), which Java scans faster than [^<]*+.
 _NAME_END = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+>"""
-_ANY_TAG = rf"</?[a-z]{_TAG_REST}"
-_UNSEEN = (
-    r"<!--.*?(?:-->|\z)|<[!?][^>]*+>?"
-    rf"|<script{_NAME_END}{_TAG_REST}.*?(?:</script{_NAME_END}[^>]*+>|\z)"
-    rf"|<style{_NAME_END}{_TAG_REST}.*?(?:</style{_NAME_END}[^>]*+>|\z)"
+_VALUE = r"""(?:"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
+_TAG_REST = rf"(?>[^>=]*)(?:=(?>\s*){_VALUE}[^>=]*)*+>"
+_COMMENT = r"!--.*?(?:-->|\z)|[!?][^>]*>?"
+_SCRIPT, _STYLE = (
+    rf"{name}{_NAME_END}{_TAG_REST}(?>[^<]*)(?:<(?!/{name}{_NAME_END})[^<]*)*+"
+    for name in ("script", "style")
 )
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_AFTER_BRACKET = rf"/[a-z]{_TAG_REST}|{_SCRIPT}|{_STYLE}|[a-z]{_TAG_REST}|{_COMMENT}"
+_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 _CELL = "td|th"
 
@@ -34,7 +36,7 @@ def _tag(names: str) -> str:
 
 def _up_to(names: str) -> str:
     """All markup before the next real tag with one of the names."""
-    return rf"(?:[^<]++|(?!<(?:{names}){_NAME_END})(?:{_UNSEEN}|{_ANY_TAG}|<(?!/?[a-z])))*+"
+    return rf"(?>[^<]*)(?:<(?!(?:{names}){_NAME_END})(?:{_AFTER_BRACKET}|(?!/?[a-z]))[^<]*)*+"
 
 
 def _scan(markup: Column, names: str, stop_names: str | None = None) -> Column:
@@ -100,7 +102,7 @@ def has_class(element: Column, name: str) -> Column:
 
 def text(markup: Column) -> Column:
     """What a reader sees: no tags, comments or scripts, entities decoded, no outer white space."""
-    visible = F.regexp_replace(markup, rf"(?is){_UNSEEN}|{_ANY_TAG}|</?[a-z].*", "")
+    visible = F.regexp_replace(markup, rf"(?is)<(?:{_AFTER_BRACKET}|/?[a-z].*)", "")
     return F.regexp_replace(unescape(visible), r"(?U)\A\s++|(?<!\s)\s++\z", "")
 
 

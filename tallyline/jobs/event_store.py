@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from tallyline.plans.parallelism import concurrently
 from tallyline.sources.inputs import INPUTS, checked
-from tallyline.sources.tables import BatchLog, ByDay, ByHash
+from tallyline.sources.tables import BatchLog, ByDay
 
 
 class EventStore:
     """The stored table of one kind of event under ``root``, and its quarantine.
 
-    The table's folder is an ordinary input for every other job.
+    ``root`` is an ordinary data folder for every other job and named query.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str) -> None:
         self.name = name
-        self.events = BatchLog(spark, f"{root}/{name}", INPUTS[name], ByDay(of="time"))
-        self.quarantine = BatchLog(spark, f"{root}/{name}_quarantine", INPUTS[name], ByHash("time", 1))
+        by_day = ByDay(of="time")
+        self.events = BatchLog(spark, f"{root}/{name}.parquet", INPUTS[name], by_day)
+        self.quarantine = BatchLog(spark, f"{root}/quarantine/{name}", INPUTS[name], by_day)
 
     def land(self, delivery: str, rows: DataFrame) -> None:
         """Store a delivery once, every row unchanged; rows without time go to the quarantine.
@@ -28,12 +29,13 @@ class EventStore:
         rows = checked(rows, self.name)
         if self.events.has_applied(delivery):
             return
-        timed = F.isnotnull("time")
+        days = self.events.sizes_of(rows)
+        untimed = {None: days.pop(None)} if None in days else {}
         concurrently(
             rows.sparkSession,
             [
-                lambda: self.events.add(delivery, rows.where(timed), rescan=True),
-                lambda: self.quarantine.add(delivery, rows.where(~timed)),
+                lambda: self.events.add(delivery, rows.where(F.isnotnull("time")), days),
+                lambda: self.quarantine.add(delivery, rows.where(F.isnull("time")), untimed),
             ],
         )
         self.events.mark_applied(delivery)

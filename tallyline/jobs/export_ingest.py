@@ -31,14 +31,17 @@ class ExportIngest(StreamJob):
         super().__init__(BatchLog(spark, f"{target}/events", EXPORTED_EVENTS, ByDay(of="time")))
         self.quarantine = BatchLog(spark, f"{target}/quarantine", REJECTED_LINES, ByHash("reason", 1))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return exports.validate(stream)
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         is_valid = F.isnull("reason")
-        with cached(exports.validate(rows)) as lines:
+        with cached(rows) as lines:
             concurrently(
                 rows.sparkSession,
                 [
-                    lambda: self.table.add(batch, lines.where(is_valid), rescan=True),
-                    lambda: self.quarantine.add(batch, lines.where(~is_valid), rescan=True),
+                    lambda: self.table.add(batch, lines.where(is_valid)),
+                    lambda: self.quarantine.add(batch, lines.where(~is_valid)),
                 ],
             )
 

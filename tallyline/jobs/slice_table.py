@@ -75,10 +75,10 @@ def merge_late_events(
     inputs = _checked(feed, messages)
     arrivals = inputs[0].select("time", "loaded_at").union(inputs[1].select("time", "loaded_at"))
     arrivals = having(arrivals, "time").where(F.col("loaded_at") >= time_literal(loaded_since))
-    touched = table.partitions_of(arrivals.select(F.to_date("time").alias("event_date")))
+    touched = table.sizes_of(arrivals.select(F.to_date("time").alias("event_date")))
 
     current = checkpointed(daily_slices(*(on_days(events, touched) for events in inputs)))
     changes = checkpointed(slice_changes(table.read(touched), current))
-    changed = table.partitions_of(changes)
+    changed = table.sizes_of(changes)
     table.replace(current.where(F.col("event_date").isin(*map(day_literal, changed))), changed)
     return changes

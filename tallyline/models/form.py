@@ -32,7 +32,7 @@ def team_games(games: DataFrame) -> DataFrame:
         )
 
     sides = F.array(seen_from("home", "away"), seen_from("away", "home"))
-    return decided(games).select("game_id", "season", "game_date", F.inline(sides))
+    return decided(games).select("game_id", "league", "season", "game_date", F.inline(sides))
 
 
 def rolling_predictors(
@@ -59,5 +59,5 @@ def rolling_predictors(
         *(F.avg(name).over(before).alias(f"avg_{name}") for name in statistics),
     )
     at_daybreak = form.where(~F.equal_null("previous_date", "game_date")).drop("previous_date")
-    rows = sides.select("game_id", "side", "won", *_TEAM_DAY).join(at_daybreak, _TEAM_DAY)
-    return rows.select("game_id", "side", "team_id", "won", *at_daybreak.drop(*_TEAM_DAY).columns)
+    described = ["game_id", "league", "season", "game_date", "side", "team_id", "won"]
+    return sides.join(at_daybreak, _TEAM_DAY).select(*described, *at_daybreak.drop(*_TEAM_DAY).columns)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.analytics.posts import reactions
 from tallyline.functions import measures
 from tallyline.functions.calendar import time_literal
 from tallyline.models.logistic import LogisticModel, quality
@@ -14,23 +15,21 @@ from tallyline.plans.lineage import checkpointed, written
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
 
-PREDICTORS = ("user_log_odds", "post_log_odds", "years_over_typical")
+PREDICTORS = ("user_log_odds", "post_log_odds")
 TRAINING_SPAN = timedelta(days=14)
 
 # Every user and post starts as if seen ten times and liked twice, which tames short records.
 _PRIOR_LIKED, _PRIOR_PASSED = 2, 8
-_TYPICAL_AGE, _PLAUSIBLE_AGES = 30, (5, 100)
 
 
 def viewed_pairs(feed: DataFrame) -> DataFrame:
-    """Per user and viewed post: when it was first viewed and first liked, and the viewer's age."""
-    time = F.col("time")
-    pairs = having(feed, "user_id", "post_id", "time").groupBy("user_id", "post_id").agg(
-        F.min(F.when(measures.is_view(), F.struct(time, "age"))).alias("view"),
-        F.min(F.when(measures.is_like(), time)).alias("liked_at"),
+    """Per user and viewed post: when it was first viewed, and when first liked if ever."""
+    pairs = reactions(feed).groupBy("user_id", "post_id")
+    pairs = pairs.agg(
+        F.min(F.when(measures.is_view(), F.col("time"))).alias("viewed_at"),
+        F.min(F.when(measures.is_like(), F.col("time"))).alias("liked_at"),
     )
-    viewed = having(pairs, "view")
-    return viewed.select("user_id", "post_id", F.col("view.time").alias("viewed_at"), "liked_at", "view.age")
+    return having(pairs, "viewed_at")
 
 
 def _liked_before(day: date) -> Column:
@@ -38,15 +37,17 @@ def _liked_before(day: date) -> Column:
 
 
 def _with_predictors(views: DataFrame, pairs: DataFrame, known_before: date) -> DataFrame:
-    """Describe views by the record that their user and their post had before a day."""
+    """Describe views by the record that their user and their post had before a day.
+
+    The log-odds are relative to the prior, so a user or post without a record counts as 0.
+    """
     record = pairs.where(F.col("viewed_at") < time_literal(known_before))
     liked = _liked_before(known_before)
     odds = (F.count_if(liked) / _PRIOR_LIKED + 1) / (F.count_if(~liked) / _PRIOR_PASSED + 1)
     for subject in ("user", "post"):
         rates = record.groupBy(f"{subject}_id").agg(F.log(odds).alias(f"{subject}_log_odds"))
         views = lookup(views, rates, f"{subject}_id", "left")
-    age = F.col("age")
-    return views.withColumn("years_over_typical", F.when(age.between(*_PLAUSIBLE_AGES), age - _TYPICAL_AGE))
+    return views
 
 
 def train(pairs: DataFrame, cutoff: date) -> LogisticModel:

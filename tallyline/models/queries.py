@@ -15,7 +15,8 @@ from tallyline.sources.inputs import load, load_events
 
 def team_rolling_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's averages over its last ten games, before every game."""
-    return form.rolling_predictors(load(spark, data_dir, "game_results"))
+    predictors = form.rolling_predictors(load(spark, data_dir, "game_results"))
+    return predictors.drop("league", "season", "game_date")
 
 
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

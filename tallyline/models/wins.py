@@ -28,8 +28,7 @@ def matchups(games: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFr
     All come from earlier dates. A lead in form is weighted by the length of the shorter history,
     so that one lucky opening game says little; a lead that is unknown is 0.
     """
-    played = form.decided(games).select("game_id", "league", "season", "game_date", "home_won")
-    sides = form.rolling_predictors(games, statistics=_AVERAGED).join(played, "game_id")
+    sides = form.rolling_predictors(games, statistics=_AVERAGED)
     sides = sides.join(ratings.morning_ratings(games), ["league", "team_id", "game_date"], "left")
     evidence = F.min("prior_games") / form.FORM_GAMES
     leads = []
@@ -37,7 +36,8 @@ def matchups(games: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFr
         home, away = (F.max(F.when(F.col("side") == side, F.col(name))) for side in ("home", "away"))
         lead = home - away if name == "rating" else (home - away) * evidence
         leads.append(F.coalesce(lead, F.lit(0.0)).alias(name))
-    return sides.groupBy("game_id", "season", "home_won").agg(*leads)
+    home_won = (F.col("won") == (F.col("side") == "home")).alias("home_won")
+    return sides.groupBy("game_id", "season", home_won).agg(*leads)
 
 
 def select_predictors(games: DataFrame) -> DataFrame:

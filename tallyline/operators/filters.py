@@ -1,4 +1,4 @@
-"""Row filters, written so that they reach the Parquet scan and prune day folders."""
+"""Row filters. Those on days also name ``event_date`` where it exists, to skip whole folders."""
 
 from collections.abc import Collection
 from datetime import date, timedelta

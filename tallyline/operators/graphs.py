@@ -4,9 +4,12 @@ Each iteration ends in the shared folder, so plans stay short and a lost executo
 one iteration. Hubs are met by partial aggregation and by salted joins.
 """
 
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,30 +17,32 @@ from tallyline.operators.joins import HOT_KEY_ROWS, SALT, Salting, lookup
 from tallyline.plans.lineage import checkpointed, written
 from tallyline.plans.parallelism import cached
 
+EDGES_FOR_ONE_TASK = 50_000
 
-def connected_components(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, hot_rows: int = HOT_KEY_ROWS, last_edges: int = EDGES_FOR_ONE_TASK
+) -> DataFrame:
     """Every ``node`` with the smallest node (``component_id``) and the size of its component.
 
     Direction is ignored, and an edge with one null end only declares the other end. The method
     is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves into the
     neighbour with the smallest hash. That shrinks any graph by a constant share, so even a long
-    chain needs only a logarithmic number of iterations, each cheaper than the last.
+    chain needs only a logarithmic number of iterations, each cheaper than the last. When at most
+    ``last_edges`` edges are left, one task unites what remains.
     """
-    ends = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    remaining = written(ends.dropna().distinct(), "edges")
+    remaining = written(_undirected(edges).dropna(), "edges")
     levels = []
-    while True:
+    while not levels or remaining.count() > last_edges:
         moves = checkpointed(_moves(remaining, seed=len(levels)))
-        levels.append(moves)
-        hubs = moves.where(F.col("degree") >= hot_rows).select("node", "degree")
-        remaining = written(_contract(remaining, moves, Salting.of_sizes(hubs)), "edges")
-        if remaining.isEmpty():
-            break
-
-    roots = levels.pop().select("node", F.col("home").alias("root"))
-    for moves in reversed(levels):
-        later = roots.withColumnRenamed("node", "home")
-        joined = lookup(moves.select("node", "home"), later, "home", "left", hot_rows)
+        hubs = Salting.of_sizes(moves.where(F.col("degree") >= hot_rows).select("node", "degree"))
+        homes = moves.select("node", "home")
+        levels.append((homes, hubs))
+        remaining = written(_contract(remaining, homes, hubs), "edges")
+
+    roots = _unite(remaining)
+    for homes, hubs in reversed(levels):
+        joined = replace(hubs, key="home").join(homes, roots.toDF("home", "root"), "left")
         roots = joined.select("node", F.coalesce("root", "home").alias("root"))
     roots = written(roots, "components")
     components = roots.groupBy("root").agg(
@@ -46,6 +51,10 @@ def connected_components(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> Data
     return lookup(roots, components, "root", hot_rows=hot_rows).drop("root")
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst").distinct()
+
+
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's degree and ``home``: whichever of itself and its neighbours hashes lowest."""
     both_ways = F.array(
@@ -65,10 +74,28 @@ def _contract(edges: DataFrame, moves: DataFrame, hubs: Salting) -> DataFrame:
     for end in ("src", "dst"):
         edges = hubs.join(edges.withColumnRenamed(end, "node"), homes)
         edges = edges.drop("node").withColumnRenamed("home", end)
-    between = edges.where(F.col("src") != F.col("dst"))
-    return between.select(
-        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    ).distinct()
+    return _undirected(edges.where(F.col("src") != F.col("dst")))
+
+
+def _unite(few_edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a small graph with the ``root`` of its component, by union-find."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for src, dst in zip(*batch.to_pydict().values()):
+                parents[root(src)] = root(dst)
+        if parents:
+            yield pa.record_batch({"node": list(parents), "root": list(map(root, parents))})
+
+    return few_edges.coalesce(1).mapInArrow(unite, "node long, root long")
 
 
 def page_rank(
@@ -76,34 +103,34 @@ def page_rank(
 ) -> DataFrame:
     """Every ``node`` with its PageRank ``score``; an edge weighs as often as it is listed.
 
-    The scores of nodes without outgoing edges are shared among all nodes, so scores add up to 1.
-    Edges are partitioned once; an iteration moves only one score per node and partial sums.
+    Scores start equal and add up to 1. In each iteration a ``damping`` share of them flows along
+    the edges, and all that does not, for want of edges too, is dealt out equally again. Every
+    such deal spreads in the same way, so one unit per node is followed step by step, and a
+    score is the sum over the steps, each weighted by the deal that is that many iterations old.
+    Edges are partitioned once; a step moves only one number per node and partial sums.
     """
     links = written(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")), "links")
-    senders = links.select(F.col("src").alias("node"), "weight")
-    receivers = links.select(F.col("dst").alias("node"))
-    nodes = senders.unionByName(receivers, allowMissingColumns=True)
-    nodes = written(nodes.groupBy("node").agg(F.sum("weight").alias("outgoing")), "nodes")
-    size = max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(1 / size))
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    steps = [checkpointed(nodes.withColumn("amount", F.lit(1.0)))]
 
     hubs = Salting.measure(links, "src", hot_rows)
-    with cached(hubs.scatter(links).repartition("src", SALT)) as placed:
+    outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = hubs.join(links, outgoing).select("src", "dst", share)
+    with cached(hubs.scatter(shares).repartition("src", SALT)) as placed:
         for _ in range(iterations):
-            shares = scores.dropna().select(
-                F.col("node").alias("src"), (F.col("score") / F.col("outgoing")).alias("share")
-            )
-            flows = placed.join(hubs.replicate(shares), ["src", SALT]).select(
-                F.col("dst").alias("node"), (damping * F.col("share") * F.col("weight")).alias("flow")
-            )
-            received = checkpointed(
-                flows.unionByName(nodes.withColumn("flow", F.lit(0.0)), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.sum("flow").alias("flow"), F.max("outgoing").alias("outgoing"))
-            )
-            unclaimed = 1 - received.agg(F.sum("flow")).scalar()
-            scores = received.withColumn("score", F.col("flow") + unclaimed / size)
-    return scores.select("node", "score")
+            flows = placed.join(hubs.replicate(steps[-1]), ["src", SALT]).groupBy("dst")
+            arrived = flows.agg(F.sum(F.col("amount") * F.col("share")))
+            steps.append(checkpointed(arrived.toDF("src", "amount")))
+
+    spread = reduce(DataFrame.union, (s.withColumn("age", F.lit(n)) for n, s in enumerate(steps)))
+    masses = dict(spread.groupBy("age").sum("amount").collect())
+    deals = []
+    for _ in steps:
+        still_flowing = sum(deal * masses.get(age, 0) for age, deal in enumerate(deals, start=1))
+        deals.insert(0, (1 - still_flowing) / masses.get(0, 1))
+    score = F.sum(F.col("amount") * F.get(F.lit(deals), "age")).alias("score")
+    return spread.groupBy(F.col("src").alias("node")).agg(score)
 
 
 def shortest_depths(edges: DataFrame, seeds: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import interval, slot_start
+from tallyline.operators.filters import having
 
 _BLOCK = timedelta(hours=1)
 _TICK = timedelta(microseconds=1)
@@ -15,13 +16,14 @@ _TICK = timedelta(microseconds=1)
 def latest_before(
     events: DataFrame, keys: Sequence[str], tie_break: Column, marks: Mapping[str, Column]
 ) -> DataFrame:
-    """For each named condition, add the ``time`` of the key's last earlier row that meets it.
+    """The distinct rows, each with the ``time`` of the key's last earlier row per named condition.
 
-    This is an as-of join of a table with itself. Rows are ordered by ``time``, then
-    ``tie_break``; they must be distinct in that order, and keys must not be null. Each hour of
-    a key is searched on its own, and one summary row per hour carries the answer across hours.
+    This is an as-of join of a table with itself. A key's rows are ordered by ``time``, then
+    ``tie_break``; rows without key or time are dropped. Each hour of a key is searched on its
+    own, and one summary row per hour carries the answer across hours.
     """
-    blocks = events.withColumn("_block", slot_start("time", _BLOCK))
+    blocks = having(events.withColumn("_block", slot_start("time", _BLOCK)), *keys, "_block")
+    blocks = blocks.distinct().repartition(*keys, "_block")
     marked = {name: F.when(condition, F.col("time")) for name, condition in marks.items()}
     earlier = (Window.unboundedPreceding, -1)
 

@@ -33,7 +33,8 @@ def validate(lines: DataFrame) -> DataFrame:
     texts = {name: F.get("fields", place) for place, name in enumerate(FEED_EVENT.names)}
     parsed = (
         lines.where(F.col("line") != HEADER)
-        .withColumn("fields", F.split("line", SEPARATOR))
+        # Exploding makes Spark split a line once, not once per field that a later filter tests.
+        .withColumn("fields", F.explode(F.array(F.split("line", SEPARATOR))))
         .withColumns({field.name: _typed(texts[field.name], field) for field in FEED_EVENT})
     )
     reason = F.when(F.size("fields") != len(FEED_EVENT), "field_count")

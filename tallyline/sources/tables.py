@@ -6,7 +6,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +21,7 @@ from tallyline.schemas import DATE, INT, STRING, SchemaError, conform, extended
 from tallyline.sources.files import Folder
 
 Partition = date | int | None
+Sizes = dict[Partition, int]
 
 DEFAULT_BUCKETS = 8
 
@@ -90,9 +91,9 @@ class Table:
         texts = [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
         return [self._parse(text) for text in texts]
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong in: at most one value per day or bucket."""
-        return list(self._sizes(rows))
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        """The partitions that ``rows`` fall in, with their counts: one entry per day or bucket."""
+        return dict(rows.groupBy(self.partitioning.value()).count().collect())
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows, of all partitions or only of the given ones."""
@@ -107,30 +108,19 @@ class Table:
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def replace(
-        self, rows: DataFrame, covering: Iterable[Partition] = (), rescan: bool = False
-    ) -> list[Partition]:
-        """Replace the partitions that ``rows`` fall in, matching columns by name, and list them.
+    def replace(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, matching columns by name.
 
-        Partitions in ``covering`` that get no row are emptied. The rows are used twice, and are
-        cached for that unless ``rescan`` says they are cheap to read again. They must not be
-        derived from what they replace, or a stop could lose them: ``rewrite`` is for that.
+        Partitions in ``covering`` that get no row are emptied. The rows must not be derived from
+        what they replace, or a stop could lose them: ``rewrite`` is for that.
         """
-        typed = conform(rows, self.schema, self.path)
-        with nullcontext() if rescan else cached(typed):
-            sizes = self._sizes(typed)
-            if sizes:
-                writer = self._arranged(typed, sizes).write.partitionBy(*self._layout)
-                writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-        for name in map(self._folder_name, set(covering) - set(sizes)):
-            if self._folder.has(name):
-                self.read([]).drop(*self._layout).write.parquet(f"{self.path}/{name}", "overwrite")
-        return list(sizes)
+        with cached(conform(rows, self.schema, self.path)) as typed:
+            self._overwrite(typed, self.sizes_of(typed), covering)
 
     def rewrite(
         self,
         change: str,
-        partitions: Sequence[Partition],
+        partitions: Collection[Partition],
         transform: Callable[[DataFrame], DataFrame],
     ) -> None:
         """Replace partitions by a function of their own rows, once per name of a change.
@@ -154,7 +144,7 @@ class Table:
         if self.has_applied(change):
             return
         with cached(conform(rows, self.schema, self.path)) as arriving:
-            touched = self.partitions_of(arriving)
+            touched = self.sizes_of(arriving)
             self.rewrite(change, touched, lambda stored: combine(stored.unionByName(arriving)))
 
     def has_applied(self, change: str) -> bool:
@@ -186,19 +176,24 @@ class Table:
         pending = json.loads(self._changes.read_text(_PENDING))
         staged = f"{self._changes.path}/{pending['staged']}"
         rows = self.spark.read.schema(self.schema).parquet(staged)
-        self.replace(rows, map(self._parse, pending["covering"]), rescan=True)
+        self._overwrite(rows, self.sizes_of(rows), map(self._parse, pending["covering"]))
         self._changes.rename(_PENDING, self._receipt(pending["change"]))
 
-    def _sizes(self, rows: DataFrame) -> dict[Partition, int]:
-        return dict(rows.groupBy(self.partitioning.value()).count().collect())
-
-    def _arranged(self, rows: DataFrame, sizes: dict[Partition, int]) -> DataFrame:
+    def _overwrite(self, rows: DataFrame, sizes: Sizes, covering: Iterable[Partition] = ()) -> None:
         """Small partitions become one file each; with any large one, Spark splits them by size."""
-        name = self.partitioning.name
-        placed = rows.withColumn(name, self.partitioning.value())
-        if max(sizes.values()) > _ROWS_FOR_ONE_TASK:
-            return placed.hint("rebalance", name)
-        return placed.repartition(min(len(sizes), self.spark.sparkContext.defaultParallelism), name)
+        if sizes:
+            column = self.partitioning.name
+            placed = rows.withColumn(column, self.partitioning.value())
+            if max(sizes.values()) > _ROWS_FOR_ONE_TASK:
+                placed = placed.hint("rebalance", column)
+            else:
+                tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+                placed = placed.repartition(tasks, column)
+            writer = placed.write.partitionBy(*self._layout)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        for name in map(self._folder_name, set(covering) - set(sizes)):
+            if self._folder.has(name):
+                self.read([]).drop(*self._layout).write.parquet(f"{self.path}/{name}", "overwrite")
 
     def _folder_name(self, partition: Partition) -> str:
         return f"{self.partitioning.name}={self._format(partition)}"
@@ -229,6 +224,10 @@ class BatchLog(Table):
         with_batch = extended(schema, batch=STRING)
         super().__init__(spark, path, with_batch, partitioning, [*subfolders, "batch"])
 
-    def add(self, batch: str, rows: DataFrame, rescan: bool = False) -> list[Partition]:
-        """Add a batch, in place of an earlier try at it, and list the partitions it falls in."""
-        return self.replace(rows.withColumn("batch", F.lit(batch)), rescan=rescan)
+    def add(self, batch: str, rows: DataFrame, sizes: Sizes | None = None) -> None:
+        """Add a batch, in place of any earlier try at it.
+
+        Rows that are costly to compute twice should come with the ``sizes_of`` their source.
+        """
+        typed = conform(rows.withColumn("batch", F.lit(batch)), self.schema, self.path)
+        self._overwrite(typed, self.sizes_of(typed) if sizes is None else sizes)

@@ -38,19 +38,20 @@ class StreamJob(ABC):
     def __init__(self, table: Table) -> None:
         self.table = table
 
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Keep the rows and columns that the job needs. Only here does that reach the file scan."""
+
     @abstractmethod
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        """Take in one batch. After a stop the same batch comes again, and must count once."""
+        """Take in one prepared batch. After a stop it comes again, and must count once."""
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Look for new rows ``every`` so often, or by default take in what is there and end."""
         trigger = {"processingTime": duration(every)} if every else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, str(number)))
-            .option("checkpointLocation", self._own_path("checkpoint"))
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(stream).writeStream.trigger(**trigger)
+        writer = writer.foreachBatch(lambda rows, number: self.absorb(rows, str(number)))
+        return writer.option("checkpointLocation", self._own_path("checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in everything that has arrived since the last run, and return."""

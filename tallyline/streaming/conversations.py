@@ -32,8 +32,11 @@ class Conversations(StreamJob):
         super().__init__(Table(spark, target, CONVERSATIONS, ByDay("end_date", of="ended_at")))
         self._gap = gap
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return by_pair(stream)
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        slots = by_pair(rows).withColumn("slot", spell_slot("time", self._gap)).groupBy(*PAIR, "slot")
+        slots = rows.withColumn("slot", spell_slot("time", self._gap)).groupBy(*PAIR, "slot")
         spans = slots.agg(
             *extent("time", "time"),
             F.count_if("from_a").alias("a_to_b"),

@@ -26,6 +26,9 @@ class PostCounters(StreamJob):
     def __init__(self, spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(Table(spark, target, POST_COUNTERS, ByHash("post_id", buckets)))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("post_id", "action", "time")
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         posts = rows.groupBy("post_id").agg(
             measures.views(),
@@ -58,6 +61,9 @@ class ActivityWindows(StreamJob):
         super().__init__(Table(spark, target, ACTIVITY_WINDOWS, ByDay(of="window_start")))
         self._length, self._slide = length, slide
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("time", "os", "action")
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """Rows are summed in panes that no period cuts, so only sums are copied to each period."""
         tick = timedelta(microseconds=1)

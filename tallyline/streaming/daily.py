@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.analytics import flow, user_days
 from tallyline.analytics.slices import SLICES, sum_slices
 from tallyline.functions import measures
-from tallyline.functions.calendar import day_literal
+from tallyline.functions.calendar import day_literal, week_start
 from tallyline.operators.filters import having
 from tallyline.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tallyline.sources.tables import ByDay, Table
@@ -42,9 +42,14 @@ class DailyKpis(StreamJob):
         super().__init__(Table(spark, target, KPIS, ByDay("date")))
         self._user_days = self._memory("user_days", _USER_DAYS, ByDay("date"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return having(stream, "time").select(F.to_date("time").alias("date"), "user_id", "action")
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        users = having(rows, "time").groupBy(F.to_date("time").alias("date"), "user_id")
-        touched = self._user_days.add(batch, users.agg(measures.likes(), measures.views()))
+        touched = self._user_days.sizes_of(rows)
+        users = rows.groupBy("date", "user_id").agg(measures.likes(), measures.views())
+        self._user_days.add(batch, users, touched)
+
         days = self._user_days.read(touched).groupBy("date")
         days = days.agg(F.count_distinct("user_id").alias("dau"), *measures.totals("likes", "views"))
         self.table.replace(days.select("*", measures.ctr()))
@@ -63,10 +68,15 @@ class DailySlices(StreamJob):
         super().__init__(Table(spark, target, SLICES, ByDay()))
         self._tallies = self._memory("tallies", _TALLIES, ByDay())
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        timed = having(stream, "time").drop("post_id", "source", "loaded_at")
+        return timed.withColumn("event_date", F.to_date("time"))
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
+        touched = self._tallies.sizes_of(rows)
         feed = user_days.feed_tallies(rows.where(F.col("in_feed")))
         messages = user_days.message_tallies(rows.where(~F.col("in_feed")))
-        touched = self._tallies.add(batch, feed.unionByName(messages, allowMissingColumns=True))
+        self._tallies.add(batch, feed.unionByName(messages, allowMissingColumns=True), touched)
 
         tallies = self._tallies.read(touched)
         feed_days = user_days.finish_feed(having(tallies, "views"))
@@ -82,12 +92,16 @@ class WeeklyFlow(StreamJob):
         self._user_weeks = self._memory("user_weeks", _USER_WEEKS, ByDay("week"))
         self._run_date = run_date
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return having(stream, "user_id", "time").select(week_start("time").alias("week"), "user_id")
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """A week's activity decides the statuses of that week and of the next.
 
         A week left out earlier because it had not begun is made good as well.
         """
-        touched = self._user_weeks.add(batch, flow.user_weeks(rows))
+        touched = self._user_weeks.sizes_of(rows)
+        self._user_weeks.add(batch, rows.distinct(), touched)
         expected = {week + flow.WEEK for week in self._user_weeks.partitions()}
         stale = {*touched, *(week + flow.WEEK for week in touched)}
         stale |= expected - set(self.table.partitions())

@@ -11,7 +11,7 @@ from tallyline.functions.calendar import interval, seconds_between, slot_start
 from tallyline.operators.joins import join_null_safe
 from tallyline.plans.parallelism import cached
 from tallyline.schemas import FEED_EVENT, LONG, STRING, TIME, record
-from tallyline.sources.tables import BatchLog, ByDay, Partition
+from tallyline.sources.tables import BatchLog, ByDay, Sizes
 from tallyline.streaming.arrivals import StreamJob
 
 LIKED_VIEWS = record(user_id=LONG, post_id=LONG, view_time=TIME, like_time=TIME, delay_seconds=LONG)
@@ -19,11 +19,12 @@ LIKED_VIEWS = record(user_id=LONG, post_id=LONG, view_time=TIME, like_time=TIME,
 _REACTIONS = record(user_id=LONG, post_id=LONG, action=STRING, time=TIME)
 
 
-def _add_unseen(log: BatchLog, batch: str, distinct_rows: DataFrame) -> list[Partition]:
-    """Add the rows that no other batch brought. A copy can only lie in the row's own day."""
-    with cached(distinct_rows) as rows:
-        seen = log.read(log.partitions_of(rows)).where(F.col("batch") != batch)
-        return log.add(batch, join_null_safe(rows, seen, rows.columns, "left_anti"))
+def _add_unseen(log: BatchLog, batch: str, rows: DataFrame) -> Sizes:
+    """Add the distinct rows that no other batch brought. A copy can only lie in a row's own day."""
+    days = log.sizes_of(rows)
+    seen = log.read(days).where(F.col("batch") != batch)
+    log.add(batch, join_null_safe(rows.distinct(), seen, rows.columns, "left_anti"), days)
+    return days
 
 
 class DistinctFeed(StreamJob):
@@ -32,8 +33,11 @@ class DistinctFeed(StreamJob):
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(BatchLog(spark, target, FEED_EVENT, ByDay(of="time")))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*FEED_EVENT.names)
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        _add_unseen(self.table, batch, rows.select(*FEED_EVENT.names).distinct())
+        _add_unseen(self.table, batch, rows)
 
 
 class LikedViews(StreamJob):
@@ -46,27 +50,33 @@ class LikedViews(StreamJob):
         self._reactions = self._memory("reactions", _REACTIONS, ByDay(of="time"))
         self._within = within
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return reactions(stream)
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """A match belongs to the batch that brought the later of its two rows."""
-        touched = _add_unseen(self._reactions, batch, reactions(rows))
+        touched = _add_unseen(self._reactions, batch, rows)
         reach = self._within + timedelta(days=1)
-        nearby = [d for d in self._reactions.partitions() if any(abs(d - t) < reach for t in touched)]
-        matches = self._match(self._reactions.read(nearby))
-        is_new = (F.col("view_batch") == batch) | (F.col("like_batch") == batch)
-        self.table.add(batch, matches.where(is_new))
-
-    def _match(self, known: DataFrame) -> DataFrame:
+        known = self._reactions.read(
+            day for day in self._reactions.partitions() if any(abs(day - t) < reach for t in touched)
+        )
+        is_new = F.col("batch") == batch
+        new, old = known.where(is_new), known.where(~is_new)
+        with cached(self._match(new, known).union(self._match(old, new))) as matches:
+            self.table.add(batch, matches)
+
+    def _match(self, viewing: DataFrame, liking: DataFrame) -> DataFrame:
         """A like is compared only with views in its own time slot and in the one before."""
         width = max(self._within, timedelta(seconds=1))
-        slotted = known.withColumn("slot", slot_start("time", width))
-        keys = ["user_id", "post_id", "slot"]
-
-        def side(action: str) -> DataFrame:
-            own = (F.col(name).alias(f"{action}_{name}") for name in ("time", "batch"))
-            return slotted.where(F.col("action") == action).select(*keys, *own)
+        slot = slot_start("time", width)
+        views = viewing.where(measures.is_view()).withColumn("slot", slot)
+        likes = liking.where(measures.is_like()).withColumn("slot", slot)
+        likes = likes.withColumn("slot", F.explode(F.array("slot", F.col("slot") - interval(width))))
 
-        two_slots = F.explode(F.array("slot", F.col("slot") - interval(width)))
-        pairs = side(measures.VIEW).join(side(measures.LIKE).withColumn("slot", two_slots), keys)
-        view_time = F.col("view_time")
-        in_time = F.col("like_time").between(view_time, view_time + interval(self._within))
-        return pairs.where(in_time).withColumn("delay_seconds", seconds_between(view_time, "like_time"))
+        keys = ["user_id", "post_id", "slot"]
+        views = views.select(*keys, F.col("time").alias("view_time"))
+        likes = likes.select(*keys, F.col("time").alias("like_time"))
+        view_time, like_time = F.col("view_time"), F.col("like_time")
+        in_time = like_time.between(view_time, view_time + interval(self._within))
+        matches = views.join(likes, keys).where(in_time).drop("slot")
+        return matches.withColumn("delay_seconds", seconds_between(view_time, like_time))

@@ -41,12 +41,16 @@ class BoxScoreQueue(StreamJob):
         self._fetched = self._memory("fetched", record(page_key=STRING), by_key)
         self._store, self._site = store, site
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable(stream)
+
     def absorb(self, rows: DataFrame, batch: str) -> None:
-        pages = usable(rows)
         is_box_score = F.col("url").contains(self._site.box_score_mark)
-        emptying = self._fetched.add(batch, pages.where(is_box_score).select("page_key").distinct())
-        with cached(self._linked_keys(pages.where(~is_box_score))) as linked:
-            touched = list({*emptying, *self.table.partitions_of(linked)})
+        with cached(rows.where(is_box_score).select("page_key").distinct()) as arrived:
+            shrinking = self._fetched.sizes_of(arrived)
+            self._fetched.add(batch, arrived, shrinking)
+        with cached(self._linked_keys(rows.where(~is_box_score))) as linked:
+            touched = {*shrinking, *self.table.sizes_of(linked)}
             fetched = self._fetched.read(touched).select("page_key")
 
             def update(queue: DataFrame) -> DataFrame:
