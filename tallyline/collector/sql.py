@@ -138,6 +138,11 @@ SELECT league, season, schedules, count(page_key) AS linked, count(s.collection)
 FROM (SELECT league, season, count(*) AS schedules FROM schedules GROUP BY 1, 2)
 LEFT JOIN keys USING (league, season) LEFT JOIN {_SCORES} s USING (page_key) GROUP BY 1, 2, 3"""
 
+STORED_PAGE_COUNTS = """
+SELECT collection, count(*) AS pages, count(*) FILTER (html = '') AS empty_pages,
+    sum(strlen(html))::BIGINT AS size_bytes
+FROM page_store GROUP BY 1"""
+
 PAGE_STORE_SINK = f"""
 {_OLD_PAGES} UNION ALL (
 SELECT 'scores', page_key, url, length(html), true FROM {_USABLE} u ANTI JOIN {_SCORES} USING (page_key)

@@ -51,9 +51,13 @@ class PageStore:
         return self.pages().select(*PAGE_ID, "url", html_chars(), *columns)
 
     def import_pages(self, pages: DataFrame) -> None:
-        """Take over pages, unique by collection and key, that were collected elsewhere."""
+        """Take over pages, unique by collection and key, that were collected elsewhere.
+
+        Pages from plain folders come without a ``url``, which is then stored as unknown.
+        """
+        url = F.col("url") if "url" in pages.columns else F.lit(None).cast(STRING)
         new = pages.join(self.pages().select(*PAGE_ID), PAGE_ID, "left_anti")
-        new = new.withColumn("fetch_id", F.lit(None).cast(LONG))
+        new = new.withColumns({"url": url, "fetch_id": F.lit(None).cast(LONG)})
         self._table.add(uuid.uuid4().hex, new, self._table.sizes_of(pages))
 
     def add(self, choices: DataFrame, fetches: DataFrame, collection: str) -> None:

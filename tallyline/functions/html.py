@@ -28,6 +28,8 @@ _AFTER_BRACKET = rf"/[a-z]{_TAG_REST}|{_SCRIPT}|{_STYLE}|[a-z]{_TAG_REST}|{_COMM
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 _CELL = "td|th"
+# HTML reads the entity numbers 128 to 159 as Windows-1252, not as control characters.
+_WINDOWS_CHARACTERS = [bytes(range(128, 160)).decode(c, "replace") for c in ("latin-1", "cp1252")]
 
 
 def _tag(names: str) -> str:
@@ -56,12 +58,12 @@ def _entity_text(entity: Column) -> Column:
     code = F.coalesce(hexadecimal, F.regexp_extract(entity, r"\A#([0-9]+)", 1)).try_cast("int")
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    numbered = F.when(is_character, character).otherwise("�")
+    numbered = F.when(is_character, F.translate(character, *_WINDOWS_CHARACTERS)).otherwise("�")
     named = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
     return (
         F.when(entity == "amp;", "&")
         .when(entity.startswith("#"), numbered)
-        .otherwise(F.try_element_at(named, entity))
+        .when(entity != "", F.try_element_at(named, entity))
     )
 
 

@@ -1,8 +1,10 @@
 """The chance that a user likes a post they view: an expected click-through rate."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.analytics.posts import reactions
@@ -10,12 +12,13 @@ from tallyline.functions import measures
 from tallyline.functions.calendar import time_literal
 from tallyline.models.logistic import LogisticModel, quality
 from tallyline.operators.filters import having
-from tallyline.operators.joins import lookup
+from tallyline.operators.joins import Salting
 from tallyline.plans.lineage import checkpointed, written
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
 
-PREDICTORS = ("user_log_odds", "post_log_odds")
+# Each predictor is looked up by its key in a table of past like rates.
+PREDICTORS = {"user_log_odds": "user_id", "post_log_odds": "post_id"}
 TRAINING_SPAN = timedelta(days=14)
 
 # Every user and post starts as if seen ten times and liked twice, which tames short records.
@@ -24,62 +27,84 @@ _PRIOR_LIKED, _PRIOR_PASSED = 2, 8
 
 def viewed_pairs(feed: DataFrame) -> DataFrame:
     """Per user and viewed post: when it was first viewed, and when first liked if ever."""
-    pairs = reactions(feed).groupBy("user_id", "post_id")
-    pairs = pairs.agg(
-        F.min(F.when(measures.is_view(), F.col("time"))).alias("viewed_at"),
-        F.min(F.when(measures.is_like(), F.col("time"))).alias("liked_at"),
-    )
+    first_view = F.min(F.when(measures.is_view(), F.col("time"))).alias("viewed_at")
+    first_like = F.min(F.when(measures.is_like(), F.col("time"))).alias("liked_at")
+    pairs = reactions(feed).groupBy("user_id", "post_id").agg(first_view, first_like)
     return having(pairs, "viewed_at")
 
 
-def _liked_before(day: date) -> Column:
-    return F.coalesce(F.col("liked_at") < time_literal(day), F.lit(False))
-
+def _before(column: str, day: date) -> Column:
+    return F.isnotnull(column) & (F.col(column) < time_literal(day))
 
-def _with_predictors(views: DataFrame, pairs: DataFrame, known_before: date) -> DataFrame:
-    """Describe views by the record that their user and their post had before a day.
 
-    The log-odds are relative to the prior, so a user or post without a record counts as 0.
-    """
-    record = pairs.where(F.col("viewed_at") < time_literal(known_before))
-    liked = _liked_before(known_before)
+def _records(pairs: DataFrame, day: date) -> dict[str, DataFrame]:
+    """Users' and posts' log-odds of a like as known before a day, relative to the prior."""
+    liked = _before("liked_at", day)
     odds = (F.count_if(liked) / _PRIOR_LIKED + 1) / (F.count_if(~liked) / _PRIOR_PASSED + 1)
-    for subject in ("user", "post"):
-        rates = record.groupBy(f"{subject}_id").agg(F.log(odds).alias(f"{subject}_log_odds"))
-        views = lookup(views, rates, f"{subject}_id", "left")
-    return views
-
-
-def train(pairs: DataFrame, cutoff: date) -> LogisticModel:
-    """Rehearse the prediction on the last days before the cutoff, seeing nothing from it on."""
-    start = cutoff - TRAINING_SPAN
-    viewed_at = F.col("viewed_at")
-    views = pairs.where((viewed_at >= time_literal(start)) & (viewed_at < time_literal(cutoff)))
-    examples = _with_predictors(views, pairs, start)
-    examples = checkpointed(examples.select(*PREDICTORS, _liked_before(cutoff).alias("liked")))
-    return LogisticModel.fit(examples, PREDICTORS, "liked")
-
-
-def predict(pairs: DataFrame, model: LogisticModel, cutoff: date) -> DataFrame:
-    """Score the ``viewed_pairs`` first viewed from the cutoff on, new users and posts included."""
-    views = pairs.where(F.col("viewed_at") >= time_literal(cutoff))
-    return _with_predictors(views, pairs, cutoff).select(
-        "user_id",
-        "post_id",
-        F.isnotnull("liked_at").alias("liked"),
-        model.probability().alias("like_probability"),
-    )
+    past = pairs.where(_before("viewed_at", day))
+    return {
+        name: past.groupBy(key).agg(F.log(odds).alias(name)) for name, key in PREDICTORS.items()
+    }
+
+
+def _with_predictors(views: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    described = views
+    for name, key in PREDICTORS.items():
+        described = Salting.measure(views, key).join(described, records[name], "left")
+    return described
+
+
+@dataclass(frozen=True)
+class LikeModel:
+    """The past like rates of users and posts, and the weights that combine them."""
+
+    weights: LogisticModel
+    records: Mapping[str, DataFrame]
+
+    @classmethod
+    def fit(cls, pairs: DataFrame, cutoff: date) -> "LikeModel":
+        """Learn from ``viewed_pairs``, seeing nothing that is timed from the cutoff on.
+
+        The weights come from a rehearsal: predicting the last days from the records before them.
+        """
+        start = cutoff - TRAINING_SPAN
+        views = pairs.where(_before("viewed_at", cutoff) & ~_before("viewed_at", start))
+        examples = _with_predictors(views, _records(pairs, start))
+        examples = examples.select(*PREDICTORS, _before("liked_at", cutoff).alias("liked"))
+        weights = LogisticModel.fit(checkpointed(examples), list(PREDICTORS), "liked")
+        return cls(weights, _records(pairs, cutoff))
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Score ``viewed_pairs``; a user or post without a record counts as average."""
+        return _with_predictors(pairs, self.records).select(
+            "user_id",
+            "post_id",
+            F.isnotnull("liked_at").alias("liked"),
+            self.weights.probability().alias("like_probability"),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a folder."""
+        self.weights.save(spark, path)
+        Publication(spark, f"{path}/records").write(self.records)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LikeModel":
+        """Read a saved model; scoring with it needs no past events."""
+        saved = Publication(spark, f"{path}/records")
+        return cls(LogisticModel.load(spark, path), {name: saved.read(name) for name in PREDICTORS})
 
 
 def train_and_test(feed: DataFrame, target: str, cutoff: date) -> Publication:
-    """Learn from rows timed before the cutoff and score the views from then on.
+    """Learn from rows timed before the cutoff, and score the pairs first viewed from then on.
 
     The target gets the model, the ``predictions`` and their ``quality``.
     """
+    spark = feed.sparkSession
     pairs = written(viewed_pairs(checked(feed, "feed_actions")), "viewed-pairs")
-    model = train(pairs, cutoff)
-    model.save(feed.sparkSession, target)
-    predictions = checkpointed(predict(pairs, model, cutoff))
-    return Publication(feed.sparkSession, target).write(
+    LikeModel.fit(pairs, cutoff).save(spark, target)
+    held_out = pairs.where(~_before("viewed_at", cutoff))
+    predictions = checkpointed(LikeModel.load(spark, target).predict(held_out))
+    return Publication(spark, target).write(
         {"predictions": predictions, "quality": quality(predictions, "liked", "like_probability")}
     )
