@@ -70,25 +70,33 @@ def box_score_frontier(store: DataFrame, site: Site) -> DataFrame:
     return unstored(first_per_key(box_score_candidates(store, site)), store, BOX_SCORES)
 
 
-def progress(store: DataFrame, site: Site) -> DataFrame:
-    """Per league and season: stored schedules, box scores they link to, and those stored."""
+def _season_schedules(store: DataFrame) -> DataFrame:
     schedules = in_collection(store, SCHEDULES).where(F.col("page_key").rlike(_SCHEDULE_KEY))
-    schedules = schedules.select(
+    return schedules.select(
         F.regexp_extract("page_key", _SCHEDULE_KEY, 1).alias("league"),
         F.regexp_extract("page_key", _SCHEDULE_KEY, 2).try_cast("int").alias("season"),
         "html",
     )
-    held = in_collection(store, BOX_SCORES).select("page_key", F.lit(True).alias("held"))
-    box_scores = (
-        links.all_links(schedules)
+
+
+def linked_box_scores(store: DataFrame, site: Site) -> DataFrame:
+    """Each ``league`` and ``season`` with the ``page_key`` of every box score its schedules list."""
+    return (
+        links.all_links(_season_schedules(store))
         .where(site.is_box_score_link(F.col("href")))
         .select("league", "season", page_key("href").alias("page_key"))
         .where(F.col("page_key") != "")
         .distinct()
-        .join(held, "page_key", "left")
     )
+
+
+def progress(store: DataFrame, site: Site) -> DataFrame:
+    """Per league and season: stored schedules, box scores they link to, and those stored."""
+    held = in_collection(store, BOX_SCORES).select("page_key", F.lit(True).alias("held"))
     return (
-        box_scores.unionByName(schedules.drop("html"), allowMissingColumns=True)
+        linked_box_scores(store, site)
+        .join(held, "page_key", "left")
+        .unionByName(_season_schedules(store).drop("html"), allowMissingColumns=True)
         .groupBy("league", "season")
         .agg(
             F.count_if(F.isnull("page_key")).alias("schedules"),

@@ -28,7 +28,7 @@ def _cell_name(cell: Column) -> Column:
 
 
 def _records(markup: Column, needed: str, context: Callable[[Column], Sequence[Column]]) -> Column:
-    """The rows having a cell ``needed``: cell ``names``, cell ``texts`` and the row's context."""
+    """The rows having a cell ``needed``: their ``cells``, the cells' ``names`` and the context."""
 
     def record(row: Column) -> Column:
         return html.let(
@@ -76,8 +76,8 @@ def _tables() -> Column:
         html.tables(F.col("html")),
         lambda table: F.struct(
             table.alias("markup"),
-            html.raw_attribute(table, "data-side").alias("side"),
-            html.raw_attribute(table, "data-team").alias("team"),
+            html.attribute(table, "data-side").alias("side"),
+            html.attribute(table, "data-team").alias("team"),
             html.has_class(table, "box").alias("is_box"),
         ),
     )
@@ -95,7 +95,8 @@ def player_lines(store: DataFrame) -> DataFrame:
     return players.select(
         "page_key",
         "line_no",
-        *(html.unescape(F.col(name)).alias(name) for name in ("side", "team")),
+        "side",
+        "team",
         _cell("player").alias("player"),
         parse_clock_seconds(_cell("mp")).alias("seconds_played"),
         *(parse_count(_cell(name)).alias(name) for name in PLAYER_STATISTICS),
@@ -134,8 +135,8 @@ def box_score_games(store: DataFrame) -> DataFrame:
     status = F.when(~F.col("complete"), "cut_off").when(both_sides, "ok").otherwise("no_box")
     game = {
         "game_date": parse_date(F.col("day")),
-        "away_team": html.unescape(F.get(away, 0)["team"]),
-        "home_team": html.unescape(F.get(home, 0)["team"]),
+        "away_team": F.get(away, 0)["team"],
+        "home_team": F.get(home, 0)["team"],
         "away_pts": F.coalesce(_points(away), F.lit(0)),
         "home_pts": F.coalesce(_points(home), F.lit(0)),
     }

@@ -6,7 +6,7 @@ Queries that change the store work on a copy of it in the cluster's shared folde
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.collector import fetches, frontier, games, links
+from tallyline.collector import fetches, frontier, games, links, results
 from tallyline.collector.run import collect_pages
 from tallyline.collector.site import BOX_SCORES, Site
 from tallyline.collector.store import PageStore, is_damaged, page_counts
@@ -14,6 +14,7 @@ from tallyline.defaults import SITE_PREFIX
 from tallyline.plans.lineage import scratch_folder
 from tallyline.plans.parallelism import spread
 from tallyline.sources.inputs import load
+from tallyline.sources.publications import Publication
 
 SITE = Site(SITE_PREFIX)
 
@@ -112,14 +113,24 @@ def page_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.inventory(outcome.otherwise("intact").alias("outcome"))
 
 
+def _collector_run(spark: SparkSession, data_dir: str) -> tuple[PageStore, Publication]:
+    store = _writable_copy(spark, data_dir)
+    inputs = _leagues(spark, data_dir), _fetches(spark, data_dir)
+    return store, collect_pages(*inputs, store, SITE, scratch_folder(spark, "collection-report"))
+
+
 def page_collection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after a collector run over the recorded fetches."""
-    store = _writable_copy(spark, data_dir)
-    report_path = scratch_folder(spark, "collection-report")
-    collect_pages(_leagues(spark, data_dir), _fetches(spark, data_dir), store, SITE, report_path)
+    store, _ = _collector_run(spark, data_dir)
     return store.inventory(F.isnotnull("fetch_id").alias("is_new"))
 
 
+def collection_wanted_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that the fetcher still has to get after a collector run."""
+    _, report = _collector_run(spark, data_dir)
+    return report.read("wanted_urls")
+
+
 def schedule_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game listed on a stored schedule."""
     return games.schedule_games(spread(_store(spark, data_dir)))
@@ -139,3 +150,8 @@ def box_score_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_box_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the score of each listed game agrees with its stored box score."""
     return games.reconcile(spread(_store(spark, data_dir)), SITE)
+
+
+def collected_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored box scores as a table of game results that the models can read."""
+    return results.game_results(spread(_store(spark, data_dir)), SITE)

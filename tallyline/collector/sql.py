@@ -170,13 +170,19 @@ UNION ALL SELECT 'standings', page_key, url, length(html), true FROM new_schedul
 UNION ALL SELECT 'scores', page_key, url, length(html), true
 FROM ({_first_unstored("linked", "scores")}) JOIN fetched USING (url)"""
 
-BOX_SCORE_QUEUE = f"""
-SELECT target_key AS page_key, first(target ORDER BY fetched_at, fetch_id, link_no) AS url,
-    min(fetched_at) AS found_at
-FROM {_box_score_targets(f"(SELECT * FROM {_USABLE} WHERE url NOT LIKE '%boxscore%')")}
-WHERE target_key <> '' AND target_key NOT IN (
-    SELECT page_key FROM {_SCORES} UNION SELECT page_key FROM {_USABLE} WHERE url LIKE '%boxscore%')
-GROUP BY 1"""
+COLLECTION_WANTED_URLS = f"""
+WITH stored AS ({PAGE_COLLECTION_RUN}),
+all_schedules AS (
+    SELECT page_key, html FROM {_SCHEDULES} UNION ALL
+    SELECT s.page_key, html FROM stored s JOIN {_FIRST_FETCHES} USING (url)
+    WHERE is_new AND collection = 'standings'),
+targets AS (
+    SELECT 'standings' AS collection, target AS url, target_key AS page_key
+    FROM {_targets(_menu_links(_INDEXES))}
+    UNION SELECT 'scores', target, target_key FROM {_box_score_targets("all_schedules")})
+SELECT collection, url FROM targets ANTI JOIN stored USING (collection, page_key)
+WHERE page_key <> ''
+UNION ALL SELECT NULL, url FROM ({SEASON_SEED_URLS}) ANTI JOIN {_USABLE} USING (url)"""
 
 SCHEDULE_GAMES = f"""
 SELECT page_key, game_no, try_cast({_cell("date")} AS DATE) AS game_date, {_cell("away")} AS away_team,

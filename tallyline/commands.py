@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.analytics.kpis import SUMMARY_TEMPLATE
 from tallyline.analytics.sampling import SAMPLE_SHARE
@@ -22,7 +23,7 @@ from tallyline.jobs.user_profiles import UserProfiles
 from tallyline.models import churn, likes, segments, wins
 from tallyline.sources import page_folders
 from tallyline.sources.database import Database, Split
-from tallyline.sources.inputs import INPUTS
+from tallyline.sources.inputs import INPUTS, register_views
 from tallyline.sources.tables import DEFAULT_BUCKETS
 from tallyline.streaming import conversations, counters, daily, events, frontier
 from tallyline.streaming.arrivals import StreamJob, arrivals
@@ -34,15 +35,24 @@ def list_queries(spark: SparkSession) -> None:
         print(f"{name:28}{inspect.getdoc(function)}")
 
 
-def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:
-    """Show the first rows of a named query, or write all of them to a new folder."""
-    result = named_queries()[name](spark, data)
+def _show_or_write(result: DataFrame, target: str | None) -> None:
     if target:
         result.write.parquet(target)
     else:
         result.show()
 
 
+def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:
+    """Show the first rows of a named query, or write all of them to a new folder."""
+    _show_or_write(named_queries()[name](spark, data), target)
+
+
+def ask(spark: SparkSession, sql: str, data: str, target: str | None = None) -> None:
+    """As query, for a Spark SQL statement of your own over the input tables."""
+    register_views(spark, data)
+    _show_or_write(spark.sql(sql), target)
+
+
 def load_slices(
     spark: SparkSession,
     feed_actions: DataFrame,
@@ -174,9 +184,8 @@ def upload_slices(
     spark: SparkSession, slices: str, first: date, last: date, connection: str, table: str
 ) -> None:
     """Append a range of days of the slice table to a database table."""
-    stored = slice_table.open_slice_table(spark, slices)
-    days = [day for day in stored.partitions() if first <= day <= last]
-    _database(connection).append(stored.read(days), table, SLICES)
+    days = spark.read.parquet(slices).where(F.col("event_date").between(first, last))
+    _database(connection).append(days, table, SLICES)
 
 
 def import_pages(

@@ -98,7 +98,7 @@ def attribute(element: Column, name: str) -> Column:
 
 def has_class(element: Column, name: str) -> Column:
     """Whether one of an element's white-space-separated classes is exactly ``name``."""
-    classes = F.split(raw_attribute(element, "class"), r"\s+")
+    classes = F.split(attribute(element, "class"), r"\s+")
     return F.coalesce(F.array_contains(classes, name), F.lit(False))
 
 
@@ -168,7 +168,7 @@ def tables(markup: Column) -> Column:
 
 def rows(markup: Column) -> Column:
     """Every table row from its opening tag on, in document order."""
-    return _scan(markup, "tr", "/?tr")
+    return _scan(markup, "tr", "/?tr|/table")
 
 
 def cells(markup: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Each team's recent form before a game, from games of earlier dates only."""
+"""Each team's recent form before a game, from ``results`` of earlier dates only."""
 
 from collections.abc import Sequence
 
@@ -12,14 +12,8 @@ FORM_GAMES = 10
 _TEAM_DAY = ["team_id", "season", "game_date"]
 
 
-def decided(games: DataFrame) -> DataFrame:
-    """The games that have a winner, with ``home_won``."""
-    home, away = F.col("home.pts"), F.col("away.pts")
-    return games.where(home != away).withColumn("home_won", home > away)
-
-
-def team_games(games: DataFrame) -> DataFrame:
-    """Two rows per decided game: each ``side`` with its totals, its ``margin`` and if it ``won``."""
+def team_games(results: DataFrame) -> DataFrame:
+    """Two rows per game: each ``side`` with its totals, its ``margin`` and if it ``won``."""
 
     def seen_from(side: str, other: str) -> Column:
         margin = F.col(f"{side}.pts").cast("long") - F.col(f"{other}.pts")
@@ -32,11 +26,11 @@ def team_games(games: DataFrame) -> DataFrame:
         )
 
     sides = F.array(seen_from("home", "away"), seen_from("away", "home"))
-    return decided(games).select("game_id", "league", "season", "game_date", F.inline(sides))
+    return results.select("game_id", "league", "season", "game_date", F.inline(sides))
 
 
 def rolling_predictors(
-    games: DataFrame, history: int = FORM_GAMES, statistics: Sequence[str] = TEAM_STATISTICS
+    results: DataFrame, history: int = FORM_GAMES, statistics: Sequence[str] = TEAM_STATISTICS
 ) -> DataFrame:
     """Per game and side, averages over the team's last ``history`` games of the same season.
 
@@ -44,7 +38,7 @@ def rolling_predictors(
     enter a later one. So form is computed once per team and date, from at most ``history`` games
     a date, and a team's rows in one task are bounded by the calendar.
     """
-    sides = team_games(games)
+    sides = team_games(results)
     latest_first = Window.partitionBy(*_TEAM_DAY).orderBy(F.desc("game_id"), F.desc("side"))
     closing = sides.withColumn("from_end", F.row_number().over(latest_first))
     closing = closing.where(F.col("from_end") <= history)

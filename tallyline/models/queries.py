@@ -7,21 +7,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.defaults import HOLDOUT_START, SCORED_WEEK
+from tallyline.defaults import FORECAST_DAY, HOLDOUT_START, SCORED_WEEK
 from tallyline.models import churn, form, likes, ratings, segments, wins
+from tallyline.models.results import decided
 from tallyline.plans.lineage import scratch_folder
 from tallyline.sources.inputs import load, load_events
 
 
 def team_rolling_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's averages over its last ten games, before every game."""
-    predictors = form.rolling_predictors(load(spark, data_dir, "game_results"))
+    predictors = form.rolling_predictors(decided(load(spark, data_dir, "game_results")))
     return predictors.drop("league", "season", "game_date")
 
 
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' Elo ratings before every game, and the home side's expected result."""
-    rated = ratings.rate_games(load(spark, data_dir, "game_results"))
+    rated = ratings.rate_games(decided(load(spark, data_dir, "game_results")))
     return rated.select("game_id", "league", "home_rating", "away_rating", "home_expected")
 
 
@@ -36,6 +37,11 @@ def win_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return wins.backtest(games, scratch_folder(spark, "win-model")).read("predictions")
 
 
+def win_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -> DataFrame:
+    """The home side's chance in every game still to come on a day."""
+    return wins.forecast(load(spark, data_dir, "game_results"), day)
+
+
 def gone_user_model(spark: SparkSession, data_dir: str, week: date = SCORED_WEEK) -> DataFrame:
     """Each of a week's active users with their chance of being gone the next."""
     feed = load(spark, data_dir, "feed_actions")
@@ -52,3 +58,8 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's activity and the learned segment it puts them in."""
     target = scratch_folder(spark, "segments")
     return segments.segment_users(*load_events(spark, data_dir), target).read("users")
+
+
+def slice_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's activity by learned segment, in the shape of the slice table."""
+    return segments.slices(*load_events(spark, data_dir), user_segments(spark, data_dir))

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.models.form import decided
 from tallyline.operators.graphs import connected_components
 from tallyline.operators.joins import Salting, lookup
 from tallyline.schemas import DOUBLE, extended
@@ -37,9 +36,9 @@ def _with_circuits(games: DataFrame, large_league: int) -> DataFrame:
 
 
 def rate_games(
-    games: DataFrame, k_factor: float = K_FACTOR, large_league: int = LARGE_LEAGUE_GAMES
+    results: DataFrame, k_factor: float = K_FACTOR, large_league: int = LARGE_LEAGUE_GAMES
 ) -> DataFrame:
-    """Each decided game with both ratings just before it and the home side's expected result.
+    """Each game with both ratings just before it and the home side's expected result.
 
     Games count in order of date, then id. A team is a league and a team id, and keeps its rating
     from season to season. Games of a team against itself are left out.
@@ -55,7 +54,7 @@ def rate_games(
                     current, ratings = circuit, {}
                 ours, theirs = ratings.get(home, START_RATING), ratings.get(away, START_RATING)
                 expected = 1 / (1 + 10 ** ((theirs - ours) / TENFOLD_LEAD))
-                gain = k_factor * (home_won - expected)
+                gain = 0 if home_won is None else k_factor * (home_won - expected)
                 ratings[home], ratings[away] = ours + gain, theirs - gain
                 for values, value in zip(added.values(), (ours, theirs, expected)):
                     values.append(value)
@@ -63,7 +62,7 @@ def rate_games(
                 batch = batch.append_column(name, pa.array(values, pa.float64()))
             yield batch
 
-    played = decided(games).where(F.col("home_team_id") != F.col("away_team_id"))
+    played = results.where(F.col("home_team_id") != F.col("away_team_id"))
     played = played.select("game_id", "league", "game_date", "home_team_id", "away_team_id", "home_won")
     in_order = _with_circuits(played, large_league).repartition("league", "circuit")
     in_order = in_order.sortWithinPartitions("league", "circuit", "game_date", "game_id")
@@ -71,11 +70,11 @@ def rate_games(
     return in_order.mapInArrow(rate, schema).drop("circuit")
 
 
-def morning_ratings(games: DataFrame) -> DataFrame:
+def morning_ratings(results: DataFrame) -> DataFrame:
     """Each team's ``rating`` at the start of every date on which it plays."""
     sides = [
         F.struct(F.col(f"{side}_team_id").alias("team_id"), F.col(f"{side}_rating").alias("rating"))
         for side in ("home", "away")
     ]
-    teams = rate_games(games).select("league", "game_date", "game_id", F.inline(F.array(*sides)))
+    teams = rate_games(results).select("league", "game_date", "game_id", F.inline(F.array(*sides)))
     return teams.groupBy("league", "team_id", "game_date").agg(F.min_by("rating", "game_id").alias("rating"))

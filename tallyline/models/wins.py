@@ -1,6 +1,7 @@
-"""Who wins a game: the predictors, which of them help, and a season-by-season backtest."""
+"""Who wins a game: the predictors, which of them help, a backtest, and the forecast."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.models import form, ratings
 from tallyline.models.logistic import LogisticModel, quality
+from tallyline.models.results import decided, known_on
 from tallyline.models.selection import select_forward
 from tallyline.plans.lineage import checkpointed
 from tallyline.plans.parallelism import concurrently
@@ -22,14 +24,14 @@ PREDICTORS = ("rating", "win_share", "avg_margin", "avg_pts")
 TRAINING_SEASONS = 2
 
 
-def matchups(games: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
-    """One row per decided game with the home side's lead in each of the ``CANDIDATES`` named.
+def matchups(results: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+    """One row per game with the home side's lead in each of the ``CANDIDATES`` named.
 
     All come from earlier dates. A lead in form is weighted by the length of the shorter history,
     so that one lucky opening game says little; a lead that is unknown is 0.
     """
-    sides = form.rolling_predictors(games, statistics=_AVERAGED)
-    sides = sides.join(ratings.morning_ratings(games), ["league", "team_id", "game_date"], "left")
+    sides = form.rolling_predictors(results, statistics=_AVERAGED)
+    sides = sides.join(ratings.morning_ratings(results), ["league", "team_id", "game_date"], "left")
     evidence = F.min("prior_games") / form.FORM_GAMES
     leads = []
     for name in predictors:
@@ -42,7 +44,7 @@ def matchups(games: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFr
 
 def select_predictors(games: DataFrame) -> DataFrame:
     """The ``CANDIDATES`` in the order in which they best predict the results of later seasons."""
-    return select_forward(matchups(games, CANDIDATES), CANDIDATES, "home_won", "season")
+    return select_forward(matchups(decided(games), CANDIDATES), CANDIDATES, "home_won", "season")
 
 
 def predict(examples: DataFrame, models: Mapping[int, LogisticModel]) -> DataFrame:
@@ -62,7 +64,7 @@ def backtest(games: DataFrame, target: str, predictors: Sequence[str] = PREDICTO
     ``quality`` per season beside the accuracy of always picking the home team.
     """
     spark = games.sparkSession
-    examples = checkpointed(matchups(checked(games, "game_results"), predictors))
+    examples = checkpointed(matchups(decided(checked(games, "game_results")), predictors))
     seasons = sorted(season for (season,) in examples.select("season").distinct().collect())
     tested = seasons[TRAINING_SEASONS:]
 
@@ -76,3 +78,13 @@ def backtest(games: DataFrame, target: str, predictors: Sequence[str] = PREDICTO
     report = quality(predictions, "home_won", "home_win_probability", by=["season"])
     report = report.withColumnRenamed("positive_share", "home_pick_accuracy")
     return Publication(spark, target).write({"predictions": predictions, "quality": report})
+
+
+def forecast(games: DataFrame, day: date, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+    """The home side's chance in every game from ``day`` on, from the results before that day."""
+    games = checked(games, "game_results")
+    examples = checkpointed(matchups(known_on(games, day), predictors))
+    is_fixture = F.isnull("home_won")
+    model = LogisticModel.fit(examples.where(~is_fixture), predictors, "home_won")
+    chances = examples.where(is_fixture).select("game_id", model.probability().alias("home_win_probability"))
+    return games.select("game_id", "league", "game_date", "home_team_id", "away_team_id").join(chances, "game_id")

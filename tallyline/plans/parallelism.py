@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage stays, so lost blocks are recomputed."""
-    if rows.is_cached:
+    if rows.storageLevel.useMemory:
         yield rows
         return
     try:
@@ -24,13 +24,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it would leave most of them idle during costly row work.
+    """Deal a scan out to all cores if it would leave some idle during costly row work.
 
     Pages compress so well that a file too small to split still takes long to parse. An input
     with enough splits is returned as it is, so large tables are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import schemas
+from tallyline.sources.files import Folder
 
 INPUTS = {
     "feed_actions": schemas.FEED_ACTIONS,
@@ -36,3 +37,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The feed and the messages of such a folder."""
     return load(spark, data_dir, "feed_actions"), load(spark, data_dir, "message_actions")
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the inputs present in such a folder available to ``spark.sql`` under their names."""
+    folder = Folder(spark, data_dir)
+    for name in INPUTS:
+        if folder.has(f"{name}.parquet"):
+            load(spark, data_dir, name).createOrReplaceTempView(name)

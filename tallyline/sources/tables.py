@@ -2,7 +2,7 @@
 
 A table is a plain folder that any Parquet reader understands. All writing is Spark's dynamic
 partition overwrite, so only the partitions that a job touches are listed, read or replaced.
-A table has one writer at a time.
+A table has one writer at a time, and only the writer opens it as a ``Table``.
 """
 
 import json

@@ -44,6 +44,8 @@ def test_named_queries_are_listed_and_run(spark, awkward_dir, target, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
     run("query", name="dau", data=awkward_dir, target=target)
     assert_matches_sql(spark.read.parquet(target), awkward_dir, metrics.DAU)
+    run("ask", sql="SELECT max(league) FROM leagues", data=awkward_dir)
+    assert "BBBB" in capsys.readouterr().out
 
 
 def test_from_deliveries_to_the_report_and_the_database(spark, awkward_dir, tmp_path, capsys):

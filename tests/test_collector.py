@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from tallyline.collector import frontier, games, queries, sql
+from tallyline.collector import frontier, games, queries, results, sql
 from tallyline.collector.run import collect_pages
 from tallyline.collector.site import Site
 from tallyline.collector.store import PageStore
+from tallyline.schemas import GAME_RESULTS
 from tallyline.sources.tables import Table
 from tests import brute_force
 from tests.building import SITE_PREFIX, anchors, fetch, stopping_at
@@ -165,3 +166,18 @@ def test_unusable_box_scores_are_quarantined_and_a_rerun_doubles_nothing(box_sco
 def test_every_verdict_of_the_reconciliation(box_scores):
     verdicts = ["unlinked", "not_stored", "unreadable", "match", "mismatch"]
     assert_rows(games.reconcile(box_scores, SITE).select("game_no", "verdict"), enumerate(verdicts, start=1))
+
+
+def test_a_game_stored_twice_becomes_one_result(build):
+    away = box("away", row(player="A", pts=7, ast=1), row(player="B", pts=2, ast="-"))
+    page = f"<time datetime=1994-01-05>{away}{box('home', row(player='C', pts=4))}</html>"
+    keys = ["g.html", "g.html?again", "cut.html"]
+    store = build.pages(
+        ("standings", "AB_1994_games-may.html", None, anchors(*(f"/boxscores/{key}" for key in keys))),
+        *(("scores", key, None, html) for key, html in zip(keys, (page, page, away))),
+        ("scores", "unlisted.html", None, page.replace("01-05", "01-06")),
+    )
+    found = results.game_results(store, SITE)
+    assert found.schema.simpleString() == GAME_RESULTS.simpleString()
+    shown = found.select("league", "season", "game_date", "away.pts", "away.ast", "home.pts", "home.stl")
+    assert_rows(shown, [("AB", 1994, date(1994, 1, 5), 9, 1, 4, None)])

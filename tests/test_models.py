@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.defaults import HOLDOUT_START, SCORED_WEEK
+from tallyline.defaults import FORECAST_DAY, HOLDOUT_START, SCORED_WEEK
 from tallyline.functions.calendar import time_literal
 from tallyline.models import churn, form, likes, queries, ratings, segments, wins
 from tallyline.models.logistic import LogisticModel
+from tallyline.models.results import decided
 from tallyline.models.selection import select_forward
 from tallyline.sources.inputs import load, load_events
 from tests import brute_force
-from tests.building import game, view
+from tests.building import game, like, message, on, view
 from tests.comparing import assert_rows
 
 RATING_COLUMNS = ["game_id", "league", "home_rating", "away_rating", "home_expected"]
@@ -32,7 +33,7 @@ def test_ratings_equal_a_plain_loop(spark, data_dir):
 @pytest.mark.parametrize("large_league", [1, 120, 10**6])
 def test_splitting_large_leagues_changes_no_rating(spark, awkward_dir, large_league):
     games = load(spark, awkward_dir, "game_results")
-    rated = ratings.rate_games(games, large_league=large_league)
+    rated = ratings.rate_games(decided(games), large_league=large_league)
     assert_rows(rated.select(*RATING_COLUMNS), brute_force.elo(games.collect()))
 
 
@@ -45,10 +46,10 @@ def test_games_of_one_date_do_not_see_each_other(build):
         game(1, "11-03", (1, 2), (1, 0)),
         game(2, "11-04", (1, 2), (1, 0), season=2025),
     )
-    predictors = form.rolling_predictors(games, history=2).where("team_id = 1")
+    predictors = form.rolling_predictors(decided(games), history=2).where("team_id = 1")
     expected = [(9, 0, None, None), (3, 1, 1.0, 10.0), (4, 1, 1.0, 10.0), (1, 2, 0.5, 30.0), (2, 0, None, None)]
     assert_rows(predictors.select("game_id", "prior_games", "win_share", "avg_pts"), expected)
-    second_morning = ratings.morning_ratings(games).where("team_id = 1 AND game_date = '2023-11-02'")
+    second_morning = ratings.morning_ratings(decided(games)).where("team_id = 1 AND game_date = '2023-11-02'")
     assert_rows(second_morning.select("rating"), [(1510.0,)])
 
 
@@ -85,7 +86,7 @@ def test_the_win_model_beats_the_home_pick_and_ignores_the_future(spark, data_di
     assert all(row.accuracy > row.home_pick_accuracy for row in seasons)
 
     saved = {2023: LogisticModel.load(spark, f"{target}/models/2023")}
-    assert_rows(wins.predict(wins.matchups(games), saved), predictions.where("season = 2023"))
+    assert_rows(wins.predict(wins.matchups(decided(games)), saved), predictions.where("season = 2023"))
 
     turning_day = date(2022, 1, 15)
     is_later = F.col("game_date") >= turning_day
@@ -95,6 +96,16 @@ def test_the_win_model_beats_the_home_pick_and_ignores_the_future(spark, data_di
     assert_rows(*(p.join(so_far, "game_id", "left_semi").drop("home_won") for p in (predictions, other_future)))
 
 
+def test_the_forecast_covers_all_fixtures_without_seeing_their_results(spark, data_dir):
+    games = load(spark, data_dir, "game_results")
+    is_past = F.col("game_date") < FORECAST_DAY
+    forecast = queries.win_forecast(spark, data_dir)
+    assert_rows(forecast.select("game_id", "game_date"), games.where(~is_past).select("game_id", "game_date"))
+    assert area(forecast.join(decided(games), "game_id").select("home_won", "home_win_probability")) > 0.6
+    unplayed = games.withColumns({side: F.when(is_past, F.col(side)) for side in ("home", "away")})
+    assert_rows(wins.forecast(unplayed, FORECAST_DAY), forecast)
+
+
 def test_the_gone_user_model_is_useful_and_ignores_the_future(spark, data_dir, target):
     feed = load(spark, data_dir, "feed_actions")
     tested = churn.train_and_test(feed, target, SCORED_WEEK)
@@ -142,3 +153,11 @@ def test_fewer_kinds_of_users_than_segments(build, target):
     feed = build.feed(view(1, 1, None), view(2, 1, None))
     users = segments.segment_users(feed, build.messages(), target).read("users")
     assert_rows(users, [(1, 1, 0, 0, 0), (2, 1, 0, 0, 0)])
+
+
+def test_segments_serve_as_a_slice_dimension(build):
+    feed = build.feed(view(1, 1, "11-01"), like(2, 1, "11-01"), view(None, 1, "11-01"))
+    messages = build.messages(message(3, 1, "11-01"), message(None, 3, "11-01"))
+    users = build.table("user_id long, segment int", [(1, 0), (2, 0), (3, 4)])
+    expected = [("0", 1, 1, 0, 0, 0, 0), ("4", 0, 0, 1, 1, 1, 1)]
+    assert_rows(segments.slices(feed, messages, users), [(on("11-01"), "segment", *row) for row in expected])
