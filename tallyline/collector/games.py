@@ -15,8 +15,7 @@ from tallyline.functions import html
 from tallyline.functions.text import parse_clock_seconds, parse_count, parse_date
 from tallyline.functions.urls import page_key
 from tallyline.operators.joins import lookup
-from tallyline.plans.lineage import checkpointed
-from tallyline.plans.parallelism import cached
+from tallyline.plans.lineage import checkpointed, staged
 from tallyline.sources.publications import Publication
 
 SIDES = ("away", "home")
@@ -150,7 +149,7 @@ def box_score_games(store: DataFrame) -> DataFrame:
 def load_games(store: DataFrame, target: str) -> Publication:
     """Rebuild the table ``games`` from the stored box scores; unusable pages go to ``quarantine``."""
     is_ok = F.col("status") == "ok"
-    with cached(box_score_games(store)) as pages:
+    with staged(box_score_games(store)) as pages:
         return Publication(store.sparkSession, target).write(
             {"games": pages.where(is_ok), "quarantine": pages.where(~is_ok).select("page_key", "status")}
         )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.urls import from_file_name
-from tallyline.plans.parallelism import cached, concurrently
+from tallyline.plans.lineage import staged
+from tallyline.plans.parallelism import concurrently
 from tallyline.schemas import FEED_EVENT, STRING, extended, record
 from tallyline.sources import exports
 from tallyline.sources.tables import BatchLog, ByDay, ByHash
@@ -36,7 +37,7 @@ class ExportIngest(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         is_valid = F.isnull("reason")
-        with cached(rows) as lines:
+        with staged(rows) as lines:
             concurrently(
                 rows.sparkSession,
                 [

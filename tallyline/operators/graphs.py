@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.joins import HOT_KEY_ROWS, SALT, Salting, lookup
 from tallyline.plans.lineage import checkpointed, written
-from tallyline.plans.parallelism import cached
+from tallyline.plans.parallelism import kept_by
 
 EDGES_FOR_ONE_TASK = 50_000
 
@@ -116,8 +116,8 @@ def page_rank(
     hubs = Salting.measure(links, "src", hot_rows)
     outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = hubs.join(links, outgoing).select("src", "dst", share)
-    with cached(hubs.scatter(shares).repartition("src", SALT)) as placed:
+    shares = written(hubs.join(links, outgoing).select("src", "dst", share), "shares")
+    with kept_by(hubs.scatter(shares), "src", SALT) as placed:
         for _ in range(iterations):
             flows = placed.join(hubs.replicate(steps[-1]), ["src", SALT]).groupBy("dst")
             arrived = flows.agg(F.sum(F.col("amount") * F.col("share")))
@@ -138,7 +138,7 @@ def shortest_depths(edges: DataFrame, seeds: DataFrame, hot_rows: int = HOT_KEY_
     frontier = checkpointed(seeds.select("node").distinct().withColumn("depth", F.lit(0)))
     levels = [frontier]
     hubs = Salting.measure(edges, "src", hot_rows)
-    with cached(hubs.scatter(edges).repartition("src", SALT)) as placed:
+    with kept_by(hubs.scatter(edges), "src", SALT) as placed:
         for depth in count(1):
             reached = reduce(DataFrame.union, levels)
             if frontier.isEmpty():

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,7 +43,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """As ``checkpointed``, but as Parquet: later steps can prune columns and know the true size."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    """As ``checkpointed``, but as Parquet: later steps prune columns and know the true size."""
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, folder: Folder | None = None) -> Iterator[DataFrame]:
+    """As ``written``, for the length of a block, so that a job that never ends leaves no pile."""
+    folder = folder or Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    with folder.staging() as name:
+        yield _through_parquet(rows, f"{folder.path}/{name}")
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

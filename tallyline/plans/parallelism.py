@@ -1,4 +1,4 @@
-"""Keeping the cluster busy: caching within a step, widening narrow scans, overlapping writes."""
+"""Keeping the cluster busy: reusing a partitioning, widening narrow scans, overlapping writes."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,15 +12,17 @@ Result = TypeVar("Result")
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage stays, so lost blocks are recomputed."""
-    if rows.storageLevel.useMemory:
-        yield rows
-        return
+def kept_by(scan: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache a scan partitioned and sorted by keys, so that repeated joins move only the other side.
+
+    Lineage stays, so blocks lost with an executor are recomputed.
+    """
+    parts = max(scan.rdd.getNumPartitions(), 1)
+    placed = scan.repartition(parts, *keys).sortWithinPartitions(*keys)
     try:
-        yield rows.persist()
+        yield placed.persist()
     finally:
-        rows.unpersist()
+        placed.unpersist()
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.plans.parallelism import cached
+from tallyline.plans.lineage import staged
 from tallyline.schemas import DATE, INT, STRING, SchemaError, conform, extended
 from tallyline.sources.files import Folder
 
@@ -114,7 +114,7 @@ class Table:
         Partitions in ``covering`` that get no row are emptied. The rows must not be derived from
         what they replace, or a stop could lose them: ``rewrite`` is for that.
         """
-        with cached(conform(rows, self.schema, self.path)) as typed:
+        with staged(conform(rows, self.schema, self.path), self._changes) as typed:
             self._overwrite(typed, self.sizes_of(typed), covering)
 
     def rewrite(
@@ -131,11 +131,11 @@ class Table:
         self._finish_pending_change()
         if self.has_applied(change):
             return
-        with self._changes.staging() as staged:
+        with self._changes.staging() as name:
             rows = conform(transform(self.read(partitions)), self.schema, self.path)
-            rows.write.parquet(f"{self._changes.path}/{staged}")
+            rows.write.parquet(f"{self._changes.path}/{name}")
             covering = [self._format(partition) for partition in partitions]
-            pending = {"change": change, "staged": staged, "covering": covering}
+            pending = {"change": change, "staged": name, "covering": covering}
             self._changes.create_text(_PENDING, json.dumps(pending))
             self._finish_pending_change()
 
@@ -143,7 +143,7 @@ class Table:
         """Insert and update, once per change: ``combine`` reduces the stored and the new rows."""
         if self.has_applied(change):
             return
-        with cached(conform(rows, self.schema, self.path)) as arriving:
+        with staged(conform(rows, self.schema, self.path), self._changes) as arriving:
             touched = self.sizes_of(arriving)
             self.rewrite(change, touched, lambda stored: combine(stored.unionByName(arriving)))
 
@@ -174,8 +174,8 @@ class Table:
         if not self._changes.has(_PENDING):
             return
         pending = json.loads(self._changes.read_text(_PENDING))
-        staged = f"{self._changes.path}/{pending['staged']}"
-        rows = self.spark.read.schema(self.schema).parquet(staged)
+        path = f"{self._changes.path}/{pending['staged']}"
+        rows = self.spark.read.schema(self.schema).parquet(path)
         self._overwrite(rows, self.sizes_of(rows), map(self._parse, pending["covering"]))
         self._changes.rename(_PENDING, self._receipt(pending["change"]))
 

@@ -9,7 +9,7 @@ from tallyline.analytics.messaging import PAIR, by_pair
 from tallyline.functions import measures
 from tallyline.functions.calendar import interval
 from tallyline.operators.timelines import extent, number_spells, spell_slot
-from tallyline.plans.parallelism import cached
+from tallyline.plans.lineage import staged
 from tallyline.schemas import LONG, TIME, record
 from tallyline.sources.tables import ByDay, Table
 from tallyline.streaming.arrivals import StreamJob
@@ -42,7 +42,7 @@ class Conversations(StreamJob):
             F.count_if("from_a").alias("a_to_b"),
             F.count_if(~F.col("from_a")).alias("b_to_a"),
         )
-        with cached(spans.drop("slot")) as new:
+        with staged(spans.drop("slot")) as new:
             affected = self._affected_days(new)
             self.table.rewrite(batch, affected, lambda stored: self._unite(stored.unionByName(new)))
 

@@ -9,7 +9,7 @@ from tallyline.analytics.posts import reactions
 from tallyline.functions import measures
 from tallyline.functions.calendar import interval, seconds_between, slot_start
 from tallyline.operators.joins import join_null_safe
-from tallyline.plans.parallelism import cached
+from tallyline.plans.lineage import staged
 from tallyline.schemas import FEED_EVENT, LONG, STRING, TIME, record
 from tallyline.sources.tables import BatchLog, ByDay, Sizes
 from tallyline.streaming.arrivals import StreamJob
@@ -62,7 +62,7 @@ class LikedViews(StreamJob):
         )
         is_new = F.col("batch") == batch
         new, old = known.where(is_new), known.where(~is_new)
-        with cached(self._match(new, known).union(self._match(old, new))) as matches:
+        with staged(self._match(new, known).union(self._match(old, new))) as matches:
             self.table.add(batch, matches)
 
     def _match(self, viewing: DataFrame, liking: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyline.collector import links
 from tallyline.collector.fetches import usable
 from tallyline.collector.frontier import unstored
 from tallyline.collector.site import BOX_SCORES, Site
-from tallyline.plans.parallelism import cached
+from tallyline.plans.lineage import staged
 from tallyline.schemas import INT, LONG, STRING, TIME, record
 from tallyline.sources.tables import DEFAULT_BUCKETS, ByHash, Table
 from tallyline.streaming.arrivals import StreamJob
@@ -46,10 +46,10 @@ class BoxScoreQueue(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         is_box_score = F.col("url").contains(self._site.box_score_mark)
-        with cached(rows.where(is_box_score).select("page_key").distinct()) as arrived:
+        with staged(rows.where(is_box_score).select("page_key").distinct()) as arrived:
             shrinking = self._fetched.sizes_of(arrived)
             self._fetched.add(batch, arrived, shrinking)
-        with cached(self._linked_keys(rows.where(~is_box_score))) as linked:
+        with staged(self._linked_keys(rows.where(~is_box_score))) as linked:
             touched = {*shrinking, *self.table.sizes_of(linked)}
             fetched = self._fetched.read(touched).select("page_key")
 

@@ -9,7 +9,8 @@ from tallyline.analytics import kpis
 from tallyline.catalog import named_queries
 from tallyline.jobs.event_store import EventStore
 from tallyline.plans import lineage
-from tallyline.plans.parallelism import cached, concurrently, spread
+from tallyline.plans.parallelism import concurrently, kept_by, spread
+from tallyline.sources.files import Folder
 from tallyline.sources.inputs import load
 from tests.building import on, view
 
@@ -23,7 +24,8 @@ PER_KEY = ["feed_sessions", "like_attribution", "user_profile_history", "team_ro
 def plan_of(result):
     """The physical plan as it was finally run."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    text = result._jdf.queryExecution().executedPlan().toString()
+    return text.split("\n+- == Initial Plan")[0]
 
 
 @pytest.fixture
@@ -77,10 +79,18 @@ def test_only_narrow_scans_are_spread(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
-def test_a_cache_ends_with_its_block(spark):
-    with cached(spark.range(3)) as rows:
-        assert rows.storageLevel.useMemory
-    assert not rows.storageLevel.useMemory
+def test_rows_kept_by_a_key_are_not_shuffled_again(spark):
+    with kept_by(spark.range(100, numPartitions=3), "id") as kept:
+        kept.count()
+        joined = plan_of(kept.join(spark.range(50).hint("merge"), "id"))
+    assert "SortMergeJoin" in joined and joined.count("ENSURE_REQUIREMENTS") == 1
+    assert not kept.storageLevel.useMemory
+
+
+def test_staged_rows_are_gone_after_their_block(spark, tmp_path):
+    with lineage.staged(spark.range(3), Folder(spark, str(tmp_path))) as rows:
+        assert rows.count() == 3 and list(tmp_path.iterdir())
+    assert not list(tmp_path.iterdir())
 
 
 def test_concurrent_actions_keep_their_order_and_their_failures(spark):
