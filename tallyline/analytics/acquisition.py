@@ -39,7 +39,9 @@ def cohort_retention(feed: DataFrame, cohort_date: date, by: str = "source") ->
     members = starts.where(F.col("start") == day_literal(cohort_date))
     visits = known.select("user_id", by, F.to_date("time").alias("date")).distinct()
     user_days = visits.groupBy("user_id", "date").count()
-    curve = members.join(user_days, "user_id").groupBy(by, F.datediff("date", "start").alias("days"))
+    curve = members.join(user_days, "user_id").groupBy(
+        by, F.datediff("date", "start").alias("days")
+    )
     peak = F.max("active").over(Window.partitionBy(by))
     return curve.agg(F.sum("count").alias("active")).select(
         by, "days", (100 * F.col("active") / peak).alias("rate")
@@ -86,7 +88,9 @@ def activation_funnel(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
     liked_early = F.col("first_like") < F.col("first_view")
     early = users.where(liked_early)
-    salting = Salting.of_sizes(early.where(F.col("likes") >= HOT_KEY_ROWS).select("user_id", "likes"))
+    salting = Salting.of_sizes(
+        early.where(F.col("likes") >= HOT_KEY_ROWS).select("user_id", "likes")
+    )
     likes = feed.where(measures.is_like()).select("user_id", "time").distinct()
     later_likes = (
         salting.join(likes, early.select("user_id", "first_view"))

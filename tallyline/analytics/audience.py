@@ -65,13 +65,17 @@ def rolling_users(feed: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
 
     on_entry = {"present": 1, "users_ever": F.col("is_first").cast("int")}
     entry = change(F.col("date"), on_entry | dict.fromkeys(lengths, 1))
-    exits = [change(F.least("next", F.date_add("date", n)), {name: -1}) for name, n in lengths.items()]
+    exits = [
+        change(F.least("next", F.date_add("date", n)), {name: -1}) for name, n in lengths.items()
+    ]
     counts = [*lengths, "users_ever"]
     calendar = days.select(F.inline(F.array(entry, *exits))).groupBy("date")
     calendar = calendar.agg(*measures.totals("present", *counts))
     running = calendar.withColumns({n: F.sum(n).over(Window.orderBy("date")) for n in counts})
     stickiness = F.col("dau") / F.col(max(lengths, key=lengths.get))
-    return running.where(F.col("present") > 0).select("date", *counts, stickiness.alias("stickiness"))
+    return running.where(F.col("present") > 0).select(
+        "date", *counts, stickiness.alias("stickiness")
+    )
 
 
 def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -79,7 +83,9 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     def visits(events: DataFrame, in_feed: bool) -> DataFrame:
         known = having(events, "user_id", "time")
-        return known.select(F.to_date("time").alias("date"), "user_id", F.lit(in_feed).alias("feed"))
+        return known.select(
+            F.to_date("time").alias("date"), "user_id", F.lit(in_feed).alias("feed")
+        )
 
     read, wrote = F.col("read"), F.col("wrote")
     return (

@@ -42,7 +42,7 @@ def daily_sketches(feed: DataFrame) -> DataFrame:
 
 
 def active_users(sketches: DataFrame) -> DataFrame:
-    """Events and estimated users per day, week, month and overall, from ``daily_sketches`` alone."""
+    """Events and estimated users per day, week, month and overall, from ``daily_sketches``."""
     day = F.col("event_date")
     starts = {"day": day, "week": week_start(day), "month": month_start(day), "all": F.lit(None)}
     periods = sketches.withColumns({grain: start.cast("date") for grain, start in starts.items()})
@@ -84,7 +84,8 @@ def heavy_hitters(feed: DataFrame, share: float = 0.01) -> DataFrame:
     counters = F.lit(ceil(_COUNTERS_PER_HITTER / share))
     ids = feed.select(F.col("user_id").alias("user"), F.col("post_id").alias("post"))
     ids = having(ids.unpivot([], None, "kind", "id"), "id")
-    groups = ids.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("kind", "group")
+    group = F.spark_partition_id() % _MERGE_GROUPS
+    groups = ids.withColumn("group", group).groupBy("kind", "group")
     sketches = groups.agg(
         F.call_function("approx_top_k_accumulate", F.col("id"), counters).alias("sketch"),
         F.count("*").alias("total_events"),

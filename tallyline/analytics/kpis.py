@@ -60,7 +60,7 @@ def summary(kpis: DataFrame, template: str = SUMMARY_TEMPLATE) -> DataFrame:
 
 
 def period_change(kpis: DataFrame) -> DataFrame:
-    """Each metric beside its ratio to exactly one and seven days earlier; no older day stands in."""
+    """Each metric with its ratio to exactly one and seven days earlier; no other day stands in."""
     by_day = Window.partitionBy("metric").orderBy(F.unix_date("date"))
 
     def ratio(days: int) -> Column:

@@ -15,7 +15,7 @@ _HEATS_PER_DAY = 256
 
 
 def post_totals(feed: DataFrame) -> DataFrame:
-    """Views, likes, click-through rate and distinct users (``coverage``) per post; null is a post."""
+    """Views, likes, click-through rate and distinct users (``coverage``) per post, null too."""
     coverage = F.count_distinct("user_id").alias("coverage")
     posts = feed.groupBy("post_id").agg(measures.views(), measures.likes(), coverage)
     return posts.select("post_id", "views", "likes", measures.ctr(), "coverage")
@@ -87,7 +87,9 @@ def engagement_decay(feed: DataFrame) -> DataFrame:
 
 def reactions(feed: DataFrame) -> DataFrame:
     """The views and likes whose user, post and time are known."""
-    known = having(feed, "user_id", "post_id", "time").where(measures.is_view() | measures.is_like())
+    known = having(feed, "user_id", "post_id", "time").where(
+        measures.is_view() | measures.is_like()
+    )
     return known.select("user_id", "post_id", "action", "time")
 
 

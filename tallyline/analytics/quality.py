@@ -43,7 +43,9 @@ def _audit(events: DataFrame, target: str, odd_action: Column) -> DataFrame:
     originals = events.groupBy(*events.drop("loaded_at").columns)
     originals = originals.agg(F.min(load_date).alias("load_date")).groupBy("load_date").count()
     repeated = F.col("row_count") - F.coalesce("count", F.lit(0))
-    return days.join(originals, "load_date", "left").select(*days.columns, repeated.alias("repeated"))
+    return days.join(originals, "load_date", "left").select(
+        *days.columns, repeated.alias("repeated")
+    )
 
 
 def audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -53,7 +55,9 @@ def audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
     but ``loaded_at``.
     """
     odd_action = _is_none_of("action", (measures.VIEW, measures.LIKE))
-    return _stack(_audit(feed, "post_id", odd_action), _audit(messages, "receiver_id", F.lit(False)))
+    return _stack(
+        _audit(feed, "post_id", odd_action), _audit(messages, "receiver_id", F.lit(False))
+    )
 
 
 def missed_rows(

@@ -27,5 +27,6 @@ def rows_per_user(feed: DataFrame, messages: DataFrame) -> DataFrame:
     rows = feed.select("user_id", F.lit(True).alias("in_feed"))
     rows = rows.union(messages.select("user_id", F.lit(False)))
     return rows.groupBy("user_id").agg(
-        F.count_if("in_feed").alias("feed_rows"), F.count_if(~F.col("in_feed")).alias("message_rows")
+        F.count_if("in_feed").alias("feed_rows"),
+        F.count_if(~F.col("in_feed")).alias("message_rows"),
     )

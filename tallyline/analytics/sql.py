@@ -26,7 +26,8 @@ _BOTH_TABLES = """(SELECT 'feed_actions' AS table_name, * FROM feed_actions
 _WEEK_ON_WEEK = f"""(
     SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.week, b.week + 7) AS week,
         a.week IS NOT NULL AS is_active, b.week IS NOT NULL AS was_active
-    FROM {_USER_WEEKS} a FULL JOIN {_USER_WEEKS} b ON a.user_id = b.user_id AND a.week = b.week + 7)"""
+    FROM {_USER_WEEKS} a FULL JOIN {_USER_WEEKS} b
+        ON a.user_id = b.user_id AND a.week = b.week + 7)"""
 
 ENRICHED_EVENTS = f"""
 SELECT *, monthname(time) AS month_name, {_AGE_GROUP} AS age_group FROM feed_actions"""
@@ -83,9 +84,11 @@ FROM (SELECT time::DATE AS date, post_id, {LIKES} AS likes, {VIEWS} AS views
 WHERE likes > 0 QUALIFY ranking <= 5"""
 
 POST_ENGAGEMENT_DECAY = f"""
-SELECT *, sum(views) OVER (ORDER BY age_days) / nullif(sum(views) OVER (), 0) AS cumulative_view_share
+SELECT *, sum(views) OVER (ORDER BY age_days) / nullif(sum(views) OVER (), 0)
+    AS cumulative_view_share
 FROM (
-    SELECT age_days, count(DISTINCT post_id) AS posts, {VIEWS} AS views, {LIKES} AS likes, {CTR} AS ctr
+    SELECT age_days, count(DISTINCT post_id) AS posts, {VIEWS} AS views, {LIKES} AS likes, {CTR}
+        AS ctr
     FROM (SELECT *, (time::DATE - min(time::DATE) OVER (PARTITION BY post_id))::INT AS age_days
         FROM {TIMED_FEED} WHERE post_id IS NOT NULL)
     GROUP BY 1)"""
@@ -152,7 +155,8 @@ FROM (SELECT user_id, source, first_time::DATE AS cohort_date,
 JOIN {_USER_DAYS} USING (user_id) GROUP BY 1, 2, 3, 5"""
 
 ACTIVATION_FUNNEL = f"""
-WITH viewers AS (SELECT user_id, min(time) AS viewed FROM {KNOWN_FEED} WHERE action = 'view' GROUP BY 1),
+WITH viewers AS (SELECT user_id, min(time) AS viewed FROM {KNOWN_FEED} WHERE action = 'view'
+    GROUP BY 1),
 likers AS (SELECT user_id, min(time) AS liked FROM feed_actions JOIN viewers USING (user_id)
     WHERE action = 'like' AND time >= viewed GROUP BY 1),
 writers AS (SELECT user_id, min(time) AS messaged FROM message_actions JOIN likers USING (user_id)
@@ -204,7 +208,8 @@ FROM days GROUP BY user_id, gender, age, os, run"""
 
 _SLICES = """
 SELECT event_date, dimension,
-    coalesce(CASE dimension WHEN 'os' THEN os WHEN 'gender' THEN gender ELSE age::TEXT END, {missing})
+    coalesce(CASE dimension WHEN 'os' THEN os WHEN 'gender' THEN gender ELSE age::TEXT END,
+    {missing})
         AS dimension_value,
     coalesce(sum(likes), 0)::BIGINT AS likes, coalesce(sum(views), 0)::BIGINT AS views,
     coalesce(sum(messages_received), 0)::BIGINT AS messages_received,
@@ -219,7 +224,8 @@ SLICE_BY_OS = f"SELECT * FROM ({DAILY_SLICES}) WHERE dimension = 'os'"
 SLICE_BY_GENDER = f"SELECT * FROM ({DAILY_SLICES}) WHERE dimension = 'gender'"
 SLICE_BY_AGE = f"SELECT * FROM ({DAILY_SLICES}) WHERE dimension = 'age'"
 DAILY_SLICES_INBOUND = _SLICES.format(
-    activity=f"({FEED_USER_DAY}) UNION ALL BY NAME ({MESSAGE_USER_DAY_INBOUND})", missing="'unknown'"
+    activity=f"({FEED_USER_DAY}) UNION ALL BY NAME ({MESSAGE_USER_DAY_INBOUND})",
+    missing="'unknown'",
 )
 
 DAILY_KPIS = f"""
@@ -274,7 +280,8 @@ SELECT table_name, loaded_at::DATE AS load_date, count(*) AS row_count,
     count(*) - count(*) FILTER (os IN ('Android', 'iOS')) AS odd_os,
     count(*) FILTER (time > loaded_at) AS future_time, count(*) FILTER (delivery > 1) AS repeated
 FROM (SELECT *, row_number() OVER (
-        PARTITION BY table_name, user_id, post_id, receiver_id, action, time, gender, age, os, source
+        PARTITION BY table_name, user_id, post_id, receiver_id, action, time, gender, age, os,
+        source
         ORDER BY loaded_at) AS delivery FROM {_BOTH_TABLES})
 GROUP BY 1, 2"""
 
@@ -283,7 +290,8 @@ SELECT table_name, time::DATE AS event_date, count(*) AS row_count,
     count(*) FILTER (loaded_at > time::DATE + INTERVAL 35 HOUR) AS after_report,
     count(*) FILTER (loaded_at > time::DATE + INTERVAL 47 HOUR) AS after_load,
     count(DISTINCT user_id)
-        - count(DISTINCT user_id) FILTER (loaded_at <= time::DATE + INTERVAL 47 HOUR) AS users_missed
+        - count(DISTINCT user_id) FILTER (loaded_at <= time::DATE + INTERVAL 47 HOUR)
+            AS users_missed
 FROM {_BOTH_TABLES} WHERE time IS NOT NULL GROUP BY 1, 2"""
 
 PAIR_MESSAGES = """(

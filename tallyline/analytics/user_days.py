@@ -74,7 +74,8 @@ def finish_messages(tallies: DataFrame, received: Received = Received.LEGACY) ->
     as_sender, messages = F.col("as_sender"), F.col("messages")
     addressed, signed = F.isnotnull("receiver_id"), F.isnotnull("sender_id")
     ends = tallies.withColumnRenamed("user_id", "sender_id")
-    ends = ends.withColumn("as_sender", F.explode(F.lit([True, False]))).where(as_sender | addressed)
+    ends = ends.withColumn("as_sender", F.explode(F.lit([True, False])))
+    ends = ends.where(as_sender | addressed)
     user = F.when(as_sender, F.col("sender_id")).otherwise(F.col("receiver_id"))
     users = ends.groupBy(user.alias("user_id"), "event_date").agg(
         measures.total(F.when(as_sender, messages)).alias("own_rows"),

@@ -44,7 +44,11 @@ OPTIONS = {
     "every": {"type": float, "metavar": "SECONDS", "help": "keep running, looking this often"},
     "connection": {"metavar": "FILE", "help": "JSON with the JDBC url, user, password and so on"},
     "sql": {"help": "the text of the query"},
-    "split": {"nargs": 4, "metavar": ("COLUMN", "LOWER", "UPPER", "PARTS"), "help": "read in parallel"},
+    "split": {
+        "nargs": 4,
+        "metavar": ("COLUMN", "LOWER", "UPPER", "PARTS"),
+        "help": "read in parallel",
+    },
     "table": {"help": "name of the database table"},
     "collection": {"help": "name of the collection"},
     "site_prefix": {"metavar": "URL", "help": "scheme and host of the site"},

@@ -29,7 +29,7 @@ def usable(fetches: DataFrame) -> DataFrame:
 
 
 def first_fetch_ids(fetches: DataFrame, by: str) -> DataFrame:
-    """The ``fetch_id`` of the first usable fetch per ``url`` or ``page_key``; no body is shuffled."""
+    """The ``fetch_id`` of the first usable fetch per ``url`` or ``page_key``; bodies stay put."""
     heads = usable(fetches).select(by, "fetched_at", "fetch_id")
     return heads.groupBy(by).agg(F.min(fetch_order())["fetch_id"].alias("fetch_id"))
 
@@ -59,7 +59,9 @@ def key_collisions(fetches: DataFrame) -> DataFrame:
     return (
         usable(fetches)
         .where(F.col("page_key") != "")
-        .select("page_key", "url", F.sha2("html", 256).alias("digest"), fetch_order().alias("order"))
+        .select(
+            "page_key", "url", F.sha2("html", 256).alias("digest"), fetch_order().alias("order")
+        )
         .groupBy("page_key", "url", "digest")
         .agg(F.min("order").alias("order"))
         .groupBy("page_key")

@@ -66,7 +66,7 @@ def schedule_frontier(
 
 
 def box_score_frontier(store: DataFrame, site: Site) -> DataFrame:
-    """The box scores that stored schedules of the wanted years link to and that are not stored yet."""
+    """The box scores that stored schedules of the wanted years link to, unless stored already."""
     return unstored(first_per_key(box_score_candidates(store, site)), store, BOX_SCORES)
 
 
@@ -80,7 +80,7 @@ def _season_schedules(store: DataFrame) -> DataFrame:
 
 
 def linked_box_scores(store: DataFrame, site: Site) -> DataFrame:
-    """Each ``league`` and ``season`` with the ``page_key`` of every box score its schedules list."""
+    """Each ``league`` and ``season`` with the ``page_key`` of every box score on its schedules."""
     return (
         links.all_links(_season_schedules(store))
         .where(site.is_box_score_link(F.col("href")))

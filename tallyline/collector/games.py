@@ -90,7 +90,9 @@ def player_lines(store: DataFrame) -> DataFrame:
         return _records(table["markup"], "player", lambda row: owner)
 
     boxes = F.filter(_tables(), lambda table: table["is_box"])
-    players = _numbered(in_collection(store, BOX_SCORES), F.flatten(F.transform(boxes, lines)), "line_no")
+    players = _numbered(
+        in_collection(store, BOX_SCORES), F.flatten(F.transform(boxes, lines)), "line_no"
+    )
     return players.select(
         "page_key",
         "line_no",
@@ -147,11 +149,14 @@ def box_score_games(store: DataFrame) -> DataFrame:
 
 
 def load_games(store: DataFrame, target: str) -> Publication:
-    """Rebuild the table ``games`` from the stored box scores; unusable pages go to ``quarantine``."""
+    """Rebuild ``games`` from the stored box scores; unusable pages go to ``quarantine``."""
     is_ok = F.col("status") == "ok"
     with staged(box_score_games(store)) as pages:
         return Publication(store.sparkSession, target).write(
-            {"games": pages.where(is_ok), "quarantine": pages.where(~is_ok).select("page_key", "status")}
+            {
+                "games": pages.where(is_ok),
+                "quarantine": pages.where(~is_ok).select("page_key", "status"),
+            }
         )
 
 
@@ -163,7 +168,9 @@ def reconcile(store: DataFrame, site: Site) -> DataFrame:
     """
 
     def box_key(row: Column) -> list[Column]:
-        hrefs = F.transform(html.opening_tags(row, "a"), lambda anchor: html.attribute(anchor, "href"))
+        hrefs = F.transform(
+            html.opening_tags(row, "a"), lambda anchor: html.attribute(anchor, "href")
+        )
         return [page_key(F.get(F.filter(hrefs, site.is_box_score_link), 0)).alias("box_key")]
 
     listed = _listed_games(store, box_key).select(

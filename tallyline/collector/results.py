@@ -28,7 +28,9 @@ def game_results(store: DataFrame, site: Site) -> DataFrame:
     """
     headers = having(games.box_score_games(store), "game_date", "home_team", "away_team")
     totals = games.player_lines(store).groupBy("page_key").agg(*map(_totals, games.SIDES))
-    pages = headers.join(totals, "page_key").join(frontier.linked_box_scores(store, site), "page_key")
+    pages = headers.join(totals, "page_key").join(
+        frontier.linked_box_scores(store, site), "page_key"
+    )
     ids = {f"{side}_team_id": F.xxhash64("league", f"{side}_team") for side in games.SIDES}
     ids["game_id"] = F.xxhash64("league", "game_date", "home_team", "away_team")
     first = F.min_by(F.struct(*GAME_RESULTS.names), F.struct("page_key", "season")).alias("game")

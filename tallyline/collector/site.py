@@ -34,7 +34,9 @@ class Site:
         """The index ``url`` of every league and season, whether or not the page exists."""
         seasons = F.explode(F.lit(list(self.seasons)).cast("array<int>")).alias("season")
         path = render(self.index_path, {"league": F.col("league"), "season": F.col("season")})
-        return leagues.select("league", seasons).withColumn("url", F.concat(F.lit(self.prefix), path))
+        return leagues.select("league", seasons).withColumn(
+            "url", F.concat(F.lit(self.prefix), path)
+        )
 
     def may_be_index(self, url: Column) -> Column:
         """A cheap test that every index URL passes, to set other pages aside before a join."""

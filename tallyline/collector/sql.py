@@ -14,7 +14,8 @@ _FIRST_FETCHES = f"""(SELECT * FROM {_USABLE}
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) = 1)"""
 _SCORES = "(SELECT * FROM page_store WHERE collection = 'scores')"
 _SCHEDULES = "(SELECT * FROM page_store WHERE collection = 'standings' AND page_key LIKE '%.html%')"
-_WANTED_YEAR = "page_key LIKE '%.html%' AND regexp_matches(page_key, '1994|1995|2008|2009|2014|2017')"
+_WANTED_YEAR = """page_key LIKE '%.html%'
+    AND regexp_matches(page_key, '1994|1995|2008|2009|2014|2017')"""
 
 
 def _decoded(text: str) -> str:
@@ -32,7 +33,8 @@ def _is_box_score(text: str) -> str:
 
 def _each(pages: str, pieces: str, name: str, number: str) -> str:
     return f"""(SELECT * EXCLUDE (pieces), unnest(pieces) AS {name},
-        generate_subscripts(pieces, 1)::INT AS {number} FROM (SELECT *, {pieces} AS pieces FROM {pages}))"""
+        generate_subscripts(pieces, 1)::INT AS {number}
+        FROM (SELECT *, {pieces} AS pieces FROM {pages}))"""
 
 
 def _links(pages: str) -> str:
@@ -41,14 +43,17 @@ def _links(pages: str) -> str:
 
 
 def _menu_links(pages: str) -> str:
-    tags = _each(pages, f"regexp_extract_all({_VISIBLE}, {_ANCHOR} || '|</?div[^>]*>')", "tag", "place")
+    tags = _each(
+        pages, f"regexp_extract_all({_VISIBLE}, {_ANCHOR} || '|</?div[^>]*>')", "tag", "place"
+    )
     return f"""(
     WITH tags AS (
         SELECT fetch_id, page_key, tag, place, sum((tag LIKE '<div%')::INT - (tag = '</div>')::INT)
             OVER (PARTITION BY fetch_id ORDER BY place) AS depth FROM {tags}),
     menus AS (
         SELECT o.fetch_id, o.place AS opens, min(c.place) AS closes
-        FROM tags o LEFT JOIN tags c ON c.fetch_id = o.fetch_id AND c.place > o.place AND c.depth < o.depth
+        FROM tags o LEFT JOIN tags c
+            ON c.fetch_id = o.fetch_id AND c.place > o.place AND c.depth < o.depth
         WHERE regexp_matches(o.tag, '<div class="([^"]* )?filter[ "]') GROUP BY 1, 2)
     SELECT fetch_id, page_key, {_href("tag")} AS href,
         row_number() OVER (PARTITION BY fetch_id ORDER BY place)::INT AS link_no
@@ -76,7 +81,8 @@ def _box_score_targets(schedules: str) -> str:
 
 
 def _cell(name: str) -> str:
-    inner = f"""regexp_extract_all(line, '(?s)<t[dh] data-stat="{name}"[^>]*>(.*?)</t[dh]>', 1)[1]"""
+    pattern = f'(?s)<t[dh] data-stat="{name}"[^>]*>(.*?)</t[dh]>'
+    inner = f"regexp_extract_all(line, '{pattern}', 1)[1]"
     return f"""trim({_decoded(f"regexp_replace({inner}, '<[^>]*>', '', 'g')")}, E' \\t\\n\\r')"""
 
 
@@ -94,11 +100,13 @@ _TABLES = f"""(
     FROM {_each(_SCORES, f"string_split({_VISIBLE}, '<table ')", "box", "table_no")}
     WHERE box LIKE 'class="box"%')"""
 _TABLE_POINTS = f"""(
-    SELECT page_key, side, sum({_number("pts")})::BIGINT AS pts FROM {_lines(_TABLES, "box")} GROUP BY 1, 2)"""
+    SELECT page_key, side, sum({_number("pts")})::BIGINT AS pts FROM {_lines(_TABLES, "box")}
+    GROUP BY 1, 2)"""
 _LISTED_GAMES = f"""(
     SELECT page_key, line, row_number() OVER (PARTITION BY page_key ORDER BY place)::INT AS game_no
     FROM {_lines(_SCHEDULES, _VISIBLE)} WHERE {_cell("home")} IS NOT NULL)"""
-_OLD_PAGES = "SELECT collection, page_key, url, length(html) AS html_chars, false AS is_new FROM page_store"
+_OLD_PAGES = """
+SELECT collection, page_key, url, length(html) AS html_chars, false AS is_new FROM page_store"""
 
 SEASON_SEED_URLS = f"""
 SELECT *, '{SITE_PREFIX}/leagues/' || league || '_' || season || '_games.html' AS url
@@ -109,7 +117,8 @@ _INDEXES = f"(SELECT * FROM {_FIRST_FETCHES} SEMI JOIN ({SEASON_SEED_URLS}) USIN
 USABLE_PAGES = f"SELECT fetch_id, url, page_key, length(html) AS html_chars FROM {_USABLE}"
 
 FETCH_RETRY_QUEUE = f"""
-SELECT url, count(*) AS attempts, min(fetched_at) AS first_tried_at, max(fetched_at) AS last_tried_at,
+SELECT url, count(*) AS attempts, min(fetched_at) AS first_tried_at,
+    max(fetched_at) AS last_tried_at,
     last(status ORDER BY fetched_at, fetch_id) AS last_status
 FROM crawl_pages ANTI JOIN {_USABLE} USING (url) GROUP BY 1"""
 
@@ -145,14 +154,16 @@ FROM page_store GROUP BY 1"""
 
 PAGE_STORE_SINK = f"""
 {_OLD_PAGES} UNION ALL (
-SELECT 'scores', page_key, url, length(html), true FROM {_USABLE} u ANTI JOIN {_SCORES} USING (page_key)
+SELECT 'scores', page_key, url, length(html), true FROM {_USABLE} u ANTI JOIN {_SCORES}
+    USING (page_key)
 WHERE {_is_box_score("url")} AND page_key <> ''
 QUALIFY row_number() OVER (PARTITION BY page_key ORDER BY fetched_at, fetch_id) = 1)"""
 
 PAGE_STORE_REPAIR = f"""
 SELECT collection, s.page_key, coalesce(f.url, s.url) AS url,
     length(coalesce(f.html, s.html)) AS html_chars,
-    CASE WHEN f.url IS NOT NULL THEN 'repaired' WHEN damaged THEN 'damaged' ELSE 'intact' END AS outcome
+    CASE WHEN f.url IS NOT NULL THEN 'repaired' WHEN damaged THEN 'damaged' ELSE 'intact' END
+        AS outcome
 FROM (SELECT *, page_key LIKE '%.html%' AND html NOT LIKE '%</html>%' AS damaged FROM page_store) s
 LEFT JOIN (SELECT * FROM {_USABLE} WHERE html LIKE '%</html>%') f
     ON damaged AND if(s.url IS NULL, s.page_key = f.page_key, s.url = f.url)
@@ -163,8 +174,10 @@ PAGE_COLLECTION_RUN = f"""
 WITH fetched AS (SELECT url, html FROM {_FIRST_FETCHES}),
 menu AS (SELECT * FROM {_targets(_menu_links(_INDEXES))} WHERE target IN (SELECT url FROM fetched)),
 new_schedules AS (SELECT * FROM ({_first_unstored("menu", "standings")}) JOIN fetched USING (url)),
-schedules AS (SELECT page_key, html FROM new_schedules UNION ALL SELECT page_key, html FROM {_SCHEDULES}),
-linked AS (SELECT * FROM {_box_score_targets("schedules")} WHERE target IN (SELECT url FROM fetched))
+schedules AS (SELECT page_key, html FROM new_schedules UNION ALL SELECT page_key, html
+    FROM {_SCHEDULES}),
+linked AS (SELECT * FROM {_box_score_targets("schedules")}
+    WHERE target IN (SELECT url FROM fetched))
 {_OLD_PAGES}
 UNION ALL SELECT 'standings', page_key, url, length(html), true FROM new_schedules
 UNION ALL SELECT 'scores', page_key, url, length(html), true
@@ -185,8 +198,10 @@ WHERE page_key <> ''
 UNION ALL SELECT NULL, url FROM ({SEASON_SEED_URLS}) ANTI JOIN {_USABLE} USING (url)"""
 
 SCHEDULE_GAMES = f"""
-SELECT page_key, game_no, try_cast({_cell("date")} AS DATE) AS game_date, {_cell("away")} AS away_team,
-    {_cell("home")} AS home_team, {_number("away_pts")} AS away_pts, {_number("home_pts")} AS home_pts
+SELECT page_key, game_no, try_cast({_cell("date")} AS DATE) AS game_date,
+    {_cell("away")} AS away_team,
+    {_cell("home")} AS home_team, {_number("away_pts")} AS away_pts, {_number("home_pts")}
+        AS home_pts
 FROM {_LISTED_GAMES}"""
 
 BOX_SCORE_PLAYERS = f"""
@@ -201,14 +216,17 @@ WHERE player IS NOT NULL"""
 BOX_SCORE_GAMES = f"""
 WITH teams AS (
     SELECT page_key, side, min(team) AS team, coalesce(min(pts), 0) AS pts
-    FROM {_TABLES} LEFT JOIN {_TABLE_POINTS} USING (page_key, side) GROUP BY 1, 2 HAVING count(*) = 1),
+    FROM {_TABLES} LEFT JOIN {_TABLE_POINTS} USING (page_key, side)
+    GROUP BY 1, 2 HAVING count(*) = 1),
 games AS (
-    SELECT page_key, try_cast(regexp_extract(html, '<time datetime="([^"]*)"', 1) AS DATE) AS game_date,
+    SELECT page_key, try_cast(regexp_extract(html, '<time datetime="([^"]*)"',
+        1) AS DATE) AS game_date,
         a.team AS away_team, h.team AS home_team, a.pts AS away_pts, h.pts AS home_pts,
         h.pts > a.pts AS home_won
     FROM {_SCORES} JOIN teams a USING (page_key) JOIN teams h USING (page_key)
     WHERE a.side = 'away' AND h.side = 'home' AND html LIKE '%</html>%')
-SELECT page_key, CASE WHEN html NOT LIKE '%</html>%' THEN 'cut_off' WHEN home_won IS NULL THEN 'no_box'
+SELECT page_key, CASE WHEN html NOT LIKE '%</html>%' THEN 'cut_off'
+    WHEN home_won IS NULL THEN 'no_box'
     ELSE 'ok' END AS status, games.* EXCLUDE (page_key)
 FROM {_SCORES} LEFT JOIN games USING (page_key)"""
 

@@ -10,7 +10,7 @@ from tallyline.collector.frontier import unstored
 from tallyline.collector.site import END_MARK, PAGE_MARK
 from tallyline.operators.joins import lookup
 from tallyline.plans.lineage import written
-from tallyline.schemas import LONG, PAGE_STORE, extended
+from tallyline.schemas import LONG, PAGE_STORE, STRING, extended
 from tallyline.sources.tables import DEFAULT_BUCKETS, BatchLog, ByHash
 
 PAGE_ID = ["collection", "page_key"]
@@ -79,10 +79,14 @@ class PageStore:
         """
         by_url, by_key = (F.concat(F.lit(f"{name} "), name) for name in ("url", "page_key"))
         damaged = self.pages().where(is_damaged())
-        damaged = written(damaged.select(*PAGE_ID, F.coalesce(by_url, by_key).alias("clue")), "damaged")
+        damaged = written(
+            damaged.select(*PAGE_ID, F.coalesce(by_url, by_key).alias("clue")), "damaged"
+        )
         complete = usable(fetches).where(F.col("html").contains(END_MARK))
         latest = (
-            complete.select(F.explode(F.array(by_url, by_key)).alias("clue"), "fetched_at", "fetch_id")
+            complete.select(
+                F.explode(F.array(by_url, by_key)).alias("clue"), "fetched_at", "fetch_id"
+            )
             .groupBy("clue")
             .agg(F.max(fetch_order())["fetch_id"].alias("fetch_id"))
         )

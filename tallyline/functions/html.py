@@ -42,9 +42,11 @@ def _up_to(names: str) -> str:
 
 
 def _scan(markup: Column, names: str, stop_names: str | None = None) -> Column:
-    """The tags with one of the names, each with what follows it up to a stop tag, if any is named."""
+    """The tags with one of the names; given stop names, each with what follows up to such a tag."""
     content = _up_to(stop_names) if stop_names else ""
-    return F.regexp_extract_all(markup, F.lit(rf"(?is)\G{_up_to(names)}({_tag(names)}{content})"), 1)
+    return F.regexp_extract_all(
+        markup, F.lit(rf"(?is)\G{_up_to(names)}({_tag(names)}{content})"), 1
+    )
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -153,7 +155,8 @@ def tables(markup: Column) -> Column:
         found, still_open = state["found"], state["open"]
         outer = F.slice(still_open, 2, F.size(still_open))
         resumed = F.transform(
-            found, lambda table, i: F.when(i == F.get(outer, 0), F.concat(table, piece)).otherwise(table)
+            found,
+            lambda table, i: F.when(i == F.get(outer, 0), F.concat(table, piece)).otherwise(table),
         )
         on_end_tag = F.struct(resumed.alias("found"), outer.alias("open"))
         on_opening_tag = F.struct(

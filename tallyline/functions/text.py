@@ -69,6 +69,8 @@ def render(template: str, values: Mapping[str, Column]) -> Column:
         if name is None:
             continue
         if name not in values or form or conversion:
-            raise ValueError(f"template fields must be plain names among {sorted(values)}: {name!r}")
+            raise ValueError(
+                f"template fields must be plain names among {sorted(values)}: {name!r}"
+            )
         pieces.append(values[name].cast("string"))
     return F.concat(*pieces)

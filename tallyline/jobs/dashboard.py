@@ -43,7 +43,9 @@ def plotted_points(dashboard: Publication) -> DataFrame:
 
     def lines(panel: str, x: str, series: dict[str, str]) -> DataFrame:
         values = [F.col(column).alias(name) for name, column in series.items()]
-        return dashboard.read(panel).withColumnRenamed(x, "x").unpivot("x", values, "series", "value")
+        return dashboard.read(panel).withColumnRenamed(x, "x").unpivot(
+            "x", values, "series", "value"
+        )
 
     panels = {
         "dau": lines("dau", "date", {"users": "users"}),

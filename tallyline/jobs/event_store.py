@@ -43,7 +43,9 @@ class EventStore:
     def summary(self) -> DataFrame:
         """Rows, users and latest load per stored day; the quarantine has a null ``event_date``."""
         stored = self.events.read().union(self.quarantine.read())
-        days = stored.groupBy(F.lit(self.name).alias("table_name"), F.to_date("time").alias("event_date"))
+        days = stored.groupBy(
+            F.lit(self.name).alias("table_name"), F.to_date("time").alias("event_date")
+        )
         return days.agg(
             F.count("*").alias("row_count"),
             F.count_distinct("user_id").alias("users"),

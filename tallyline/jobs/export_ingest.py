@@ -30,7 +30,9 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(BatchLog(spark, f"{target}/events", EXPORTED_EVENTS, ByDay(of="time")))
-        self.quarantine = BatchLog(spark, f"{target}/quarantine", REJECTED_LINES, ByHash("reason", 1))
+        self.quarantine = BatchLog(
+            spark, f"{target}/quarantine", REJECTED_LINES, ByHash("reason", 1)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return exports.validate(stream)

@@ -85,5 +85,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users of a stored one-in-ten sample, with their numbers of rows in it."""
-    sample = summaries.write_user_sample(*load_events(spark, data_dir), scratch_folder(spark, "sample"))
+    sample = summaries.write_user_sample(
+        *load_events(spark, data_dir), scratch_folder(spark, "sample")
+    )
     return sampling.rows_per_user(*load_events(spark, sample.path))

@@ -40,7 +40,9 @@ def backfill(
 
     Slices and days that the events no longer give are removed. After a stop, run it again.
     """
-    slices = daily_slices(*(between_days(events, first, last) for events in _checked(feed, messages)))
+    slices = daily_slices(
+        *(between_days(events, first, last) for events in _checked(feed, messages))
+    )
     stored = [day for day in table.partitions() if (first or day) <= day <= (last or day)]
     table.replace(slices, covering=stored)
 

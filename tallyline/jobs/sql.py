@@ -3,7 +3,8 @@
 from tallyline.analytics import sql as metrics
 from tallyline.defaults import RUN_DATE
 
-LAST_NIGHTS_SLICES = f"SELECT * FROM ({metrics.DAILY_SLICES}) WHERE event_date = DATE '{RUN_DATE}' - 1"
+LAST_NIGHTS_SLICES = f"""
+SELECT * FROM ({metrics.DAILY_SLICES}) WHERE event_date = DATE '{RUN_DATE}' - 1"""
 
 APPENDED_SLICES = f"({metrics.DAILY_SLICES}) UNION ALL ({LAST_NIGHTS_SLICES})"
 
@@ -13,7 +14,8 @@ FROM ({metrics.KPI_SERIES})
 UNION ALL SELECT 'summary', date, NULL, text FROM ({metrics.KPI_REPORT_TEXT})"""
 
 DASHBOARD_POINTS = f"""
-SELECT 'dau' AS panel, 'users' AS series, date::TEXT AS x, users::DOUBLE AS value FROM ({metrics.DAU})
+SELECT 'dau' AS panel, 'users' AS series, date::TEXT AS x, users::DOUBLE AS value
+    FROM ({metrics.DAU})
 UNION ALL SELECT 'wau', 'users', week::TEXT, users FROM ({metrics.WAU})
 UNION ALL SELECT 'mau', 'users', month::TEXT, users FROM ({metrics.MAU})
 UNION ALL SELECT 'activity', 'like', date::TEXT, likes FROM ({metrics.DAILY_ACTIVITY})

@@ -40,14 +40,16 @@ class UserProfiles:
 
     def merge(self, delivery: str, feed: DataFrame) -> None:
         """Insert a delivery's new users and update the known ones, once per delivery name."""
-        profiles = having(checked(feed, "feed_actions"), "user_id", "time").groupBy("user_id", *ATTRIBUTES)
-        profiles = profiles.agg(
+        known = having(checked(feed, "feed_actions"), "user_id", "time")
+        profiles = known.groupBy("user_id", *ATTRIBUTES).agg(
             F.min("time").alias("first_seen"),
             F.max("time").alias("last_seen"),
             F.count("*").alias("events"),
         )
         seen = F.col("last_seen").alias("seen")
-        dated = {n: F.when(F.isnotnull(n), F.struct(seen, F.col(n).alias("value"))) for n in ATTRIBUTES}
+        dated = {
+            n: F.when(F.isnotnull(n), F.struct(seen, F.col(n).alias("value"))) for n in ATTRIBUTES
+        }
         self._table.merge(delivery, profiles.withColumns(dated), _combine)
 
     def read(self) -> DataFrame:

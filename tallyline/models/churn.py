@@ -28,7 +28,7 @@ PREDICTORS = (
 
 
 def user_week_examples(feed: DataFrame, last_week: date) -> DataFrame:
-    """Every active user week up to ``last_week``, with predictors and whether the user was ``gone``.
+    """Every active user week up to ``last_week``, with its predictors and the label ``gone``.
 
     The predictors look at that week and earlier ones; only ``gone`` looks at the week after.
     """

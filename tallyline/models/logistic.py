@@ -33,9 +33,11 @@ class LogisticModel:
         yes, no = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
         if not yes or not no:
             return cls(log((yes + 1) / (no + 1)), {})
-        numbers = examples.select(*map(_value, predictors), F.col(label).cast("double").alias("label"))
-        vectors = VectorAssembler(inputCols=list(predictors), outputCol="features").transform(numbers)
-        fitted = LogisticRegression(regParam=_RIDGE_PENALTY).fit(vectors)
+        numbers = examples.select(
+            *map(_value, predictors), F.col(label).cast("double").alias("label")
+        )
+        assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
+        fitted = LogisticRegression(regParam=_RIDGE_PENALTY).fit(assembler.transform(numbers))
         return cls(fitted.intercept, dict(zip(predictors, fitted.coefficients.toArray().tolist())))
 
     def probability(self) -> Column:

@@ -45,13 +45,15 @@ def win_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -
 def gone_user_model(spark: SparkSession, data_dir: str, week: date = SCORED_WEEK) -> DataFrame:
     """Each of a week's active users with their chance of being gone the next."""
     feed = load(spark, data_dir, "feed_actions")
-    return churn.train_and_test(feed, scratch_folder(spark, "churn-model"), week).read("predictions")
+    target = scratch_folder(spark, "churn-model")
+    return churn.train_and_test(feed, target, week).read("predictions")
 
 
 def like_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Each recently viewed post with the viewer's chance of liking it."""
     feed = load(spark, data_dir, "feed_actions")
-    return likes.train_and_test(feed, scratch_folder(spark, "like-model"), cutoff).read("predictions")
+    target = scratch_folder(spark, "like-model")
+    return likes.train_and_test(feed, target, cutoff).read("predictions")
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def rate_games(
         current, ratings = None, {}
         for batch in batches:
             added = {"home_rating": [], "away_rating": [], "home_expected": []}
-            columns = batch.select(["league", "circuit", "home_team_id", "away_team_id", "home_won"])
+            columns = batch.select(
+                ["league", "circuit", "home_team_id", "away_team_id", "home_won"]
+            )
             for *circuit, home, away, home_won in zip(*columns.to_pydict().values()):
                 if circuit != current:
                     current, ratings = circuit, {}
@@ -63,7 +65,9 @@ def rate_games(
             yield batch
 
     played = results.where(F.col("home_team_id") != F.col("away_team_id"))
-    played = played.select("game_id", "league", "game_date", "home_team_id", "away_team_id", "home_won")
+    played = played.select(
+        "game_id", "league", "game_date", "home_team_id", "away_team_id", "home_won"
+    )
     in_order = _with_circuits(played, large_league).repartition("league", "circuit")
     in_order = in_order.sortWithinPartitions("league", "circuit", "game_date", "game_id")
     schema = extended(in_order.schema, home_rating=DOUBLE, away_rating=DOUBLE, home_expected=DOUBLE)
@@ -77,4 +81,6 @@ def morning_ratings(results: DataFrame) -> DataFrame:
         for side in ("home", "away")
     ]
     teams = rate_games(results).select("league", "game_date", "game_id", F.inline(F.array(*sides)))
-    return teams.groupBy("league", "team_id", "game_date").agg(F.min_by("rating", "game_id").alias("rating"))
+    return teams.groupBy("league", "team_id", "game_date").agg(
+        F.min_by("rating", "game_id").alias("rating")
+    )

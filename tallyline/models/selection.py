@@ -30,9 +30,13 @@ def _product_sums(examples: DataFrame, columns: Sequence[str], period: str) -> l
                 rows = matrix[periods == value]
                 sums = (rows.T @ rows).ravel()
                 cells = np.arange(sums.size)
-                yield pa.record_batch({"period": np.full(sums.size, value), "cell": cells, "sum": sums})
+                yield pa.record_batch(
+                    {"period": np.full(sums.size, value), "cell": cells, "sum": sums}
+                )
 
-    numbers = examples.select(F.col(period).cast("long"), *(F.col(c).cast("double") for c in columns))
+    numbers = examples.select(
+        F.col(period).cast("long"), *(F.col(c).cast("double") for c in columns)
+    )
     sums = numbers.mapInArrow(multiply, "period long, cell long, sum double")
     cells = sorted(sums.groupBy("period", "cell").sum("sum").collect())
     size = len(columns) + 1
@@ -71,10 +75,14 @@ def select_forward(
         names = dict(enumerate(candidates, start=1))
         chosen, errors = [], [_held_out_error(periods, [])]
         while len(chosen) < len(names):
-            error, best = min((_held_out_error(periods, [*chosen, n]), n) for n in names if n not in chosen)
+            error, best = min(
+                (_held_out_error(periods, [*chosen, n]), n) for n in names if n not in chosen
+            )
             chosen.append(best)
             errors.append(error)
         enough = int(np.argmin(errors))
         for step, place in enumerate(chosen, start=1):
-            steps.append((step, names[place], errors[step], errors[step - 1] - errors[step], step <= enough))
+            steps.append(
+                (step, names[place], errors[step], errors[step - 1] - errors[step], step <= enough)
+            )
     return examples.sparkSession.createDataFrame(steps, SELECTION)

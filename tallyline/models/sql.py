@@ -14,7 +14,9 @@ histories AS (
     FROM sides g LEFT JOIN sides p
         ON p.team_id = g.team_id AND p.season = g.season AND p.game_date < g.game_date
     QUALIFY row_number() OVER (
-        PARTITION BY g.game_id, g.side ORDER BY p.game_date DESC, p.game_id DESC, p.side DESC) <= 10)
-SELECT game_id, side, team_id, won, count(had_won)::INT AS prior_games, avg(had_won::INT) AS win_share,
+        PARTITION BY g.game_id, g.side
+        ORDER BY p.game_date DESC, p.game_id DESC, p.side DESC) <= 10)
+SELECT game_id, side, team_id, won, count(had_won)::INT AS prior_games,
+    avg(had_won::INT) AS win_share,
     {", ".join(f"avg(own.{name}) AS avg_{name}" for name in TEAM_STATISTICS)}
 FROM histories GROUP BY 1, 2, 3, 4"""

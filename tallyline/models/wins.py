@@ -35,7 +35,9 @@ def matchups(results: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Data
     evidence = F.min("prior_games") / form.FORM_GAMES
     leads = []
     for name in predictors:
-        home, away = (F.max(F.when(F.col("side") == side, F.col(name))) for side in ("home", "away"))
+        home, away = (
+            F.max(F.when(F.col("side") == side, F.col(name))) for side in ("home", "away")
+        )
         lead = home - away if name == "rating" else (home - away) * evidence
         leads.append(F.coalesce(lead, F.lit(0.0)).alias(name))
     home_won = (F.col("won") == (F.col("side") == "home")).alias("home_won")
@@ -86,5 +88,8 @@ def forecast(games: DataFrame, day: date, predictors: Sequence[str] = PREDICTORS
     examples = checkpointed(matchups(known_on(games, day), predictors))
     is_fixture = F.isnull("home_won")
     model = LogisticModel.fit(examples.where(~is_fixture), predictors, "home_won")
-    chances = examples.where(is_fixture).select("game_id", model.probability().alias("home_win_probability"))
-    return games.select("game_id", "league", "game_date", "home_team_id", "away_team_id").join(chances, "game_id")
+    chances = examples.where(is_fixture).select(
+        "game_id", model.probability().alias("home_win_probability")
+    )
+    fixtures = games.select("game_id", "league", "game_date", "home_team_id", "away_team_id")
+    return fixtures.join(chances, "game_id")

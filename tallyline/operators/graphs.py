@@ -52,7 +52,8 @@ def connected_components(
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst").distinct()
+    lower, higher = F.least("src", "dst"), F.greatest("src", "dst")
+    return edges.select(lower.alias("src"), higher.alias("dst")).distinct()
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
@@ -144,7 +145,9 @@ def shortest_depths(edges: DataFrame, seeds: DataFrame, hot_rows: int = HOT_KEY_
             if frontier.isEmpty():
                 return reached
             starts = hubs.replicate(frontier.select(F.col("node").alias("src")))
-            targets = placed.join(starts, ["src", SALT], "left_semi").select(F.col("dst").alias("node"))
+            targets = placed.join(starts, ["src", SALT], "left_semi").select(
+                F.col("dst").alias("node")
+            )
             unseen = targets.distinct().join(reached, "node", "left_anti")
             frontier = checkpointed(unseen.withColumn("depth", F.lit(depth)))
             levels.append(frontier)

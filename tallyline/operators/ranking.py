@@ -20,7 +20,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
         {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
     placed = checkpointed(placed)
-    sizes = placed.groupBy("_partition").agg(F.count("*").alias("size"), F.min("_place").alias("low"))
+    sizes = placed.groupBy("_partition").agg(
+        F.count("*").alias("size"), F.min("_place").alias("low")
+    )
     before = F.sum("size").over(Window.orderBy("_partition")) - F.col("size")
     shifts = sizes.select("_partition", (before - F.col("low") + 1).alias("_shift"))
     numbered = placed.join(F.broadcast(shifts), "_partition")

@@ -35,8 +35,11 @@ def latest_before(
         .dropna(how="all", subset=[f"_{name}" for name in marks])
     )
 
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy("time", tie_break).rowsBetween(*earlier)
-    within = blocks.withColumns({name: F.max(time).over(earlier_rows) for name, time in marked.items()})
+    in_block = Window.partitionBy(*keys, "_block").orderBy("time", tie_break)
+    earlier_rows = in_block.rowsBetween(*earlier)
+    within = blocks.withColumns(
+        {name: F.max(time).over(earlier_rows) for name, time in marked.items()}
+    )
     return within.join(carried, [*keys, "_block"], "left").select(
         *events.columns, *(F.coalesce(name, f"_{name}").alias(name) for name in marks)
     )

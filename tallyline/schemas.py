@@ -15,7 +15,7 @@ TIME = T.TimestampNTZType()
 
 
 class SchemaError(ValueError):
-    """Data lacks a required column, or holds it in a type that cannot stand for the declared one."""
+    """Data lacks a required column, or holds it in an unfit type."""
 
 
 def record(**fields: T.DataType) -> T.StructType:
@@ -72,7 +72,9 @@ _STAND_INS = {
 }
 
 
-def conform(rows: DataFrame, schema: T.StructType, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def conform(
+    rows: DataFrame, schema: T.StructType, name: str, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Pick the declared columns by name, in the declared order and types.
 
     Other columns are dropped unless named in ``keep``. One ``SchemaError`` lists every missing

@@ -28,7 +28,7 @@ def locate(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_pages(pages: DataFrame, root: str) -> None:
-    """Write each page's ``html`` to the file that stands for its ``collection`` and ``page_key``."""
+    """Write each page's ``html`` to the file that stands for its collection and key."""
     system, base = locate(root)
     system.create_dir(base)
 
@@ -44,7 +44,9 @@ def write_pages(pages: DataFrame, root: str) -> None:
                     file.write(content)
             yield batch.select(["path"])
 
-    name = F.regexp_replace(to_file_name(F.col("page_key")), f".{{{_NAME_LIMIT}}}(?=...)", f"$0{_CONTINUED}")
+    name = F.regexp_replace(
+        to_file_name(F.col("page_key")), f".{{{_NAME_LIMIT}}}(?=...)", f"$0{_CONTINUED}"
+    )
     path = F.concat_ws("/", F.lit(base), to_file_name(F.col("collection")), name)
     files = pages.select(path.alias("path"), F.col("html").cast("binary"))
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
@@ -56,11 +58,15 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     def list_folders(batches: Batches) -> Batches:
         for folder in (path for batch in batches for path in batch["folder"].to_pylist()):
             entries = system.get_file_info(fs.FileSelector(folder, recursive=True))
-            files = [{"path": file.path, "size_bytes": file.size} for file in entries if file.is_file]
+            files = [
+                {"path": file.path, "size_bytes": file.size} for file in entries if file.is_file
+            ]
             if files:
                 yield pa.RecordBatch.from_pylist(files)
 
-    collections = [entry.path for entry in system.get_file_info(fs.FileSelector(base)) if not entry.is_file]
+    collections = [
+        entry.path for entry in system.get_file_info(fs.FileSelector(base)) if not entry.is_file
+    ]
     folders = spark.createDataFrame(pa.table({"folder": pa.array(collections, pa.string())}))
     parts = F.split(F.substr("path", F.lit(len(base) + 2)), "/", 2)
     return folders.mapInArrow(list_folders, "path string, size_bytes long").select(
@@ -77,7 +83,7 @@ def list_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    """As ``list_pages``, with each file's whole ``html``. A folder's files are read by all tasks."""
+    """As ``list_pages``, with each file's whole ``html``; all tasks share in the reading."""
     system, _ = locate(root)
 
     def content(path: str) -> bytes:
@@ -93,5 +99,7 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
                 yield files.drop_columns("path").append_column("html", contents)
 
     files = _files(spark, root).repartition(spark.sparkContext.defaultParallelism, "path")
-    pages = files.mapInArrow(read, "collection string, page_key string, size_bytes long, html binary")
+    pages = files.mapInArrow(
+        read, "collection string, page_key string, size_bytes long, html binary"
+    )
     return pages.withColumn("html", F.make_valid_utf8(F.col("html").cast("string")))

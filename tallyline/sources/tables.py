@@ -7,7 +7,6 @@ A table has one writer at a time, and only the writer opens it as a ``Table``.
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote
@@ -139,7 +138,9 @@ class Table:
             self._changes.create_text(_PENDING, json.dumps(pending))
             self._finish_pending_change()
 
-    def merge(self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, change: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Insert and update, once per change: ``combine`` reduces the stored and the new rows."""
         if self.has_applied(change):
             return

@@ -51,13 +51,16 @@ class DailyKpis(StreamJob):
         self._user_days.add(batch, users, touched)
 
         days = self._user_days.read(touched).groupBy("date")
-        days = days.agg(F.count_distinct("user_id").alias("dau"), *measures.totals("likes", "views"))
+        days = days.agg(
+            F.count_distinct("user_id").alias("dau"), *measures.totals("likes", "views")
+        )
         self.table.replace(days.select("*", measures.ctr()))
 
 
 def both_services(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Feed and message events as one stream, so that the slice table has a single writer."""
-    feed, messages = feed.withColumn("in_feed", F.lit(True)), messages.withColumn("in_feed", F.lit(False))
+    feed = feed.withColumn("in_feed", F.lit(True))
+    messages = messages.withColumn("in_feed", F.lit(False))
     return feed.unionByName(messages, allowMissingColumns=True)
 
 

@@ -41,7 +41,7 @@ class DistinctFeed(StreamJob):
 
 
 class LikedViews(StreamJob):
-    """Views with the same user's likes of the post ``within`` a time after, in any arrival order."""
+    """Views with the user's likes of the post ``within`` a time after, in any arrival order."""
 
     def __init__(
         self, spark: SparkSession, target: str, within: timedelta = timedelta(minutes=30)
@@ -58,7 +58,9 @@ class LikedViews(StreamJob):
         touched = _add_unseen(self._reactions, batch, rows)
         reach = self._within + timedelta(days=1)
         known = self._reactions.read(
-            day for day in self._reactions.partitions() if any(abs(day - t) < reach for t in touched)
+            day for day in self._reactions.partitions() if any(
+                abs(day - t) < reach for t in touched
+            )
         )
         is_new = F.col("batch") == batch
         new, old = known.where(is_new), known.where(~is_new)
@@ -71,7 +73,9 @@ class LikedViews(StreamJob):
         slot = slot_start("time", width)
         views = viewing.where(measures.is_view()).withColumn("slot", slot)
         likes = liking.where(measures.is_like()).withColumn("slot", slot)
-        likes = likes.withColumn("slot", F.explode(F.array("slot", F.col("slot") - interval(width))))
+        likes = likes.withColumn(
+            "slot", F.explode(F.array("slot", F.col("slot") - interval(width)))
+        )
 
         keys = ["user_id", "post_id", "slot"]
         views = views.select(*keys, F.col("time").alias("view_time"))

@@ -54,7 +54,9 @@ class BoxScoreQueue(StreamJob):
             fetched = self._fetched.read(touched).select("page_key")
 
             def update(queue: DataFrame) -> DataFrame:
-                return _first_links(queue.unionByName(linked)).join(fetched, "page_key", "left_anti")
+                return _first_links(queue.unionByName(linked)).join(
+                    fetched, "page_key", "left_anti"
+                )
 
             self.table.rewrite(batch, touched, update)
 
@@ -63,7 +65,9 @@ class BoxScoreQueue(StreamJob):
 
     def _linked_keys(self, pages: DataFrame) -> DataFrame:
         schedules = pages.where(self._site.is_wanted_schedule(F.col("page_key")))
-        found = links.all_links(schedules.select(F.col("fetched_at").alias("found_at"), "fetch_id", "html"))
+        found = links.all_links(
+            schedules.select(F.col("fetched_at").alias("found_at"), "fetch_id", "html")
+        )
         found = found.where(self._site.is_box_score_link(F.col("href")))
         targets = links.resolved(found, self._site.prefix).where(F.col("page_key") != "")
         return unstored(_first_links(targets), self._store, BOX_SCORES)

@@ -58,7 +58,9 @@ def _events(chance: random.Random, **choices: list) -> list[dict]:
     for _ in range(700):
         row = {name: chance.choice(values) for name, values in {**PROFILES, **choices}.items()}
         time = datetime.fromisoformat(chance.choice(DAYS)) + timedelta(0, chance.choice(SECONDS))
-        rows.append({**row, "user_id": chance.choice(USERS), "time": chance.choice([time] * 20 + [None])})
+        rows.append(
+            {**row, "user_id": chance.choice(USERS), "time": chance.choice([time] * 20 + [None])}
+        )
     rows += chance.choices(rows, k=100) + rows[:1] * 50
     loads = [datetime.fromisoformat(day) + timedelta(hours=h) for day in DAYS for h in (0, 11, 23)]
     return [{**row, "loaded_at": chance.choice(loads)} for row in rows]
@@ -71,17 +73,30 @@ def _export_lines(feed: list[dict]) -> list[dict]:
         for row in feed[-200:]
     ]
     lines += [exports.HEADER, "", " ", lines[0] + "\r", "x" + lines[0], lines[0] + "\t"]
-    return [{"file_name": names[n % 3], "line_no": n + 1, "line": line} for n, line in enumerate(lines)]
+    return [
+        {"file_name": names[n % 3], "line_no": n + 1, "line": line} for n, line in enumerate(lines)
+    ]
 
 
 def _fetches(chance: random.Random) -> list[dict]:
-    indexes = [f"/leagues/{code}_{year}_games.html" for code in ("AAAA", "CCCC") for year in (1993, 1994, 2000)]
-    schedules = [f"{top}{path[:-5]}-{n}.html" for path in indexes for top in ("", "/print") for n in "ab"]
-    boxes = [f"/boxscores/{top}{n}.html{end}" for n in range(8) for top, end in (("", ""), ("pbp/", ""), ("", "?v"))]
+    indexes = [
+        f"/leagues/{code}_{year}_games.html"
+        for code in ("AAAA", "CCCC")
+        for year in (1993, 1994, 2000)
+    ]
+    schedules = [
+        f"{top}{path[:-5]}-{n}.html" for path in indexes for top in ("", "/print") for n in "ab"
+    ]
+    boxes = [
+        f"/boxscores/{top}{n}.html{end}"
+        for n in range(8)
+        for top, end in (("", ""), ("pbp/", ""), ("", "?v"))
+    ]
     paths = [*indexes, *schedules, *boxes, "/", "/boxscores/0.html/"]
 
     def link() -> str:
-        return f'<a href="{chance.choice(["", "", SITE_PREFIX])}{chance.choice([*paths, ""])}">x</a>'
+        href = chance.choice(["", "", SITE_PREFIX]) + chance.choice([*paths, ""])
+        return f'<a href="{href}">x</a>'
 
     def cells(*names: str) -> str:
         return "".join(f'<td data-stat="{name}">{chance.choice("1111-")}</td>' for name in names)
@@ -92,7 +107,9 @@ def _fetches(chance: random.Random) -> list[dict]:
 
     def page() -> str:
         menu = f'<div class="filter">{link()}<div>{link()}</div>{link()}{link()}</div>'
-        listed = "".join(f"<tr>{cells('home', 'home_pts', 'away_pts')}{link()}</tr>" for _ in range(4))
+        listed = "".join(
+            f"<tr>{cells('home', 'home_pts', 'away_pts')}{link()}</tr>" for _ in range(4)
+        )
         scores = box("away") + box(chance.choice(["home", "home", "away"]))
         return f"<html>{menu}<table>{listed}</table>{scores}{chance.choice(['</html>'] * 2 + [''])}"
 
@@ -111,7 +128,10 @@ def _fetches(chance: random.Random) -> list[dict]:
 def _stored_pages(chance: random.Random, fetches: list[dict]) -> list[dict]:
     pages = {}
     for fetch in chance.sample(fetches, 40):
-        place = ("scores" if "boxscore" in fetch["url"] else "standings", fetch["url"].split("/")[-1])
+        place = (
+            "scores" if "boxscore" in fetch["url"] else "standings",
+            fetch["url"].split("/")[-1],
+        )
         pages[place] = {"url": chance.choice([fetch["url"], None]), "html": fetch["html"] or ""}
     pages["", "stray.html"] = {"url": SITE_PREFIX + "/", "html": ""}
     return [{"collection": name, "page_key": key, **page} for (name, key), page in pages.items()]

@@ -74,7 +74,9 @@ class Builder:
     def table(self, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-        return self.spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+        return self.spark.createDataFrame(
+            pa.Table.from_pylist(named, to_arrow_schema(schema)), schema
+        )
 
     def feed(self, *rows: dict) -> DataFrame:
         return self.table(schemas.FEED_ACTIONS, rows)
@@ -97,7 +99,9 @@ class Builder:
     def evaluate(self, kind: str, values: Iterable, expression) -> list:
         """The results of a function of one column for each of the values, in order."""
         rows = self.table(f"place int, value {kind}", enumerate(values))
-        return [result for _, result in sorted(rows.select("place", expression(rows.value)).collect())]
+        return [
+            result for _, result in sorted(rows.select("place", expression(rows.value)).collect())
+        ]
 
 
 class Stopped(Exception):
@@ -115,6 +119,8 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
             raise Stopped("stopped for the test")
         return original(*arguments, **named)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped for the test"
+    ):
         patch.setattr(owner, method, stop_or_go)
         yield

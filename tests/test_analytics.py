@@ -73,7 +73,9 @@ def test_a_post_without_views_has_no_click_through_rate(feed):
 def test_returners_are_new_and_nobody_is_gone_next_week(feed):
     weeks = [(on("11-06"), None, 3, None), (on("11-13"), -2, None, 1), (on("11-20"), -1, 2, None)]
     assert_rows(flow.widen(flow.user_flow(feed, RUN_DATE)), weeks)
-    assert_rows(flow.widen(flow.user_flow(feed, on("12-24"))), [*weeks, (on("11-27"), -2, None, None)])
+    assert_rows(
+        flow.widen(flow.user_flow(feed, on("12-24"))), [*weeks, (on("11-27"), -2, None, None)]
+    )
 
 
 def test_a_second_source_counts_twice_and_reaches_back(feed):
@@ -96,7 +98,9 @@ def test_funnel_steps_must_come_in_order(build):
 def test_the_two_meanings_of_received(messages):
     def counts(received):
         days = user_days.message_user_day(on_days(messages, [YESTERDAY]), received)
-        return days.select("user_id", "messages_sent", "users_sent", "messages_received", "users_received")
+        return days.select(
+            "user_id", "messages_sent", "users_sent", "messages_received", "users_received"
+        )
 
     assert_rows(counts(Received.LEGACY), [(1, 3, 2, 3, 3), (4, 1, 1, 1, 1), (6, 1, 1, 0, 0)])
     inbound = [(1, 3, 2, 1, 1), (4, 1, 1, 3, 2), (5, 0, 0, 1, 1), (6, 1, 1, 0, 0)]
@@ -146,7 +150,9 @@ def test_only_a_pause_longer_than_the_gap_ends_a_session(build):
     times = ["11-01 23:20", "11-01 23:50", "11-01 23:50", "11-02 00:20", "11-02 00:50:01"]
     feed = build.feed(*(view(1, post, time) for post, time in zip([7, 8, None, 7, 7], times)))
     first = (1, 1, at(times[0]), at(times[3]), 4, 2, 4, 0)
-    assert_rows(sessions.feed_sessions(feed), [first, (1, 2, at(times[4]), at(times[4]), 1, 1, 1, 0)])
+    assert_rows(
+        sessions.feed_sessions(feed), [first, (1, 2, at(times[4]), at(times[4]), 1, 1, 1, 0)]
+    )
     assert sessions.feed_sessions(feed, timedelta(0)).count() == 4
 
 

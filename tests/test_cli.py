@@ -92,7 +92,9 @@ def test_from_page_folders_to_games_and_back(spark, awkward_dir, tmp_path):
     run("repair-pages", crawl_pages=fetched["crawl_pages"], store=store)
     run("export-pages", store=store, folders=after)
     keys = f"SELECT collection, page_key FROM ({collector.PAGE_COLLECTION_RUN})"
-    assert_matches_sql(page_folders.list_pages(spark, str(after)).drop("size_bytes"), awkward_dir, keys)
+    assert_matches_sql(
+        page_folders.list_pages(spark, str(after)).drop("size_bytes"), awkward_dir, keys
+    )
 
     run("store-pages", crawl_pages=fetched["crawl_pages"], store=store, collection="scores")
     run("load-games", page_store=store, target=tmp_path / "games")

@@ -26,7 +26,8 @@ def row(**cells):
 
 
 def box(side, *rows):
-    return f"<TABLE class='wide box' data-side={side} data-team='{side} &amp; co'>{''.join(rows)}</table>"
+    opening = f"<TABLE class='wide box' data-side={side} data-team='{side} &amp; co'>"
+    return opening + "".join(rows) + "</table>"
 
 
 def test_the_first_link_wins_a_key_and_matching_is_exact(build):
@@ -38,7 +39,11 @@ def test_the_first_link_wins_a_key_and_matching_is_exact(build):
         ("standings", "Z_1994.csv", None, anchors("/boxscores/6.html")),
         ("scores", "5.html", None, ""),
     )
-    expected = [("1.html", SITE_PREFIX + links[0]), ("3.html?x=1", SITE_PREFIX + links[4]), ("4.html", links[5])]
+    expected = [
+        ("1.html", SITE_PREFIX + links[0]),
+        ("3.html?x=1", SITE_PREFIX + links[4]),
+        ("4.html", links[5]),
+    ]
     assert_rows(frontier.box_score_frontier(store, SITE), expected)
 
 
@@ -53,14 +58,21 @@ def test_the_first_write_wins_and_failures_are_never_stored(spark, build, target
         fetch(6, "/", "no key"),
     )
     for _ in range(2):
-        store.import_pages(build.pages(("scores", "kept.html", None, ""), ("other", "new.html", None, "x")))
+        store.import_pages(
+            build.pages(("scores", "kept.html", None, ""), ("other", "new.html", None, "x"))
+        )
         store.offer(fetches, "scores")
-    expected = [("scores", "kept.html", ""), ("other", "new.html", "x"), ("scores", "new.html", "first")]
+    expected = [
+        ("scores", "kept.html", ""),
+        ("other", "new.html", "x"),
+        ("scores", "new.html", "first"),
+    ]
     assert_rows(contents(store), expected)
 
 
 def test_a_stopped_run_resumes_and_a_rerun_adds_nothing(spark, build, target):
-    menu = f'<div class="filter">{anchors("/gone/1994-a.html", "/1994-a.html", "/1994-b.html", "")}</div>'
+    months = anchors("/gone/1994-a.html", "/1994-a.html", "/1994-b.html", "")
+    menu = f'<div class="filter">{months}</div>'
     schedule = anchors("/boxscores/1.html", "/boxscores/2.html")
     fetches = build.fetches(
         fetch(1, "/leagues/A_1994_games.html", menu + anchors("/outside-1994.html")),
@@ -72,7 +84,9 @@ def test_a_stopped_run_resumes_and_a_rerun_adds_nothing(spark, build, target):
     )
 
     def run():
-        return collect_pages(build.leagues("A"), fetches, PageStore(spark, target), SITE, f"{target}-report")
+        return collect_pages(
+            build.leagues("A"), fetches, PageStore(spark, target), SITE, f"{target}-report"
+        )
 
     with stopping_at(PageStore, "add", call=2):
         run()
@@ -80,9 +94,15 @@ def test_a_stopped_run_resumes_and_a_rerun_adds_nothing(spark, build, target):
     report = run()
     stored = [("standings", "1994-a.html", schedule), ("scores", "1.html", "box")]
     assert_rows(contents(PageStore(spark, target)), stored)
-    wanted = [(None, "/leagues/A_1995_games.html"), ("standings", "/1994-b.html"), ("scores", "/boxscores/2.html")]
+    wanted = [
+        (None, "/leagues/A_1995_games.html"),
+        ("standings", "/1994-b.html"),
+        ("scores", "/boxscores/2.html"),
+    ]
     assert_rows(report.read("wanted_urls"), [(name, SITE_PREFIX + path) for name, path in wanted])
-    assert_rows(report.read("page_counts").select("collection", "pages"), [("standings", 1), ("scores", 1)])
+    assert_rows(
+        report.read("page_counts").select("collection", "pages"), [("standings", 1), ("scores", 1)]
+    )
 
 
 def test_a_stopped_repair_loses_no_page(spark, build, target):
@@ -107,7 +127,12 @@ def test_a_stopped_repair_loses_no_page(spark, build, target):
 
     store = PageStore(spark, target, buckets=2)
     store.repair(fetches)
-    expected = {"cut.html": "new</html>", "empty.html": "by key</html>", "lost.html": "", "table.csv": "1,2"}
+    expected = {
+        "cut.html": "new</html>",
+        "empty.html": "by key</html>",
+        "lost.html": "",
+        "table.csv": "1,2",
+    }
     assert_rows(contents(store).drop("collection"), expected.items())
 
 
@@ -124,7 +149,9 @@ def test_crawl_depths_equal_a_plain_search(spark, request, tables):
     ]
     pages = set(urls.values())
     seeds = pages & {url for *_, url in answer(folder, sql.SEASON_SEED_URLS)}
-    expected = [(url, depth, url in pages) for url, depth in brute_force.depths(edges, seeds).items()]
+    expected = [
+        (url, depth, url in pages) for url, depth in brute_force.depths(edges, seeds).items()
+    ]
     assert_rows(queries.crawl_depth(spark, folder), expected)
 
 
@@ -143,7 +170,12 @@ def box_scores(build):
         ]
     )
     return build.pages(
-        ("scores", "ok.html", None, f"<time datetime=2020-02-29><time datetime=x>{away}{home}</html>"),
+        (
+            "scores",
+            "ok.html",
+            None,
+            f"<time datetime=2020-02-29><time datetime=x>{away}{home}</html>",
+        ),
         ("scores", "cut.html", None, away + box("home", row(pts=1), row(pts=2), row(pts="-"))[:-4]),
         ("scores", "twice.html", None, f"{box('away')}{box('home') * 2}</html>"),
         ("standings", "s.html", None, f"<table>{schedule}"),
@@ -152,20 +184,30 @@ def box_scores(build):
 
 def test_player_lines_are_numbered_across_both_tables(box_scores):
     lines = games.player_lines(box_scores).where("page_key = 'ok.html'")
-    expected = [(1, "away", "away & co", "O'Neil", 65, 7), (2, "home", "home & co", "Idle", None, None)]
-    assert_rows(lines.select("line_no", "side", "team", "player", "seconds_played", "pts"), expected)
+    expected = [
+        (1, "away", "away & co", "O'Neil", 65, 7),
+        (2, "home", "home & co", "Idle", None, None),
+    ]
+    assert_rows(
+        lines.select("line_no", "side", "team", "player", "seconds_played", "pts"), expected
+    )
 
 
 def test_unusable_box_scores_are_quarantined_and_a_rerun_doubles_nothing(box_scores, target):
     games.load_games(box_scores, target)
     loaded = games.load_games(box_scores, target)
-    assert_rows(loaded.read("games"), [("ok.html", "ok", date(2020, 2, 29), "away & co", "home & co", 7, 0, False)])
+    assert_rows(
+        loaded.read("games"),
+        [("ok.html", "ok", date(2020, 2, 29), "away & co", "home & co", 7, 0, False)],
+    )
     assert_rows(loaded.read("quarantine"), [("cut.html", "cut_off"), ("twice.html", "no_box")])
 
 
 def test_every_verdict_of_the_reconciliation(box_scores):
     verdicts = ["unlinked", "not_stored", "unreadable", "match", "mismatch"]
-    assert_rows(games.reconcile(box_scores, SITE).select("game_no", "verdict"), enumerate(verdicts, start=1))
+    assert_rows(
+        games.reconcile(box_scores, SITE).select("game_no", "verdict"), enumerate(verdicts, start=1)
+    )
 
 
 def test_a_game_stored_twice_becomes_one_result(build):
@@ -173,11 +215,18 @@ def test_a_game_stored_twice_becomes_one_result(build):
     page = f"<time datetime=1994-01-05>{away}{box('home', row(player='C', pts=4))}</html>"
     keys = ["g.html", "g.html?again", "cut.html"]
     store = build.pages(
-        ("standings", "AB_1994_games-may.html", None, anchors(*(f"/boxscores/{key}" for key in keys))),
+        (
+            "standings",
+            "AB_1994_games-may.html",
+            None,
+            anchors(*(f"/boxscores/{key}" for key in keys)),
+        ),
         *(("scores", key, None, html) for key, html in zip(keys, (page, page, away))),
         ("scores", "unlisted.html", None, page.replace("01-05", "01-06")),
     )
     found = results.game_results(store, SITE)
     assert found.schema.simpleString() == GAME_RESULTS.simpleString()
-    shown = found.select("league", "season", "game_date", "away.pts", "away.ast", "home.pts", "home.stl")
+    shown = found.select(
+        "league", "season", "game_date", "away.pts", "away.ast", "home.pts", "home.stl"
+    )
     assert_rows(shown, [("AB", 1994, date(1994, 1, 5), 9, 1, 4, None)])

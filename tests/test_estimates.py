@@ -25,7 +25,8 @@ def test_user_flow(spark, data_dir):
 def test_active_users_from_stored_sketches(spark, data_dir):
     starts = {"day": "time::DATE", "week": sql.WEEK, "month": sql.MONTH, "all": "min(time)::DATE"}
     exact = " UNION ALL ".join(
-        f"SELECT '{grain}', {start}, count(*), count(DISTINCT user_id) FROM {sql.KNOWN_FEED} GROUP BY ALL"
+        f"""SELECT '{grain}', {start}, count(*), count(DISTINCT user_id)
+        FROM {sql.KNOWN_FEED} GROUP BY ALL"""
         for grain, start in starts.items()
     )
     assert_close(jobs.approx_active_users(spark, data_dir), answer(data_dir, exact))
@@ -33,7 +34,9 @@ def test_active_users_from_stored_sketches(spark, data_dir):
 
 def test_coverage_of_small_large_and_anonymous_posts(spark):
     post = F.floor(F.log2(F.col("id") + 1))
-    feed = spark.range(500_000).select(post.alias("post_id"), F.when(post != 3, F.col("id")).alias("user_id"))
+    feed = spark.range(500_000).select(
+        post.alias("post_id"), F.when(post != 3, F.col("id")).alias("user_id")
+    )
     exact = feed.groupBy("post_id").agg(F.count("*"), F.count_distinct("user_id")).collect()
     assert_close(estimates.post_coverage(feed), exact)
 
@@ -43,7 +46,9 @@ def test_percentiles_stand_near_their_rank(spark, data_dir):
         WHERE user_id IS NOT NULL GROUP BY 1"""
     days = dict(answer(data_dir, exact))
     found = queries.approx_activity_quantiles(spark, data_dir).collect()
-    assert {row.date: row.users for row in found} == {day: len(views) for day, views in days.items()}
+    assert {row.date: row.users for row in found} == {
+        day: len(views) for day, views in days.items()
+    }
     for row in found:
         for name, share in estimates.PERCENTILES.items():
             places = [n for n, views in enumerate(days[row.date], start=1) if views == row[name]]
@@ -56,7 +61,11 @@ def test_heavy_hitters_among_far_more_ids_than_counters(spark):
     post = F.when(n < 2000, -4).when(n < rows / 2, n)
     feed = spark.range(rows, numPartitions=16).select(user.alias("user_id"), post.alias("post_id"))
     found = {row[:2]: row[2:] for row in estimates.heavy_hitters(feed).collect()}
-    truth = {("user", -1): (4000, rows), ("user", -3): (100_000, rows), ("post", -4): (2000, rows // 2)}
+    truth = {
+        ("user", -1): (4000, rows),
+        ("user", -3): (100_000, rows),
+        ("post", -4): (2000, rows // 2),
+    }
     assert found.keys() == truth.keys()
     for key, (events, total) in truth.items():
         assert found[key] == (pytest.approx(events, abs=0.005 * total), total)
@@ -76,7 +85,9 @@ def test_sampled_users_keep_all_their_rows(spark, data_dir):
 
 def test_samples_nest_and_depend_only_on_id_and_seed(spark):
     def drawn(users, share, seed=0):
-        return set(sampling.of_sampled_users(spark.range(users).toDF("user_id"), share, seed).collect())
+        return set(
+            sampling.of_sampled_users(spark.range(users).toDF("user_id"), share, seed).collect()
+        )
 
     assert drawn(1000, 0.1) < drawn(1000, 0.3) and drawn(1000, 0.1) != drawn(1000, 0.1, seed=1)
     assert_rows(drawn(1000, 0.1), [row for row in drawn(3000, 0.1) if row.user_id < 1000])

@@ -58,7 +58,9 @@ def test_dates_and_times_must_be_real(build):
     invalid = ["2023-02-29 00:00:00", "0000-01-01 00:00:00", "2023-01-01 24:00:00"]
     invalid += ["2023-01-01 23:59:60", "2023-1-01 00:00:00", "2023-01-01T00:00:00", "2023-01-01"]
     valid = {"2023-10-01 02:30:00": at("10-01 02:30"), "0001-01-01 00:00:00": datetime.min}
-    parsed = build.evaluate("string", [*invalid, *valid], lambda v: text.parse_time(v).cast("string"))
+    parsed = build.evaluate(
+        "string", [*invalid, *valid], lambda v: text.parse_time(v).cast("string")
+    )
     assert parsed == [None] * len(invalid) + [str(moment) for moment in valid.values()]
     cases = {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2023-02-01 x": None}
     check(build, "string", text.parse_date, cases)
@@ -72,25 +74,37 @@ def test_playing_times(build):
 def test_percentages_round_halves_to_even(build):
     shares = [[1, 128], [3, 128], [7, 100], [0, 5], [5, 2], [1, 0], [29, 2_000_000]]
     expected = ["0.7812%", "2.3438%", "7.0000%", "0.0000%", "250.0000%", "n/a", "0.0014%"]
-    assert build.evaluate("array<long>", shares, lambda s: text.percent_text(s[0], s[1])) == expected
+    texts = build.evaluate("array<long>", shares, lambda pair: text.percent_text(pair[0], pair[1]))
+    assert texts == expected
 
 
 def test_substring_tests(build):
     cases = {"ab": True, "Ab": False, "a": False, None: False}
     check(build, "string", lambda value: text.contains_all(value, "ab"), cases)
-    check(build, "string", lambda value: text.contains_any(value, [19, 20]), {"x20": True, "2": False})
+    check(
+        build, "string", lambda value: text.contains_any(value, [19, 20]), {"x20": True, "2": False}
+    )
 
 
 def test_templates_take_only_known_fields(build):
-    check(build, "int", lambda n: text.render("{{{n}}} is 100% {n}", {"n": n}), {3: "{3} is 100% 3"})
+    check(
+        build, "int", lambda n: text.render("{{{n}}} is 100% {n}", {"n": n}), {3: "{3} is 100% 3"}
+    )
     for template in ("{other}", "{n:>5}"):
         with pytest.raises(ValueError):
             text.render(template, {"n": F.lit(1)})
 
 
 def test_page_keys_and_absolute_urls(build):
-    check(build, "string", urls.page_key, {"a/b.html?x=1": "b.html?x=1", "a/": "", "plain": "plain"})
-    cases = {"/a": "site/a", "http://b/c": "http://b/c", "https://b": "https://b", "HTTP://b": "siteHTTP://b"}
+    check(
+        build, "string", urls.page_key, {"a/b.html?x=1": "b.html?x=1", "a/": "", "plain": "plain"}
+    )
+    cases = {
+        "/a": "site/a",
+        "http://b/c": "http://b/c",
+        "https://b": "https://b",
+        "HTTP://b": "siteHTTP://b",
+    }
     check(build, "string", lambda href: urls.absolute_url(href, "site"), cases)
 
 

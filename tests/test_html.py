@@ -108,12 +108,15 @@ def test_entities_are_decoded_once(build):
 
 
 def test_cells_lose_tags_and_outer_white_space(build):
-    page = "<table><tr><th> <b>A</b> <i>B</i>\n</th><td>1<!-- 2 --><script>3</script>&nbsp;</td></table>"
+    page = "<table><tr><th> <b>A</b> <i>B</i>\n</th><td>1<!-- 2 --><script>3</script>&nbsp;</td>"
     assert build.evaluate("string", [page], table_texts) == [[[["A B", "1"]]]]
 
 
 def test_missing_end_tags_and_cut_off_tables(build):
-    pages = ["<table><tr><td>1<td>2<TR><td>3</table>4", "<table><tr><td>1</td><td>2</td><td data-st"]
+    pages = [
+        "<table><tr><td>1<td>2<TR><td>3</table>4",
+        "<table><tr><td>1</td><td>2</td><td data-st",
+    ]
     assert build.evaluate("string", pages, table_texts) == [[[["1", "2"], ["3"]]], [[["1", "2"]]]]
 
 

@@ -82,7 +82,12 @@ def test_a_late_row_moves_a_user_between_slices(build, events, table, target):
     feed = feed.union(build.feed(*({**row, "loaded_at": arrival} for row in late)))
 
     changes = slice_table.merge_late_events(feed, messages, table, arrival)
-    expected = [("Android", "delete", None), ("iOS", "insert", 1), ("male", "update", 1), ("20", "update", 1)]
+    expected = [
+        ("Android", "delete", None),
+        ("iOS", "insert", 1),
+        ("male", "update", 1),
+        ("20", "update", 1),
+    ]
     assert_rows(changes.select("dimension_value", "change_type", "likes"), expected)
     assert_rows(table.read(), daily_slices(feed, messages))
     merged = files_of(target)
@@ -154,7 +159,9 @@ def test_export_files_are_loaded_once_and_every_line_is_accounted_for(spark, tmp
 @pytest.mark.parametrize("order", [("old", "new", "old"), ("new", "old")])
 def test_profiles_do_not_depend_on_the_order_of_deliveries(spark, build, target, order):
     deliveries = {
-        "old": build.feed(view(1, 1, "11-01", age=30, os="iOS"), view(1, 1, "11-02", age=29, os="iOS")),
+        "old": build.feed(
+            view(1, 1, "11-01", age=30, os="iOS"), view(1, 1, "11-02", age=29, os="iOS")
+        ),
         "new": build.feed(view(1, 1, "11-03", age=None, gender=0), view(1, 1, "11-02", age=28)),
     }
     users = UserProfiles(spark, target)

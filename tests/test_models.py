@@ -47,9 +47,17 @@ def test_games_of_one_date_do_not_see_each_other(build):
         game(2, "11-04", (1, 2), (1, 0), season=2025),
     )
     predictors = form.rolling_predictors(decided(games), history=2).where("team_id = 1")
-    expected = [(9, 0, None, None), (3, 1, 1.0, 10.0), (4, 1, 1.0, 10.0), (1, 2, 0.5, 30.0), (2, 0, None, None)]
+    expected = [
+        (9, 0, None, None),
+        (3, 1, 1.0, 10.0),
+        (4, 1, 1.0, 10.0),
+        (1, 2, 0.5, 30.0),
+        (2, 0, None, None),
+    ]
     assert_rows(predictors.select("game_id", "prior_games", "win_share", "avg_pts"), expected)
-    second_morning = ratings.morning_ratings(decided(games)).where("team_id = 1 AND game_date = '2023-11-02'")
+    second_morning = ratings.morning_ratings(decided(games)).where(
+        "team_id = 1 AND game_date = '2023-11-02'"
+    )
     assert_rows(second_morning.select("rating"), [(1510.0,)])
 
 
@@ -63,7 +71,8 @@ def test_selection_finds_the_signal_and_reports_its_true_error(spark):
     steps = select_forward(examples.withColumn("flat", F.lit(3.0)), candidates, "label", "period")
 
     first, second, *rest = steps.orderBy("step").collect()
-    assert (first.feature, second.feature) == ("strong", "weak") and first.selected and second.selected
+    assert (first.feature, second.feature) == ("strong", "weak")
+    assert first.selected and second.selected
     assert all(step.gain < 0.001 for step in rest)
     line = np.polyfit(strong[period == 0], label[period == 0], 1)
     error = np.mean((np.polyval(line, strong[period == 1]) - label[period == 1]) ** 2)
@@ -86,22 +95,36 @@ def test_the_win_model_beats_the_home_pick_and_ignores_the_future(spark, data_di
     assert all(row.accuracy > row.home_pick_accuracy for row in seasons)
 
     saved = {2023: LogisticModel.load(spark, f"{target}/models/2023")}
-    assert_rows(wins.predict(wins.matchups(decided(games)), saved), predictions.where("season = 2023"))
+    assert_rows(
+        wins.predict(wins.matchups(decided(games)), saved), predictions.where("season = 2023")
+    )
 
     turning_day = date(2022, 1, 15)
     is_later = F.col("game_date") >= turning_day
-    swapped = {a: F.when(is_later, F.col(b)).otherwise(F.col(a)) for a, b in (("home", "away"), ("away", "home"))}
+    swapped = {
+        a: F.when(is_later, F.col(b)).otherwise(F.col(a))
+        for a, b in (("home", "away"), ("away", "home"))
+    }
     other_future = wins.backtest(games.withColumns(swapped), f"{target}-other").read("predictions")
     so_far = games.where(F.col("game_date") <= turning_day)
-    assert_rows(*(p.join(so_far, "game_id", "left_semi").drop("home_won") for p in (predictions, other_future)))
+    assert_rows(
+        *(
+            p.join(so_far, "game_id", "left_semi").drop("home_won")
+            for p in (predictions, other_future)
+        )
+    )
 
 
 def test_the_forecast_covers_all_fixtures_without_seeing_their_results(spark, data_dir):
     games = load(spark, data_dir, "game_results")
     is_past = F.col("game_date") < FORECAST_DAY
     forecast = queries.win_forecast(spark, data_dir)
-    assert_rows(forecast.select("game_id", "game_date"), games.where(~is_past).select("game_id", "game_date"))
-    assert area(forecast.join(decided(games), "game_id").select("home_won", "home_win_probability")) > 0.6
+    assert_rows(
+        forecast.select("game_id", "game_date"),
+        games.where(~is_past).select("game_id", "game_date"),
+    )
+    outcomes = forecast.join(decided(games), "game_id")
+    assert area(outcomes.select("home_won", "home_win_probability")) > 0.6
     unplayed = games.withColumns({side: F.when(is_past, F.col(side)) for side in ("home", "away")})
     assert_rows(wins.forecast(unplayed, FORECAST_DAY), forecast)
 
@@ -117,7 +140,9 @@ def test_the_gone_user_model_is_useful_and_ignores_the_future(spark, data_dir, t
     blind = churn.train_and_test(past, f"{target}-blind", SCORED_WEEK).read("predictions")
     assert_rows(blind.drop("gone"), predictions.drop("gone"))
     examples = churn.user_week_examples(feed, SCORED_WEEK)
-    assert_rows(churn.predict(examples, LogisticModel.load(spark, target), SCORED_WEEK), predictions)
+    assert_rows(
+        churn.predict(examples, LogisticModel.load(spark, target), SCORED_WEEK), predictions
+    )
 
 
 def test_the_like_model_is_useful_and_ignores_later_likes(spark, data_dir, target):
@@ -160,4 +185,6 @@ def test_segments_serve_as_a_slice_dimension(build):
     messages = build.messages(message(3, 1, "11-01"), message(None, 3, "11-01"))
     users = build.table("user_id long, segment int", [(1, 0), (2, 0), (3, 4)])
     expected = [("0", 1, 1, 0, 0, 0, 0), ("4", 0, 0, 1, 1, 1, 1)]
-    assert_rows(segments.slices(feed, messages, users), [(on("11-01"), "segment", *row) for row in expected])
+    assert_rows(
+        segments.slices(feed, messages, users), [(on("11-01"), "segment", *row) for row in expected]
+    )

@@ -29,7 +29,9 @@ def test_day_filters_include_both_ends(build):
 def test_null_safe_join_matches_null_keys(build):
     left = build.table("k int, a int", [(None, 1), (1, 2)])
     right = build.table("k int, b int", [(None, 3), (2, 4)])
-    assert_rows(join_null_safe(left, right, ["k"], "full"), [(None, 1, 3), (1, 2, None), (2, None, 4)])
+    assert_rows(
+        join_null_safe(left, right, ["k"], "full"), [(None, 1, 3), (1, 2, None), (2, None, 4)]
+    )
     assert_rows(join_null_safe(left, right, ["k"], "left_anti"), [(1, 2)])
 
 
@@ -70,7 +72,11 @@ def test_median_is_exact_within_and_across_bands(build):
 def test_latest_before_looks_across_hours_and_days(build):
     chance = random.Random(2)
     rows = [
-        (chance.choice([0, 0, 1, 2]), at("09-30") + timedelta(minutes=20 * chance.randrange(200)), n % 4 == 0)
+        (
+            chance.choice([0, 0, 1, 2]),
+            at("09-30") + timedelta(minutes=20 * chance.randrange(200)),
+            n % 4 == 0,
+        )
         for n in range(400)
     ]
     expected = [
@@ -78,11 +84,19 @@ def test_latest_before_looks_across_hours_and_days(build):
         for key, time, flag in set(rows)
     ]
     events = build.table("k int, time timestamp_ntz, flag boolean", [*rows, (0, None, True)])
-    assert_rows(timelines.latest_before(events, ["k"], F.col("flag"), {"last": F.col("flag")}), expected)
+    assert_rows(
+        timelines.latest_before(events, ["k"], F.col("flag"), {"last": F.col("flag")}), expected
+    )
 
 
 def test_a_long_span_bridges_the_short_ones_within_it(build):
-    spans = [("10:00", "14:00"), ("10:10", "10:20"), ("13:00", "13:00"), ("14:30", "14:30"), ("15:01", "15:02")]
+    spans = [
+        ("10:00", "14:00"),
+        ("10:10", "10:20"),
+        ("13:00", "13:00"),
+        ("14:30", "14:30"),
+        ("15:01", "15:02"),
+    ]
     rows = build.table(
         "k int, started_at timestamp_ntz, ended_at timestamp_ntz",
         [(1, at(f"11-01 {start}"), at(f"11-01 {end}")) for start, end in spans],
@@ -95,7 +109,9 @@ def test_a_long_span_bridges_the_short_ones_within_it(build):
 def test_components_of_a_chain_a_hub_and_loners(build, last_edges):
     edges = [(n, n + 1) for n in range(60)] + [(500, n) for n in range(100, 140)]
     edges += [(700, 700), (800, None), (None, -900), (None, None), (1, 0), (1, 0)]
-    found = graphs.connected_components(build.table(EDGES, edges), hot_rows=20, last_edges=last_edges)
+    found = graphs.connected_components(
+        build.table(EDGES, edges), hot_rows=20, last_edges=last_edges
+    )
     assert_rows(found, brute_force.components(edges))
 
 
@@ -112,7 +128,9 @@ def test_page_rank_when_all_paths_end(build):
 
 
 def test_depths_with_cycles_shortcuts_and_a_hub(build):
-    edges = [(n, n + 1) for n in range(8)] + [(8, 0), (0, 3), (50, 0)] + [(3, n) for n in range(20, 40)]
+    edges = [(n, n + 1) for n in range(8)] + [(8, 0), (0, 3), (50, 0)] + [
+        (3, n) for n in range(20, 40)
+    ]
     seeds = build.table("node long", [(0,), (0,), (99,)])
     found = graphs.shortest_depths(build.table(EDGES, edges), seeds, hot_rows=10)
     assert_rows(found, brute_force.depths(edges, [0, 99]).items())

@@ -45,9 +45,24 @@ def test_valid_export_fields_are_neither_trimmed_nor_unquoted(build):
 
 
 def test_pages_survive_the_trip_through_files(spark, build, target):
-    keys = ["a.html", "A.html", "", ".", "..", "_SUCCESS", "a b+c%41?x=1&y=é", "../up", "x.gz", "я" * 300]
+    keys = [
+        "a.html",
+        "A.html",
+        "",
+        ".",
+        "..",
+        "_SUCCESS",
+        "a b+c%41?x=1&y=é",
+        "../up",
+        "x.gz",
+        "я" * 300,
+    ]
     contents = ["", "\ufeffone\r\ntwo\n\n", " ž🏀 ", "x" * 300_000]
-    rows = [(name, key, None, contents[n % 4]) for name in ("scores", "a/b") for n, key in enumerate(keys)]
+    rows = [
+        (name, key, None, contents[n % 4])
+        for name in ("scores", "a/b")
+        for n, key in enumerate(keys)
+    ]
     page_folders.write_pages(build.pages(*rows), target)
 
     expected = [(name, key, len(html.encode()), html) for name, key, _, html in rows]
@@ -60,7 +75,9 @@ def test_folders_written_by_other_tools_are_read(spark, tmp_path):
     (tmp_path / "scores").mkdir()
     (tmp_path / "unused").mkdir()
     (tmp_path / "scores" / "g.html?v=1").write_bytes(b"caf\xe9")
-    assert_rows(page_folders.read_pages(spark, str(tmp_path)), [("scores", "g.html?v=1", 4, "caf�")])
+    assert_rows(
+        page_folders.read_pages(spark, str(tmp_path)), [("scores", "g.html?v=1", 4, "caf�")]
+    )
 
 
 @pytest.fixture
@@ -81,14 +98,17 @@ def test_appends_match_by_name_and_keep_earlier_rows(spark, build, database):
 def test_an_upload_whose_task_ran_twice_changes_nothing(spark, build, database, monkeypatch):
     database.append(build.table(NOTES, [(1, "kept")]), "notes", NOTES)
     write = Database._write
-    monkeypatch.setattr(Database, "_write", lambda self, rows, *to: write(self, rows.union(rows), *to))
+    monkeypatch.setattr(
+        Database, "_write", lambda self, rows, *to: write(self, rows.union(rows), *to)
+    )
     with pytest.raises(RuntimeError, match="unchanged"):
         database.append(build.table(NOTES, [(2, "doubled")]), "notes", NOTES)
     assert_rows(database.extract(spark, "SELECT * FROM notes", NOTES), [(1, "kept")])
 
 
 def test_times_keep_their_clock_values(spark, database):
-    query = """SELECT * FROM (VALUES (TIMESTAMP('2023-11-01 12:00:00.123456'), '2023-10-01 02:30:00'))
+    query = """SELECT * FROM
+        (VALUES (TIMESTAMP('2023-11-01 12:00:00.123456'), '2023-10-01 02:30:00'))
         t("stamp", "text")"""
     fetched = database.extract(spark, query, record(stamp=TIME, text=TIME))
     assert_rows(fetched, [(at("11-01 12:00:00.123456"), at("10-01 02:30"))])
@@ -101,4 +121,6 @@ def test_an_answer_of_another_shape_is_refused(spark, database):
 
 def test_credentials_are_not_printed():
     # The password is made up for the test.
-    assert "made-up" not in repr(Database("jdbc:x://host?password=made-up", {"password": "made-up"}))
+    assert "made-up" not in repr(
+        Database("jdbc:x://host?password=made-up", {"password": "made-up"})
+    )

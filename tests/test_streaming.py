@@ -26,7 +26,9 @@ def catch_up_with_a_stop(job, stream):
         absorb(rows, batch)
         raise Stopped("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped for the test"
+    ):
         patch.setattr(job, "absorb", absorb_and_stop)
         job.catch_up(stream)
     job.catch_up(stream)
@@ -56,7 +58,10 @@ def test_a_user_seen_in_two_batches_counts_once(spark, build, deliver, target):
 
 
 def test_late_events_correct_their_day_and_leave_the_others(spark, build, tmp_path, target):
-    feeds = [build.feed(view(1, 1, "11-01", age=5), view(1, 1, "11-02")), build.feed(like(1, 1, "11-01"))]
+    feeds = [
+        build.feed(view(1, 1, "11-01", age=5), view(1, 1, "11-02")),
+        build.feed(like(1, 1, "11-01")),
+    ]
     messages = [
         build.messages(message(1, 2, "11-01")),
         build.messages(message(1, 2, "11-01"), message(2, 1, "11-01")),
@@ -73,17 +78,22 @@ def test_late_events_correct_their_day_and_leave_the_others(spark, build, tmp_pa
     job.catch_up(arrive(0))
     second_day = set(Path(target).glob("event_date=2023-11-02/*"))
     catch_up_with_a_stop(job, arrive(1))
-    assert_rows(job.result(), daily_slices(feeds[0].union(feeds[1]), messages[0].union(messages[1])))
+    assert_rows(
+        job.result(), daily_slices(feeds[0].union(feeds[1]), messages[0].union(messages[1]))
+    )
     assert set(Path(target).glob("event_date=2023-11-02/*")) == second_day
 
 
 def test_a_late_row_revises_its_week_and_the_next(spark, build, deliver, target):
-    first, late = build.feed(view(1, 1, "11-06"), view(1, 1, "11-20")), build.feed(view(1, 1, "11-19"))
+    first = build.feed(view(1, 1, "11-06"), view(1, 1, "11-20"))
+    late = build.feed(view(1, 1, "11-19"))
     stored = deliver(WeeklyFlow(spark, target, on("11-22")), "feed_actions", first, late)
     weeks = [(on("11-06"), "new", 1), (on("11-13"), "old", 1), (on("11-20"), "old", 1)]
     assert_rows(stored, weeks)
 
-    much_later = deliver(WeeklyFlow(spark, target, on("12-20")), "feed_actions", build.feed(view(2, 1, "12-18")))
+    much_later = deliver(
+        WeeklyFlow(spark, target, on("12-20")), "feed_actions", build.feed(view(2, 1, "12-18"))
+    )
     assert_rows(much_later, [*weeks, (on("11-27"), "gone", -1), (on("12-18"), "new", 1)])
 
 
@@ -100,7 +110,9 @@ def test_post_counters_add_each_batch_once(spark, build, deliver, target):
 
 def test_periods_that_are_no_multiple_of_their_slide(spark, build, deliver, target):
     job = ActivityWindows(spark, target, length=timedelta(minutes=45), slide=timedelta(minutes=30))
-    first, late = build.feed(view(1, 1, "11-02 00:15", os=None)), build.feed(like(1, 1, "11-02 00:14:59", os=None))
+    first, late = build.feed(view(1, 1, "11-02 00:15", os=None)), build.feed(
+        like(1, 1, "11-02 00:14:59", os=None)
+    )
     expected = [
         (at("11-01 23:30"), at("11-02 00:15"), None, 1, 0, 1),
         (at("11-02 00:00"), at("11-02 00:45"), None, 2, 1, 1),
@@ -117,7 +129,12 @@ def test_events_delivered_again_are_recognised(spark, build, deliver, target):
 
 
 def test_views_and_likes_match_in_either_order_and_across_midnight(spark, build, deliver, target):
-    first = build.feed(like(1, 1, "11-02 00:10"), view(2, 1, "11-05 23:59"), view(3, 1, "11-09"), like(3, 1, "11-09"))
+    first = build.feed(
+        like(1, 1, "11-02 00:10"),
+        view(2, 1, "11-05 23:59"),
+        view(3, 1, "11-09"),
+        like(3, 1, "11-09"),
+    )
     second = build.feed(
         view(1, 1, "11-01 23:40"),
         view(1, 1, "11-01 23:39:59"),
@@ -134,13 +151,22 @@ def test_views_and_likes_match_in_either_order_and_across_midnight(spark, build,
 
 
 def test_a_late_message_bridges_two_conversations(spark, build, deliver, target):
-    first = build.messages(message(1, 2, "11-01 23:20"), message(2, 1, "11-02 00:20"), message(3, 3, "11-01"))
-    stored = deliver(Conversations(spark, target), "message_actions", first, build.messages(message(2, 1, "11-01 23:50")))
+    first = build.messages(
+        message(1, 2, "11-01 23:20"), message(2, 1, "11-02 00:20"), message(3, 3, "11-01")
+    )
+    stored = deliver(
+        Conversations(spark, target),
+        "message_actions",
+        first,
+        build.messages(message(2, 1, "11-01 23:50")),
+    )
     assert_rows(stored, [(1, 2, at("11-01 23:20"), at("11-02 00:20"), 1, 2)])
 
 
 def test_a_late_message_finds_a_conversation_that_ended_days_later(spark, build, deliver, target):
-    long_talk = [message(1, 2, f"11-0{day} {hour}:00") for day in range(1, 7) for hour in ("04", "12", "20")]
+    long_talk = [
+        message(1, 2, f"11-0{day} {hour}:00") for day in range(1, 7) for hour in ("04", "12", "20")
+    ]
     job = Conversations(spark, target, gap=timedelta(hours=8))
     late = build.messages(message(2, 1, "11-02 12:30"))
     stored = deliver(job, "message_actions", build.messages(*long_talk), late)
@@ -156,7 +182,9 @@ def test_the_queue_grows_and_shrinks_in_any_arrival_order(spark, build, deliver,
         fetch(8, links[2], "error", status=500),
         fetch(9, "/A_2000.html", anchors("/boxscores/unwanted.html")),
     )
-    job = BoxScoreQueue(spark, target, build.pages(("scores", "stored.html", None, "")), Site(SITE_PREFIX))
+    job = BoxScoreQueue(
+        spark, target, build.pages(("scores", "stored.html", None, "")), Site(SITE_PREFIX)
+    )
     expected = [("failed.html", f"{SITE_PREFIX}/boxscores/pbp/failed.html", at("12-01 00:01"))]
     assert_rows(deliver(job, "crawl_pages", first, second), expected)
 

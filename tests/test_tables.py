@@ -59,7 +59,9 @@ def test_replace_touches_only_its_own_days(spark, build, target):
 def test_a_large_day_is_written_by_several_tasks(spark, target):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
-    rows = session.range(200_000).select(F.lit(FIRST).alias("event_date"), F.xxhash64("id").alias("n"))
+    rows = session.range(200_000).select(
+        F.lit(FIRST).alias("event_date"), F.xxhash64("id").alias("n")
+    )
     table = Table(session, target, DAYS, ByDay())
     table.replace(rows)
     assert len(list(Path(target).glob("event_date=*/*.parquet"))) > 1
@@ -80,7 +82,9 @@ def test_a_batch_written_twice_is_stored_once(spark, build, target):
 )
 def test_a_merge_counts_once_wherever_it_was_stopped(spark, build, target, stop):
     def merge(change, rows):
-        Table(spark, target, COUNTS, ByHash("key", 2)).merge(change, build.table(COUNTS, rows), add_up)
+        Table(spark, target, COUNTS, ByHash("key", 2)).merge(
+            change, build.table(COUNTS, rows), add_up
+        )
 
     merge("one", [(1, 1), (2, 1), (None, 1)])
     with stopping_at(*stop):
