@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures
 from tallyline.functions.calendar import day_literal
 from tallyline.functions.profiles import source_claim
-from tallyline.operators.filters import between_days, having
+from tallyline.operators.filters import between_days, not_null
 from tallyline.operators.joins import HOT_KEY_ROWS, Salting
 from tallyline.plans.lineage import checkpointed
 
@@ -16,7 +16,7 @@ from tallyline.plans.lineage import checkpointed
 def active_periods(feed: DataFrame, period: Column, name: str) -> DataFrame:
     """One row per user and active period, with the ``source`` of the user's earliest row."""
     claims = (
-        having(feed, "user_id", "time")
+        not_null(feed, "user_id", "time")
         .groupBy("user_id", period.alias(name), "source")
         .agg(F.min("time").alias("first_time"))
         .groupBy("user_id", name)
@@ -33,18 +33,25 @@ def cohort_retention(feed: DataFrame, cohort_date: date, by: str = "source") ->
     On any day a member counts once per value its user showed then. So ``days`` is negative where
     a user was active earlier under another value; ``retention_matrix`` has neither effect.
     """
-    known = having(feed, "user_id", "time")
-    starts = between_days(known, None, cohort_date).groupBy("user_id", by)
-    starts = starts.agg(F.min(F.to_date("time")).alias("start"))
-    members = starts.where(F.col("start") == day_literal(cohort_date))
-    visits = known.select("user_id", by, F.to_date("time").alias("date")).distinct()
-    user_days = visits.groupBy("user_id", "date").count()
-    curve = members.join(user_days, "user_id").groupBy(
-        by, F.datediff("date", "start").alias("days")
+    known = not_null(feed, "user_id", "time")
+    members = (
+        between_days(known, None, cohort_date)
+        .groupBy("user_id", by)
+        .agg(F.min(F.to_date("time")).alias("start"))
+        .where(F.col("start") == day_literal(cohort_date))
+    )
+    user_days = (
+        known.select("user_id", by, F.to_date("time").alias("date"))
+        .distinct()
+        .groupBy("user_id", "date")
+        .count()
     )
     peak = F.max("active").over(Window.partitionBy(by))
-    return curve.agg(F.sum("count").alias("active")).select(
-        by, "days", (100 * F.col("active") / peak).alias("rate")
+    return (
+        members.join(user_days, "user_id")
+        .groupBy(by, F.datediff("date", "start").alias("days"))
+        .agg(F.sum("count").alias("active"))
+        .select(by, "days", (100 * F.col("active") / peak).alias("rate"))
     )
 
 
@@ -68,9 +75,29 @@ def activation_funnel(feed: DataFrame, messages: DataFrame) -> DataFrame:
     Each step counts at or after the user's first time at the step before. One summary per user
     settles nearly everyone; likes are searched again only for users who liked before any view.
     """
-    feed = having(feed, "user_id", "time")
+    feed = not_null(feed, "user_id", "time")
+    users = checkpointed(_first_steps(feed))
+    liked_early = F.col("first_like") < F.col("first_view")
+    later_likes = _first_like_after_view(feed, users.where(liked_early))
+    last_messages = messages.groupBy("user_id").agg(F.max("time").alias("last_message"))
+    liked_at = F.when(~liked_early, F.col("first_like")).otherwise(F.col("later_like"))
+    return (
+        users.join(later_likes, "user_id", "left")
+        .join(last_messages, "user_id", "left")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("users"),
+            F.count("first_view").alias("viewed"),
+            F.count(liked_at).alias("liked"),
+            F.count_if(F.col("last_message") >= liked_at).alias("messaged"),
+        )
+    )
+
+
+def _first_steps(feed: DataFrame) -> DataFrame:
+    """Each user's first source, first view and first like, and their number of likes."""
     time = F.col("time")
-    users = checkpointed(
+    return (
         feed.groupBy("user_id", "source")
         .agg(
             F.min(time).alias("first_time"),
@@ -86,28 +113,15 @@ def activation_funnel(feed: DataFrame, messages: DataFrame) -> DataFrame:
             *measures.totals("likes"),
         )
     )
-    liked_early = F.col("first_like") < F.col("first_view")
-    early = users.where(liked_early)
-    salting = Salting.of_sizes(
-        early.where(F.col("likes") >= HOT_KEY_ROWS).select("user_id", "likes")
-    )
+
+
+def _first_like_after_view(feed: DataFrame, users: DataFrame) -> DataFrame:
     likes = feed.where(measures.is_like()).select("user_id", "time").distinct()
-    later_likes = (
-        salting.join(likes, early.select("user_id", "first_view"))
-        .where(time >= F.col("first_view"))
-        .groupBy("user_id")
-        .agg(F.min(time).alias("later_like"))
-    )
-    last_messages = messages.groupBy("user_id").agg(F.max(time).alias("last_message"))
-    liked_at = F.when(~liked_early, F.col("first_like")).otherwise(F.col("later_like"))
+    heavy_likers = users.where(F.col("likes") >= HOT_KEY_ROWS).select("user_id", "likes")
     return (
-        users.join(later_likes, "user_id", "left")
-        .join(last_messages, "user_id", "left")
-        .groupBy("source")
-        .agg(
-            F.count("*").alias("users"),
-            F.count("first_view").alias("viewed"),
-            F.count(liked_at).alias("liked"),
-            F.count_if(F.col("last_message") >= liked_at).alias("messaged"),
-        )
+        Salting.of_sizes(heavy_likers)
+        .join(likes, users.select("user_id", "first_view"))
+        .where(F.col("time") >= F.col("first_view"))
+        .groupBy("user_id")
+        .agg(F.min("time").alias("later_like"))
     )

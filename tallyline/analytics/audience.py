@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures
 from tallyline.functions.calendar import month_name, month_start, week_start
 from tallyline.functions.profiles import AgeGroups, gender_label
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 
 CUBE_DIMENSIONS = ("os", "gender", "age_group")
 
 
 def _active_users(feed: DataFrame, period: Column) -> DataFrame:
-    return having(feed, "time").groupBy(period).agg(F.count_distinct("user_id").alias("users"))
+    return not_null(feed, "time").groupBy(period).agg(F.count_distinct("user_id").alias("users"))
 
 
 def _busiest_first(periods: DataFrame, period: str) -> DataFrame:
@@ -53,36 +53,45 @@ def rolling_users(feed: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     of entries and exits over the calendar, and no row is copied once per day of a span.
     """
     lengths = {"dau": 1, **{f"users_{span}d": span for span in spans}}
-    days = having(feed, "user_id", "time").select("user_id", F.to_date("time").alias("date"))
-    in_order = Window.partitionBy("user_id").orderBy("date")
-    days = days.distinct().withColumns(
-        {"next": F.lead("date").over(in_order), "is_first": F.lag("date").over(in_order).isNull()}
+    counts = [*lengths, "users_ever"]
+    changes = _entries_and_exits(feed, lengths).groupBy("date")
+    calendar = changes.agg(*measures.totals("entries", *counts))
+    so_far = Window.orderBy("date")
+    return (
+        calendar.withColumns({name: F.sum(name).over(so_far) for name in counts})
+        .where(F.col("entries") > 0)
+        .select("date", *counts)
+        .withColumn("stickiness", F.col("dau") / F.col(max(lengths, key=lengths.get)))
     )
 
-    def change(day: Column, steps: dict[str, Column | int]) -> Column:
-        names = ["present", "users_ever", *lengths]
-        return F.struct(day.alias("date"), *(F.lit(steps.get(n, 0)).alias(n) for n in names))
 
-    on_entry = {"present": 1, "users_ever": F.col("is_first").cast("int")}
-    entry = change(F.col("date"), on_entry | dict.fromkeys(lengths, 1))
-    exits = [
-        change(F.least("next", F.date_add("date", n)), {name: -1}) for name, n in lengths.items()
-    ]
-    counts = [*lengths, "users_ever"]
-    calendar = days.select(F.inline(F.array(entry, *exits))).groupBy("date")
-    calendar = calendar.agg(*measures.totals("present", *counts))
-    running = calendar.withColumns({n: F.sum(n).over(Window.orderBy("date")) for n in counts})
-    stickiness = F.col("dau") / F.col(max(lengths, key=lengths.get))
-    return running.where(F.col("present") > 0).select(
-        "date", *counts, stickiness.alias("stickiness")
+def _entries_and_exits(feed: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """For each active user day, a row that raises the counts and one per span that lowers it."""
+    in_order = Window.partitionBy("user_id").orderBy("date")
+    days = (
+        not_null(feed, "user_id", "time")
+        .select("user_id", F.to_date("time").alias("date"))
+        .distinct()
+        .withColumn("is_first", F.lag("date").over(in_order).isNull().cast("int"))
+        .withColumn("next", F.lead("date").over(in_order))
     )
 
+    def change(day: Column, **steps: Column | int) -> Column:
+        values = [F.lit(steps.get(n, 0)).alias(n) for n in ("entries", "users_ever", *lengths)]
+        return F.struct(day.alias("date"), *values)
+
+    all_spans = dict.fromkeys(lengths, 1)
+    changes = [change(F.col("date"), entries=1, users_ever=F.col("is_first"), **all_spans)]
+    for name, length in lengths.items():
+        changes.append(change(F.least("next", F.date_add("date", length)), **{name: -1}))
+    return days.select(F.inline(F.array(*changes)))
+
 
 def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per date, the users who only used the feed, only sent messages, or did both."""
 
     def visits(events: DataFrame, in_feed: bool) -> DataFrame:
-        known = having(events, "user_id", "time")
+        known = not_null(events, "user_id", "time")
         return known.select(
             F.to_date("time").alias("date"), "user_id", F.lit(in_feed).alias("feed")
         )
@@ -110,7 +119,7 @@ def cube(feed: DataFrame, age_groups: AgeGroups = AgeGroups()) -> DataFrame:
     subtotal from a null value. Events are reduced to user months before the eightfold expansion.
     """
     user_months = (
-        having(feed, "time")
+        not_null(feed, "time")
         .groupBy(
             month_start("time").alias("month"),
             "os",

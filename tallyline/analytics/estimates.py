@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.analytics import flow
 from tallyline.functions import measures
 from tallyline.functions.calendar import month_start, week_start
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.schemas import BINARY, DATE, LONG, record
 
 DAILY_SKETCHES = record(event_date=DATE, events=LONG, users=BINARY)
@@ -37,7 +37,7 @@ def user_flow(feed: DataFrame, run_date: date) -> DataFrame:
 
 def daily_sketches(feed: DataFrame) -> DataFrame:
     """Per day, the number of events with a known user and a sketch of those users."""
-    days = having(feed, "user_id", "time").groupBy(F.to_date("time").alias("event_date"))
+    days = not_null(feed, "user_id", "time").groupBy(F.to_date("time").alias("event_date"))
     return days.agg(F.count("*").alias("events"), _user_sketch().alias("users"))
 
 
@@ -66,7 +66,7 @@ def post_coverage(feed: DataFrame) -> DataFrame:
 
 def activity_quantiles(feed: DataFrame, shares: Mapping[str, float] = PERCENTILES) -> DataFrame:
     """Per date, its active users and the named percentiles of their numbers of views."""
-    days = having(feed, "user_id", "time").groupBy(F.to_date("time").alias("date"), "user_id")
+    days = not_null(feed, "user_id", "time").groupBy(F.to_date("time").alias("date"), "user_id")
     values = F.percentile_approx("views", list(shares.values()), _RANK_ACCURACY)
     return (
         days.agg(measures.views())
@@ -83,7 +83,7 @@ def heavy_hitters(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """
     counters = F.lit(ceil(_COUNTERS_PER_HITTER / share))
     ids = feed.select(F.col("user_id").alias("user"), F.col("post_id").alias("post"))
-    ids = having(ids.unpivot([], None, "kind", "id"), "id")
+    ids = not_null(ids.unpivot([], None, "kind", "id"), "id")
     group = F.spark_partition_id() % _MERGE_GROUPS
     groups = ids.withColumn("group", group).groupBy("kind", "group")
     sketches = groups.agg(

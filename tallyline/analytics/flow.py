@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.analytics.acquisition import active_periods
 from tallyline.functions.calendar import day_literal, monday_of, week_start
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.plans.lineage import checkpointed
 
 STATUSES = ("gone", "new", "old")
@@ -20,7 +20,7 @@ WEEK = timedelta(weeks=1)
 
 def user_weeks(feed: DataFrame) -> DataFrame:
     """One row per ``user_id`` and ``week`` in which they have any feed row."""
-    known = having(feed, "user_id", "time")
+    known = not_null(feed, "user_id", "time")
     return known.select("user_id", week_start("time").alias("week")).distinct()
 
 

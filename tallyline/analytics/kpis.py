@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures
 from tallyline.functions.calendar import interval, seconds_between, slot_start, yesterday
 from tallyline.functions.text import percent_text, render
-from tallyline.operators.filters import between_days, having
+from tallyline.operators.filters import between_days, not_null
 
 METRICS = ("dau", "likes", "views", "ctr")
 REPORT_DAYS = 7
@@ -28,13 +28,13 @@ def _date() -> Column:
 
 def daily_activity(feed: DataFrame) -> DataFrame:
     """Likes and views per date that has feed rows."""
-    return having(feed, "time").groupBy(_date()).agg(measures.likes(), measures.views())
+    return not_null(feed, "time").groupBy(_date()).agg(measures.likes(), measures.views())
 
 
 def daily_kpis(feed: DataFrame) -> DataFrame:
     """The four metrics per date that has feed rows."""
     dau = F.count_distinct("user_id").alias("dau")
-    days = having(feed, "time").groupBy(_date()).agg(dau, measures.likes(), measures.views())
+    days = not_null(feed, "time").groupBy(_date()).agg(dau, measures.likes(), measures.views())
     return days.select("*", measures.ctr())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import measures
 from tallyline.functions.calendar import seconds_between
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.operators.ranking import first_rows, number_rows
 from tallyline.operators.timelines import latest_before
 
@@ -36,7 +36,7 @@ def top_posts(feed: DataFrame, count: int = TOP_POSTS) -> DataFrame:
 
 
 def _post_days(feed: DataFrame) -> DataFrame:
-    days = having(feed, "post_id", "time").groupBy("post_id", F.to_date("time").alias("date"))
+    days = not_null(feed, "post_id", "time").groupBy("post_id", F.to_date("time").alias("date"))
     return days.agg(measures.views(), measures.likes())
 
 
@@ -87,10 +87,9 @@ def engagement_decay(feed: DataFrame) -> DataFrame:
 
 def reactions(feed: DataFrame) -> DataFrame:
     """The views and likes whose user, post and time are known."""
-    known = having(feed, "user_id", "post_id", "time").where(
-        measures.is_view() | measures.is_like()
-    )
-    return known.select("user_id", "post_id", "action", "time")
+    needed = ["user_id", "post_id", "time"]
+    known = not_null(feed, *needed).select(*needed, "action")
+    return known.where(measures.is_view() | measures.is_like())
 
 
 def attribute_likes(feed: DataFrame) -> DataFrame:

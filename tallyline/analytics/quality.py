@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import measures
 from tallyline.functions.calendar import interval
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 
 KNOWN_SYSTEMS = ("Android", "iOS")
 
@@ -40,12 +40,14 @@ def _audit(events: DataFrame, target: str, odd_action: Column) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
-    originals = events.groupBy(*events.drop("loaded_at").columns)
-    originals = originals.agg(F.min(load_date).alias("load_date")).groupBy("load_date").count()
-    repeated = F.col("row_count") - F.coalesce("count", F.lit(0))
-    return days.join(originals, "load_date", "left").select(
-        *days.columns, repeated.alias("repeated")
+    originals = (
+        events.groupBy(*events.drop("loaded_at").columns)
+        .agg(F.min(load_date).alias("load_date"))
+        .groupBy("load_date")
+        .count()
     )
+    repeated = F.col("row_count") - F.coalesce("count", F.lit(0))
+    return days.join(originals, "load_date", "left").withColumn("repeated", repeated).drop("count")
 
 
 def audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def missed_rows(
     def missed(events: DataFrame) -> DataFrame:
         unseen = F.isnotnull("user_id") & (F.col("late") == F.col("rows"))
         return (
-            having(events, "time")
+            not_null(events, "time")
             .groupBy(day.alias("event_date"), "user_id")
             .agg(
                 F.count("*").alias("rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 
 SAMPLE_SHARE = 0.1
 
@@ -19,7 +19,7 @@ def of_sampled_users(events: DataFrame, share: float = SAMPLE_SHARE, seed: int =
     if not 0 <= share <= 1:
         raise ValueError("a sample's share lies between 0 and 1")
     ticket = F.pmod(F.xxhash64(F.lit(seed), F.col("user_id").cast("long")), F.lit(_TICKETS))
-    return having(events, "user_id").where(ticket < int(share * _TICKETS))
+    return not_null(events, "user_id").where(ticket < int(share * _TICKETS))
 
 
 def rows_per_user(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import measures
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.operators.timelines import extent, number_spells, spell_slot
 
 SESSION_GAP = timedelta(minutes=30)
@@ -18,7 +18,7 @@ def feed_sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Sessions are found among time slots rather than among events, and the events' sums join them
     slot by slot. An account that never pauses is thus spread over all tasks.
     """
-    slotted = having(feed, "user_id", "time").withColumn("slot", spell_slot("time", gap))
+    slotted = not_null(feed, "user_id", "time").withColumn("slot", spell_slot("time", gap))
     slots = slotted.groupBy("user_id", "slot").agg(*extent("time", "time"))
     numbered = number_spells(slots, ["user_id"], gap, "session_no")
     slot_posts = slotted.groupBy("user_id", "slot", "post_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import measures
 from tallyline.functions.profiles import gender_label, largest
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.operators.joins import join_null_safe
 
 USER_DAY = ("event_date", "user_id")
@@ -33,7 +33,7 @@ class Received(Enum):
 
 
 def _dated(events: DataFrame) -> DataFrame:
-    return having(events, "time").withColumn("event_date", F.to_date("time"))
+    return not_null(events, "time").withColumn("event_date", F.to_date("time"))
 
 
 def feed_tallies(feed: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def profile_history(feed: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("event_date")
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     profile = F.struct(*PROFILE)
-    days = feed_user_day(having(feed, "user_id")).withColumns(
+    days = feed_user_day(not_null(feed, "user_id")).withColumns(
         {
             "day_no": F.row_number().over(in_order),
             "days": F.count("*").over(all_days),

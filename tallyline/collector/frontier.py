@@ -12,6 +12,7 @@ from tallyline.collector.fetches import fetch_order, usable
 from tallyline.collector.site import BOX_SCORES, SCHEDULES, Site
 from tallyline.functions import html
 from tallyline.functions.urls import absolute_url, page_key
+from tallyline.operators.filters import not_null
 from tallyline.operators.graphs import shortest_depths
 from tallyline.plans.lineage import written
 
@@ -36,11 +37,10 @@ def _candidates(found: DataFrame, site: Site) -> DataFrame:
 def schedule_candidates(leagues: DataFrame, fetches: DataFrame, site: Site) -> DataFrame:
     """The menu links on the first usable fetch of every season index."""
     indexes = (
-        usable(fetches)
-        .where(site.may_be_index(F.col("url")))
-        .groupBy("url")
+        not_null(usable(fetches).withColumn("league", site.indexed_league(F.col("url"))), "league")
+        .groupBy("league", "url")
         .agg(F.min_by("html", fetch_order()).alias("html"))
-        .join(site.seed_urls(leagues), "url", "left_semi")
+        .join(leagues, "league", "left_semi")
         .select(page_key("url").alias("parent"), "html")
     )
     return _candidates(links.scoped_links(indexes, site.menu_tag, site.menu_class), site)
@@ -112,13 +112,21 @@ def crawl_depths(leagues: DataFrame, fetches: DataFrame, site: Site) -> DataFram
 
     A URL's page is its first usable fetch; ``has_page`` is false where the crawl must stop.
     """
-    anchors = html.opening_tags(F.col("html"), "a")
-    hrefs = F.array_distinct(F.transform(anchors, lambda anchor: html.attribute(anchor, "href")))
-    pages = usable(fetches).select("url", hrefs.alias("hrefs"), fetch_order().alias("order"))
-    pages = written(pages.groupBy("url").agg(F.min_by("hrefs", "order").alias("hrefs")), "links")
-    edges = pages.select("url", F.explode("hrefs").alias("href")).where(F.col("href") != "")
-    edges = edges.select("url", absolute_url(F.col("href"), site.prefix)).toDF("src", "dst")
-    seeds = site.seed_urls(leagues).join(pages, "url", "left_semi")
-    depths = shortest_depths(edges, seeds.select(F.col("url").alias("node"))).toDF("url", "depth")
+    hrefs = F.array_distinct(html.hrefs(html.opening_tags(F.col("html"), "a")))
+    pages = written(
+        usable(fetches)
+        .select("url", hrefs.alias("hrefs"), fetch_order().alias("order"))
+        .groupBy("url")
+        .agg(F.min_by("hrefs", "order").alias("hrefs")),
+        "links",
+    )
+    edges = (
+        pages.select(F.col("url").alias("src"), F.explode("hrefs").alias("href"))
+        .where(F.col("href") != "")
+        .select("src", absolute_url(F.col("href"), site.prefix).alias("dst"))
+    )
+    league = site.indexed_league(F.col("url")).alias("league")
+    indexes = not_null(pages.select(F.col("url").alias("node"), league), "league")
+    depths = shortest_depths(edges, seeds=indexes.join(leagues, "league", "left_semi"))
     fetched = pages.select("url", F.lit(True).alias("has_page"))
-    return depths.join(fetched, "url", "left").fillna({"has_page": False})
+    return depths.toDF("url", "depth").join(fetched, "url", "left").fillna({"has_page": False})

@@ -82,6 +82,10 @@ def _tables() -> Column:
     )
 
 
+def _box_tables() -> Column:
+    return F.filter(_tables(), lambda table: table["is_box"])
+
+
 def player_lines(store: DataFrame) -> DataFrame:
     """One typed row per player and stored box score; those who did not play have nulls."""
 
@@ -89,11 +93,8 @@ def player_lines(store: DataFrame) -> DataFrame:
         owner = [table[name].alias(name) for name in ("side", "team")]
         return _records(table["markup"], "player", lambda row: owner)
 
-    boxes = F.filter(_tables(), lambda table: table["is_box"])
-    players = _numbered(
-        in_collection(store, BOX_SCORES), F.flatten(F.transform(boxes, lines)), "line_no"
-    )
-    return players.select(
+    players = F.flatten(F.transform(_box_tables(), lines))
+    return _numbered(in_collection(store, BOX_SCORES), players, "line_no").select(
         "page_key",
         "line_no",
         "side",
@@ -128,7 +129,7 @@ def box_score_games(store: DataFrame) -> DataFrame:
     pages = in_collection(store, BOX_SCORES).select(
         "page_key",
         F.col("html").contains(END_MARK).alias("complete"),
-        F.filter(_tables(), lambda table: table["is_box"]).alias("boxes"),
+        _box_tables().alias("boxes"),
         html.attribute(html.first_opening_tag(F.col("html"), "time"), "datetime").alias("day"),
     )
     away, home = (_of_side("boxes", side) for side in SIDES)
@@ -168,9 +169,7 @@ def reconcile(store: DataFrame, site: Site) -> DataFrame:
     """
 
     def box_key(row: Column) -> list[Column]:
-        hrefs = F.transform(
-            html.opening_tags(row, "a"), lambda anchor: html.attribute(anchor, "href")
-        )
+        hrefs = html.hrefs(html.opening_tags(row, "a"))
         return [page_key(F.get(F.filter(hrefs, site.is_box_score_link), 0)).alias("box_key")]
 
     listed = _listed_games(store, box_key).select(

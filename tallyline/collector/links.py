@@ -8,8 +8,8 @@ from tallyline.functions.urls import absolute_url, page_key
 
 
 def _one_row_each(pages: DataFrame, anchors: Column) -> DataFrame:
-    hrefs = F.transform(anchors, lambda anchor: html.attribute(anchor, "href"))
-    links = pages.select(*pages.drop("html").columns, F.posexplode(hrefs).alias("link_no", "href"))
+    numbered = F.posexplode(html.hrefs(anchors)).alias("link_no", "href")
+    links = pages.select(*pages.drop("html").columns, numbered)
     return links.withColumn("link_no", F.col("link_no") + 1)
 
 

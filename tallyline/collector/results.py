@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyline.collector import frontier, games
 from tallyline.collector.site import Site
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
+from tallyline.plans.lineage import checkpointed
 from tallyline.schemas import GAME_RESULTS, TEAM_STATISTICS
 
 
@@ -26,12 +27,13 @@ def game_results(store: DataFrame, site: Site) -> DataFrame:
     and so names its league and season. Ids are hashes of what identifies a team or a game, and a
     game stored under several keys is taken from the smallest.
     """
-    headers = having(games.box_score_games(store), "game_date", "home_team", "away_team")
+    identity = ["game_date", "home_team", "away_team"]
+    parsed = checkpointed(games.box_score_games(store).select("page_key", *identity))
+    headers = not_null(parsed, *identity)
     totals = games.player_lines(store).groupBy("page_key").agg(*map(_totals, games.SIDES))
-    pages = headers.join(totals, "page_key").join(
-        frontier.linked_box_scores(store, site), "page_key"
-    )
+    seasons = frontier.linked_box_scores(store, site)
+    pages = headers.join(totals, "page_key").join(seasons, "page_key")
     ids = {f"{side}_team_id": F.xxhash64("league", f"{side}_team") for side in games.SIDES}
-    ids["game_id"] = F.xxhash64("league", "game_date", "home_team", "away_team")
+    ids["game_id"] = F.xxhash64("league", *identity)
     first = F.min_by(F.struct(*GAME_RESULTS.names), F.struct("page_key", "season")).alias("game")
     return pages.withColumns(ids).groupBy("game_id").agg(first).select("game.*")

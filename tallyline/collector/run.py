@@ -7,7 +7,7 @@ from tallyline.collector import frontier
 from tallyline.collector.fetches import first_fetch_ids
 from tallyline.collector.site import BOX_SCORES, SCHEDULES, Site
 from tallyline.collector.store import PageStore, page_counts
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.plans.lineage import checkpointed, written
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
@@ -32,7 +32,7 @@ def collect_pages(
         urls = candidates.groupBy("page_key", "url").agg(F.min("rank").alias("rank"))
         urls = frontier.unstored(urls, store.pages(), collection).join(available, "url", "left")
         urls = checkpointed(urls)
-        fetched = having(urls, "fetch_id")
+        fetched = not_null(urls, "fetch_id")
         store.add(frontier.first_per_key(fetched, "fetch_id"), fetches, collection)
         wanted = urls.join(fetched, "page_key", "left_anti")
         return wanted.select(F.lit(collection).alias("collection"), "url")

@@ -1,5 +1,6 @@
 """The layout of the site being collected, and which parts of it are wanted."""
 
+import re
 from dataclasses import dataclass
 from string import Formatter
 
@@ -20,6 +21,7 @@ class Site:
     """Season indexes link to monthly schedules through a menu; schedules link to box scores.
 
     Schedules are collected for all ``seasons``, and box scores for the ``years`` only.
+    ``index_path`` names the league and the season once each.
     """
 
     prefix: str
@@ -32,16 +34,18 @@ class Site:
 
     def seed_urls(self, leagues: DataFrame) -> DataFrame:
         """The index ``url`` of every league and season, whether or not the page exists."""
-        seasons = F.explode(F.lit(list(self.seasons)).cast("array<int>")).alias("season")
+        seasons = F.explode(F.lit(list(self.seasons)).cast("array<int>"))
         path = render(self.index_path, {"league": F.col("league"), "season": F.col("season")})
-        return leagues.select("league", seasons).withColumn(
-            "url", F.concat(F.lit(self.prefix), path)
-        )
-
-    def may_be_index(self, url: Column) -> Column:
-        """A cheap test that every index URL passes, to set other pages aside before a join."""
-        fixed_parts = [literal for literal, *_ in Formatter().parse(self.index_path)]
-        return url.startswith(self.prefix) & contains_all(url, fixed_parts)
+        indexes = leagues.select("league", seasons.alias("season"))
+        return indexes.withColumn("url", F.concat(F.lit(self.prefix), path))
+
+    def indexed_league(self, url: Column) -> Column:
+        """The league code if the URL is that of a wanted season's index, and otherwise null."""
+        fields = {"league": "(.*)", "season": f"(?:{'|'.join(map(str, self.seasons))})", None: ""}
+        parts = Formatter().parse(self.index_path)
+        path = "".join(re.escape(literal) + fields[name] for literal, name, *_ in parts)
+        pattern = rf"(?s)\A{re.escape(self.prefix)}{path}\z"
+        return F.get(F.regexp_extract_all(url, F.lit(pattern)), 0)
 
     def is_wanted_schedule(self, page_key: Column) -> Column:
         """Whether a schedule's box scores are to be collected."""

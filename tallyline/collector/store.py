@@ -77,20 +77,7 @@ class PageStore:
         A page without a recorded URL takes any URL with its key. Only buckets with a repair are
         rewritten, and a page that has no complete fetch stays as it is.
         """
-        by_url, by_key = (F.concat(F.lit(f"{name} "), name) for name in ("url", "page_key"))
-        damaged = self.pages().where(is_damaged())
-        damaged = written(
-            damaged.select(*PAGE_ID, F.coalesce(by_url, by_key).alias("clue")), "damaged"
-        )
-        complete = usable(fetches).where(F.col("html").contains(END_MARK))
-        latest = (
-            complete.select(
-                F.explode(F.array(by_url, by_key)).alias("clue"), "fetched_at", "fetch_id"
-            )
-            .groupBy("clue")
-            .agg(F.max(fetch_order())["fetch_id"].alias("fetch_id"))
-        )
-        repairs = written(lookup(damaged, latest, "clue").drop("clue"), "repairs")
+        repairs = written(_choose_repairs(self.pages(), fetches), "repairs")
 
         def mend(stored: DataFrame) -> DataFrame:
             places = _named(stored).select(*PAGE_ID, "batch").join(repairs, PAGE_ID)
@@ -100,6 +87,20 @@ class PageStore:
         self._table.rewrite(f"repair-{uuid.uuid4().hex}", self._table.sizes_of(repairs), mend)
 
 
+def _choose_repairs(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The ``fetch_id`` that mends each damaged page. Bodies are read once and never shuffled."""
+    by_url, by_key = (F.concat(F.lit(f"{name} "), name) for name in ("url", "page_key"))
+    damaged = pages.where(is_damaged()).select(*PAGE_ID, F.coalesce(by_url, by_key).alias("clue"))
+    latest = (
+        usable(fetches)
+        .where(F.col("html").contains(END_MARK))
+        .select(F.explode(F.array(by_url, by_key)).alias("clue"), "fetched_at", "fetch_id")
+        .groupBy("clue")
+        .agg(F.max(fetch_order())["fetch_id"].alias("fetch_id"))
+    )
+    return lookup(written(damaged, "damaged"), latest, "clue").drop("clue")
+
+
 def _named(stored: DataFrame) -> DataFrame:
     """Spark reads the folder of a collection with an empty name back as null."""
     return stored.fillna({"collection": ""})

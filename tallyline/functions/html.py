@@ -15,17 +15,19 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of plain characters are atomic groups, (?>[^<]*), which Java scans faster than [^<]*+.
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
+_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+# From within a tag to its end. Only a quote after "=" opens a value, in which ">" is plain text.
 _TAG_REST = rf"(?>[^>=]*)(?:=(?>\s*){_VALUE}[^>=]*)*+>"
+# The next patterns begin after a "<". Scripts and styles reach up to their own end tag.
 _COMMENT = r"!--.*?(?:-->|\z)|[!?][^>]*>?"
 _SCRIPT, _STYLE = (
     rf"{name}{_NAME_END}{_TAG_REST}(?>[^<]*)(?:<(?!/{name}{_NAME_END})[^<]*)*+"
     for name in ("script", "style")
 )
 _AFTER_BRACKET = rf"/[a-z]{_TAG_REST}|{_SCRIPT}|{_STYLE}|[a-z]{_TAG_REST}|{_COMMENT}"
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+# A name may lack its semicolon, unless it is a parameter of a query string, as in "&copy=1".
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 _CELL = "td|th"
 # HTML reads the entity numbers 128 to 159 as Windows-1252, not as control characters.
@@ -44,9 +46,8 @@ def _up_to(names: str) -> str:
 def _scan(markup: Column, names: str, stop_names: str | None = None) -> Column:
     """The tags with one of the names; given stop names, each with what follows up to such a tag."""
     content = _up_to(stop_names) if stop_names else ""
-    return F.regexp_extract_all(
-        markup, F.lit(rf"(?is)\G{_up_to(names)}({_tag(names)}{content})"), 1
-    )
+    pattern = rf"(?is)\G{_up_to(names)}({_tag(names)}{content})"
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,6 +99,11 @@ def attribute(element: Column, name: str) -> Column:
     return unescape(raw_attribute(element, name))
 
 
+def hrefs(anchors: Column) -> Column:
+    """The ``href`` of each of an array of anchors."""
+    return F.transform(anchors, lambda anchor: attribute(anchor, "href"))
+
+
 def has_class(element: Column, name: str) -> Column:
     """Whether one of an element's white-space-separated classes is exactly ``name``."""
     classes = F.split(attribute(element, "class"), r"\s+")
@@ -154,9 +160,10 @@ def tables(markup: Column) -> Column:
     def step(state: Column, piece: Column) -> Column:
         found, still_open = state["found"], state["open"]
         outer = F.slice(still_open, 2, F.size(still_open))
+        rest = F.regexp_replace(piece, rf"\A<{_TAG_REST}", "")
         resumed = F.transform(
             found,
-            lambda table, i: F.when(i == F.get(outer, 0), F.concat(table, piece)).otherwise(table),
+            lambda table, i: F.when(i == F.get(outer, 0), F.concat(table, rest)).otherwise(table),
         )
         on_end_tag = F.struct(resumed.alias("found"), outer.alias("open"))
         on_opening_tag = F.struct(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.analytics import acquisition, audience, events, flow, posts
 from tallyline.functions import measures
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.plans.lineage import written
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
@@ -21,7 +21,7 @@ def refresh(feed: DataFrame, target: str, run_date: date, cohort_date: date) ->
     visits once, and all six panels are computed from them.
     """
     feed = checked(feed, "feed_actions")
-    visits = having(feed, "time").groupBy("user_id", "source", F.to_date("time").alias("time"))
+    visits = not_null(feed, "time").groupBy("user_id", "source", F.to_date("time").alias("time"))
     visits = written(visits.agg(measures.likes(), measures.views()), "visits")
     activity = visits.groupBy(F.col("time").alias("date")).agg(*measures.totals("likes", "views"))
     return Publication(feed.sparkSession, target).write(
@@ -43,9 +43,7 @@ def plotted_points(dashboard: Publication) -> DataFrame:
 
     def lines(panel: str, x: str, series: dict[str, str]) -> DataFrame:
         values = [F.col(column).alias(name) for name, column in series.items()]
-        return dashboard.read(panel).withColumnRenamed(x, "x").unpivot(
-            "x", values, "series", "value"
-        )
+        return dashboard.read(panel).unpivot(F.col(x).alias("x"), values, "series", "value")
 
     panels = {
         "dau": lines("dau", "date", {"users": "users"}),
@@ -57,4 +55,4 @@ def plotted_points(dashboard: Publication) -> DataFrame:
     }
     columns = ["series", F.col("x").cast("string"), F.col("value").cast("double")]
     points = (rows.select(F.lit(panel).alias("panel"), *columns) for panel, rows in panels.items())
-    return having(reduce(DataFrame.union, points), "value")
+    return not_null(reduce(DataFrame.union, points), "value")

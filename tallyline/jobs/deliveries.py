@@ -8,14 +8,12 @@ from tallyline.functions.calendar import day_literal, month_start, time_literal
 
 def monthly_deliveries(events: DataFrame) -> dict[str, DataFrame]:
     """Cut a finished history into one delivery per month of ``loaded_at``, oldest first."""
-    months = sorted(
-        month for (month,) in events.select(month_start("loaded_at")).distinct().collect()
-    )
+    months = sorted(events.select(month_start("loaded_at")).distinct().collect())
     loaded_at = F.col("loaded_at")
     return {
         f"{month:%Y-%m}": events.where(
             (loaded_at >= time_literal(month))
             & (loaded_at < F.add_months(day_literal(month), 1).cast("timestamp_ntz"))
         )
-        for month in months
+        for (month,) in months
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.analytics.slices import SLICES, daily_slices, slice_changes
 from tallyline.functions.calendar import day_literal, time_literal, yesterday
-from tallyline.operators.filters import between_days, having, on_days
+from tallyline.operators.filters import between_days, not_null, on_days
 from tallyline.plans.lineage import checkpointed
 from tallyline.sources.inputs import checked
 from tallyline.sources.tables import ByDay, Table
@@ -40,11 +40,9 @@ def backfill(
 
     Slices and days that the events no longer give are removed. After a stop, run it again.
     """
-    slices = daily_slices(
-        *(between_days(events, first, last) for events in _checked(feed, messages))
-    )
+    in_range = [between_days(events, first, last) for events in _checked(feed, messages)]
     stored = [day for day in table.partitions() if (first or day) <= day <= (last or day)]
-    table.replace(slices, covering=stored)
+    table.replace(daily_slices(*in_range), covering=stored)
 
 
 def backfill_in_steps(
@@ -76,7 +74,7 @@ def merge_late_events(
     """
     inputs = _checked(feed, messages)
     arrivals = inputs[0].select("time", "loaded_at").union(inputs[1].select("time", "loaded_at"))
-    arrivals = having(arrivals, "time").where(F.col("loaded_at") >= time_literal(loaded_since))
+    arrivals = not_null(arrivals, "time").where(F.col("loaded_at") >= time_literal(loaded_since))
     touched = table.sizes_of(arrivals.select(F.to_date("time").alias("event_date")))
 
     current = checkpointed(daily_slices(*(on_days(events, touched) for events in inputs)))

@@ -15,10 +15,9 @@ def store_daily_sketches(
     feed: DataFrame, target: str, first: date | None = None, last: date | None = None
 ) -> Table:
     """Store or replace the sketch of each day from ``first`` to ``last``, by default of all."""
+    events = between_days(checked(feed, "feed_actions"), first, last)
     table = Table(feed.sparkSession, target, estimates.DAILY_SKETCHES, ByDay())
-    table.replace(
-        estimates.daily_sketches(between_days(checked(feed, "feed_actions"), first, last))
-    )
+    table.replace(estimates.daily_sketches(events))
     return table
 
 

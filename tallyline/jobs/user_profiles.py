@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import measures
 from tallyline.functions.profiles import largest
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.schemas import FEED_ACTIONS, LONG, TIME, record
 from tallyline.sources.inputs import checked
 from tallyline.sources.tables import DEFAULT_BUCKETS, ByHash, Table
@@ -40,7 +40,7 @@ class UserProfiles:
 
     def merge(self, delivery: str, feed: DataFrame) -> None:
         """Insert a delivery's new users and update the known ones, once per delivery name."""
-        known = having(checked(feed, "feed_actions"), "user_id", "time")
+        known = not_null(checked(feed, "feed_actions"), "user_id", "time")
         profiles = known.groupBy("user_id", *ATTRIBUTES).agg(
             F.min("time").alias("first_seen"),
             F.max("time").alias("last_seen"),

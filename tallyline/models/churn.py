@@ -9,7 +9,7 @@ from tallyline.analytics.flow import WEEK
 from tallyline.functions import measures
 from tallyline.functions.calendar import day_literal, monday_of, week_start, yesterday
 from tallyline.models.logistic import LogisticModel, quality
-from tallyline.operators.filters import between_days, having
+from tallyline.operators.filters import between_days, not_null
 from tallyline.plans.lineage import checkpointed
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
@@ -35,7 +35,7 @@ def user_week_examples(feed: DataFrame, last_week: date) -> DataFrame:
     if last_week != monday_of(last_week):
         raise ValueError(f"weeks are named by their Monday, which {last_week} is not")
     weeks = (
-        having(between_days(feed, None, yesterday(last_week + 2 * WEEK)), "user_id")
+        not_null(between_days(feed, None, yesterday(last_week + 2 * WEEK)), "user_id")
         .groupBy("user_id", week_start("time").alias("week"))
         .agg(
             F.count("*").alias("events"),

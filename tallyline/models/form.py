@@ -54,6 +54,5 @@ def rolling_predictors(
     )
     at_daybreak = form.where(~F.equal_null("previous_date", "game_date")).drop("previous_date")
     described = ["game_id", "league", "season", "game_date", "side", "team_id", "won"]
-    return sides.join(at_daybreak, _TEAM_DAY).select(
-        *described, *at_daybreak.drop(*_TEAM_DAY).columns
-    )
+    predictors = at_daybreak.drop(*_TEAM_DAY).columns
+    return sides.join(at_daybreak, _TEAM_DAY).select(*described, *predictors)

@@ -11,7 +11,7 @@ from tallyline.analytics.posts import reactions
 from tallyline.functions import measures
 from tallyline.functions.calendar import time_literal
 from tallyline.models.logistic import LogisticModel, quality
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.operators.joins import Salting
 from tallyline.plans.lineage import checkpointed, written
 from tallyline.sources.inputs import checked
@@ -30,7 +30,7 @@ def viewed_pairs(feed: DataFrame) -> DataFrame:
     first_view = F.min(F.when(measures.is_view(), F.col("time"))).alias("viewed_at")
     first_like = F.min(F.when(measures.is_like(), F.col("time"))).alias("liked_at")
     pairs = reactions(feed).groupBy("user_id", "post_id").agg(first_view, first_like)
-    return having(pairs, "viewed_at")
+    return not_null(pairs, "viewed_at")
 
 
 def _before(column: str, day: date) -> Column:

@@ -1,86 +1,134 @@
 """Elo ratings of teams, game by game.
 
-A rating depends on every earlier game of the team's opponents, so teams that are linked by games
-have to be followed in order. Spark sorts the games and hands each task whole *circuits* of such
-teams; the task streams through them and remembers one number per team, never the games.
+A rating depends on every earlier game of the team's opponents, so games have to be followed in
+order. Spark sorts them by league, and a task streams through its leagues remembering one number
+per team. A league too large for one task is cut into stretches that are followed side by side.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.graphs import connected_components
 from tallyline.operators.joins import Salting, lookup
+from tallyline.operators.ranking import number_rows
+from tallyline.plans.lineage import written
 from tallyline.schemas import DOUBLE, extended
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
 # A lead of this many points makes a team ten times as likely to win as to lose.
 TENFOLD_LEAD = 400.0
-LARGE_LEAGUE_GAMES = 2_000_000
+GAMES_PER_TASK = 1_000_000
 
-
-def _with_circuits(games: DataFrame, large_league: int) -> DataFrame:
-    """A league is one circuit, unless it is large: then each group of linked teams is its own."""
-    large = Salting.measure(games, "league", large_league).hot
-    whole = games.withColumn("circuit", F.lit(0).cast("long"))
-    if not large:
-        return whole
-    is_large = F.col("league").isin(*large)
-    meetings = games.where(is_large).select("home_team_id", "away_team_id").toDF("src", "dst")
-    circuits = connected_components(meetings).select("node", "component_id")
-    split = lookup(games.where(is_large), circuits.toDF("home_team_id", "circuit"), "home_team_id")
-    return whole.where(~is_large).unionByName(split)
+_GAME = ["game_id", "league", "game_date", "home_team_id", "away_team_id", "home_won"]
+_RATINGS = ["home_rating", "away_rating"]
+_FLOAT_NOISE = 1e-9
 
 
 def rate_games(
-    results: DataFrame, k_factor: float = K_FACTOR, large_league: int = LARGE_LEAGUE_GAMES
+    results: DataFrame, k_factor: float = K_FACTOR, games_per_task: int = GAMES_PER_TASK
 ) -> DataFrame:
-    """Each game with both ratings just before it and the home side's expected result.
+    """Each game with both ratings just before it, and the home side's expected result and gain.
 
     Games count in order of date, then id. A team is a league and a team id, and keeps its rating
     from season to season. Games of a team against itself are left out.
     """
+    games = results.where(F.col("home_team_id") != F.col("away_team_id"))
+    games = games.select(*_GAME, *(F.lit(START_RATING).alias(name) for name in _RATINGS))
+    large_leagues = Salting.measure(games, "league", games_per_task).hot
+    if not large_leagues:
+        return _follow(games, ["league"], k_factor)
+    is_large = F.col("league").isin(*large_leagues)
+    usual = _follow(games.where(~is_large), ["league"], k_factor)
+    stretches = _in_stretches(games.where(is_large), games_per_task)
+    return usual.union(_follow_stretches(stretches, k_factor).select(*usual.columns))
+
+
+def morning_ratings(results: DataFrame) -> DataFrame:
+    """Each team's ``rating`` at the start of every date on which it plays."""
+    days = _per_team(rate_games(results)).groupBy("league", "team_id", "game_date")
+    return days.agg(F.min_by("before", "game_id").alias("rating"))
+
+
+def _follow(games: DataFrame, group: list[str], k_factor: float) -> DataFrame:
+    """Rate each group's games in order. A team opens with the rating on its first row."""
+    outputs = [*_RATINGS, "home_expected", "home_gain"]
+    inputs = [*group, "home_team_id", "away_team_id", *_RATINGS, "home_won"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, ratings = None, {}
         for batch in batches:
-            added = {"home_rating": [], "away_rating": [], "home_expected": []}
-            columns = batch.select(
-                ["league", "circuit", "home_team_id", "away_team_id", "home_won"]
-            )
-            for *circuit, home, away, home_won in zip(*columns.to_pydict().values()):
-                if circuit != current:
-                    current, ratings = circuit, {}
-                ours, theirs = ratings.get(home, START_RATING), ratings.get(away, START_RATING)
+            rated = []
+            for *key, home, away, ours, theirs, won in zip(*(batch[n].to_pylist() for n in inputs)):
+                if key != current:
+                    current, ratings = key, {}
+                ours, theirs = ratings.get(home, ours), ratings.get(away, theirs)
                 expected = 1 / (1 + 10 ** ((theirs - ours) / TENFOLD_LEAD))
-                gain = 0 if home_won is None else k_factor * (home_won - expected)
+                gain = 0.0 if won is None else k_factor * (won - expected)
                 ratings[home], ratings[away] = ours + gain, theirs - gain
-                for values, value in zip(added.values(), (ours, theirs, expected)):
-                    values.append(value)
-            for name, values in added.items():
-                batch = batch.append_column(name, pa.array(values, pa.float64()))
-            yield batch
-
-    played = results.where(F.col("home_team_id") != F.col("away_team_id"))
-    played = played.select(
-        "game_id", "league", "game_date", "home_team_id", "away_team_id", "home_won"
-    )
-    in_order = _with_circuits(played, large_league).repartition("league", "circuit")
-    in_order = in_order.sortWithinPartitions("league", "circuit", "game_date", "game_id")
-    schema = extended(in_order.schema, home_rating=DOUBLE, away_rating=DOUBLE, home_expected=DOUBLE)
-    return in_order.mapInArrow(rate, schema).drop("circuit")
+                rated.append((ours, theirs, expected, gain))
+            result = batch.drop_columns(_RATINGS)
+            for name, values in zip(outputs, zip(*rated)):
+                result = result.append_column(name, pa.array(values))
+            yield result
 
+    schema = extended(games.drop(*_RATINGS).schema, **dict.fromkeys(outputs, DOUBLE))
+    in_order = games.repartition(*group).sortWithinPartitions(*group, "game_date", "game_id")
+    return in_order.mapInArrow(rate, schema)
 
-def morning_ratings(results: DataFrame) -> DataFrame:
-    """Each team's ``rating`` at the start of every date on which it plays."""
+
+def _per_team(rated: DataFrame) -> DataFrame:
+    """Two rows per rated game: each ``team_id`` with its rating ``before`` and ``after``."""
     sides = [
-        F.struct(F.col(f"{side}_team_id").alias("team_id"), F.col(f"{side}_rating").alias("rating"))
-        for side in ("home", "away")
+        F.struct(
+            F.col(f"{side}_team_id").alias("team_id"),
+            F.col(f"{side}_rating").alias("before"),
+            (F.col(f"{side}_rating") + sign * F.col("home_gain")).alias("after"),
+        )
+        for side, sign in (("home", 1), ("away", -1))
     ]
-    teams = rate_games(results).select("league", "game_date", "game_id", F.inline(F.array(*sides)))
-    return teams.groupBy("league", "team_id", "game_date").agg(
-        F.min_by("rating", "game_id").alias("rating")
-    )
+    return rated.select("*", F.inline(F.array(*sides)))
+
+
+def _in_stretches(games: DataFrame, length: int) -> DataFrame:
+    """Give games a ``place`` in line and cut the line into stretches of equal length.
+
+    Teams that no chain of games links cannot affect each other. Their games are lined up one
+    such circuit after another, so that as few teams as possible span a cut.
+    """
+    meetings = games.select("home_team_id", "away_team_id").toDF("src", "dst")
+    circuits = connected_components(meetings).withColumnRenamed("node", "home_team_id")
+    order = [F.col(name) for name in ("league", "component_id", "game_date", "game_id")]
+    lined_up = number_rows(lookup(games, circuits, "home_team_id"), order, "place")
+    return written(lined_up.withColumn("stretch", F.ceil(F.col("place") / length)), "stretches")
+
+
+def _follow_stretches(games: DataFrame, k_factor: float) -> DataFrame:
+    """Rate all stretches at once, and again until each opens as the one before it closed.
+
+    Every pass settles at least one more stretch. Ratings forget their start after some hundred
+    games of a team, so long stretches all settle in the second or third pass.
+    """
+    group = ["league", "stretch"]
+    in_order = Window.partitionBy("league", "team_id").orderBy("stretch")
+    while True:
+        rated = written(_follow(games, group, k_factor), "ratings")
+        handovers = written(
+            _per_team(rated)
+            .groupBy(*group, "team_id")
+            .agg(
+                F.min_by("before", "place").alias("open"), F.max_by("after", "place").alias("close")
+            )
+            .withColumn("due", F.lag("close", default=START_RATING).over(in_order)),
+            "handovers",
+        )
+        if handovers.where(F.abs(F.col("due") - F.col("open")) > _FLOAT_NOISE).isEmpty():
+            return rated
+        games = rated.select(*_GAME, "stretch", "place")
+        due = handovers.select(*group, "team_id", "due")
+        for side in ("home", "away"):
+            team = [*group, f"{side}_team_id"]
+            games = games.join(due.toDF(*team, f"{side}_rating"), team)

@@ -1,8 +1,8 @@
 """Forward selection of predictors, always validated on periods later than those trained on.
 
 A ridge fit and its squared error depend on the rows only through the sums of their pairwise
-products. One pass over the data collects those sums per period; trying every subset then takes
-a small matrix per period instead of another pass.
+products. One pass over the data collects those sums per period; trying a subset then takes a
+small matrix per period instead of another pass.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,28 +19,56 @@ SELECTION = record(step=INT, feature=STRING, brier_score=DOUBLE, gain=DOUBLE, se
 _RIDGE_PENALTY = 0.01
 
 
+def select_forward(
+    examples: DataFrame, candidates: Sequence[str], label: str, period: str
+) -> DataFrame:
+    """Add the candidates one by one, always the one that lowers the held-out error most.
+
+    Each ``step`` has its ``feature``, the ``brier_score`` reached and the ``gain`` over the step
+    before; the steps up to the best score are ``selected``. No column may hold nulls. With fewer
+    than two periods nothing can be validated, and the result is empty.
+    """
+    periods = _product_sums(examples, [*candidates, label], period)
+    if len(periods) < 2:
+        return examples.sparkSession.createDataFrame([], SELECTION)
+
+    names = dict(enumerate(candidates, start=1))
+    chosen, errors = [], [_held_out_error(periods, [])]
+    for _ in names:
+        trials = {n: _held_out_error(periods, [*chosen, n]) for n in names if n not in chosen}
+        chosen.append(min(trials, key=trials.get))
+        errors.append(min(trials.values()))
+
+    best_step = errors.index(min(errors))
+    steps = [
+        (step, names[place], errors[step], errors[step - 1] - errors[step], step <= best_step)
+        for step, place in enumerate(chosen, start=1)
+    ]
+    return examples.sparkSession.createDataFrame(steps, SELECTION)
+
+
 def _product_sums(examples: DataFrame, columns: Sequence[str], period: str) -> list[np.ndarray]:
     """For each period in order, the matrix of summed products of a constant 1 and the columns."""
+    size = len(columns) + 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.arange(size * size)
         for batch in batches:
             periods, *values = (column.to_numpy() for column in batch.columns)
             matrix = np.column_stack([np.ones(len(batch)), *values])
             for value in np.unique(periods):
                 rows = matrix[periods == value]
-                sums = (rows.T @ rows).ravel()
-                cells = np.arange(sums.size)
-                yield pa.record_batch(
-                    {"period": np.full(sums.size, value), "cell": cells, "sum": sums}
-                )
-
-    numbers = examples.select(
-        F.col(period).cast("long"), *(F.col(c).cast("double") for c in columns)
+                arrays = [np.full(cells.size, value), cells, (rows.T @ rows).ravel()]
+                yield pa.record_batch(arrays, ["period", "cell", "product"])
+
+    numbers = [F.col(name).cast("double") for name in columns]
+    sums = (
+        examples.select(F.col(period).cast("long"), *numbers)
+        .mapInArrow(multiply, "period long, cell long, product double")
+        .groupBy("period", "cell")
+        .sum("product")
     )
-    sums = numbers.mapInArrow(multiply, "period long, cell long, sum double")
-    cells = sorted(sums.groupBy("period", "cell").sum("sum").collect())
-    size = len(columns) + 1
-    return list(np.array([total for *_, total in cells]).reshape(-1, size, size))
+    return list(np.array([total for *_, total in sorted(sums.collect())]).reshape(-1, size, size))
 
 
 def _held_out_error(periods: list[np.ndarray], chosen: list[int]) -> float:
@@ -54,35 +82,8 @@ def _held_out_error(periods: list[np.ndarray], chosen: list[int]) -> float:
         spread = np.diag(past)[used] - past[0, used] ** 2 / past[0, 0]
         normal = past[np.ix_(used, used)] + np.diag(_RIDGE_PENALTY * spread)
         residual = np.zeros(len(current))
-        residual[used], residual[-1] = np.linalg.lstsq(normal, past[used, -1])[0], -1
+        residual[used] = np.linalg.lstsq(normal, past[used, -1])[0]
+        residual[-1] = -1
         error += residual @ current @ residual
         past = past + current
     return float(error / sum(current[0, 0] for current in periods[1:]))
-
-
-def select_forward(
-    examples: DataFrame, candidates: Sequence[str], label: str, period: str
-) -> DataFrame:
-    """Add the candidates one by one, always the one that lowers the held-out error most.
-
-    Each ``step`` has its ``feature``, the ``brier_score`` reached and the ``gain`` over the step
-    before; the steps up to the best score are ``selected``. No column may hold nulls. With fewer
-    than two periods nothing can be validated, and the result is empty.
-    """
-    periods = _product_sums(examples, [*candidates, label], period)
-    steps = []
-    if len(periods) > 1:
-        names = dict(enumerate(candidates, start=1))
-        chosen, errors = [], [_held_out_error(periods, [])]
-        while len(chosen) < len(names):
-            error, best = min(
-                (_held_out_error(periods, [*chosen, n]), n) for n in names if n not in chosen
-            )
-            chosen.append(best)
-            errors.append(error)
-        enough = int(np.argmin(errors))
-        for step, place in enumerate(chosen, start=1):
-            steps.append(
-                (step, names[place], errors[step], errors[step - 1] - errors[step], step <= enough)
-            )
-    return examples.sparkSession.createDataFrame(steps, SELECTION)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.calendar import day_literal, time_literal
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all the columns. Unlike ``dropna``, this is pushed to the scan."""
     return rows.where(reduce(and_, map(F.isnotnull, columns)))
 
@@ -19,7 +19,7 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 def between_days(events: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The events timed from day ``first`` to day ``last``, both included; ``None`` is no bound."""
     by_day = "event_date" in events.columns
-    events = having(events, "time")
+    events = not_null(events, "time")
     if first is not None:
         events = events.where(F.col("time") >= time_literal(first))
         if by_day:

@@ -40,6 +40,7 @@ def connected_components(
         levels.append((homes, hubs))
         remaining = written(_contract(remaining, homes, hubs), "edges")
 
+    # Only a hub can be the home of many nodes, so each level's salting serves on the way back.
     roots = _unite(remaining)
     for homes, hubs in reversed(levels):
         joined = replace(hubs, key="home").join(homes, roots.toDF("home", "root"), "left")
@@ -69,9 +70,8 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return best.select("node", "degree", home.alias("home"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame, hubs: Salting) -> DataFrame:
+def _contract(edges: DataFrame, homes: DataFrame, hubs: Salting) -> DataFrame:
     """The distinct edges between different homes."""
-    homes = moves.select("node", "home")
     for end in ("src", "dst"):
         edges = hubs.join(edges.withColumnRenamed(end, "node"), homes)
         edges = edges.drop("node").withColumnRenamed("home", end)
@@ -125,15 +125,23 @@ def page_rank(
             steps.append(checkpointed(arrived.toDF("src", "amount")))
 
     spread = reduce(DataFrame.union, (s.withColumn("age", F.lit(n)) for n, s in enumerate(steps)))
-    masses = dict(spread.groupBy("age").sum("amount").collect())
-    deals = []
-    for _ in steps:
-        still_flowing = sum(deal * masses.get(age, 0) for age, deal in enumerate(deals, start=1))
-        deals.insert(0, (1 - still_flowing) / masses.get(0, 1))
+    deals = _deals(dict(spread.groupBy("age").sum("amount").collect()), iterations)
     score = F.sum(F.col("amount") * F.get(F.lit(deals), "age")).alias("score")
     return spread.groupBy(F.col("src").alias("node")).agg(score)
 
 
+def _deals(totals: dict[int, float], iterations: int) -> list[float]:
+    """What each node is dealt per iteration, latest first: whatever brings the sum back to 1.
+
+    ``totals`` holds, by age, how much is left of a deal of one unit per node.
+    """
+    deals = []
+    for _ in range(iterations + 1):
+        flowing = sum(deal * totals.get(age, 0) for age, deal in enumerate(deals, start=1))
+        deals.insert(0, (1 - flowing) / totals.get(0, 1))
+    return deals
+
+
 def shortest_depths(edges: DataFrame, seeds: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every ``node`` reachable from the seed nodes, with the fewest edges to it as ``depth``."""
     frontier = checkpointed(seeds.select("node").distinct().withColumn("depth", F.lit(0)))
@@ -145,9 +153,7 @@ def shortest_depths(edges: DataFrame, seeds: DataFrame, hot_rows: int = HOT_KEY_
             if frontier.isEmpty():
                 return reached
             starts = hubs.replicate(frontier.select(F.col("node").alias("src")))
-            targets = placed.join(starts, ["src", SALT], "left_semi").select(
-                F.col("dst").alias("node")
-            )
+            targets = placed.join(starts, ["src", SALT], "left_semi").select("dst").toDF("node")
             unseen = targets.distinct().join(reached, "node", "left_anti")
             frontier = checkpointed(unseen.withColumn("depth", F.lit(depth)))
             levels.append(frontier)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
+# Eight bytes each, so a broadcast stays within some tens of megabytes.
+MAX_BROADCAST_HASHES = 1_000_000
 
 _SALTS_PER_TASK = 4
 
@@ -23,6 +25,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def possible_partners(
+    history: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int
+) -> DataFrame:
+    """At least the rows of ``history`` that share their keys with one of ``row_count`` rows.
+
+    For few enough rows their key hashes are broadcast, and the join that follows shuffles only
+    the matches instead of all history. For more, all history is returned.
+    """
+    if row_count > MAX_BROADCAST_HASHES:
+        return history
+    hashes = F.broadcast(rows.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    return history.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 @dataclass(frozen=True)
 class Salting:
     """Splits the rows of a join's hot keys ``ways`` ways; all other keys keep salt 0."""

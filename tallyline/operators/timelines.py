@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import interval, slot_start
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 
 _BLOCK = timedelta(hours=1)
 _TICK = timedelta(microseconds=1)
@@ -22,7 +22,7 @@ def latest_before(
     ``tie_break``; rows without key or time are dropped. Each hour of a key is searched on its
     own, and one summary row per hour carries the answer across hours.
     """
-    blocks = having(events.withColumn("_block", slot_start("time", _BLOCK)), *keys, "_block")
+    blocks = not_null(events.withColumn("_block", slot_start("time", _BLOCK)), *keys, "_block")
     blocks = blocks.distinct().repartition(*keys, "_block")
     marked = {name: F.when(condition, F.col("time")) for name, condition in marks.items()}
     earlier = (Window.unboundedPreceding, -1)

@@ -40,14 +40,12 @@ def validate(lines: DataFrame) -> DataFrame:
     reason = F.when(F.size("fields") != len(FEED_EVENT), "field_count")
     for field in FEED_EVENT:
         if field.dataType in (INT, LONG):
-            reason = reason.when(
-                F.isnull(field.name) & (texts[field.name] != NULL_MARK), "bad_number"
-            )
+            unreadable = F.isnull(field.name) & (texts[field.name] != NULL_MARK)
+            reason = reason.when(unreadable, "bad_number")
     return parsed.withColumn("reason", reason.when(F.isnull("time"), "bad_time")).drop("fields")
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """The numbered lines that break the feed schema, unchanged, each with its ``reason``."""
-    return validate(lines).where(F.isnotnull("reason")).select(
-        "file_name", "line_no", "reason", "line"
-    )
+    invalid = validate(lines).where(F.isnotnull("reason"))
+    return invalid.select("file_name", "line_no", "reason", "line")

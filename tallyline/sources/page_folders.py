@@ -7,6 +7,7 @@ functions are self-contained, so executors do not need this package.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.urls import from_file_name, to_file_name
+from tallyline.schemas import BINARY, extended
 
 Batches = Iterator[pa.RecordBatch]
 
-# File systems limit a name to 255 bytes. A longer one goes on in a subfolder marked like this.
-_NAME_LIMIT = 240
+# File systems limit a name to 255 bytes. A longer one goes on in a subfolder marked by a tilde.
+_FULL_NAME_PART = ".{240}(?=...)"
 _CONTINUED = "~/"
+_FILES_AT_ONCE = 256
 
 
 def locate(root: str) -> tuple[fs.FileSystem, str]:
@@ -33,50 +36,21 @@ def write_pages(pages: DataFrame, root: str) -> None:
     system.create_dir(base)
 
     def write(batches: Batches) -> Batches:
-        folders = set()
         for batch in batches:
-            for path, content in zip(*batch.to_pydict().values()):
-                folder = path.rpartition("/")[0]
-                if folder not in folders:
-                    system.create_dir(folder)
-                    folders.add(folder)
+            paths, contents = batch.to_pydict().values()
+            for folder in {path.rpartition("/")[0] for path in paths}:
+                system.create_dir(folder)
+            for path, content in zip(paths, contents):
                 with system.open_output_stream(path, compression=None) as file:
                     file.write(content)
             yield batch.select(["path"])
 
-    name = F.regexp_replace(
-        to_file_name(F.col("page_key")), f".{{{_NAME_LIMIT}}}(?=...)", f"$0{_CONTINUED}"
-    )
+    name = F.regexp_replace(to_file_name(F.col("page_key")), _FULL_NAME_PART, f"$0{_CONTINUED}")
     path = F.concat_ws("/", F.lit(base), to_file_name(F.col("collection")), name)
     files = pages.select(path.alias("path"), F.col("html").cast("binary"))
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    system, base = locate(root)
-
-    def list_folders(batches: Batches) -> Batches:
-        for folder in (path for batch in batches for path in batch["folder"].to_pylist()):
-            entries = system.get_file_info(fs.FileSelector(folder, recursive=True))
-            files = [
-                {"path": file.path, "size_bytes": file.size} for file in entries if file.is_file
-            ]
-            if files:
-                yield pa.RecordBatch.from_pylist(files)
-
-    collections = [
-        entry.path for entry in system.get_file_info(fs.FileSelector(base)) if not entry.is_file
-    ]
-    folders = spark.createDataFrame(pa.table({"folder": pa.array(collections, pa.string())}))
-    parts = F.split(F.substr("path", F.lit(len(base) + 2)), "/", 2)
-    return folders.mapInArrow(list_folders, "path string, size_bytes long").select(
-        from_file_name(parts[0]).alias("collection"),
-        from_file_name(F.replace(parts[1], F.lit(_CONTINUED))).alias("page_key"),
-        "size_bytes",
-        "path",
-    )
-
-
 def list_pages(spark: SparkSession, root: str) -> DataFrame:
     """The ``collection``, ``page_key`` and ``size_bytes`` of every file, without opening any."""
     return _files(spark, root).drop("path")
@@ -91,15 +65,35 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
             return file.read()
 
     def read(batches: Batches) -> Batches:
-        files_at_once = 256
         for batch in batches:
-            for start in range(0, len(batch), files_at_once):
-                files = batch.slice(start, files_at_once)
-                contents = pa.array(map(content, files["path"].to_pylist()), pa.binary())
-                yield files.drop_columns("path").append_column("html", contents)
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                some = batch.slice(start, _FILES_AT_ONCE)
+                contents = pa.array(map(content, some["path"].to_pylist()), pa.binary())
+                yield some.append_column("html", contents)
 
     files = _files(spark, root).repartition(spark.sparkContext.defaultParallelism, "path")
-    pages = files.mapInArrow(
-        read, "collection string, page_key string, size_bytes long, html binary"
-    )
+    pages = files.mapInArrow(read, extended(files.schema, html=BINARY)).drop("path")
     return pages.withColumn("html", F.make_valid_utf8(F.col("html").cast("string")))
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    """A file system lists a folder in one go, so each folder's names come from one task."""
+    system, base = locate(root)
+
+    def list_folders(batches: Batches) -> Batches:
+        for folder in (path for batch in batches for path in batch["folder"].to_pylist()):
+            entries = system.get_file_info(fs.FileSelector(folder, recursive=True))
+            for files in batched((entry for entry in entries if entry.is_file), _FILES_AT_ONCE):
+                listed = [{"path": file.path, "size_bytes": file.size} for file in files]
+                yield pa.RecordBatch.from_pylist(listed)
+
+    top_level = system.get_file_info(fs.FileSelector(base))
+    collections = pa.array([entry.path for entry in top_level if not entry.is_file], pa.string())
+    folders = spark.createDataFrame(pa.table({"folder": collections}))
+    parts = F.split(F.substr("path", F.lit(len(base) + 2)), "/", 2)
+    return folders.mapInArrow(list_folders, "path string, size_bytes long").select(
+        from_file_name(parts[0]).alias("collection"),
+        from_file_name(F.replace(parts[1], F.lit(_CONTINUED))).alias("page_key"),
+        "size_bytes",
+        "path",
+    )

@@ -51,18 +51,14 @@ class Conversations(StreamJob):
         gap = interval(self._gap)
         reach = F.sequence(F.to_date(F.col("started_at") - gap), F.to_date(F.col("ended_at") + gap))
         near = {day for (day,) in new.select(F.explode(reach)).distinct().collect()}
-        later = [
-            day for day in self.table.partitions() if near and day > min(near) and day not in near
-        ]
-        spans = self.table.read(later).select(F.to_date("started_at").alias("first"), "ended_at")
-        reaching_back = spans.groupBy(F.to_date("ended_at")).agg(F.min("first")).collect()
-        return [
-            *near,
-            *(last for last, first in reaching_back if any(first <= d <= last for d in near)),
-        ]
+        if not near:
+            return []
+        later = [day for day in set(self.table.partitions()) - near if day > min(near)]
+        by_last_day = self.table.read(later).groupBy(F.to_date("ended_at"))
+        spans = by_last_day.agg(F.to_date(F.min("started_at"))).collect()
+        overlapping = [last for last, first in spans if any(first <= day <= last for day in near)]
+        return [*near, *overlapping]
 
     def _unite(self, spans: DataFrame) -> DataFrame:
-        numbered = number_spells(spans, PAIR, self._gap, "conversation")
-        return numbered.groupBy(*PAIR, "conversation").agg(
-            *extent(), *measures.totals("a_to_b", "b_to_a")
-        )
+        united = number_spells(spans, PAIR, self._gap, "number").groupBy(*PAIR, "number")
+        return united.agg(*extent(), *measures.totals("a_to_b", "b_to_a"))

@@ -70,9 +70,8 @@ class ActivityWindows(StreamJob):
         pane = gcd(self._length // tick, self._slide // tick) * tick
         panes = rows.withColumn("pane", slot_start("time", pane)).groupBy("pane", "os")
         panes = panes.agg(F.count("*").alias("events"), measures.views(), measures.likes())
-        periods = panes.withColumn(
-            "period", F.window("pane", duration(self._length), duration(self._slide))
-        )
+        sliding = F.window("pane", duration(self._length), duration(self._slide))
+        periods = panes.withColumn("period", sliding)
         bounds = {"window_start": F.col("period.start"), "window_end": F.col("period.end")}
         self.table.merge(batch, periods.withColumns(bounds), self._add)
 

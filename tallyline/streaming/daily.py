@@ -12,7 +12,7 @@ from tallyline.analytics import flow, user_days
 from tallyline.analytics.slices import SLICES, sum_slices
 from tallyline.functions import measures
 from tallyline.functions.calendar import day_literal, week_start
-from tallyline.operators.filters import having
+from tallyline.operators.filters import not_null
 from tallyline.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tallyline.sources.tables import ByDay, Table
 from tallyline.streaming.arrivals import StreamJob
@@ -43,7 +43,7 @@ class DailyKpis(StreamJob):
         self._user_days = self._memory("user_days", _USER_DAYS, ByDay("date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return having(stream, "time").select(F.to_date("time").alias("date"), "user_id", "action")
+        return not_null(stream, "time").select(F.to_date("time").alias("date"), "user_id", "action")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         touched = self._user_days.sizes_of(rows)
@@ -72,7 +72,7 @@ class DailySlices(StreamJob):
         self._tallies = self._memory("tallies", _TALLIES, ByDay())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = having(stream, "time").drop("post_id", "source", "loaded_at")
+        timed = not_null(stream, "time").drop("post_id", "source", "loaded_at")
         return timed.withColumn("event_date", F.to_date("time"))
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
@@ -82,8 +82,8 @@ class DailySlices(StreamJob):
         self._tallies.add(batch, feed.unionByName(messages, allowMissingColumns=True), touched)
 
         tallies = self._tallies.read(touched)
-        feed_days = user_days.finish_feed(having(tallies, "views"))
-        pairs = user_days.add_message_tallies(having(tallies, "messages"))
+        feed_days = user_days.finish_feed(not_null(tallies, "views"))
+        pairs = user_days.add_message_tallies(not_null(tallies, "messages"))
         self.table.replace(sum_slices(feed_days, user_days.finish_messages(pairs)))
 
 
@@ -96,7 +96,8 @@ class WeeklyFlow(StreamJob):
         self._run_date = run_date
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return having(stream, "user_id", "time").select(week_start("time").alias("week"), "user_id")
+        known = not_null(stream, "user_id", "time")
+        return known.select(week_start("time").alias("week"), "user_id")
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """A week's activity decides the statuses of that week and of the next.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.analytics.posts import reactions
 from tallyline.functions import measures
 from tallyline.functions.calendar import interval, seconds_between, slot_start
-from tallyline.operators.joins import join_null_safe
+from tallyline.operators.joins import join_null_safe, possible_partners
 from tallyline.plans.lineage import staged
 from tallyline.schemas import FEED_EVENT, LONG, STRING, TIME, record
 from tallyline.sources.tables import BatchLog, ByDay, Sizes
@@ -16,13 +16,15 @@ from tallyline.streaming.arrivals import StreamJob
 
 LIKED_VIEWS = record(user_id=LONG, post_id=LONG, view_time=TIME, like_time=TIME, delay_seconds=LONG)
 
+_SUBJECT = ("user_id", "post_id")
 _REACTIONS = record(user_id=LONG, post_id=LONG, action=STRING, time=TIME)
 
 
 def _add_unseen(log: BatchLog, batch: str, rows: DataFrame) -> Sizes:
     """Add the distinct rows that no other batch brought. A copy can only lie in a row's own day."""
     days = log.sizes_of(rows)
-    seen = log.read(days).where(F.col("batch") != batch)
+    others = log.read(days).where(F.col("batch") != batch)
+    seen = possible_partners(others, rows, rows.columns, sum(days.values()))
     log.add(batch, join_null_safe(rows.distinct(), seen, rows.columns, "left_anti"), days)
     return days
 
@@ -57,27 +59,25 @@ class LikedViews(StreamJob):
         """A match belongs to the batch that brought the later of its two rows."""
         touched = _add_unseen(self._reactions, batch, rows)
         reach = self._within + timedelta(days=1)
-        known = self._reactions.read(
-            day for day in self._reactions.partitions() if any(
-                abs(day - t) < reach for t in touched
-            )
-        )
+        stored = self._reactions.partitions()
+        nearby = [day for day in stored if any(abs(day - other) < reach for other in touched)]
+        known = self._reactions.read(nearby)
         is_new = F.col("batch") == batch
-        new, old = known.where(is_new), known.where(~is_new)
-        with staged(self._match(new, known).union(self._match(old, new))) as matches:
+        new = known.where(is_new)
+        old = possible_partners(known.where(~is_new), new, _SUBJECT, sum(touched.values()))
+        with staged(self._match(new, new.union(old)).union(self._match(old, new))) as matches:
             self.table.add(batch, matches)
 
     def _match(self, viewing: DataFrame, liking: DataFrame) -> DataFrame:
         """A like is compared only with views in its own time slot and in the one before."""
         width = max(self._within, timedelta(seconds=1))
         slot = slot_start("time", width)
+        two_slots = F.explode(F.array("slot", F.col("slot") - interval(width)))
         views = viewing.where(measures.is_view()).withColumn("slot", slot)
         likes = liking.where(measures.is_like()).withColumn("slot", slot)
-        likes = likes.withColumn(
-            "slot", F.explode(F.array("slot", F.col("slot") - interval(width)))
-        )
+        likes = likes.withColumn("slot", two_slots)
 
-        keys = ["user_id", "post_id", "slot"]
+        keys = [*_SUBJECT, "slot"]
         views = views.select(*keys, F.col("time").alias("view_time"))
         likes = likes.select(*keys, F.col("time").alias("like_time"))
         view_time, like_time = F.col("view_time"), F.col("like_time")

@@ -54,9 +54,8 @@ class BoxScoreQueue(StreamJob):
             fetched = self._fetched.read(touched).select("page_key")
 
             def update(queue: DataFrame) -> DataFrame:
-                return _first_links(queue.unionByName(linked)).join(
-                    fetched, "page_key", "left_anti"
-                )
+                grown = _first_links(queue.unionByName(linked))
+                return grown.join(fetched, "page_key", "left_anti")
 
             self.table.rewrite(batch, touched, update)
 

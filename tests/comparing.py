@@ -23,6 +23,11 @@ def answer(data_dir: str, sql: str) -> list[tuple]:
     return _database(data_dir).sql(sql).fetchall()
 
 
+def columns_of(data_dir: str, sql: str) -> list[str]:
+    """The names of a statement's columns."""
+    return _database(data_dir).sql(sql).columns
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -50,5 +55,5 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the statement's columns and rows."""
-    assert result.columns == _database(data_dir).sql(sql).columns
+    assert result.columns == columns_of(data_dir, sql)
     assert_rows(result, answer(data_dir, sql))

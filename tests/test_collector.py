@@ -30,6 +30,14 @@ def box(side, *rows):
     return opening + "".join(rows) + "</table>"
 
 
+def test_exactly_the_seed_urls_are_recognised_as_indexes(build):
+    site = Site(SITE_PREFIX, "/{season}/list.cgi?l={league}", seasons=range(1999, 2001))
+    seeds = {url: code for code, _, url in site.seed_urls(build.leagues("A", "B_1.*")).collect()}
+    others = [f"{SITE_PREFIX}/2001/list.cgi?l=A", f"{SITE_PREFIX}/1999/list-cgi?l=A"]
+    found = build.evaluate("string", [*seeds, *others], site.indexed_league)
+    assert len(seeds) == 4 and found == [*seeds.values(), None, None]
+
+
 def test_the_first_link_wins_a_key_and_matching_is_exact(build):
     links = ["/boxscores/1.html", "/boxscores/pbp/1.html", "/boxscores/", "/Boxscores/2.html"]
     links += ["/boxscores/3.html?x=1", "http://other.example/boxscores/4.html", "/boxscores/5.html"]

@@ -60,16 +60,12 @@ class AnchorParser(HTMLParser):
             self._open_divs.pop()
 
 
-def hrefs(anchors):
-    return F.transform(anchors, lambda anchor: html.attribute(anchor, "href"))
-
-
 def all_hrefs(page):
-    return hrefs(html.opening_tags(page, "a"))
+    return html.hrefs(html.opening_tags(page, "a"))
 
 
 def menu_hrefs(page):
-    return hrefs(html.anchors_within(page, "div", "filter"))
+    return html.hrefs(html.anchors_within(page, "div", "filter"))
 
 
 def table_texts(page):

@@ -1,6 +1,8 @@
 """Predictors and models: right by brute force, useful on held-out data, and blind to the future."""
 
+import random
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -30,13 +32,24 @@ def test_ratings_equal_a_plain_loop(spark, data_dir):
     assert_rows(queries.team_ratings(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("large_league", [1, 120, 10**6])
-def test_splitting_large_leagues_changes_no_rating(spark, awkward_dir, large_league):
+@pytest.mark.parametrize("games_per_task", [30, 120, 10**6])
+def test_cutting_large_leagues_changes_no_rating(spark, awkward_dir, games_per_task):
     games = load(spark, awkward_dir, "game_results")
-    rated = ratings.rate_games(decided(games), large_league=large_league)
+    rated = ratings.rate_games(decided(games), games_per_task=games_per_task)
     assert_rows(rated.select(*RATING_COLUMNS), brute_force.elo(games.collect()))
 
 
+def test_long_stretches_of_one_league_settle_in_few_passes(build, monkeypatch):
+    chance = random.Random(3)
+    played = [(chance.sample(range(4), 2), chance.sample(range(9), 2)) for _ in range(20_000)]
+    games = build.games(*(game(number, "11-01", *row) for number, row in enumerate(played)))
+    follow = Mock(wraps=ratings._follow)
+    monkeypatch.setattr(ratings, "_follow", follow)
+    rated = ratings.rate_games(decided(games), games_per_task=2000)
+    assert_rows(rated.select(*RATING_COLUMNS), brute_force.elo(games.collect()))
+    assert follow.call_count <= 4
+
+
 def test_games_of_one_date_do_not_see_each_other(build):
     games = build.games(
         game(9, "11-01", (1, 2), (10, 0)),

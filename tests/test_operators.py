@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.operators import graphs, ranking, timelines
+from tallyline.operators import graphs, joins, ranking, timelines
 from tallyline.operators.filters import between_days, on_days
 from tallyline.operators.joins import SALT, Salting, join_null_safe, lookup
 from tests import brute_force
@@ -42,6 +42,13 @@ def test_salted_lookup_equals_a_plain_join(build, how):
     assert_rows(lookup(many, one, "k", how, hot_rows=100), many.join(one, "k", how))
 
 
+def test_history_is_narrowed_only_for_few_rows(build):
+    history = build.table("k string, n int", [("a", 1), ("a", 2), (None, 3), ("b", 4)])
+    rows = build.table("k string", [("a",), ("a",), (None,)])
+    assert_rows(joins.possible_partners(history, rows, ["k"], 3), history.where("n < 4"))
+    assert joins.possible_partners(history, rows, ["k"], joins.MAX_BROADCAST_HASHES + 1) is history
+
+
 def test_salting_spreads_only_hot_keys(build):
     many = build.table("k int, n int", [(n % 3 and n, n) for n in range(900)])
     groups = Salting.measure(many, "k", hot_rows=100).scatter(many).groupBy("k", SALT).count()
