@@ -78,7 +78,7 @@ def activation_funnel(feed: DataFrame, messages: DataFrame) -> DataFrame:
     feed = not_null(feed, "user_id", "time")
     users = checkpointed(_first_steps(feed))
     liked_early = F.col("first_like") < F.col("first_view")
-    later_likes = _first_like_after_view(feed, users.where(liked_early))
+    later_likes = _first_like_after_view(feed, users, wanted=liked_early)
     last_messages = messages.groupBy("user_id").agg(F.max("time").alias("last_message"))
     liked_at = F.when(~liked_early, F.col("first_like")).otherwise(F.col("later_like"))
     return (
@@ -115,12 +115,13 @@ def _first_steps(feed: DataFrame) -> DataFrame:
     )
 
 
-def _first_like_after_view(feed: DataFrame, users: DataFrame) -> DataFrame:
+def _first_like_after_view(feed: DataFrame, users: DataFrame, wanted: Column) -> DataFrame:
+    """All heavy likers are salted, since the likes of unwanted users enter the join too."""
     likes = feed.where(measures.is_like()).select("user_id", "time").distinct()
     heavy_likers = users.where(F.col("likes") >= HOT_KEY_ROWS).select("user_id", "likes")
     return (
         Salting.of_sizes(heavy_likers)
-        .join(likes, users.select("user_id", "first_view"))
+        .join(likes, users.where(wanted).select("user_id", "first_view"))
         .where(F.col("time") >= F.col("first_view"))
         .groupBy("user_id")
         .agg(F.min("time").alias("later_like"))

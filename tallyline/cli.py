@@ -6,6 +6,7 @@ input table of that name, and is read and checked before the command starts.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -82,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     values = vars(build_parser().parse_args(arguments))
     command = values.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyline").setLevel(logging.INFO)
     spark = open_session(f"tallyline {command.__name__}")
     for parameter in _parameters(command):
         if parameter.annotation is DataFrame:

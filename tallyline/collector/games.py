@@ -113,7 +113,7 @@ def _points(tables: Column) -> Column:
     """The sum of the tables' readable ``pts`` cells; null if there is none."""
     cells = F.flatten(F.transform(tables, lambda table: html.cells(table["markup"])))
     numbers = F.transform(
-        F.filter(cells, lambda cell: _cell_name(cell) == "pts"),
+        F.filter(cells, lambda cell: cell.contains("pts") & (_cell_name(cell) == "pts")),
         lambda cell: html.let(html.text(cell), parse_count),
     )
     nothing = F.lit(None).cast("long")

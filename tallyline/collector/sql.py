@@ -81,7 +81,7 @@ def _box_score_targets(schedules: str) -> str:
 
 
 def _cell(name: str) -> str:
-    pattern = f'(?s)<t[dh] data-stat="{name}"[^>]*>(.*?)</t[dh]>'
+    pattern = f'(?s)<t[dh] data-stat="{name}"[^>]*>(.*?)(?:</t[dh]>|<[^>]*$|$)'
     inner = f"regexp_extract_all(line, '{pattern}', 1)[1]"
     return f"""trim({_decoded(f"regexp_replace({inner}, '<[^>]*>', '', 'g')")}, E' \\t\\n\\r')"""
 
@@ -91,7 +91,7 @@ def _number(name: str) -> str:
 
 
 def _lines(pages: str, markup: str) -> str:
-    return _each(pages, f"regexp_extract_all({markup}, '(?s)<tr.*?</tr>')", "line", "place")
+    return _each(pages, f"regexp_extract_all({markup}, '(?s)<tr.*?(?:</tr>|$)')", "line", "place")
 
 
 _TABLES = f"""(

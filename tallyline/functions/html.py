@@ -27,9 +27,13 @@ _SCRIPT, _STYLE = (
     for name in ("script", "style")
 )
 _AFTER_BRACKET = rf"/[a-z]{_TAG_REST}|{_SCRIPT}|{_STYLE}|[a-z]{_TAG_REST}|{_COMMENT}"
+_CUT_OFF_TAG = r"/?(?:[a-z].*|\z)"
 # A name may lack its semicolon, unless it is a parameter of a query string, as in "&copy=1".
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
+# Spark searches a map from its start, so the entities of the commonest characters come first.
+_NAMED_ENTITIES = json.dumps({name: html5[name] for name in sorted(html5, key=html5.get)})
 _CELL = "td|th"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # HTML reads the entity numbers 128 to 159 as Windows-1252, not as control characters.
 _WINDOWS_CHARACTERS = [bytes(range(128, 160)).decode(c, "replace") for c in ("latin-1", "cp1252")]
 
@@ -62,7 +66,7 @@ def _entity_text(entity: Column) -> Column:
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
     numbered = F.when(is_character, F.translate(character, *_WINDOWS_CHARACTERS)).otherwise("�")
-    named = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
+    named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
     return (
         F.when(entity == "amp;", "&")
         .when(entity.startswith("#"), numbered)
@@ -112,8 +116,8 @@ def has_class(element: Column, name: str) -> Column:
 
 def text(markup: Column) -> Column:
     """What a reader sees: no tags, comments or scripts, entities decoded, no outer white space."""
-    visible = F.regexp_replace(markup, rf"(?is)<(?:{_AFTER_BRACKET}|/?[a-z].*)", "")
-    return F.regexp_replace(unescape(visible), r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    visible = F.regexp_replace(markup, rf"(?is)<(?:{_AFTER_BRACKET}|{_CUT_OFF_TAG})", "")
+    return F.btrim(unescape(visible), F.lit(_WHITE_SPACE))
 
 
 def opening_tags(markup: Column, name: str) -> Column:

@@ -62,7 +62,8 @@ def _follow(games: DataFrame, group: list[str], k_factor: float) -> DataFrame:
         current, ratings = None, {}
         for batch in batches:
             rated = []
-            for *key, home, away, ours, theirs, won in zip(*(batch[n].to_pylist() for n in inputs)):
+            columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs]
+            for *key, home, away, ours, theirs, won in zip(*columns):
                 if key != current:
                     current, ratings = key, {}
                 ours, theirs = ratings.get(home, ours), ratings.get(away, theirs)

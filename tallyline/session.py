@@ -28,6 +28,8 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
+        # A local disk lists its folders faster than a Spark job for that can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.log.level": "ERROR",
     }
     return open_session(name, {**local, **(settings or {})})

@@ -6,6 +6,7 @@ A table has one writer at a time, and only the writer opens it as a ``Table``.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -29,6 +30,8 @@ _PENDING = "pending.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_FOR_ONE_TASK = 50_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ByDay:
@@ -153,7 +156,7 @@ class Table:
         return self._changes.has(self._receipt(change))
 
     def mark_applied(self, change: str) -> None:
-        """Record that a change made through ``replace`` is complete."""
+        """Record that a change made of repeatable writes is complete."""
         self._changes.write_text(self._receipt(change), "")
 
     def _create_or_check(self) -> None:
@@ -170,6 +173,7 @@ class Table:
             raise SchemaError(f"{self.path} holds other data; choose an empty folder for the table")
         else:
             self._folder.create_text(_DECLARATION, json.dumps(declaration))
+            _log.info("%s: created", self.path)
 
     def _finish_pending_change(self) -> None:
         if not self._changes.has(_PENDING):
@@ -179,6 +183,7 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(path)
         self._overwrite(rows, self.sizes_of(rows), map(self._parse, pending["covering"]))
         self._changes.rename(_PENDING, self._receipt(pending["change"]))
+        _log.info("%s: applied change %s", self.path, pending["change"])
 
     def _overwrite(self, rows: DataFrame, sizes: Sizes, covering: Iterable[Partition] = ()) -> None:
         """Small partitions become one file each; with any large one, Spark splits them by size."""
@@ -192,6 +197,7 @@ class Table:
                 placed = placed.repartition(tasks, column)
             writer = placed.write.partitionBy(*self._layout)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+            _log.info("%s: %d partitions are up to date", self.path, len(sizes))
         for name in map(self._folder_name, set(covering) - set(sizes)):
             if self._folder.has(name):
                 self.read([]).drop(*self._layout).write.parquet(f"{self.path}/{name}", "overwrite")

@@ -16,7 +16,6 @@ def spark():
     settings = {
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     return local_session("tests", os.cpu_count(), settings)
 

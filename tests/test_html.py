@@ -116,6 +116,11 @@ def test_missing_end_tags_and_cut_off_tables(build):
     assert build.evaluate("string", pages, table_texts) == [[[["1", "2"], ["3"]]], [[["1", "2"]]]]
 
 
+def test_a_cut_anywhere_in_an_end_tag_keeps_the_cell(build):
+    pages = ["<table><tr><td>13" + "</td>"[:length] for length in range(6)]
+    assert build.evaluate("string", pages, table_texts) == [[[["13"]]]] * len(pages)
+
+
 def test_an_inner_table_does_not_end_the_outer_one(build):
     page = "</table><table><tr><td>a<table><tr><td>x</table></td><td>b</td></tr><tr><td>c</table>"
     assert build.evaluate("string", [page], table_texts) == [[[["a", "b"], ["c"]], [["x"]]]]
