@@ -7,30 +7,48 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import measures
 from tallyline.operators.filters import not_null
+from tallyline.operators.joins import HOT_KEY_ROWS, HotKeys
 from tallyline.operators.timelines import extent, number_spells, spell_slot
 
 SESSION_GAP = timedelta(minutes=30)
 
 
-def feed_sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def feed_sessions(
+    feed: DataFrame, gap: timedelta = SESSION_GAP, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """One row per session, numbered per user; only a pause longer than ``gap`` starts a new one.
 
-    Sessions are found among time slots rather than among events, and the events' sums join them
-    slot by slot. An account that never pauses is thus spread over all tasks.
+    An ordinary user's events are shuffled once and sorted together. The accounts with the most
+    events take a longer way that spreads them over all tasks.
     """
-    slotted = not_null(feed, "user_id", "time").withColumn("slot", spell_slot("time", gap))
-    slots = slotted.groupBy("user_id", "slot").agg(*extent("time", "time"))
-    numbered = number_spells(slots, ["user_id"], gap, "session_no")
-    slot_posts = slotted.groupBy("user_id", "slot", "post_id").agg(
-        *extent("time", "time"), F.count("*").alias("events"), measures.views(), measures.likes()
+    events = not_null(feed, "user_id", "time").select(
+        "user_id",
+        "post_id",
+        F.col("time").alias("started_at"),
+        F.col("time").alias("ended_at"),
+        F.lit(1).alias("events"),
+        measures.is_view().cast("int").alias("views"),
+        measures.is_like().cast("int").alias("likes"),
     )
-    return (
-        slot_posts.join(numbered.select("user_id", "slot", "session_no"), ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            *extent(),
-            *measures.totals("events"),
-            F.count_distinct("post_id").alias("posts"),
-            *measures.totals("views", "likes"),
-        )
+    is_hot = HotKeys.measure(events, "user_id", hot_rows).is_hot()
+    ordinary = number_spells(events.where(~is_hot), ["user_id"], gap, "session_no")
+    return _measure(ordinary).union(_measure(_number_by_slots(events.where(is_hot), gap)))
+
+
+def _number_by_slots(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Find the sessions among time slots, and let the events' sums join them slot by slot."""
+    slotted = events.withColumn("slot", spell_slot("started_at", gap))
+    slots = slotted.groupBy("user_id", "slot").agg(*extent())
+    numbered = number_spells(slots, ["user_id"], gap, "session_no")
+    sums = measures.totals("events", "views", "likes")
+    slot_posts = slotted.groupBy("user_id", "slot", "post_id").agg(*extent(), *sums)
+    return slot_posts.join(numbered.select("user_id", "slot", "session_no"), ["user_id", "slot"])
+
+
+def _measure(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("user_id", "session_no").agg(
+        *extent(),
+        *measures.totals("events"),
+        F.count_distinct("post_id").alias("posts"),
+        *measures.totals("views", "likes"),
     )

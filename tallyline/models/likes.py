@@ -12,7 +12,7 @@ from tallyline.functions import measures
 from tallyline.functions.calendar import time_literal
 from tallyline.models.logistic import LogisticModel, quality
 from tallyline.operators.filters import not_null
-from tallyline.operators.joins import Salting
+from tallyline.operators.joins import HotKeys
 from tallyline.plans.lineage import checkpointed, written
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
@@ -50,7 +50,7 @@ def _records(pairs: DataFrame, day: date) -> dict[str, DataFrame]:
 def _with_predictors(views: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
     described = views
     for name, key in PREDICTORS.items():
-        described = Salting.measure(views, key).join(described, records[name], "left")
+        described = HotKeys.measure(views, key).join(described, records[name], "left")
     return described
 
 

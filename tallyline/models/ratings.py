@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.graphs import connected_components
-from tallyline.operators.joins import Salting, lookup
+from tallyline.operators.joins import HotKeys, lookup
 from tallyline.operators.ranking import number_rows
 from tallyline.plans.lineage import written
 from tallyline.schemas import DOUBLE, extended
@@ -38,10 +38,10 @@ def rate_games(
     """
     games = results.where(F.col("home_team_id") != F.col("away_team_id"))
     games = games.select(*_GAME, *(F.lit(START_RATING).alias(name) for name in _RATINGS))
-    large_leagues = Salting.measure(games, "league", games_per_task).hot
-    if not large_leagues:
+    large_leagues = HotKeys.measure(games, "league", games_per_task)
+    if not large_leagues.values:
         return _follow(games, ["league"], k_factor)
-    is_large = F.col("league").isin(*large_leagues)
+    is_large = large_leagues.is_hot()
     usual = _follow(games.where(~is_large), ["league"], k_factor)
     stretches = _in_stretches(games.where(is_large), games_per_task)
     return usual.union(_follow_stretches(stretches, k_factor).select(*usual.columns))

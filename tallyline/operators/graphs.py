@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import HOT_KEY_ROWS, SALT, Salting, lookup
+from tallyline.operators.joins import HOT_KEY_ROWS, SALT, HotKeys, lookup
 from tallyline.plans.lineage import checkpointed, written
 from tallyline.plans.parallelism import kept_by
 
@@ -35,7 +35,7 @@ def connected_components(
     levels = []
     while not levels or remaining.count() > last_edges:
         moves = checkpointed(_moves(remaining, seed=len(levels)))
-        hubs = Salting.of_sizes(moves.where(F.col("degree") >= hot_rows).select("node", "degree"))
+        hubs = HotKeys.of_sizes(moves.where(F.col("degree") >= hot_rows).select("node", "degree"))
         homes = moves.select("node", "home")
         levels.append((homes, hubs))
         remaining = written(_contract(remaining, homes, hubs), "edges")
@@ -70,7 +70,7 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     return best.select("node", "degree", home.alias("home"))
 
 
-def _contract(edges: DataFrame, homes: DataFrame, hubs: Salting) -> DataFrame:
+def _contract(edges: DataFrame, homes: DataFrame, hubs: HotKeys) -> DataFrame:
     """The distinct edges between different homes."""
     for end in ("src", "dst"):
         edges = hubs.join(edges.withColumnRenamed(end, "node"), homes)
@@ -114,7 +114,7 @@ def page_rank(
     nodes = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
     steps = [checkpointed(nodes.withColumn("amount", F.lit(1.0)))]
 
-    hubs = Salting.measure(links, "src", hot_rows)
+    hubs = HotKeys.measure(links, "src", hot_rows)
     outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     shares = written(hubs.join(links, outgoing).select("src", "dst", share), "shares")
@@ -146,7 +146,7 @@ def shortest_depths(edges: DataFrame, seeds: DataFrame, hot_rows: int = HOT_KEY_
     """Every ``node`` reachable from the seed nodes, with the fewest edges to it as ``depth``."""
     frontier = checkpointed(seeds.select("node").distinct().withColumn("depth", F.lit(0)))
     levels = [frontier]
-    hubs = Salting.measure(edges, "src", hot_rows)
+    hubs = HotKeys.measure(edges, "src", hot_rows)
     with kept_by(hubs.scatter(edges), "src", SALT) as placed:
         for depth in count(1):
             reached = reduce(DataFrame.union, levels)

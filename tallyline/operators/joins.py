@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -40,43 +40,47 @@ def possible_partners(
 
 
 @dataclass(frozen=True)
-class Salting:
-    """Splits the rows of a join's hot keys ``ways`` ways; all other keys keep salt 0."""
+class HotKeys:
+    """The ``values`` of a key column that hold many rows. A join salts them ``ways`` ways."""
 
     key: str
-    hot: tuple
+    values: tuple
     ways: int
 
     @classmethod
-    def of_sizes(cls, sizes: DataFrame) -> "Salting":
-        """Salt the largest keys of a table of keys and their row counts.
+    def of_sizes(cls, sizes: DataFrame) -> "HotKeys":
+        """The largest keys of a table of keys and their row counts.
 
-        A key beyond the first ``MAX_HOT_KEYS`` holds too small a share of the rows to need it.
+        A key beyond the first ``MAX_HOT_KEYS`` holds too small a share of the rows to count.
         """
         key, size = sizes.columns
-        largest = sizes.orderBy(F.desc(size)).limit(MAX_HOT_KEYS).collect()
+        largest = sizes.dropna().orderBy(F.desc(size)).limit(MAX_HOT_KEYS).collect()
         tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(key, tuple(row[key] for row in largest), _SALTS_PER_TASK * tasks)
 
     @classmethod
-    def measure(cls, many: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> "Salting":
-        """Salt the keys that have at least ``hot_rows`` rows."""
+    def measure(cls, many: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
+        """The keys that have at least ``hot_rows`` rows; this reads the key column once."""
         return cls.of_sizes(many.groupBy(key).count().where(F.col("count") >= hot_rows))
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones; false, not null, for a null key."""
+        return F.isnotnull(self.key) & F.col(self.key).isin(*self.values)
+
     def scatter(self, many: DataFrame) -> DataFrame:
         """Salt the large side by row content, so that a retried task salts the same way."""
-        is_hot = F.isnull(self.key) | F.col(self.key).isin(*self.hot)
+        is_crowded = F.isnull(self.key) | self.is_hot()
         salt = F.pmod(F.hash(*many.columns), F.lit(self.ways))
-        return many.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
+        return many.withColumn(SALT, F.when(is_crowded, salt).otherwise(0))
 
     def replicate(self, one: DataFrame) -> DataFrame:
         """Repeat the hot keys' rows of the other side once per salt."""
-        last = F.when(F.col(self.key).isin(*self.hot), self.ways - 1).otherwise(0)
+        last = F.when(self.is_hot(), self.ways - 1).otherwise(0)
         return one.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
     def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join on the key, salted only if some key is hot."""
-        if not self.hot:
+        if not self.values:
             return many.join(one, self.key, how)
         return self.scatter(many).join(self.replicate(one), [self.key, SALT], how).drop(SALT)
 
@@ -88,4 +92,4 @@ def lookup(
 
     The hot keys are counted when this is called, which reads ``many`` one more time.
     """
-    return Salting.measure(many, key, hot_rows).join(many, one, how)
+    return HotKeys.measure(many, key, hot_rows).join(many, one, how)

@@ -8,41 +8,50 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import interval, slot_start
 from tallyline.operators.filters import not_null
+from tallyline.operators.joins import HOT_KEY_ROWS, HotKeys
 
-_BLOCK = timedelta(hours=1)
+_EARLIER = (Window.unboundedPreceding, -1)
 _TICK = timedelta(microseconds=1)
 
 
 def latest_before(
-    events: DataFrame, keys: Sequence[str], tie_break: Column, marks: Mapping[str, Column]
+    events: DataFrame,
+    keys: Sequence[str],
+    tie_break: Column,
+    marks: Mapping[str, Column],
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """The distinct rows, each with the ``time`` of the key's last earlier row per named condition.
 
     This is an as-of join of a table with itself. A key's rows are ordered by ``time``, then
-    ``tie_break``; rows without key or time are dropped. Each hour of a key is searched on its
-    own, and one summary row per hour carries the answer across hours.
+    ``tie_break``; rows without key or time are dropped. Ordinary keys are shuffled once. Where
+    the first key column is hot, each hour is searched on its own, and one summary row per hour
+    carries the answer across hours.
     """
-    blocks = not_null(events.withColumn("_block", slot_start("time", _BLOCK)), *keys, "_block")
-    blocks = blocks.distinct().repartition(*keys, "_block")
     marked = {name: F.when(condition, F.col("time")) for name, condition in marks.items()}
-    earlier = (Window.unboundedPreceding, -1)
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    carried = (
-        blocks.groupBy(*keys, "_block")
-        .agg(*(F.max(time).alias(name) for name, time in marked.items()))
-        .select(*keys, "_block", *(F.max(n).over(earlier_blocks).alias(f"_{n}") for n in marks))
-        .dropna(how="all", subset=[f"_{name}" for name in marks])
-    )
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy("time", tie_break)
-    earlier_rows = in_block.rowsBetween(*earlier)
-    within = blocks.withColumns(
-        {name: F.max(time).over(earlier_rows) for name, time in marked.items()}
-    )
-    return within.join(carried, [*keys, "_block"], "left").select(
-        *events.columns, *(F.coalesce(name, f"_{name}").alias(name) for name in marks)
+    def search(rows: DataFrame, *group: str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy("time", tie_break).rowsBetween(*_EARLIER)
+        return rows.withColumns({name: F.max(time).over(earlier) for name, time in marked.items()})
+
+    known = not_null(events, *keys, "time")
+    is_hot = HotKeys.measure(known, keys[0], hot_rows).is_hot()
+    ordinary = search(known.where(~is_hot).repartition(*keys).distinct(), *keys)
+
+    hourly = known.where(is_hot).withColumn("_hour", slot_start("time", timedelta(hours=1)))
+    hot = (
+        search(hourly.distinct(), *keys, "_hour")
+        .join(_carried(hourly, keys, marked), [*keys, "_hour"], "left")
+        .select(*events.columns, *(F.coalesce(name, f"_{name}").alias(name) for name in marks))
     )
+    return ordinary.unionByName(hot)
+
+
+def _carried(hourly: DataFrame, keys: Sequence[str], marked: Mapping[str, Column]) -> DataFrame:
+    """Per key and hour, the latest marked times of all earlier hours, under underscored names."""
+    earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(*_EARLIER)
+    latest = [F.max(F.max(time)).over(earlier).alias(f"_{name}") for name, time in marked.items()]
+    return hourly.groupBy(*keys, "_hour").agg(*latest)
 
 
 def spell_slot(time: str, gap: timedelta) -> Column:
@@ -58,8 +67,8 @@ def spell_slot(time: str, gap: timedelta) -> Column:
 def number_spells(spans: DataFrame, keys: Sequence[str], gap: timedelta, name: str) -> DataFrame:
     """Number each key's spells from 1: runs of spans with no pause longer than ``gap``.
 
-    A span reaches from ``started_at`` to ``ended_at`` and may overlap others. With one span per
-    ``spell_slot``, the calendar bounds the rows of a key, however many events it has.
+    A span reaches from ``started_at`` to ``ended_at`` and may overlap others. A key's spans are
+    sorted in one task, so reduce a hot key to one per ``spell_slot``, which the calendar bounds.
     """
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

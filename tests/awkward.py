@@ -72,6 +72,8 @@ def _export_lines(feed: list[dict]) -> list[dict]:
         "\t".join(r"\N" if row[name] is None else str(row[name]) for name in exports.HEADER.split())
         for row in feed[-200:]
     ]
+    for day in ("0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31"):
+        lines.append(f"-1\t007\t\t{day} 23:59:59\t0\t0\t\t")
     lines += [exports.HEADER, "", " ", lines[0] + "\r", "x" + lines[0], lines[0] + "\t"]
     return [
         {"file_name": names[n % 3], "line_no": n + 1, "line": line} for n, line in enumerate(lines)

@@ -156,6 +156,12 @@ def test_only_a_pause_longer_than_the_gap_ends_a_session(build):
     assert sessions.feed_sessions(feed, timedelta(0)).count() == 4
 
 
+@pytest.mark.parametrize("gap", [timedelta(0), timedelta(minutes=30), timedelta(days=2)])
+def test_hot_accounts_get_the_same_sessions(spark, awkward_dir, gap):
+    feed = load(spark, awkward_dir, "feed_actions")
+    assert_rows(sessions.feed_sessions(feed, gap, hot_rows=12), sessions.feed_sessions(feed, gap))
+
+
 def test_at_equal_times_the_larger_id_replies(build):
     messages = build.messages(
         message(2, 1, "11-01 10:00"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import graphs, joins, ranking, timelines
 from tallyline.operators.filters import between_days, on_days
-from tallyline.operators.joins import SALT, Salting, join_null_safe, lookup
+from tallyline.operators.joins import SALT, HotKeys, join_null_safe, lookup
 from tests import brute_force
 from tests.building import at, on, view
 from tests.comparing import assert_rows
@@ -51,7 +51,7 @@ def test_history_is_narrowed_only_for_few_rows(build):
 
 def test_salting_spreads_only_hot_keys(build):
     many = build.table("k int, n int", [(n % 3 and n, n) for n in range(900)])
-    groups = Salting.measure(many, "k", hot_rows=100).scatter(many).groupBy("k", SALT).count()
+    groups = HotKeys.measure(many, "k", hot_rows=100).scatter(many).groupBy("k", SALT).count()
     assert groups.agg(F.max("count")).first()[0] < 60
     assert groups.where((F.col("k") != 0) & (F.col(SALT) != 0)).isEmpty()
 
@@ -76,7 +76,8 @@ def test_median_is_exact_within_and_across_bands(build):
     assert_rows(ranking.exact_median(rows, "k", "v", "median"), expected)
 
 
-def test_latest_before_looks_across_hours_and_days(build):
+@pytest.mark.parametrize("hot_rows", [1, 150, 1000], ids=["all hot", "one hot", "none hot"])
+def test_latest_before_looks_across_hours_and_days(build, hot_rows):
     chance = random.Random(2)
     rows = [
         (
@@ -91,9 +92,8 @@ def test_latest_before_looks_across_hours_and_days(build):
         for key, time, flag in set(rows)
     ]
     events = build.table("k int, time timestamp_ntz, flag boolean", [*rows, (0, None, True)])
-    assert_rows(
-        timelines.latest_before(events, ["k"], F.col("flag"), {"last": F.col("flag")}), expected
-    )
+    flag = F.col("flag")
+    assert_rows(timelines.latest_before(events, ["k"], flag, {"last": flag}, hot_rows), expected)
 
 
 def test_a_long_span_bridges_the_short_ones_within_it(build):

@@ -17,7 +17,7 @@ from tests.building import on, view
 WITHOUT_SHUFFLE = ["enriched_events", "feed_preview", "feed_export_rejects", "usable_pages"]
 PARSING = ["extract_links", "extract_scoped_links", "schedule_games", "box_score_players"]
 ONE_PASS = ["user_flow", "rolling_active_users", "retention_matrix", "top_posts_by_day"]
-ONE_PASS += ["like_attribution", "message_user_day_inbound", "kpi_hourly_alerts"]
+ONE_PASS += ["message_user_day_inbound", "kpi_hourly_alerts"]
 PER_KEY = ["feed_sessions", "like_attribution", "user_profile_history", "team_rolling_predictors"]
 
 
@@ -53,6 +53,11 @@ def test_nothing_passes_through_one_task_or_a_cross_join(plan, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(name))
 
 
+@pytest.mark.parametrize("name", ["feed_sessions", "like_attribution"])
+def test_without_hot_accounts_events_are_shuffled_once(plan, name):
+    assert plan(name).count("Exchange") == 1
+
+
 def test_daily_users_read_two_columns(plan):
     assert "ReadSchema: struct<user_id:bigint,time:timestamp_ntz>" in plan("dau")
 
