@@ -107,7 +107,7 @@ WITH marked AS (
     FROM {KNOWN_FEED} WINDOW in_order AS (PARTITION BY user_id ORDER BY time))
 SELECT user_id, session_no, min(time) AS started_at, max(time) AS ended_at, count(*) AS events,
     count(DISTINCT post_id) AS posts, {VIEWS} AS views, {LIKES} AS likes
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY time) AS session_no
+FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY time)::BIGINT AS session_no
     FROM marked)
 GROUP BY 1, 2"""
 

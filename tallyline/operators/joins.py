@@ -28,10 +28,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def possible_partners(
     history: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int
 ) -> DataFrame:
-    """At least the rows of ``history`` that share their keys with one of ``row_count`` rows.
+    """Narrow a long ``history`` before joining it to ``rows``, of which there are ``row_count``.
 
-    For few enough rows their key hashes are broadcast, and the join that follows shuffles only
-    the matches instead of all history. For more, all history is returned.
+    If the rows are few, their key hashes are broadcast and only history that may match is kept,
+    so the rest is never shuffled. If they are many, all history is returned.
     """
     if row_count > MAX_BROADCAST_HASHES:
         return history

@@ -54,6 +54,7 @@ def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     )
     up_to = F.col("before") + F.sum("count").over(Window.partitionBy(key, "band").orderBy(value))
     ranked = counts.join(bands, [key, "band"]).withColumn("up_to", up_to)
+    # A value is in the middle if at most half the rows lie below it and at most half above.
     below = F.col("up_to") - F.col("count")
     middle = ranked.where((2 * below <= F.col("all")) & (2 * F.col("up_to") >= F.col("all")))
     return middle.groupBy(key).agg(F.avg(value).alias(name))

@@ -24,8 +24,8 @@ def _first_links(queue: DataFrame) -> DataFrame:
 class BoxScoreQueue(StreamJob):
     """Arriving schedules add the keys they link to, and arriving box scores remove theirs.
 
-    Keys in ``store`` are never queued. Fetched keys are remembered, so a box score that arrives
-    before its schedule is not queued either.
+    Keys that ``store`` holds when the job starts are never queued. Fetched keys are remembered,
+    so a box score that arrives before its schedule is not queued either.
     """
 
     def __init__(

@@ -95,15 +95,18 @@ def test_appends_match_by_name_and_keep_earlier_rows(spark, build, database):
     assert_rows(fetched, [*first, (2, "later")])
 
 
-def test_an_upload_whose_task_ran_twice_changes_nothing(spark, build, database, monkeypatch):
-    database.append(build.table(NOTES, [(1, "kept")]), "notes", NOTES)
-    write = Database._write
-    monkeypatch.setattr(
-        Database, "_write", lambda self, rows, *to: write(self, rows.union(rows), *to)
-    )
+def test_tasks_that_run_twice_never_double_a_row(spark, build, database, monkeypatch):
+    write, copies = Database._write, iter([2, 1, 2, 2, 2])
+
+    def write_again(self, rows, *destination):
+        for _ in range(1 if rows.isEmpty() else next(copies)):
+            write(self, rows, *destination)
+
+    monkeypatch.setattr(Database, "_write", write_again)
+    database.append(build.table(NOTES, [(1, "second try")]), "notes", NOTES)
     with pytest.raises(RuntimeError, match="unchanged"):
-        database.append(build.table(NOTES, [(2, "doubled")]), "notes", NOTES)
-    assert_rows(database.extract(spark, "SELECT * FROM notes", NOTES), [(1, "kept")])
+        database.append(build.table(NOTES, [(2, "always doubled")]), "notes", NOTES)
+    assert_rows(database.extract(spark, "SELECT * FROM notes", NOTES), [(1, "second try")])
 
 
 def test_times_keep_their_clock_values(spark, database):
@@ -117,6 +120,9 @@ def test_times_keep_their_clock_values(spark, database):
 def test_an_answer_of_another_shape_is_refused(spark, database):
     with pytest.raises(SchemaError, match="id is string, not bigint; column note is missing"):
         database.extract(spark, """SELECT * FROM (VALUES ('1')) t("id")""", NOTES)
+    vague = database.extract(spark, """SELECT * FROM (VALUES ('soon')) t("at")""", record(at=TIME))
+    with pytest.raises(Exception, match="column at holds text that is no time"):
+        vague.collect()
 
 
 def test_credentials_are_not_printed():
