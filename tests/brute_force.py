@@ -17,14 +17,16 @@ def depths(edges, seeds):
 
 
 def components(edges):
-    links = [tuple(edge) for edge in edges if None not in edge]
-    links += [link[::-1] for link in links]
-    left = {node for edge in edges for node in edge} - {None}
+    groups = {node: {node} for edge in edges for node in edge if node is not None}
+    for src, dst in edges:
+        if None not in (src, dst) and groups[src] is not groups[dst]:
+            smaller, larger = sorted((groups[src], groups[dst]), key=len)
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
     rows = []
-    while left:
-        members = depths(links, [min(left)])
-        rows += [(node, min(members), len(members)) for node in members]
-        left -= members.keys()
+    for members in {id(group): group for group in groups.values()}.values():
+        smallest = min(members)
+        rows += [(node, smallest, len(members)) for node in members]
     return rows
 
 
