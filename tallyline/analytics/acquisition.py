@@ -9,7 +9,7 @@ from tallyline.functions import measures
 from tallyline.functions.calendar import day_literal
 from tallyline.functions.profiles import source_claim
 from tallyline.operators.filters import between_days, not_null
-from tallyline.operators.joins import HOT_KEY_ROWS, HotKeys
+from tallyline.operators.joins import HotKeys
 from tallyline.plans.lineage import checkpointed
 
 
@@ -118,9 +118,8 @@ def _first_steps(feed: DataFrame) -> DataFrame:
 def _first_like_after_view(feed: DataFrame, users: DataFrame, wanted: Column) -> DataFrame:
     """All heavy likers are salted, since the likes of unwanted users enter the join too."""
     likes = feed.where(measures.is_like()).select("user_id", "time").distinct()
-    heavy_likers = users.where(F.col("likes") >= HOT_KEY_ROWS).select("user_id", "likes")
     return (
-        HotKeys.of_sizes(heavy_likers)
+        HotKeys.of_sizes(users.select("user_id", "likes"))
         .join(likes, users.where(wanted).select("user_id", "first_view"))
         .where(F.col("time") >= F.col("first_view"))
         .groupBy("user_id")

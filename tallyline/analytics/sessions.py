@@ -9,6 +9,7 @@ from tallyline.functions import measures
 from tallyline.operators.filters import not_null
 from tallyline.operators.joins import HOT_KEY_ROWS, HotKeys
 from tallyline.operators.timelines import extent, number_spells, spell_slot
+from tallyline.plans.lineage import checkpointed
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -30,18 +31,20 @@ def feed_sessions(
         measures.is_view().cast("int").alias("views"),
         measures.is_like().cast("int").alias("likes"),
     )
-    is_hot = HotKeys.measure(events, "user_id", hot_rows).is_hot()
-    ordinary = number_spells(events.where(~is_hot), ["user_id"], gap, "session_no")
-    return _measure(ordinary).union(_measure(_number_by_slots(events.where(is_hot), gap)))
+    hot_users = HotKeys.measure(events, "user_id", hot_rows)
+    usual, crowded = hot_users.split(events)
+    sessions = _measure(number_spells(usual, ["user_id"], gap, "session_no"))
+    return sessions.union(_measure(_number_by_slots(crowded, gap))) if hot_users.count else sessions
 
 
 def _number_by_slots(events: DataFrame, gap: timedelta) -> DataFrame:
     """Find the sessions among time slots, and let the events' sums join them slot by slot."""
     slotted = events.withColumn("slot", spell_slot("started_at", gap))
-    slots = slotted.groupBy("user_id", "slot").agg(*extent())
-    numbered = number_spells(slots, ["user_id"], gap, "session_no")
     sums = measures.totals("events", "views", "likes")
     slot_posts = slotted.groupBy("user_id", "slot", "post_id").agg(*extent(), *sums)
+    slot_posts = checkpointed(slot_posts)
+    slots = slot_posts.groupBy("user_id", "slot").agg(*extent())
+    numbered = number_spells(slots, ["user_id"], gap, "session_no")
     return slot_posts.join(numbered.select("user_id", "slot", "session_no"), ["user_id", "slot"])
 
 

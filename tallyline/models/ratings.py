@@ -6,6 +6,7 @@ per team. A league too large for one task is cut into stretches that are followe
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.graphs import connected_components
 from tallyline.operators.joins import HotKeys, lookup
 from tallyline.operators.ranking import number_rows
-from tallyline.plans.lineage import written
+from tallyline.plans.lineage import Workspace, written
 from tallyline.schemas import DOUBLE, extended
 
 START_RATING = 1500.0
@@ -25,7 +26,9 @@ GAMES_PER_TASK = 1_000_000
 
 _GAME = ["game_id", "league", "game_date", "home_team_id", "away_team_id", "home_won"]
 _RATINGS = ["home_rating", "away_rating"]
-_FLOAT_NOISE = 1e-9
+_STRETCH = ["league", "stretch"]
+# Gains are multiples of this, so adding them never rounds and a league's total never drifts.
+_SMALLEST_GAIN = 2.0**-40
 
 
 def rate_games(
@@ -39,12 +42,12 @@ def rate_games(
     games = results.where(F.col("home_team_id") != F.col("away_team_id"))
     games = games.select(*_GAME, *(F.lit(START_RATING).alias(name) for name in _RATINGS))
     large_leagues = HotKeys.measure(games, "league", games_per_task)
-    if not large_leagues.values:
-        return _follow(games, ["league"], k_factor)
-    is_large = large_leagues.is_hot()
-    usual = _follow(games.where(~is_large), ["league"], k_factor)
-    stretches = _in_stretches(games.where(is_large), games_per_task)
-    return usual.union(_follow_stretches(stretches, k_factor).select(*usual.columns))
+    ordinary, large = large_leagues.split(games)
+    rated = _follow(ordinary, ["league"], k_factor)
+    if not large_leagues.count:
+        return rated
+    stretches = _in_stretches(large, games_per_task)
+    return rated.union(_follow_stretches(stretches, k_factor).select(*rated.columns))
 
 
 def morning_ratings(results: DataFrame) -> DataFrame:
@@ -69,6 +72,7 @@ def _follow(games: DataFrame, group: list[str], k_factor: float) -> DataFrame:
                 ours, theirs = ratings.get(home, ours), ratings.get(away, theirs)
                 expected = 1 / (1 + 10 ** ((theirs - ours) / TENFOLD_LEAD))
                 gain = 0.0 if won is None else k_factor * (won - expected)
+                gain = round(gain / _SMALLEST_GAIN) * _SMALLEST_GAIN
                 ratings[home], ratings[away] = ours + gain, theirs - gain
                 rated.append((ours, theirs, expected, gain))
             result = batch.drop_columns(_RATINGS)
@@ -104,32 +108,48 @@ def _in_stretches(games: DataFrame, length: int) -> DataFrame:
     circuits = connected_components(meetings).withColumnRenamed("node", "home_team_id")
     order = [F.col(name) for name in ("league", "component_id", "game_date", "game_id")]
     lined_up = number_rows(lookup(games, circuits, "home_team_id"), order, "place")
-    return written(lined_up.withColumn("stretch", F.ceil(F.col("place") / length)), "stretches")
+    stretch = F.ceil(F.col("place") / length).alias("stretch")
+    return written(lined_up.select(*_GAME, *_RATINGS, "place", stretch), "stretches")
 
 
 def _follow_stretches(games: DataFrame, k_factor: float) -> DataFrame:
-    """Rate all stretches at once, and again until each opens as the one before it closed.
+    """Rate all stretches at once, until each opens exactly as the one before it closed.
 
-    Every pass settles at least one more stretch. Ratings forget their start after some hundred
-    games of a team, so long stretches all settle in the second or third pass.
+    A pass redoes only the stretches whose opening ratings changed, and settles at least one more.
+    Ratings forget their start after some thousand games of a team, so long stretches all settle
+    in the second or third pass.
     """
-    group = ["league", "stretch"]
     in_order = Window.partitionBy("league", "team_id").orderBy("stretch")
-    while True:
-        rated = written(_follow(games, group, k_factor), "ratings")
-        handovers = written(
-            _per_team(rated)
-            .groupBy(*group, "team_id")
-            .agg(
-                F.min_by("before", "place").alias("open"), F.max_by("after", "place").alias("close")
-            )
-            .withColumn("due", F.lag("close", default=START_RATING).over(in_order)),
-            "handovers",
-        )
-        if handovers.where(F.abs(F.col("due") - F.col("open")) > _FLOAT_NOISE).isEmpty():
-            return rated
-        games = rated.select(*_GAME, "stretch", "place")
-        due = handovers.select(*group, "team_id", "due")
-        for side in ("home", "away"):
-            team = [*group, f"{side}_team_id"]
-            games = games.join(due.toDF(*team, f"{side}_rating"), team)
+    due = F.lag("close", default=START_RATING).over(in_order)
+    passes, unsettled, settled = [], games, []
+    with Workspace() as results, Workspace() as latest:
+        while True:
+            rated = _follow(unsettled, _STRETCH, k_factor).withColumn("pass_no", F.lit(len(passes)))
+            passes.append(results.stage(rated))
+            ends = reduce(DataFrame.unionByName, settled, _ends(passes[-1]))
+            handovers = latest.advance(ends.withColumn("due", due))
+            stale = handovers.where(F.col("due") != F.col("open")).select(*_STRETCH).distinct()
+            if stale.isEmpty():
+                rated = reduce(DataFrame.unionByName, passes)
+                final = rated.join(handovers, [*_STRETCH, "pass_no"], "left_semi")
+                return written(final, "ratings")
+            unsettled = _opened(games.join(stale, _STRETCH, "left_semi"), handovers)
+            settled = [handovers.drop("due").join(stale, _STRETCH, "left_anti")]
+
+
+def _ends(rated: DataFrame) -> DataFrame:
+    """The ratings with which each team opens and closes each stretch."""
+    teams = _per_team(rated).groupBy(*_STRETCH, "pass_no", "team_id")
+    return teams.agg(
+        F.min_by("before", "place").alias("open"), F.max_by("after", "place").alias("close")
+    )
+
+
+def _opened(games: DataFrame, handovers: DataFrame) -> DataFrame:
+    """The games with the ratings that their teams are due at the start of the stretch."""
+    games = games.select(*_GAME, "stretch", "place")
+    due = handovers.select(*_STRETCH, "team_id", "due")
+    for side in ("home", "away"):
+        team = [*_STRETCH, f"{side}_team_id"]
+        games = games.join(due.toDF(*team, f"{side}_rating"), team)
+    return games

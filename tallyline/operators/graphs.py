@@ -4,69 +4,80 @@ Each iteration ends in the shared folder, so plans stay short and a lost executo
 one iteration. Hubs are met by partial aggregation and by salted joins.
 """
 
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import HOT_KEY_ROWS, SALT, HotKeys, lookup
-from tallyline.plans.lineage import checkpointed, written
+from tallyline.plans.lineage import Workspace, checkpointed, written
 from tallyline.plans.parallelism import kept_by
 
-EDGES_FOR_ONE_TASK = 50_000
+_ITERATIONS_PER_ORDER = 3
 
 
-def connected_components(
-    edges: DataFrame, hot_rows: int = HOT_KEY_ROWS, last_edges: int = EDGES_FOR_ONE_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every ``node`` with the smallest node (``component_id``) and the size of its component.
 
-    Direction is ignored, and an edge with one null end only declares the other end. The method
-    is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves into the
-    neighbour with the smallest hash. That shrinks any graph by a constant share, so even a long
-    chain needs only a logarithmic number of iterations, each cheaper than the last. When at most
-    ``last_edges`` edges are left, one task unites what remains.
+    Direction is ignored, and an edge with one null end only declares the other end.
     """
-    remaining = written(_undirected(edges).dropna(), "edges")
-    levels = []
-    while not levels or remaining.count() > last_edges:
-        moves = checkpointed(_moves(remaining, seed=len(levels)))
-        hubs = HotKeys.of_sizes(moves.where(F.col("degree") >= hot_rows).select("node", "degree"))
-        homes = moves.select("node", "home")
-        levels.append((homes, hubs))
-        remaining = written(_contract(remaining, homes, hubs), "edges")
-
-    # Only a hub can be the home of many nodes, so each level's salting serves on the way back.
-    roots = _unite(remaining)
-    for homes, hubs in reversed(levels):
-        joined = replace(hubs, key="home").join(homes, roots.toDF("home", "root"), "left")
-        roots = joined.select("node", F.coalesce("root", "home").alias("root"))
-    roots = written(roots, "components")
+    roots = component_roots(edges, hot_rows)
     components = roots.groupBy("root").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
     return lookup(roots, components, "root", hot_rows=hot_rows).drop("root")
 
 
+def component_roots(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every ``node`` with a ``root``: one node of its component, the same for all of them.
+
+    The method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves into
+    the neighbour that comes first in some order, until no edge is left. A random order shrinks
+    any graph by a constant share, so even a long chain needs only a logarithmic number of
+    iterations, each cheaper than the last.
+    """
+    with Workspace() as graph, Workspace() as history:
+        remaining = graph.stage(_undirected(edges).dropna())
+        levels = []
+        while (size := remaining.count()) or not levels:
+            moves = history.stage(_moves(remaining, len(levels) // _ITERATIONS_PER_ORDER))
+            degrees, homes = moves.select("node", "degree"), moves.select("node", "home")
+            hubs = HotKeys.of_sizes(degrees, hot_rows) if size >= hot_rows else HotKeys("node")
+            levels.append((homes, hubs))
+            remaining = graph.advance(_contract(remaining, homes, hubs))
+
+        # Only a hub can be the home of many nodes, so each level's salting serves on the way back.
+        roots = levels.pop()[0].toDF("node", "root")
+        for homes, hubs in reversed(levels):
+            joined = replace(hubs, key="home").join(homes, roots.toDF("home", "root"), "left")
+            roots = joined.select("node", F.coalesce("root", "home").alias("root"))
+        return written(roots, "components")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     lower, higher = F.least("src", "dst"), F.greatest("src", "dst")
     return edges.select(lower.alias("src"), higher.alias("dst")).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's degree and ``home``: whichever of itself and its neighbours hashes lowest."""
+def _moves(edges: DataFrame, order: int) -> DataFrame:
+    """Each node's degree and ``home``: whichever of itself and its neighbours comes first.
+
+    Order 0 is that of the ids, which settles stars and cliques at once; later ones are random.
+    """
+
+    def place(name: str) -> Column:
+        return F.xxhash64(F.lit(order), name) if order else F.col(name)
+
     both_ways = F.array(
         F.struct(F.col("src").alias("node"), F.col("dst").alias("other")),
         F.struct(F.col("dst").alias("node"), F.col("src").alias("other")),
     )
-    own_hash, other_hash = (F.xxhash64(F.lit(seed), name) for name in ("node", "other"))
+    first = F.min_by("other", place("other")).alias("other")
     best = edges.select(F.inline(both_ways)).groupBy("node")
-    best = best.agg(F.min_by("other", other_hash).alias("other"), F.count("*").alias("degree"))
-    home = F.when(other_hash < own_hash, F.col("other")).otherwise(F.col("node"))
+    best = best.agg(first, F.count("*").alias("degree"))
+    home = F.when(place("other") < place("node"), F.col("other")).otherwise(F.col("node"))
     return best.select("node", "degree", home.alias("home"))
 
 
@@ -78,27 +89,6 @@ def _contract(edges: DataFrame, homes: DataFrame, hubs: HotKeys) -> DataFrame:
     return _undirected(edges.where(F.col("src") != F.col("dst")))
 
 
-def _unite(few_edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a small graph with the ``root`` of its component, by union-find."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: int) -> int:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for src, dst in zip(*batch.to_pydict().values()):
-                parents[root(src)] = root(dst)
-        if parents:
-            yield pa.record_batch({"node": list(parents), "root": list(map(root, parents))})
-
-    return few_edges.coalesce(1).mapInArrow(unite, "node long, root long")
-
-
 def page_rank(
     edges: DataFrame, iterations: int, damping: float = 0.85, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
@@ -110,15 +100,16 @@ def page_rank(
     score is the sum over the steps, each weighted by the deal that is that many iterations old.
     Edges are partitioned once; a step moves only one number per node and partial sums.
     """
-    links = written(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")), "links")
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    steps = [checkpointed(nodes.withColumn("amount", F.lit(1.0)))]
-
-    hubs = HotKeys.measure(links, "src", hot_rows)
-    outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = written(hubs.join(links, outgoing).select("src", "dst", share), "shares")
-    with kept_by(hubs.scatter(shares), "src", SALT) as placed:
+    with Workspace() as space:
+        links = space.stage(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+        nodes = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+        steps = [checkpointed(nodes.withColumn("amount", F.lit(1.0)))]
+
+        hubs = HotKeys.measure(links, "src", hot_rows)
+        outgoing = links.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+        share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+        shares = space.advance(hubs.join(links, outgoing).select("src", "dst", share))
+        placed = space.enter_context(kept_by(hubs.scatter(shares), "src", SALT))
         for _ in range(iterations):
             flows = placed.join(hubs.replicate(steps[-1]), ["src", SALT]).groupBy("dst")
             arrived = flows.agg(F.sum(F.col("amount") * F.col("share")))

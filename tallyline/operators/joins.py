@@ -5,14 +5,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from tallyline.plans.lineage import checkpointed
 
 SALT = "_salt"
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 256
 # Eight bytes each, so a broadcast stays within some tens of megabytes.
 MAX_BROADCAST_HASHES = 1_000_000
 
 _SALTS_PER_TASK = 4
+_HASH, _WAYS, _COPY = "_key_hash", "_ways", "_copy"
+_SHUFFLED_COPIES = 256
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -41,49 +45,73 @@ def possible_partners(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``values`` of a key column that hold many rows. A join salts them ``ways`` ways."""
+    """All values of a key column that hold many rows, ``count`` of them.
+
+    They stay on the cluster: ``table`` has each one's hash and the number of ways to split it.
+    """
 
     key: str
-    values: tuple
-    ways: int
+    key_type: DataType | None = None
+    table: DataFrame | None = None
+    count: int = 0
 
     @classmethod
-    def of_sizes(cls, sizes: DataFrame) -> "HotKeys":
-        """The largest keys of a table of keys and their row counts.
+    def of_sizes(cls, sizes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
+        """The keys with at least ``hot_rows`` rows, from a table of keys and their row counts.
 
-        A key beyond the first ``MAX_HOT_KEYS`` holds too small a share of the rows to count.
+        A key gets salts in proportion to its rows, until they are enough to reach every task.
         """
         key, size = sizes.columns
-        largest = sizes.dropna().orderBy(F.desc(size)).limit(MAX_HOT_KEYS).collect()
         tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(key, tuple(row[key] for row in largest), _SALTS_PER_TASK * tasks)
+        ways = _SALTS_PER_TASK * F.least(F.ceil(F.max(size) / hot_rows), F.lit(tasks))
+        hot = sizes.where(F.col(size) >= hot_rows).groupBy(F.xxhash64(key).alias(_HASH))
+        table = checkpointed(hot.agg(ways.cast("int").alias(_WAYS)))
+        return cls(key, sizes.schema[key].dataType, table, table.count())
 
     @classmethod
     def measure(cls, many: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
         """The keys that have at least ``hot_rows`` rows; this reads the key column once."""
-        return cls.of_sizes(many.groupBy(key).count().where(F.col("count") >= hot_rows))
+        return cls.of_sizes(many.groupBy(key).agg(F.count("*").alias("_rows")), hot_rows)
 
-    def is_hot(self) -> Column:
-        """Whether a row's key is one of the hot ones; false, not null, for a null key."""
-        return F.isnotnull(self.key) & F.col(self.key).isin(*self.values)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        if not self.count:
+            return rows, rows.limit(0)
+        return self._match(rows, "left_anti"), self._match(rows, "left_semi")
 
     def scatter(self, many: DataFrame) -> DataFrame:
         """Salt the large side by row content, so that a retried task salts the same way."""
-        is_crowded = F.isnull(self.key) | self.is_hot()
-        salt = F.pmod(F.hash(*many.columns), F.lit(self.ways))
-        return many.withColumn(SALT, F.when(is_crowded, salt).otherwise(0))
+        salt = F.pmod(F.hash(*many.columns), F.col(_WAYS))
+        return self._with_ways(many).withColumn(SALT, salt).drop(_WAYS)
 
     def replicate(self, one: DataFrame) -> DataFrame:
         """Repeat the hot keys' rows of the other side once per salt."""
-        last = F.when(self.is_hot(), self.ways - 1).otherwise(0)
-        return one.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return self._with_ways(one).withColumn(SALT, _each_below(F.col(_WAYS))).drop(_WAYS)
 
     def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join on the key, salted only if some key is hot."""
-        if not self.values:
+        if not self.count:
             return many.join(one, self.key, how)
         return self.scatter(many).join(self.replicate(one), [self.key, SALT], how).drop(SALT)
 
+    def _with_ways(self, rows: DataFrame) -> DataFrame:
+        if not self.count:
+            return rows.withColumn(_WAYS, F.lit(1))
+        return self._match(rows, "left").withColumn(_WAYS, F.coalesce(_WAYS, F.lit(1)))
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows to the table. One too large to broadcast is shuffled in several copies."""
+        same_key = F.xxhash64(F.col(self.key).try_cast(self.key_type)) == F.col(_HASH)
+        if self.count <= MAX_BROADCAST_HASHES:
+            return rows.join(F.broadcast(self.table), same_key, how).drop(_HASH)
+        copies = self.table.withColumn(_COPY, _each_below(F.lit(_SHUFFLED_COPIES)))
+        same_copy = F.pmod(F.hash(*rows.columns), F.lit(_SHUFFLED_COPIES)) == F.col(_COPY)
+        return rows.join(copies, same_key & same_copy, how).drop(_HASH, _COPY)
+
+
+def _each_below(end: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), end - 1))
+
 
 def lookup(
     many: DataFrame, one: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS

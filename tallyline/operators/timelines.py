@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.calendar import interval, slot_start
 from tallyline.operators.filters import not_null
 from tallyline.operators.joins import HOT_KEY_ROWS, HotKeys
+from tallyline.plans.lineage import checkpointed
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _TICK = timedelta(microseconds=1)
@@ -35,12 +36,16 @@ def latest_before(
         return rows.withColumns({name: F.max(time).over(earlier) for name, time in marked.items()})
 
     known = not_null(events, *keys, "time")
-    is_hot = HotKeys.measure(known, keys[0], hot_rows).is_hot()
-    ordinary = search(known.where(~is_hot).repartition(*keys).distinct(), *keys)
-
-    hourly = known.where(is_hot).withColumn("_hour", slot_start("time", timedelta(hours=1)))
+    hot_keys = HotKeys.measure(known, keys[0], hot_rows)
+    usual, crowded = hot_keys.split(known)
+    ordinary = search(usual.repartition(*keys).distinct(), *keys)
+    if not hot_keys.count:
+        return ordinary
+
+    hour = slot_start("time", timedelta(hours=1))
+    hourly = checkpointed(crowded.distinct().withColumn("_hour", hour))
     hot = (
-        search(hourly.distinct(), *keys, "_hour")
+        search(hourly, *keys, "_hour")
         .join(_carried(hourly, keys, marked), [*keys, "_hour"], "left")
         .select(*events.columns, *(F.coalesce(name, f"_{name}").alias(name) for name in marks))
     )

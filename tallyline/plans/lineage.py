@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """As ``checkpointed``, but as Parquet: later steps prune columns and know the true size."""
+    """As ``checkpointed``, but as Parquet: later steps prune columns and know the true size.
+
+    The files stay, so this is for tables that a returned DataFrame reads; others are ``staged``.
+    """
     return _through_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 
@@ -55,6 +58,19 @@ def staged(rows: DataFrame, folder: Folder | None = None) -> Iterator[DataFrame]
         yield _through_parquet(rows, f"{folder.path}/{name}")
 
 
+class Workspace(ExitStack):
+    """Any number of ``staged`` tables, which last until the end of a ``with`` block."""
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Add a table."""
+        return self.enter_context(staged(rows))
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Add a table and then free all earlier ones, as the steps of an iteration do."""
+        with self.pop_all():
+            return self.stage(rows)
+
+
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

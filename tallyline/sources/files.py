@@ -32,17 +32,25 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file in place; a stop can leave it empty."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """As ``write_text``, for any content."""
         stream = self._fs.create(self._entry(name), True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -56,6 +56,19 @@ def test_salting_spreads_only_hot_keys(build):
     assert groups.where((F.col("k") != 0) & (F.col(SALT) != 0)).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_limit", [1000, 10], ids=["broadcast", "shuffled"])
+def test_each_of_hundreds_of_hot_keys_is_split(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+    key = F.when(F.col("id") < 12_000, F.col("id") % 300).otherwise(F.col("id"))
+    many = spark.range(12_100).withColumn("k", key)
+    one = spark.range(12_050).select(F.col("id").cast("int").alias("k"), -F.col("id"))
+    hot = HotKeys.measure(many, "k", hot_rows=20)
+    salts = hot.scatter(many).groupBy("k").agg(F.count_distinct(SALT).alias("salts"))
+    assert_rows(salts.where("salts > 1").select("k"), [(k,) for k in range(300)])
+    assert [rows.count() for rows in hot.split(many)] == [100, 12_000]
+    assert_rows(hot.join(many, one, "left"), many.join(one, "k", "left"))
+
+
 def test_rows_are_numbered_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -112,13 +125,11 @@ def test_a_long_span_bridges_the_short_ones_within_it(build):
     assert [row.spell for row in numbered.orderBy("started_at").collect()] == [1, 1, 1, 1, 2]
 
 
-@pytest.mark.parametrize("last_edges", [0, 1000])
-def test_components_of_a_chain_a_hub_and_loners(build, last_edges):
+@pytest.mark.parametrize("hot_rows", [20, 1000])
+def test_components_of_a_chain_a_hub_and_loners(build, hot_rows):
     edges = [(n, n + 1) for n in range(60)] + [(500, n) for n in range(100, 140)]
     edges += [(700, 700), (800, None), (None, -900), (None, None), (1, 0), (1, 0)]
-    found = graphs.connected_components(
-        build.table(EDGES, edges), hot_rows=20, last_edges=last_edges
-    )
+    found = graphs.connected_components(build.table(EDGES, edges), hot_rows)
     assert_rows(found, brute_force.components(edges))
 
 

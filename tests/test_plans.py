@@ -98,6 +98,17 @@ def test_staged_rows_are_gone_after_their_block(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_workspace_keeps_only_the_latest_step(spark):
+    shared = Folder(spark, lineage.shared_folder(spark))
+    before = set(shared.names())
+    with lineage.Workspace() as space:
+        rows = space.stage(spark.range(1))
+        for _ in range(3):
+            rows = space.advance(rows.union(rows))
+        assert rows.count() == 8 and len(set(shared.names()) - before) == 1
+    assert set(shared.names()) <= before
+
+
 def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     assert concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
