@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -41,6 +41,20 @@ _FURNITURE_WORDS = frozenset(
 # Classes such as "has-sidebar" or "tag-social" describe the page and not the element.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A tag, a comment or a declaration; one that is cut off reaches to the end. Nothing backtracks.
+_MARKUP = re.compile(
+    r"""<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+    r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Elements that hold no markup, each with the search for its end.
+_RAW_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -62,9 +76,20 @@ class Node:
 
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the body first. Only lines of text have their counts filled in."""
-    builder = _Builder()
-    builder.feed(html)
-    builder.close()
+    builder, place = _Builder(), 0
+    while markup := _MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        place, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["end"]:
+            builder.end(tag)
+        elif tag in _UNSEEN and markup["rest"].endswith("/"):
+            continue
+        elif tag in _RAW_ENDS:
+            place = _RAW_ENDS[tag].search(html, place).start()
+        elif tag:
+            given = _ATTRIBUTE.findall(markup["rest"])
+            builder.start(tag, {name.lower(): value.strip("\"'") for name, value in given})
+    builder.add_text(html[place:])
     builder.end_line()
     return builder.nodes
 
@@ -76,27 +101,25 @@ class _Open(NamedTuple):
     is_unseen: bool
 
 
-class _Builder(HTMLParser):
+class _Builder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node(None, "body")]
         self._open = [_Open("body", self.nodes[0], False, False)]
         self._open_tags = Counter()
         self._line, self._link_chars, self._links = [], 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, given: dict[str, str]) -> None:
         if tag in ("br", "hr"):
             self.end_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         if tag == "a":
-            self.handle_endtag("a")
+            self.end("a")
         elif tag in BLOCKS and not self._open[-1].is_unseen:
             self.end_line()
             while (inner := self._open[-1].block.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(inner)
+                self.end(inner)
         _, block, in_link, is_unseen = self._open[-1]
-        given = {name: value or "" for name, value in attrs}
         is_furniture = tag in _FURNITURE_TAGS or _is_marked_as_furniture(given)
         is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(given)
         if tag in BLOCKS and not is_unseen:
@@ -108,7 +131,7 @@ class _Builder(HTMLParser):
         self._open.append(_Open(tag, block, in_link or is_link, is_unseen))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         while self._open_tags[tag]:
             if self._open[-1].block is not self._open[-2].block:
                 self.end_line()
@@ -117,11 +140,11 @@ class _Builder(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, escaped: str) -> None:
         inner = self._open[-1]
-        if not inner.is_unseen:
-            self._line.append(data)
-            self._link_chars += len(data.strip()) if inner.in_link else 0
+        if escaped and not inner.is_unseen:
+            self._line.append(unescape(_LONG_NUMBER.sub(r"&#\1", escaped)))
+            self._link_chars += len(self._line[-1].strip()) if inner.in_link else 0
 
     def end_line(self) -> None:
         """Turn the text gathered so far into a node."""
