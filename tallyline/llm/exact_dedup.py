@@ -27,11 +27,12 @@ _BYTES = "ISO-8859-1"
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks have ``shortest`` to ``longest`` bytes before an anchor of ``anchor_bytes`` ends them.
+    """A chunk ends after the first anchor beyond ``shortest`` bytes, or else at ``longest``.
 
-    Each byte of an anchor belongs to its own pseudo-random half of all byte values, so an anchor
-    comes about every ``2 ** anchor_bytes`` bytes. Identifiers have ``identifier_bits``, at most
-    64. No setting changes which texts are found equal.
+    Each of the ``anchor_bytes`` belongs to its own pseudo-random half of all byte values. Beyond
+    four times the shortest length, half an anchor is enough, so that scripts with few different
+    bytes are cut by content too. Identifiers have ``identifier_bits``, at most 64. No setting
+    changes which texts are found equal.
     """
 
     shortest: int = 512
@@ -41,8 +42,11 @@ class Chunking:
 
     def chunks(self, text: Column) -> Column:
         """The chunks that make up the text's UTF-8 bytes, in order; an empty text has none."""
-        anchor = "".join(map(_half_of_all_bytes, range(self.anchor_bytes)))
-        pattern = f"(?s).{{{self.shortest},{self.longest}}}?{anchor}|.{{1,{self.longest}}}"
+        anchor = [_half_of_all_bytes(place) for place in range(self.anchor_bytes)]
+        usual = min(4 * self.shortest, self.longest)
+        strict = f".{{{self.shortest},{usual}}}?" + "".join(anchor)
+        lenient = f".{{{usual},{self.longest}}}?" + "".join(anchor[: len(anchor) // 2])
+        pattern = f"(?s){strict}|{lenient}|.{{1,{self.longest}}}"
         pieces = F.regexp_extract_all(F.decode(text.cast("binary"), _BYTES), F.lit(pattern), 0)
         return F.transform(pieces, lambda piece: F.encode(piece, _BYTES))
 
