@@ -2,7 +2,7 @@
 
 Every extraction is one left-to-right scan that steps over whole tags, comments and scripts, so
 markup that merely stands inside one of those is never picked up. The patterns are possessive
-and anchored at the end of the previous match: they do not backtrack, and a page costs time in
+and anchored at the end of the previous match: they do not backtrack, and a page costs time about in
 proportion to its length. Names ignore case, values may be unquoted, end tags may be missing,
 and a page that is cut off gives what it has up to the last complete tag.
 """
@@ -33,6 +33,8 @@ _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
 # Spark searches a map from its start, so the entities of the commonest characters come first.
 _NAMED_ENTITIES = json.dumps({name: html5[name] for name in sorted(html5, key=html5.get)})
 _CELL = "td|th"
+_TABLE_TAG = rf"(?i)</?(?:table|tr|{_CELL}){_NAME_END}"
+_INERT_TAG = "$0-inner"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # HTML reads the entity numbers 128 to 159 as Windows-1252, not as control characters.
 _WINDOWS_CHARACTERS = [bytes(range(128, 160)).decode(c, "replace") for c in ("latin-1", "cp1252")]
@@ -131,58 +133,116 @@ def first_opening_tag(markup: Column, name: str) -> Column:
     return F.regexp_extract(markup, rf"(?is)\A{_up_to(name)}({_tag(name)})", 1)
 
 
-def anchors_within(markup: Column, container: str, css_class: str) -> Column:
-    """The opening ``a`` tags at any depth inside containers of one tag and class, each once."""
-    name = re.escape(container)
-
-    def deeper(depth: Column, piece: Column) -> Column:
-        """The number of open containers from the outermost matching one inwards."""
-        return (
-            F.when(piece.startswith("</"), F.greatest(depth - 1, F.lit(0)))
-            .when((depth > 0) | has_class(piece, css_class), depth + 1)
-            .otherwise(0)
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, the associative ``join`` of all elements up to it.
+
+    The reach doubles with every pass, so no step copies a growing array.
+    """
+
+    def double(sums: Column, power: Column) -> Column:
+        reach = F.pow(F.lit(2), power).cast("int")
+        return F.transform(
+            sums, lambda own, i: F.when(i < reach, own).otherwise(join(sums[i - reach], own))
         )
 
-    def step(state: Column, piece: Column) -> Column:
-        def gather(depth: Column) -> Column:
-            found = F.concat(state["anchors"], opening_tags(piece, "a"))
-            anchors = F.when(depth > 0, found).otherwise(state["anchors"])
-            return F.struct(depth.alias("depth"), anchors.alias("anchors"))
+    def passes(given: Column) -> Column:
+        return F.sequence(F.lit(0), F.log2(F.greatest(F.size(given), F.lit(1))).cast("int"))
 
-        return let(deeper(state["depth"], piece), gather)
+    return let(values, lambda given: F.aggregate(passes(given), given, double))
 
-    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("anchors"))
-    return F.aggregate(_scan(markup, f"/?{name}", f"/?{name}"), start, step)["anchors"]
 
+def _levels(pieces: Column, name: str) -> Column:
+    """After each piece's tag: how many more tags of one name have opened than closed."""
 
-def tables(markup: Column) -> Column:
-    """Every table from its opening tag on, in document order.
+    def change(piece: Column) -> Column:
+        start = F.substring(piece, 1, len(name) + 3)
+        is_counted = start.rlike(rf"(?i)\A</?{re.escape(name)}{_NAME_END}")
+        return F.when(~is_counted, 0).when(piece.startswith("</"), -1).otherwise(1)
+
+    return _running(F.transform(pieces, change), lambda before, own: before + own)
 
-    A table inside another is an element of its own and is left out of the outer one.
+
+def anchors_within(markup: Column, container: str, css_class: str) -> Column:
+    """The opening ``a`` tags at any depth inside containers of one tag and class, each once.
+
+    A stretch of the page is summed up by its ``lowest`` level of nesting, and by the level of the
+    outermost matching container that it leaves ``open``. Only a lower level closes that one.
     """
 
-    def step(state: Column, piece: Column) -> Column:
-        found, still_open = state["found"], state["open"]
-        outer = F.slice(still_open, 2, F.size(still_open))
-        rest = F.regexp_replace(piece, rf"\A<{_TAG_REST}", "")
-        resumed = F.transform(
-            found,
-            lambda table, i: F.when(i == F.get(outer, 0), F.concat(table, rest)).otherwise(table),
-        )
-        on_end_tag = F.struct(resumed.alias("found"), outer.alias("open"))
-        on_opening_tag = F.struct(
-            F.array_append(found, piece).alias("found"),
-            F.array_prepend(still_open, F.size(found)).alias("open"),
+    def stretch(lowest: Column, still_open: Column) -> Column:
+        return F.struct(lowest.alias("lowest"), still_open.alias("open"))
+
+    def single(piece: Column, level: Column) -> Column:
+        return stretch(level, F.when(has_class(piece, css_class), level))
+
+    def join(before: Column, own: Column) -> Column:
+        still_open = F.when(before["open"] <= own["lowest"], before["open"]).otherwise(own["open"])
+        return stretch(F.least(before["lowest"], own["lowest"]), still_open)
+
+    def gather(pieces: Column) -> Column:
+        stretches = _running(F.zip_with(pieces, _levels(pieces, container), single), join)
+        inside = F.zip_with(pieces, stretches, lambda p, s: F.when(s["open"].isNotNull(), p))
+        return F.flatten(F.transform(F.array_compact(inside), lambda p: opening_tags(p, "a")))
+
+    names = f"/?{re.escape(container)}"
+    return let(_scan(markup, names, names), gather)
+
+
+def _table_parts(markup: Column, name: str) -> Column:
+    """The ``table`` or ``tr`` elements at any depth, in document order.
+
+    The page is cut at these tags. Sorted by the level of its table, the piece that starts an
+    element is followed by the one that ends it; the pieces between belong to inner tables.
+    """
+
+    def describe(piece: Column, level: Column, place: Column) -> Column:
+        start = F.lower(F.substring(piece, 1, len("</table")))
+        own_level = level + (start == "</table").cast("int")
+        opens = start.startswith(f"<{name}")
+        return F.struct(own_level.alias("level"), place.alias("place"), opens.alias("opens"))
+
+    def cut(pieces: Column, levels: Column) -> Column:
+        def part(place: Column, level: Column) -> Column:
+            """A piece with inner tables' tags renamed; after the last, the element resumes."""
+            only_first = F.regexp_replace(pieces[place], rf"\A{_TABLE_TAG}", _INERT_TAG)
+            every_one = F.regexp_replace(pieces[place], _TABLE_TAG, _INERT_TAG)
+            return F.when(levels[place] == level, only_first).otherwise(every_one)
+
+        def element(own: Column, following: Column) -> Column:
+            first, level = own["place"], own["level"]
+            end = F.when(following["level"] == level, following["place"]).otherwise(F.size(pieces))
+            parts = F.transform(
+                F.sequence(first, end - 1),
+                lambda place: F.when(place == first, pieces[place]).otherwise(part(place, level)),
+            )
+            return F.when(own["opens"], F.struct(first, F.array_join(parts, "").alias("markup")))
+
+        tags = F.transform(levels, lambda level, place: describe(pieces[place], level, place))
+        elements = let(
+            F.sort_array(tags),
+            lambda ranked: F.transform(ranked, lambda own, i: element(own, F.get(ranked, i + 1))),
         )
-        return F.when(piece.startswith("</"), on_end_tag).otherwise(on_opening_tag)
+        return F.sort_array(F.array_compact(elements))["markup"]
 
-    start = F.struct(F.array(), F.array()).cast("struct<found:array<string>,open:array<int>>")
-    return F.aggregate(_scan(markup, "/?table", "/?table"), start, step)["found"]
+    names = f"/?(?:table|{name})"
+    return let(
+        _scan(markup, names, names),
+        lambda pieces: let(_levels(pieces, "table"), lambda levels: cut(pieces, levels)),
+    )
+
+
+def tables(markup: Column) -> Column:
+    """Every table from its opening tag on, in document order.
+
+    A table inside another is an element of its own. In the outer one its text stays, but its
+    rows and cells no longer count as such.
+    """
+    return _table_parts(markup, "table")
 
 
 def rows(markup: Column) -> Column:
-    """Every table row from its opening tag on, in document order."""
-    return _scan(markup, "tr", "/?tr|/table")
+    """Every table row from its opening tag on, in document order; nested as ``tables`` are."""
+    return _table_parts(markup, "tr")
 
 
 def cells(markup: Column) -> Column:

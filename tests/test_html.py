@@ -1,6 +1,7 @@
 """The HTML expressions, on markup that is made up and deliberately broken for the tests."""
 
 import random
+import time
 from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
@@ -123,7 +124,28 @@ def test_a_cut_anywhere_in_an_end_tag_keeps_the_cell(build):
 
 def test_an_inner_table_does_not_end_the_outer_one(build):
     page = "</table><table><tr><td>a<table><tr><td>x</table></td><td>b</td></tr><tr><td>c</table>"
-    assert build.evaluate("string", [page], table_texts) == [[[["a", "b"], ["c"]], [["x"]]]]
+    assert build.evaluate("string", [page], table_texts) == [[[["ax", "b"], ["c"]], [["x"]]]]
+
+
+def test_rows_of_nested_tables_come_in_document_order(build):
+    def row_texts(page):
+        return F.transform(html.rows(page), lambda row: F.transform(html.cells(row), html.text))
+
+    inner = "<TABLE><tr><td>x<table><tr><td>y</table><tr><th>z</TABLE>"
+    page = f"<table><tr><td>a{inner}b<td>c<tr><td>d<table><tr><td>open"
+    expected = [["axyzb", "c"], ["xy"], ["y"], ["z"], ["dopen"], ["open"]]
+    assert build.evaluate("string", [page, "", None], row_texts) == [expected, [], None]
+
+
+def test_time_grows_about_in_proportion_to_the_page(build):
+    def seconds(count):
+        page = '<div class="filter">' + "<div><a href=/x></a></div><table><tr><td>1</table>" * count
+        start = time.perf_counter()
+        for extract in (menu_hrefs, html.tables):
+            assert len(*build.evaluate("string", [page], extract)) == count
+        return time.perf_counter() - start
+
+    assert 20 * seconds(3000) > seconds(30_000)
 
 
 def test_very_long_pages_are_read_whole(build):
