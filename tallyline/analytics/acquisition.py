@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures
 from tallyline.functions.calendar import day_literal
 from tallyline.functions.profiles import source_claim
-from tallyline.operators.filters import between_days, not_null
+from tallyline.operators.filters import not_null
 from tallyline.operators.joins import HotKeys
 from tallyline.plans.lineage import checkpointed
 
@@ -32,25 +32,23 @@ def cohort_retention(feed: DataFrame, cohort_date: date, by: str = "source") ->
     A member is a user together with a value of ``by`` that they first showed on the cohort date.
     On any day a member counts once per value its user showed then. So ``days`` is negative where
     a user was active earlier under another value; ``retention_matrix`` has neither effect.
+
+    The feed is read once, into distinct days per user and value, which a window matches up.
     """
-    known = not_null(feed, "user_id", "time")
-    members = (
-        between_days(known, None, cohort_date)
-        .groupBy("user_id", by)
-        .agg(F.min(F.to_date("time")).alias("start"))
-        .where(F.col("start") == day_literal(cohort_date))
-    )
-    user_days = (
-        known.select("user_id", by, F.to_date("time").alias("date"))
-        .distinct()
-        .groupBy("user_id", "date")
-        .count()
-    )
+    shown = not_null(feed, "user_id", "time").select("user_id", by, F.to_date("time").alias("date"))
+    start = day_literal(cohort_date)
+    first_day = F.min("date").over(Window.partitionBy("user_id", by))
+    joins_cohort = (F.col("date") == start) & (first_day == start)
+    memberships = F.collect_list("member").over(Window.partitionBy("user_id"))
     peak = F.max("active").over(Window.partitionBy(by))
     return (
-        members.join(user_days, "user_id")
-        .groupBy(by, F.datediff("date", "start").alias("days"))
-        .agg(F.sum("count").alias("active"))
+        shown.distinct()
+        .repartition("user_id")
+        .withColumn("member", F.when(joins_cohort, F.struct(by)))
+        .withColumn("memberships", memberships)
+        .select(F.inline("memberships"), F.datediff("date", start).alias("days"))
+        .groupBy(by, "days")
+        .agg(F.count("*").alias("active"))
         .select(by, "days", (100 * F.col("active") / peak).alias("rate"))
     )
 

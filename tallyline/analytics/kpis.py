@@ -20,6 +20,7 @@ SUMMARY_TEMPLATE = (
 
 _HOUR = timedelta(hours=1)
 _BASELINE_DAYS = 7
+_STRETCH_HOURS = 24 * 7
 
 
 def _date() -> Column:
@@ -69,13 +70,20 @@ def period_change(kpis: DataFrame) -> DataFrame:
     return series(kpis).withColumns({"day_ratio": ratio(1), "week_ratio": ratio(7)})
 
 
-def _hourly_events(feed: DataFrame) -> DataFrame:
-    """Views and likes for every hour from the feed's first to its last, silent hours included."""
+def hourly_events(feed: DataFrame) -> DataFrame:
+    """Views and likes for every hour from the feed's first to its last, silent hours included.
+
+    A silence is cut into stretches, which all tasks then spell out hour by hour.
+    """
     busy = feed.select(slot_start("time", _HOUR).alias("hour"), "action").groupBy("hour")
     busy = busy.agg(measures.views().alias(measures.VIEW), measures.likes().alias(measures.LIKE))
     to_next = seconds_between("hour", F.lead("hour").over(Window.orderBy("hour"))) / _HOUR.seconds
     spans = busy.withColumn("silent", F.coalesce(to_next.cast("int") - 1, F.lit(0)))
-    hours = spans.withColumn("step", F.explode(F.sequence(F.lit(0), "silent")))
+    first = F.explode(F.sequence(F.lit(0), "silent", F.lit(_STRETCH_HOURS)))
+    tasks = feed.sparkSession.sparkContext.defaultParallelism
+    stretches = spans.withColumn("first", first).repartition(tasks, "hour", "first")
+    last = F.least("silent", F.col("first") + _STRETCH_HOURS - 1)
+    hours = stretches.withColumn("step", F.explode(F.sequence("first", last)))
     actions = (measures.VIEW, measures.LIKE)
     return hours.select(
         (F.col("hour") + F.col("step") * interval(_HOUR)).alias("hour_start"),
@@ -93,7 +101,7 @@ def hourly_alerts(feed: DataFrame, factor: float = 2) -> DataFrame:
     past = F.sort_array(F.collect_list("events").over(same_hour.rowsBetween(-_BASELINE_DAYS, -1)))
     events, baseline = F.col("events"), F.col("baseline")
     return (
-        _hourly_events(feed)
+        hourly_events(feed)
         .withColumn("baseline", F.when(F.size(past) == _BASELINE_DAYS, past[_BASELINE_DAYS // 2]))
         .withColumn(
             "alert",

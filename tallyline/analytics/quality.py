@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures
 from tallyline.functions.calendar import interval
 from tallyline.operators.filters import not_null
+from tallyline.sources.inputs import require_load_time
 
 KNOWN_SYSTEMS = ("Android", "iOS")
 
@@ -56,6 +57,7 @@ def audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
     A row is ``repeated`` if it is not the first delivery of an event that is equal in everything
     but ``loaded_at``.
     """
+    require_load_time(feed, messages)
     odd_action = _is_none_of("action", (measures.VIEW, measures.LIKE))
     return _stack(
         _audit(feed, "post_id", odd_action), _audit(messages, "receiver_id", F.lit(False))
@@ -72,6 +74,7 @@ def missed_rows(
 
     ``users_missed`` counts the users whom the load did not see at all.
     """
+    require_load_time(feed, messages)
     day = F.to_date("time")
 
     def after(delay: timedelta) -> Column:

@@ -62,8 +62,10 @@ def add_message_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def message_tallies(messages: DataFrame) -> DataFrame:
-    """The number of ``messages`` per sender, receiver and day."""
-    return add_message_tallies(_dated(messages).withColumn("messages", F.lit(1)))
+    """The number of ``messages`` per sender, receiver and day; events are hashed, not sorted."""
+    by_system = _dated(messages).groupBy(*USER_DAY, "receiver_id", "os")
+    count = F.count("*").alias("messages")
+    return add_message_tallies(by_system.agg(count, *largest("gender", "age")))
 
 
 def finish_messages(tallies: DataFrame, received: Received = Received.LEGACY) -> DataFrame:

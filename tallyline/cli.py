@@ -1,18 +1,21 @@
 """The command line. Each function of ``tallyline.commands`` is a subcommand.
 
 A command's parameters become its options. One annotated as a DataFrame takes the path of the
-input table of that name, and is read and checked before the command starts.
+input table of that name, and is read and checked before the command starts. One annotated as a
+dataclass stands for that class's fields. A run date that is not given is today's.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import commands
+from tallyline.analytics.user_days import Received
 from tallyline.catalog import named_queries, public_functions
 from tallyline.session import open_session
 from tallyline.sources.inputs import INPUTS, read_input
@@ -28,7 +31,7 @@ OPTIONS = {
     "store": {"metavar": "PATH", "help": "the writable page store"},
     "folders": {"metavar": "PATH", "help": "absolute path or URI with one folder per collection"},
     "slices": {"metavar": "PATH", "help": "the slice table"},
-    "run_date": {**_DATE, "help": "the day of the run; the day before is the last full one"},
+    "run_date": {**_DATE, "help": "the day after the last full one; by default today"},
     "cohort_date": {**_DATE, "help": "first day of the cohort whose retention is shown"},
     "first": {**_DATE, "help": "first day of the range"},
     "last": {**_DATE, "help": "last day of the range"},
@@ -43,6 +46,10 @@ OPTIONS = {
     "seed": {"type": int, "help": "the same seed draws the same users"},
     "buckets": {"type": int, "help": "number of hash folders; fixed when the table is created"},
     "every": {"type": float, "metavar": "SECONDS", "help": "keep running, looking this often"},
+    "files_per_batch": {"type": int, "help": "work off a backlog in batches of so many files"},
+    "received": {"type": Received, "metavar": "legacy|inbound", "help": "what received means"},
+    "event_store": {"metavar": "PATH", "help": "the target of land-events"},
+    "training_days": {"type": int, "help": "the weights are fitted on so many last days of views"},
     "connection": {"metavar": "FILE", "help": "JSON with the JDBC url, user, password and so on"},
     "sql": {"help": "the text of the query"},
     "split": {
@@ -60,7 +67,27 @@ OPTIONS = {
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(command).parameters.values())[1:]
+    found = []
+    for parameter in inspect.signature(command).parameters.values():
+        if is_dataclass(parameter.annotation):
+            found += _parameters(parameter.annotation)
+        elif parameter.name == "run_date" and parameter.default is parameter.empty:
+            found.append(parameter.replace(default=date.today()))
+        elif parameter.annotation is not SparkSession:
+            found.append(parameter)
+    return found
+
+
+def _call(command: Callable, spark: SparkSession, values: dict) -> object:
+    def argument(name: str, kind: type) -> object:
+        if kind is SparkSession:
+            return spark
+        if is_dataclass(kind):
+            return _call(kind, spark, values)
+        return read_input(spark, values[name], name) if kind is DataFrame else values[name]
+
+    parameters = inspect.signature(command).parameters
+    return command(**{name: argument(name, p.annotation) for name, p in parameters.items()})
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -85,8 +112,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = values.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyline").setLevel(logging.INFO)
-    spark = open_session(f"tallyline {command.__name__}")
-    for parameter in _parameters(command):
-        if parameter.annotation is DataFrame:
-            values[parameter.name] = read_input(spark, values[parameter.name], parameter.name)
-    command(spark, **values)
+    _call(command, open_session(f"tallyline {command.__name__}"), values)

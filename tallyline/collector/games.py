@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallyline.collector.frontier import in_collection
 from tallyline.collector.site import BOX_SCORES, END_MARK, PAGE_MARK, SCHEDULES, Site
 from tallyline.functions import html
-from tallyline.functions.text import parse_clock_seconds, parse_count, parse_date
+from tallyline.functions.text import contains_any, parse_clock_seconds, parse_count, parse_date
 from tallyline.functions.urls import page_key
 from tallyline.operators.joins import lookup
 from tallyline.plans.lineage import checkpointed, staged
+from tallyline.schemas import TEAM_STATISTICS
 from tallyline.sources.publications import Publication
 
 SIDES = ("away", "home")
@@ -109,29 +110,35 @@ def _of_side(tables: Column | str, side: str) -> Column:
     return F.filter(tables, lambda table: table["side"] == side)
 
 
-def _points(tables: Column) -> Column:
-    """The sum of the tables' readable ``pts`` cells; null if there is none."""
+def _totals(tables: Column, statistics: Sequence[str]) -> Column:
+    """A struct with the sum of the tables' readable cells per statistic; null if there is none."""
+
+    def read(cell: Column) -> Column:
+        def entry(name: Column) -> Column:
+            number = F.when(name.isin(*statistics), html.let(html.text(cell), parse_count))
+            return F.struct(name.alias("name"), number.alias("number"))
+
+        return html.let(_cell_name(cell), entry)
+
+    def total(entries: Column, name: str) -> Column:
+        numbers = F.filter(entries, lambda entry: entry["name"] == name)["number"]
+        nothing = F.lit(None).cast("long")
+        return F.aggregate(numbers, nothing, lambda so_far, n: F.coalesce(so_far + n, so_far, n))
+
     cells = F.flatten(F.transform(tables, lambda table: html.cells(table["markup"])))
-    numbers = F.transform(
-        F.filter(cells, lambda cell: cell.contains("pts") & (_cell_name(cell) == "pts")),
-        lambda cell: html.let(html.text(cell), parse_count),
+    return html.let(
+        F.transform(F.filter(cells, lambda cell: contains_any(cell, statistics)), read),
+        lambda entries: F.struct(*(total(entries, name).alias(name) for name in statistics)),
     )
-    nothing = F.lit(None).cast("long")
-    return F.aggregate(numbers, nothing, lambda so_far, n: F.coalesce(so_far + n, so_far, n))
 
 
-def box_score_games(store: DataFrame) -> DataFrame:
-    """One row per stored box score, with its game if the ``status`` is ``ok``.
+def parse_box_scores(pages: DataFrame, statistics: Sequence[str] = TEAM_STATISTICS) -> DataFrame:
+    """Replace each page's ``html`` by its ``status`` and, if that is ``ok``, by its game.
 
-    A page is ``cut_off`` without its closing tag, and ``no_box`` unless it has exactly one box
-    table for each side.
+    A game has ``game_date``, ``away_team``, ``home_team``, and the totals of the statistics as
+    ``away`` and ``home``. A page is ``cut_off`` without its closing tag, and ``no_box`` unless it
+    has exactly one box table for each side.
     """
-    pages = in_collection(store, BOX_SCORES).select(
-        "page_key",
-        F.col("html").contains(END_MARK).alias("complete"),
-        _box_tables().alias("boxes"),
-        html.attribute(html.first_opening_tag(F.col("html"), "time"), "datetime").alias("day"),
-    )
     away, home = (_of_side("boxes", side) for side in SIDES)
     both_sides = (F.size(away) == 1) & (F.size(home) == 1)
     status = F.when(~F.col("complete"), "cut_off").when(both_sides, "ok").otherwise("no_box")
@@ -139,14 +146,32 @@ def box_score_games(store: DataFrame) -> DataFrame:
         "game_date": parse_date(F.col("day")),
         "away_team": F.get(away, 0)["team"],
         "home_team": F.get(home, 0)["team"],
-        "away_pts": F.coalesce(_points(away), F.lit(0)),
-        "home_pts": F.coalesce(_points(home), F.lit(0)),
+        "away": _totals(away, statistics),
+        "home": _totals(home, statistics),
     }
+    others = pages.drop("html").columns
     return pages.select(
-        "page_key",
+        *others,
+        F.col("html").contains(END_MARK).alias("complete"),
+        # Exploding makes Spark cut a page up once, not again for each later use of its tables.
+        F.explode(F.array(_box_tables())).alias("boxes"),
+        html.attribute(html.first_opening_tag(F.col("html"), "time"), "datetime").alias("day"),
+    ).select(
+        *others,
         status.alias("status"),
         *(F.when(status == "ok", value).alias(name) for name, value in game.items()),
-    ).withColumn("home_won", F.col("home_pts") > F.col("away_pts"))
+    )
+
+
+def box_score_games(store: DataFrame) -> DataFrame:
+    """One row per stored box score, with its teams and score if the ``status`` is ``ok``."""
+    pages = parse_box_scores(in_collection(store, BOX_SCORES).select("page_key", "html"), ["pts"])
+    points = {
+        f"{side}_pts": F.when(F.col("status") == "ok", F.coalesce(f"{side}.pts", F.lit(0)))
+        for side in SIDES
+    }
+    scored = pages.withColumns(points).drop(*SIDES)
+    return scored.withColumn("home_won", F.col("home_pts") > F.col("away_pts"))
 
 
 def load_games(store: DataFrame, target: str) -> Publication:
@@ -179,7 +204,7 @@ def reconcile(store: DataFrame, site: Site) -> DataFrame:
     boxes = boxes.select(
         F.col("page_key").alias("box_key"),
         F.lit(True).alias("stored"),
-        *(_points(_of_side("tables", side)).alias(f"box_{side}") for side in SIDES),
+        *(_totals(_of_side("tables", s), ["pts"])["pts"].alias(f"box_{s}") for s in SIDES),
     )
     away_agrees, home_agrees = (F.col(side) == F.col(f"box_{side}") for side in SIDES)
     verdict = (

@@ -154,4 +154,11 @@ def schedule_box_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collected_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored box scores as a table of game results that the models can read."""
-    return results.game_results(spread(_store(spark, data_dir)), SITE)
+    found, _ = results.game_results(spread(_store(spark, data_dir)), SITE)
+    return found
+
+
+def unusable_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored box scores that give no game result, each with the reason."""
+    _, unusable = results.game_results(spread(_store(spark, data_dir)), SITE)
+    return unusable

@@ -1,39 +1,62 @@
-"""The bridge from the collector to the models: stored pages as a table of game results."""
+"""The bridge from the collector to the models: box-score pages as a table of game results."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.collector import frontier, games
-from tallyline.collector.site import Site
-from tallyline.operators.filters import not_null
+from tallyline.collector.site import BOX_SCORES, Site
 from tallyline.plans.lineage import checkpointed
-from tallyline.schemas import GAME_RESULTS, TEAM_STATISTICS
+from tallyline.schemas import GAME_RESULTS, TEAM_TOTALS
 
+GAME = ["league", "game_date", "home_team", "away_team"]
+FIRST_MONTH_OF_SEASON = 7
 
-def _totals(side: str) -> Column:
-    """Aggregate: a side's player lines added up; what box scores do not show is null."""
+_LEAGUE_IN_KEY = r"\A[0-9]{8}([A-Z]+)"
 
-    def total(name: str) -> Column:
-        value = F.col(name) if name in games.PLAYER_STATISTICS else F.lit(None).cast("int")
-        return F.sum(F.when(F.col("side") == side, value)).try_cast("int").alias(name)
 
-    return F.struct(*map(total, TEAM_STATISTICS)).alias(side)
+def identified_pages(pages: DataFrame) -> DataFrame:
+    """Parsed box scores with the ``league`` that their key names and the ``season`` of their date.
+
+    A key starts with eight digits and the league's code. A season is named by the year it ends in.
+    """
+    league = F.nullif(F.regexp_extract("page_key", _LEAGUE_IN_KEY, 1), F.lit(""))
+    season = F.year("game_date") + (F.month("game_date") >= FIRST_MONTH_OF_SEASON).cast("int")
+    return games.parse_box_scores(pages).withColumns({"league": league, "season": season})
+
+
+def fault() -> Column:
+    """The ``reason`` why one of the ``identified_pages`` gives no game, or null if it does."""
+    both_named = (F.col("home_team") != "") & (F.col("away_team") != "")
+    return (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.isnull("game_date"), "no_date")
+        .when(~F.coalesce(both_named, F.lit(False)), "no_team")
+        .when(F.isnull("league"), "no_league")
+        .alias("reason")
+    )
 
 
-def game_results(store: DataFrame, site: Site) -> DataFrame:
-    """One row per collected game, in the shape of the ``game_results`` input.
+def distinct_games(usable: DataFrame, preference: str) -> DataFrame:
+    """One row per game, from its page with the largest value of ``preference``.
 
-    A game needs a readable, dated box score with players, and a stored schedule that links to it
-    and so names its league and season. Ids are hashes of what identifies a team or a game, and a
-    game stored under several keys is taken from the smallest.
+    Ids are hashes of what identifies a team or a game.
     """
-    identity = ["game_date", "home_team", "away_team"]
-    parsed = checkpointed(games.box_score_games(store).select("page_key", *identity))
-    headers = not_null(parsed, *identity)
-    totals = games.player_lines(store).groupBy("page_key").agg(*map(_totals, games.SIDES))
-    seasons = frontier.linked_box_scores(store, site)
-    pages = headers.join(totals, "page_key").join(seasons, "page_key")
+    chosen = F.max_by(F.struct(preference, "season", *games.SIDES), preference).alias("page")
     ids = {f"{side}_team_id": F.xxhash64("league", f"{side}_team") for side in games.SIDES}
-    ids["game_id"] = F.xxhash64("league", *identity)
-    first = F.min_by(F.struct(*GAME_RESULTS.names), F.struct("page_key", "season")).alias("game")
-    return pages.withColumns(ids).groupBy("game_id").agg(first).select("game.*")
+    once = usable.groupBy(*GAME).agg(chosen).select(*GAME, "page.*")
+    return once.withColumns({"game_id": F.xxhash64(*GAME), **ids})
+
+
+def game_results(store: DataFrame, site: Site) -> tuple[DataFrame, DataFrame]:
+    """The collected games in the shape of the ``game_results`` input, and the pages that give none.
+
+    Each box score is parsed once. Where its key names no league, a stored schedule that links to
+    it does. A page that still gives no game is listed by ``page_key`` with its ``reason``.
+    """
+    pages = identified_pages(frontier.in_collection(store, BOX_SCORES).select("page_key", "html"))
+    listings = frontier.linked_box_scores(store, site).groupBy("page_key")
+    pages = pages.join(listings.agg(F.min("league").alias("listed_in")), "page_key", "left")
+    pages = checkpointed(pages.withColumn("league", F.coalesce("league", "listed_in")))
+    found = distinct_games(pages.where(fault().isNull()), "page_key")
+    found = found.withColumns({side: F.col(side).try_cast(TEAM_TOTALS) for side in games.SIDES})
+    return found.select(*GAME_RESULTS.names), pages.select("page_key", fault()).dropna()

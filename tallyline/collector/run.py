@@ -8,7 +8,7 @@ from tallyline.collector.fetches import first_fetch_ids
 from tallyline.collector.site import BOX_SCORES, SCHEDULES, Site
 from tallyline.collector.store import PageStore, page_counts
 from tallyline.operators.filters import not_null
-from tallyline.plans.lineage import checkpointed, written
+from tallyline.plans.lineage import checkpointed, staged
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
 
@@ -25,7 +25,6 @@ def collect_pages(
     fetcher: indexes without a page (their ``collection`` is null) and links to unstored keys.
     """
     leagues, fetches = checked(leagues, "leagues"), checked(fetches, "crawl_pages")
-    available = written(first_fetch_ids(fetches, by="url"), "fetched-urls")
 
     def hop(candidates: DataFrame, collection: str) -> DataFrame:
         """Store the candidates that have a page, and return the URLs still wanted."""
@@ -37,9 +36,10 @@ def collect_pages(
         wanted = urls.join(fetched, "page_key", "left_anti")
         return wanted.select(F.lit(collection).alias("collection"), "url")
 
-    indexes = site.seed_urls(leagues).join(available, "url", "left_anti").select("url")
-    schedules = hop(frontier.schedule_candidates(leagues, fetches, site), SCHEDULES)
-    box_scores = hop(frontier.box_score_candidates(store.pages(), site), BOX_SCORES)
-    wanted = schedules.union(box_scores).unionByName(indexes, allowMissingColumns=True)
-    report = Publication(leagues.sparkSession, report_path)
-    return report.write({"wanted_urls": wanted, "page_counts": page_counts(store.pages())})
+    with staged(first_fetch_ids(fetches, by="url")) as available:
+        indexes = site.seed_urls(leagues).join(available, "url", "left_anti").select("url")
+        schedules = hop(frontier.schedule_candidates(leagues, fetches, site), SCHEDULES)
+        box_scores = hop(frontier.box_score_candidates(store.pages(), site), BOX_SCORES)
+        wanted = schedules.union(box_scores).unionByName(indexes, allowMissingColumns=True)
+        report = Publication(leagues.sparkSession, report_path)
+        return report.write({"wanted_urls": wanted, "page_counts": page_counts(store.pages())})

@@ -9,12 +9,12 @@ from tallyline.collector.fetches import fetch_order, first_fetch_ids, html_chars
 from tallyline.collector.frontier import unstored
 from tallyline.collector.site import END_MARK, PAGE_MARK
 from tallyline.operators.joins import lookup
-from tallyline.plans.lineage import written
+from tallyline.plans.lineage import Workspace, staged
 from tallyline.schemas import LONG, PAGE_STORE, STRING, extended
+from tallyline.sources.page_versions import DAMAGED, INTACT, PAGE_ID, REPAIR, current_pages
 from tallyline.sources.tables import DEFAULT_BUCKETS, BatchLog, ByHash
 
-PAGE_ID = ["collection", "page_key"]
-STORED_PAGES = extended(PAGE_STORE, fetch_id=LONG)
+STORED_PAGES = extended(PAGE_STORE, fetch_id=LONG, page_state=STRING)
 
 
 def is_damaged() -> Column:
@@ -34,17 +34,17 @@ def page_counts(pages: DataFrame) -> DataFrame:
 class PageStore:
     """A writable store at ``path``, created if absent.
 
-    ``fetch_id`` names the fetch a page came from, and is null for an imported page. Additions go
-    into new files and skip the keys already there, so any of them can be repeated after a stop.
+    ``fetch_id`` names the fetch a page came from, and is null for an imported page. Additions and
+    repairs only write new files and skip what is done, so any of them can be repeated after a stop.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         layout = ByHash("page_key", buckets)
-        self._table = BatchLog(spark, path, STORED_PAGES, layout, ["collection"])
+        self._table = BatchLog(spark, path, STORED_PAGES, layout, ["collection", "page_state"])
 
     def pages(self) -> DataFrame:
         """The pages stored at this moment."""
-        return _named(self._table.read())
+        return current_pages(self._table.read()).drop("batch")
 
     def inventory(self, *columns: Column) -> DataFrame:
         """Each page's key, address and length, followed by the given columns."""
@@ -58,13 +58,13 @@ class PageStore:
         url = F.col("url") if "url" in pages.columns else F.lit(None).cast(STRING)
         new = pages.join(self.pages().select(*PAGE_ID), PAGE_ID, "left_anti")
         new = new.withColumns({"url": url, "fetch_id": F.lit(None).cast(LONG)})
-        self._table.add(uuid.uuid4().hex, new, self._table.sizes_of(pages))
+        self._append(new, pages)
 
     def add(self, choices: DataFrame, fetches: DataFrame, collection: str) -> None:
         """Store the one ``fetch_id`` chosen per ``page_key``, unless the key is already there."""
-        new = written(unstored(choices, self.pages(), collection), "new-pages")
         pages = fetches.select("fetch_id", "url", "html", F.lit(collection).alias("collection"))
-        self._table.add(uuid.uuid4().hex, pages.join(new, "fetch_id"), self._table.sizes_of(new))
+        with staged(unstored(choices, self.pages(), collection)) as new:
+            self._append(pages.join(new, "fetch_id"), new)
 
     def offer(self, fetches: DataFrame, collection: str) -> None:
         """Store the earliest usable fetch of each key that is new to the collection."""
@@ -74,33 +74,25 @@ class PageStore:
     def repair(self, fetches: DataFrame) -> None:
         """Replace each damaged page by the latest complete fetch of its URL.
 
-        A page without a recorded URL takes any URL with its key. Only buckets with a repair are
-        rewritten, and a page that has no complete fetch stays as it is.
+        A page without a recorded URL takes any URL with its key, and a page that has no complete
+        fetch stays as it is. To choose the fetches, bodies are read once and never shuffled.
         """
-        repairs = written(_choose_repairs(self.pages(), fetches), "repairs")
-
-        def mend(stored: DataFrame) -> DataFrame:
-            places = _named(stored).select(*PAGE_ID, "batch").join(repairs, PAGE_ID)
-            mended = fetches.select("fetch_id", "url", "html").join(places, "fetch_id")
-            return _named(stored).join(repairs, PAGE_ID, "left_anti").unionByName(mended)
-
-        self._table.rewrite(f"repair-{uuid.uuid4().hex}", self._table.sizes_of(repairs), mend)
-
-
-def _choose_repairs(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The ``fetch_id`` that mends each damaged page. Bodies are read once and never shuffled."""
-    by_url, by_key = (F.concat(F.lit(f"{name} "), name) for name in ("url", "page_key"))
-    damaged = pages.where(is_damaged()).select(*PAGE_ID, F.coalesce(by_url, by_key).alias("clue"))
-    latest = (
-        usable(fetches)
-        .where(F.col("html").contains(END_MARK))
-        .select(F.explode(F.array(by_url, by_key)).alias("clue"), "fetched_at", "fetch_id")
-        .groupBy("clue")
-        .agg(F.max(fetch_order())["fetch_id"].alias("fetch_id"))
-    )
-    return lookup(written(damaged, "damaged"), latest, "clue").drop("clue")
-
-
-def _named(stored: DataFrame) -> DataFrame:
-    """Spark reads the folder of a collection with an empty name back as null."""
-    return stored.fillna({"collection": ""})
+        by_url, by_key = (F.concat(F.lit(f"{name} "), name) for name in ("url", "page_key"))
+        clue = F.coalesce(by_url, by_key).alias("clue")
+        latest = (
+            usable(fetches)
+            .where(F.col("html").contains(END_MARK))
+            .select(F.explode(F.array(by_url, by_key)).alias("clue"), "fetched_at", "fetch_id")
+            .groupBy("clue")
+            .agg(F.max(fetch_order())["fetch_id"].alias("fetch_id"))
+        )
+        with Workspace() as space:
+            damaged = space.stage(self.pages().where(is_damaged()).select(*PAGE_ID, clue))
+            repairs = space.stage(lookup(damaged, latest, "clue"))
+            mended = fetches.select("fetch_id", "url", "html").join(repairs, "fetch_id")
+            self._append(mended, repairs, REPAIR)
+
+    def _append(self, pages: DataFrame, keys: DataFrame, state: str = INTACT) -> None:
+        """Write pages as a new batch; ``keys`` cheaply tells which buckets get how many."""
+        stated = pages.withColumn("page_state", F.when(is_damaged(), DAMAGED).otherwise(state))
+        self._table.add(uuid.uuid4().hex, stated, self._table.sizes_of(keys))

@@ -3,7 +3,9 @@
 import inspect
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +14,16 @@ from pyspark.sql import functions as F
 from tallyline.analytics.kpis import SUMMARY_TEMPLATE
 from tallyline.analytics.sampling import SAMPLE_SHARE
 from tallyline.analytics.slices import SLICES
+from tallyline.analytics.user_days import Received
 from tallyline.catalog import named_queries
 from tallyline.collector import games, run
 from tallyline.collector.site import Site
 from tallyline.collector.store import PageStore
-from tallyline.jobs import dashboard, kpi_report, slice_table, summaries
+from tallyline.jobs import daily_run, dashboard, kpi_report, slice_table, summaries
 from tallyline.jobs.event_store import EventStore
 from tallyline.jobs.export_ingest import ExportIngest, arriving_lines
 from tallyline.jobs.user_profiles import UserProfiles
-from tallyline.models import churn, likes, segments, wins
+from tallyline.models import box_scores, churn, likes, segments, wins
 from tallyline.sources import page_folders
 from tallyline.sources.database import Database, Split
 from tallyline.sources.inputs import INPUTS, register_views
@@ -29,6 +32,14 @@ from tallyline.streaming import conversations, counters, daily, events, frontier
 from tallyline.streaming.arrivals import StreamJob, arrivals
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs: once or ``every`` so many seconds, and on how many files at a time."""
+
+    every: float | None = None
+    files_per_batch: int | None = None
+
+
 def list_queries(spark: SparkSession) -> None:
     """List the named queries."""
     for name, function in sorted(named_queries().items()):
@@ -42,9 +53,13 @@ def _show_or_write(result: DataFrame, target: str | None) -> None:
         result.show()
 
 
-def query(spark: SparkSession, name: str, data: str, target: str | None = None) -> None:
+def query(
+    spark: SparkSession, name: str, data: str, run_date: date, target: str | None = None
+) -> None:
     """Show the first rows of a named query, or write all of them to a new folder."""
-    _show_or_write(named_queries()[name](spark, data), target)
+    function = named_queries()[name]
+    dated = {"run_date": run_date} if "run_date" in inspect.signature(function).parameters else {}
+    _show_or_write(function(spark, data, **dated), target)
 
 
 def ask(spark: SparkSession, sql: str, data: str, target: str | None = None) -> None:
@@ -53,15 +68,29 @@ def ask(spark: SparkSession, sql: str, data: str, target: str | None = None) ->
     _show_or_write(spark.sql(sql), target)
 
 
+def run_day(
+    spark: SparkSession,
+    feed_actions: DataFrame,
+    message_actions: DataFrame,
+    landing: str,
+    target: str,
+    run_date: date,
+) -> None:
+    """Load new exports, store the last week's slices and write the morning report."""
+    days = daily_run.run_day(feed_actions, message_actions, landing, target, run_date)
+    days.orderBy("date").show()
+
+
 def load_slices(
     spark: SparkSession,
     feed_actions: DataFrame,
     message_actions: DataFrame,
     target: str,
     run_date: date,
+    received: Received = Received.LEGACY,
 ) -> None:
     """Load the day before the run date into the slice table."""
-    table = slice_table.open_slice_table(spark, target)
+    table = slice_table.SliceTable(spark, target, received)
     slice_table.load_yesterday(feed_actions, message_actions, table, run_date)
 
 
@@ -73,11 +102,12 @@ def backfill_slices(
     first: date | None = None,
     last: date | None = None,
     resume_as: str | None = None,
+    received: Received = Received.LEGACY,
 ) -> None:
     """Rebuild the slice table for a range of days, or for all."""
     if resume_as and not (first and last):
         raise ValueError("a backfill in steps needs its first and last day")
-    table = slice_table.open_slice_table(spark, target)
+    table = slice_table.SliceTable(spark, target, received)
     if resume_as:
         slice_table.backfill_in_steps(feed_actions, message_actions, table, first, last, resume_as)
     else:
@@ -90,13 +120,23 @@ def merge_late_slices(
     message_actions: DataFrame,
     target: str,
     loaded_since: datetime,
+    received: Received = Received.LEGACY,
 ) -> None:
     """Merge newly loaded events into the slice table, and count the changes."""
-    table = slice_table.open_slice_table(spark, target)
+    table = slice_table.SliceTable(spark, target, received)
     changes = slice_table.merge_late_events(feed_actions, message_actions, table, loaded_since)
     changes.groupBy("change_type").count().show()
 
 
+def merge_deliveries(
+    spark: SparkSession, event_store: str, target: str, received: Received = Received.LEGACY
+) -> None:
+    """Merge the event store's new deliveries into the slice table, and count the changes."""
+    stores = [EventStore(spark, event_store, name) for name in ("feed_actions", "message_actions")]
+    changes = slice_table.merge_deliveries(*stores, slice_table.SliceTable(spark, target, received))
+    changes.groupBy("change_type").count().show()
+
+
 def write_report(
     spark: SparkSession,
     feed_actions: DataFrame,
@@ -122,9 +162,11 @@ def land_events(spark: SparkSession, kind: str, landing: str, delivery: str, tar
     EventStore(spark, target, kind).land(delivery, spark.read.parquet(landing))
 
 
-def ingest_exports(spark: SparkSession, landing: str, target: str) -> None:
+def ingest_exports(
+    spark: SparkSession, landing: str, target: str, files_per_batch: int | None = None
+) -> None:
     """Load the new tab-separated feed exports, and quarantine their invalid lines."""
-    ExportIngest(spark, target).catch_up(arriving_lines(spark, landing))
+    ExportIngest(spark, target).catch_up(arriving_lines(spark, landing, files_per_batch))
 
 
 def merge_profiles(
@@ -164,7 +206,8 @@ def sample_users(
 def _database(connection: str) -> Database:
     """Credentials come from a file, so that they show in no process list or shell history."""
     properties = json.loads(Path(connection).read_text())
-    return Database(properties.pop("url"), properties)
+    time_as_text = properties.pop("time_as_text", Database.time_as_text)
+    return Database(properties.pop("url"), properties, time_as_text)
 
 
 def extract_events(
@@ -247,14 +290,25 @@ def backtest_wins(spark: SparkSession, game_results: DataFrame, target: str) ->
     wins.backtest(game_results, target).read("quality").show()
 
 
+def model_box_scores(spark: SparkSession, box_score_archive: DataFrame, target: str) -> None:
+    """Parse saved box scores, and select, train and test the win model on their games."""
+    box_scores.model_pages(box_score_archive, target).read("quality").orderBy("season").show()
+
+
 def train_gone_users(spark: SparkSession, feed_actions: DataFrame, target: str, week: date) -> None:
     """Train the model of who leaves, and score a week's users."""
     churn.train_and_test(feed_actions, target, week).read("quality").show()
 
 
-def train_likes(spark: SparkSession, feed_actions: DataFrame, target: str, cutoff: date) -> None:
+def train_likes(
+    spark: SparkSession,
+    feed_actions: DataFrame,
+    target: str,
+    cutoff: date,
+    training_days: int = likes.TRAINING_DAYS,
+) -> None:
     """Train the like model, and score the views from the cutoff on."""
-    likes.train_and_test(feed_actions, target, cutoff).read("quality").show()
+    likes.train_and_test(feed_actions, target, cutoff, training_days).read("quality").show()
 
 
 def segment_users(
@@ -264,72 +318,67 @@ def segment_users(
     segments.segment_users(feed_actions, message_actions, target).read("segments").show()
 
 
-def _follow(job: StreamJob, stream: DataFrame, every: float | None) -> None:
-    job.start(stream, timedelta(seconds=every) if every else None).awaitTermination()
+def _follow(job: StreamJob, pace: Pace, **landings: str) -> None:
+    """Run a job on the folders in which the named inputs arrive."""
+    streams = [
+        arrivals(job.table.spark, folder, name, pace.files_per_batch)
+        for name, folder in landings.items()
+    ]
+    every = timedelta(seconds=pace.every) if pace.every else None
+    job.start(reduce(daily.both_services, streams), every).awaitTermination()
 
 
 def stream_slices(
-    spark: SparkSession, landing: str, message_landing: str, target: str, every: float | None = None
+    spark: SparkSession,
+    landing: str,
+    message_landing: str,
+    target: str,
+    pace: Pace,
+    received: Received = Received.LEGACY,
 ) -> None:
     """Take arriving feed and message files into the slice table."""
-    feed = arrivals(spark, landing, "feed_actions")
-    messages = arrivals(spark, message_landing, "message_actions")
-    _follow(daily.DailySlices(spark, target), daily.both_services(feed, messages), every)
+    job = daily.DailySlices(spark, target, received)
+    _follow(job, pace, feed_actions=landing, message_actions=message_landing)
 
 
-def stream_kpis(spark: SparkSession, landing: str, target: str, every: float | None = None) -> None:
+def stream_kpis(spark: SparkSession, landing: str, target: str, pace: Pace) -> None:
     """Take arriving feed files into the daily table of the four metrics."""
-    _follow(daily.DailyKpis(spark, target), arrivals(spark, landing, "feed_actions"), every)
+    _follow(daily.DailyKpis(spark, target), pace, feed_actions=landing)
 
 
 def stream_flow(
-    spark: SparkSession, landing: str, target: str, run_date: date, every: float | None = None
+    spark: SparkSession, landing: str, target: str, pace: Pace, run_date: date | None = None
 ) -> None:
-    """Take arriving feed files into the weekly user flow."""
-    job = daily.WeeklyFlow(spark, target, run_date)
-    _follow(job, arrivals(spark, landing, "feed_actions"), every)
+    """Take arriving feed files into the weekly user flow; by default its date follows the clock."""
+    job = daily.WeeklyFlow(spark, target, lambda: run_date or date.today())
+    _follow(job, pace, feed_actions=landing)
 
 
 def stream_post_counters(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    every: float | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, landing: str, target: str, pace: Pace, buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Add arriving feed files to the totals per post."""
-    job = counters.PostCounters(spark, target, buckets)
-    _follow(job, arrivals(spark, landing, "feed_actions"), every)
+    _follow(counters.PostCounters(spark, target, buckets), pace, feed_actions=landing)
 
 
-def stream_activity(
-    spark: SparkSession, landing: str, target: str, every: float | None = None
-) -> None:
+def stream_activity(spark: SparkSession, landing: str, target: str, pace: Pace) -> None:
     """Add arriving feed files to the hourly traffic per operating system."""
-    job = counters.ActivityWindows(spark, target)
-    _follow(job, arrivals(spark, landing, "feed_actions"), every)
+    _follow(counters.ActivityWindows(spark, target), pace, feed_actions=landing)
 
 
-def stream_distinct_feed(
-    spark: SparkSession, landing: str, target: str, every: float | None = None
-) -> None:
+def stream_distinct_feed(spark: SparkSession, landing: str, target: str, pace: Pace) -> None:
     """Pass each event of the arriving feed files on once."""
-    _follow(events.DistinctFeed(spark, target), arrivals(spark, landing, "feed_actions"), every)
+    _follow(events.DistinctFeed(spark, target), pace, feed_actions=landing)
 
 
-def stream_liked_views(
-    spark: SparkSession, landing: str, target: str, every: float | None = None
-) -> None:
+def stream_liked_views(spark: SparkSession, landing: str, target: str, pace: Pace) -> None:
     """Match the views and likes of arriving feed files."""
-    _follow(events.LikedViews(spark, target), arrivals(spark, landing, "feed_actions"), every)
+    _follow(events.LikedViews(spark, target), pace, feed_actions=landing)
 
 
-def stream_conversations(
-    spark: SparkSession, landing: str, target: str, every: float | None = None
-) -> None:
+def stream_conversations(spark: SparkSession, landing: str, target: str, pace: Pace) -> None:
     """Group arriving message files into conversations."""
-    job = conversations.Conversations(spark, target)
-    _follow(job, arrivals(spark, landing, "message_actions"), every)
+    _follow(conversations.Conversations(spark, target), pace, message_actions=landing)
 
 
 def stream_box_score_queue(
@@ -338,11 +387,11 @@ def stream_box_score_queue(
     page_store: DataFrame,
     target: str,
     site_prefix: str,
+    pace: Pace,
     years: Sequence[int] = Site.years,
-    every: float | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Keep the queue of box scores to fetch current from arriving fetch logs."""
     site = Site(site_prefix, years=tuple(years))
     job = frontier.BoxScoreQueue(spark, target, page_store, site, buckets)
-    _follow(job, arrivals(spark, landing, "crawl_pages"), every)
+    _follow(job, pace, crawl_pages=landing)

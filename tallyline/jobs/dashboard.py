@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyline.analytics import acquisition, audience, events, flow, posts
 from tallyline.functions import measures
 from tallyline.operators.filters import not_null
-from tallyline.plans.lineage import written
+from tallyline.plans.lineage import staged
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
 
@@ -21,21 +21,21 @@ def refresh(feed: DataFrame, target: str, run_date: date, cohort_date: date) ->
     visits once, and all six panels are computed from them.
     """
     feed = checked(feed, "feed_actions")
-    visits = not_null(feed, "time").groupBy("user_id", "source", F.to_date("time").alias("time"))
-    visits = written(visits.agg(measures.likes(), measures.views()), "visits")
-    activity = visits.groupBy(F.col("time").alias("date")).agg(*measures.totals("likes", "views"))
-    return Publication(feed.sparkSession, target).write(
-        {
-            "dau": audience.daily_users(visits),
-            "wau": audience.weekly_users(visits),
-            "mau": audience.monthly_users(visits),
-            "activity": activity,
-            "flow": flow.widen(flow.user_flow(visits, run_date)),
-            "retention": acquisition.cohort_retention(visits, cohort_date),
-            "posts": posts.post_totals(feed),
-            "preview": events.preview(feed),
-        }
-    )
+    days = not_null(feed, "time").groupBy("user_id", "source", F.to_date("time").alias("time"))
+    with staged(days.agg(measures.likes(), measures.views())) as visits:
+        dates = visits.groupBy(F.col("time").alias("date"))
+        return Publication(feed.sparkSession, target).write(
+            {
+                "dau": audience.daily_users(visits),
+                "wau": audience.weekly_users(visits),
+                "mau": audience.monthly_users(visits),
+                "activity": dates.agg(*measures.totals("likes", "views")),
+                "flow": flow.widen(flow.user_flow(visits, run_date)),
+                "retention": acquisition.cohort_retention(visits, cohort_date),
+                "posts": posts.post_totals(feed),
+                "preview": events.preview(feed),
+            }
+        )
 
 
 def plotted_points(dashboard: Publication) -> DataFrame:

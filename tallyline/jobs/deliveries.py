@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import day_literal, month_start, time_literal
+from tallyline.sources.inputs import require_load_time
 
 
 def monthly_deliveries(events: DataFrame) -> dict[str, DataFrame]:
     """Cut a finished history into one delivery per month of ``loaded_at``, oldest first."""
+    require_load_time(events)
     months = sorted(events.select(month_start("loaded_at")).distinct().collect())
     loaded_at = F.col("loaded_at")
     return {

@@ -1,10 +1,13 @@
 """Raw events stored by the day they happened, so that daily jobs read only their own days."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.calendar import time_literal
 from tallyline.plans.parallelism import concurrently
-from tallyline.sources.inputs import INPUTS, checked
+from tallyline.sources.inputs import INPUTS, LOAD_TIME, checked
 from tallyline.sources.tables import BatchLog, ByDay
 
 
@@ -25,7 +28,10 @@ class EventStore:
 
         A delivery has its own files within each day, so late rows join their day without
         rewriting it, and a delivery that was stopped halfway replaces only its own remains.
+        Rows that come without ``loaded_at`` get the present moment.
         """
+        if LOAD_TIME not in rows.columns:
+            rows = rows.withColumn(LOAD_TIME, time_literal(datetime.now()))
         rows = checked(rows, self.name)
         if self.events.has_applied(delivery):
             return
@@ -38,7 +44,7 @@ class EventStore:
                 lambda: self.quarantine.add(delivery, rows.where(F.isnull("time")), untimed),
             ],
         )
-        self.events.mark_applied(delivery)
+        self.events.mark_applied(delivery, days)
 
     def summary(self) -> DataFrame:
         """Rows, users and latest load per stored day; the quarantine has a null ``event_date``."""

@@ -9,15 +9,17 @@ from tallyline.plans.parallelism import concurrently
 from tallyline.schemas import FEED_EVENT, STRING, extended, record
 from tallyline.sources import exports
 from tallyline.sources.tables import BatchLog, ByDay, ByHash
-from tallyline.streaming.arrivals import StreamJob, arriving_files
+from tallyline.streaming.arrivals import StreamJob, arriving_files, log_batch
 
 EXPORTED_EVENTS = extended(FEED_EVENT, file_name=STRING)
 REJECTED_LINES = record(file_name=STRING, reason=STRING, line=STRING)
 
 
-def arriving_lines(spark: SparkSession, landing: str) -> DataFrame:
+def arriving_lines(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of every ``line`` of the folder's text files, with its ``file_name``."""
-    lines = arriving_files(spark).text(landing, lineSep="\n")
+    lines = arriving_files(spark, files_per_batch).text(landing, lineSep="\n")
     file_name = from_file_name(F.col("_metadata.file_name")).alias("file_name")
     return lines.select(file_name, F.col("value").alias("line"))
 
@@ -43,8 +45,8 @@ class ExportIngest(StreamJob):
             concurrently(
                 rows.sparkSession,
                 [
-                    lambda: self.table.add(batch, lines.where(is_valid)),
-                    lambda: self.quarantine.add(batch, lines.where(~is_valid)),
+                    lambda: log_batch(self.table, batch, lines.where(is_valid)),
+                    lambda: log_batch(self.quarantine, batch, lines.where(~is_valid)),
                 ],
             )
 

@@ -23,7 +23,7 @@ from tallyline.sources.inputs import load, load_events
 
 def daily_slices_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The slice table after one night's load and a retry of it."""
-    table = slice_table.open_slice_table(spark, scratch_folder(spark, "slices"))
+    table = slice_table.SliceTable(spark, scratch_folder(spark, "slices"))
     feed, messages = load_events(spark, data_dir)
     slice_table.load_yesterday(feed, messages, table, run_date)
     slice_table.load_yesterday(feed, messages, table, run_date)
@@ -32,7 +32,7 @@ def daily_slices_load(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 def daily_slices_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slice table rebuilt for the whole history."""
-    table = slice_table.open_slice_table(spark, scratch_folder(spark, "slices"))
+    table = slice_table.SliceTable(spark, scratch_folder(spark, "slices"))
     slice_table.backfill(*load_events(spark, data_dir), table)
     return table.read()
 

@@ -1,30 +1,42 @@
 """Loading the slice table: one night, a range of days, or the days that late events touch."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.analytics.slices import SLICES, daily_slices, slice_changes
+from tallyline.analytics.user_days import Received
 from tallyline.functions.calendar import day_literal, time_literal, yesterday
+from tallyline.jobs.event_store import EventStore
 from tallyline.operators.filters import between_days, not_null, on_days
 from tallyline.plans.lineage import checkpointed
-from tallyline.sources.inputs import checked
+from tallyline.sources.inputs import checked, require_load_time
 from tallyline.sources.tables import ByDay, Table
 
 BACKFILL_STEP = timedelta(days=31)
 
 
-def open_slice_table(spark: SparkSession, path: str) -> Table:
-    """The slice table, with one folder per ``event_date``; it is created if absent."""
-    return Table(spark, path, SLICES, ByDay())
+class SliceTable(Table):
+    """The slice table, with one folder per ``event_date``; it is created if absent.
+
+    It holds one meaning of the ``received`` measures for good, so no load can mix the two.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, received: Received = Received.LEGACY
+    ) -> None:
+        self.received = received
+        settings = {} if received is Received.LEGACY else {"received": received.value}
+        super().__init__(spark, path, SLICES, ByDay(), settings=settings)
 
 
 def _checked(feed: DataFrame, messages: DataFrame) -> list[DataFrame]:
     return [checked(feed, "feed_actions"), checked(messages, "message_actions")]
 
 
-def load_yesterday(feed: DataFrame, messages: DataFrame, table: Table, run_date: date) -> None:
+def load_yesterday(feed: DataFrame, messages: DataFrame, table: SliceTable, run_date: date) -> None:
     """The nightly load. A rerun leaves one copy of the day and touches no other."""
     backfill(feed, messages, table, yesterday(run_date), yesterday(run_date))
 
@@ -32,7 +44,7 @@ def load_yesterday(feed: DataFrame, messages: DataFrame, table: Table, run_date:
 def backfill(
     feed: DataFrame,
     messages: DataFrame,
-    table: Table,
+    table: SliceTable,
     first: date | None = None,
     last: date | None = None,
 ) -> None:
@@ -42,13 +54,13 @@ def backfill(
     """
     in_range = [between_days(events, first, last) for events in _checked(feed, messages)]
     stored = [day for day in table.partitions() if (first or day) <= day <= (last or day)]
-    table.replace(daily_slices(*in_range), covering=stored)
+    table.replace(daily_slices(*in_range, received=table.received), covering=stored)
 
 
 def backfill_in_steps(
     feed: DataFrame,
     messages: DataFrame,
-    table: Table,
+    table: SliceTable,
     first: date,
     last: date,
     name: str,
@@ -64,21 +76,45 @@ def backfill_in_steps(
             table.mark_applied(change)
 
 
-def merge_late_events(
-    feed: DataFrame, messages: DataFrame, table: Table, loaded_since: date | datetime
-) -> DataFrame:
-    """Bring the table up to date with the rows loaded since a moment, and return what changed.
+def merge_deliveries(feed: EventStore, messages: EventStore, table: SliceTable) -> DataFrame:
+    """Bring the table up to date with the deliveries it has not seen, and return what changed.
 
-    One late row can move a user's whole day to another slice, so each day with new rows is
-    summed again and compared with the stored one. Only days that differ are written.
+    The stores' receipts name each delivery's days, so no other day's folder is even listed.
     """
+    new = {
+        f"{store.name}/{delivery}": store.events.touched_by(delivery)
+        for store in (feed, messages)
+        for delivery in store.events.applied_changes()
+        if not table.has_applied(f"{store.name}/{delivery}")
+    }
+    days = set().union(*new.values())
+    changes = _merge_days(feed.events.read(days), messages.events.read(days), table, days)
+    for delivery in new:
+        table.mark_applied(delivery)
+    return changes
+
+
+def merge_late_events(
+    feed: DataFrame, messages: DataFrame, table: SliceTable, loaded_since: date | datetime
+) -> DataFrame:
+    """As ``merge_deliveries``, for flat tables, which are searched for rows loaded since then."""
     inputs = _checked(feed, messages)
+    require_load_time(*inputs)
     arrivals = inputs[0].select("time", "loaded_at").union(inputs[1].select("time", "loaded_at"))
     arrivals = not_null(arrivals, "time").where(F.col("loaded_at") >= time_literal(loaded_since))
-    touched = table.sizes_of(arrivals.select(F.to_date("time").alias("event_date")))
+    days = table.sizes_of(arrivals.select(F.to_date("time").alias("event_date")))
+    return _merge_days(*(on_days(events, days) for events in inputs), table, days)
+
 
-    current = checkpointed(daily_slices(*(on_days(events, touched) for events in inputs)))
-    changes = checkpointed(slice_changes(table.read(touched), current))
+def _merge_days(
+    feed: DataFrame, messages: DataFrame, table: SliceTable, days: Collection[date]
+) -> DataFrame:
+    """One late row can move a user's whole day to another slice, so whole days are summed again.
+
+    They are compared with the stored ones, and only those that differ are written.
+    """
+    current = checkpointed(daily_slices(feed, messages, received=table.received))
+    changes = checkpointed(slice_changes(table.read(days), current))
     changed = table.sizes_of(changes)
     table.replace(current.where(F.col("event_date").isin(*map(day_literal, changed))), changed)
     return changes

@@ -8,7 +8,7 @@ from tallyline.functions.profiles import largest
 from tallyline.operators.filters import not_null
 from tallyline.schemas import FEED_ACTIONS, LONG, TIME, record
 from tallyline.sources.inputs import checked
-from tallyline.sources.tables import DEFAULT_BUCKETS, ByHash, Table
+from tallyline.sources.tables import DEFAULT_BUCKETS, BatchLog, ByHash
 
 ATTRIBUTES = ("gender", "age", "os", "source")
 USERS = record(
@@ -32,15 +32,18 @@ class UserProfiles:
     """The user table at ``path``, created if absent.
 
     Each attribute is stored with the time at which it was seen. A late row therefore never
-    overwrites a newer value, and the order of deliveries does not matter.
+    overwrites a newer value, and the order of deliveries does not matter. So a delivery only
+    appends its own users, and ``read`` combines them with the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self._table = Table(spark, path, USERS, ByHash("user_id", buckets))
+        self._table = BatchLog(spark, path, USERS, ByHash("user_id", buckets), combine=_combine)
 
     def merge(self, delivery: str, feed: DataFrame) -> None:
         """Insert a delivery's new users and update the known ones, once per delivery name."""
         known = not_null(checked(feed, "feed_actions"), "user_id", "time")
+        if self._table.has_applied(delivery):
+            return
         profiles = known.groupBy("user_id", *ATTRIBUTES).agg(
             F.min("time").alias("first_seen"),
             F.max("time").alias("last_seen"),
@@ -50,8 +53,12 @@ class UserProfiles:
         dated = {
             n: F.when(F.isnotnull(n), F.struct(seen, F.col(n).alias("value"))) for n in ATTRIBUTES
         }
-        self._table.merge(delivery, profiles.withColumns(dated), _combine)
+        touched = self._table.sizes_of(known)
+        self._table.add(delivery, _combine(profiles.withColumns(dated)), touched)
+        self._table.mark_applied(delivery)
+        self._table.compact(touched, is_final=self._table.has_applied)
 
     def read(self) -> DataFrame:
         """One row per user; each attribute is its latest known value, the largest on a tie."""
-        return self._table.read().withColumns({name: F.col(f"{name}.value") for name in ATTRIBUTES})
+        values = {name: F.col(f"{name}.value") for name in ATTRIBUTES}
+        return self._table.current().withColumns(values)

@@ -30,10 +30,15 @@ def team_games(results: DataFrame) -> DataFrame:
 
 
 def rolling_predictors(
-    results: DataFrame, history: int = FORM_GAMES, statistics: Sequence[str] = TEAM_STATISTICS
+    results: DataFrame,
+    history: int = FORM_GAMES,
+    statistics: Sequence[str] = TEAM_STATISTICS,
+    of_last_game: Sequence[str] = (),
 ) -> DataFrame:
     """Per game and side, averages over the team's last ``history`` games of the same season.
 
+    The statistics ``of_last_game`` are also given for the previous game alone, as ``last_<name>``.
+
     All of a team's games on one date have the same history, and only the date's last games can
     enter a later one. So form is computed once per team and date, from at most ``history`` games
     a date, and a team's rows in one task are bounded by the calendar.
@@ -51,6 +56,7 @@ def rolling_predictors(
         F.count("*").over(before).cast("int").alias("prior_games"),
         F.avg(F.col("won").cast("int")).over(before).alias("win_share"),
         *(F.avg(name).over(before).alias(f"avg_{name}") for name in statistics),
+        *(F.lag(name).over(in_order).cast("double").alias(f"last_{name}") for name in of_last_game),
     )
     at_daybreak = form.where(~F.equal_null("previous_date", "game_date")).drop("previous_date")
     described = ["game_id", "league", "season", "game_date", "side", "team_id", "won"]

@@ -13,13 +13,13 @@ from tallyline.functions.calendar import time_literal
 from tallyline.models.logistic import LogisticModel, quality
 from tallyline.operators.filters import not_null
 from tallyline.operators.joins import HotKeys
-from tallyline.plans.lineage import checkpointed, written
+from tallyline.plans.lineage import checkpointed, staged
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
 
 # Each predictor is looked up by its key in a table of past like rates.
 PREDICTORS = {"user_log_odds": "user_id", "post_log_odds": "post_id"}
-TRAINING_SPAN = timedelta(days=14)
+TRAINING_DAYS = 14
 
 # Every user and post starts as if seen ten times and liked twice, which tames short records.
 _PRIOR_LIKED, _PRIOR_PASSED = 2, 8
@@ -62,12 +62,18 @@ class LikeModel:
     records: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, pairs: DataFrame, cutoff: date) -> "LikeModel":
+    def fit(cls, pairs: DataFrame, cutoff: date, training_days: int = TRAINING_DAYS) -> "LikeModel":
         """Learn from ``viewed_pairs``, seeing nothing that is timed from the cutoff on.
 
-        The weights come from a rehearsal: predicting the last days from the records before them.
+        The records cover all history. The weights come from a rehearsal: predicting the views of
+        the last ``training_days`` from the records before them. These days end on the last one
+        with views, and take at most half of the history.
         """
-        start = cutoff - TRAINING_SPAN
+        if training_days < 1:
+            raise ValueError("training needs at least one day")
+        day = F.to_date("viewed_at")
+        first, last = pairs.where(_before("viewed_at", cutoff)).agg(F.min(day), F.max(day)).first()
+        start = last - min(timedelta(training_days - 1), (last - first) // 2) if last else cutoff
         views = pairs.where(_before("viewed_at", cutoff) & ~_before("viewed_at", start))
         examples = _with_predictors(views, _records(pairs, start))
         examples = examples.select(*PREDICTORS, _before("liked_at", cutoff).alias("liked"))
@@ -95,16 +101,18 @@ class LikeModel:
         return cls(LogisticModel.load(spark, path), {name: saved.read(name) for name in PREDICTORS})
 
 
-def train_and_test(feed: DataFrame, target: str, cutoff: date) -> Publication:
+def train_and_test(
+    feed: DataFrame, target: str, cutoff: date, training_days: int = TRAINING_DAYS
+) -> Publication:
     """Learn from rows timed before the cutoff, and score the pairs first viewed from then on.
 
     The target gets the model, the ``predictions`` and their ``quality``.
     """
     spark = feed.sparkSession
-    pairs = written(viewed_pairs(checked(feed, "feed_actions")), "viewed-pairs")
-    LikeModel.fit(pairs, cutoff).save(spark, target)
-    held_out = pairs.where(~_before("viewed_at", cutoff))
-    predictions = checkpointed(LikeModel.load(spark, target).predict(held_out))
+    with staged(viewed_pairs(checked(feed, "feed_actions"))) as pairs:
+        LikeModel.fit(pairs, cutoff, training_days).save(spark, target)
+        held_out = pairs.where(~_before("viewed_at", cutoff))
+        predictions = checkpointed(LikeModel.load(spark, target).predict(held_out))
     return Publication(spark, target).write(
         {"predictions": predictions, "quality": quality(predictions, "liked", "like_probability")}
     )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.defaults import FORECAST_DAY, HOLDOUT_START, SCORED_WEEK
-from tallyline.models import churn, form, likes, ratings, segments, wins
+from tallyline.models import box_scores, churn, form, likes, ratings, segments, wins
 from tallyline.models.results import decided
 from tallyline.plans.lineage import scratch_folder
 from tallyline.sources.inputs import load, load_events
@@ -27,7 +27,7 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings and rolling averages that best predict results, in the order chosen."""
+    """The ratings, averages and last-game figures that best predict results, as chosen."""
     return wins.select_predictors(load(spark, data_dir, "game_results"))
 
 
@@ -42,6 +42,18 @@ def win_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -
     return wins.forecast(load(spark, data_dir, "game_results"), day)
 
 
+def upcoming_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home side's chance in every scheduled game, from all results so far."""
+    tables = (load(spark, data_dir, name) for name in ("game_results", "upcoming_games"))
+    return wins.forecast_upcoming(*tables)
+
+
+def box_score_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home side's chance in each archived game, from pages of earlier seasons."""
+    pages, target = load(spark, data_dir, "box_score_archive"), scratch_folder(spark, "page-model")
+    return box_scores.model_pages(pages, target).read("predictions")
+
+
 def gone_user_model(spark: SparkSession, data_dir: str, week: date = SCORED_WEEK) -> DataFrame:
     """Each of a week's active users with their chance of being gone the next."""
     feed = load(spark, data_dir, "feed_actions")
@@ -49,11 +61,16 @@ def gone_user_model(spark: SparkSession, data_dir: str, week: date = SCORED_WEEK
     return churn.train_and_test(feed, target, week).read("predictions")
 
 
-def like_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def like_model(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = HOLDOUT_START,
+    training_days: int = likes.TRAINING_DAYS,
+) -> DataFrame:
     """Each recently viewed post with the viewer's chance of liking it."""
     feed = load(spark, data_dir, "feed_actions")
     target = scratch_folder(spark, "like-model")
-    return likes.train_and_test(feed, target, cutoff).read("predictions")
+    return likes.train_and_test(feed, target, cutoff, training_days).read("predictions")
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,89 +1,148 @@
-"""Forward selection of predictors, always validated on periods later than those trained on.
+"""Choosing predictors and fitting models to them, always from periods before the one predicted.
 
 A ridge fit and its squared error depend on the rows only through the sums of their pairwise
-products. One pass over the data collects those sums per period; trying a subset then takes a
-small matrix per period instead of another pass.
+products. One pass over the data collects those sums per period. Trying a subset, or fitting the
+model of one more period, then takes a few small matrices instead of another pass.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.models.logistic import LogisticModel
 from tallyline.schemas import BOOLEAN, DOUBLE, INT, STRING, record
 
 SELECTION = record(step=INT, feature=STRING, brier_score=DOUBLE, gain=DOUBLE, selected=BOOLEAN)
-
-_RIDGE_PENALTY = 0.01
-
-
-def select_forward(
-    examples: DataFrame, candidates: Sequence[str], label: str, period: str
-) -> DataFrame:
-    """Add the candidates one by one, always the one that lowers the held-out error most.
-
-    Each ``step`` has its ``feature``, the ``brier_score`` reached and the ``gain`` over the step
-    before; the steps up to the best score are ``selected``. No column may hold nulls. With fewer
-    than two periods nothing can be validated, and the result is empty.
-    """
-    periods = _product_sums(examples, [*candidates, label], period)
-    if len(periods) < 2:
-        return examples.sparkSession.createDataFrame([], SELECTION)
-
-    names = dict(enumerate(candidates, start=1))
-    chosen, errors = [], [_held_out_error(periods, [])]
-    for _ in names:
-        trials = {n: _held_out_error(periods, [*chosen, n]) for n in names if n not in chosen}
-        chosen.append(min(trials, key=trials.get))
-        errors.append(min(trials.values()))
-
-    best_step = errors.index(min(errors))
-    steps = [
-        (step, names[place], errors[step], errors[step - 1] - errors[step], step <= best_step)
-        for step, place in enumerate(chosen, start=1)
-    ]
-    return examples.sparkSession.createDataFrame(steps, SELECTION)
-
-
-def _product_sums(examples: DataFrame, columns: Sequence[str], period: str) -> list[np.ndarray]:
-    """For each period in order, the matrix of summed products of a constant 1 and the columns."""
-    size = len(columns) + 1
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.arange(size * size)
-        for batch in batches:
-            periods, *values = (column.to_numpy() for column in batch.columns)
-            matrix = np.column_stack([np.ones(len(batch)), *values])
-            for value in np.unique(periods):
-                rows = matrix[periods == value]
-                arrays = [np.full(cells.size, value), cells, (rows.T @ rows).ravel()]
+MAX_PREDICTORS = 6
+
+# The ridge penalty counts like this many rows that show no effect.
+_PRIOR_ROWS = 30
+# About what a useless predictor can take off the summed squared error by luck.
+_LUCKY_GAIN = 0.5
+
+
+class Step(NamedTuple):
+    """One more ``feature``, the held-out error then, and whether it belongs to the best subset."""
+
+    step: int
+    feature: str
+    brier_score: float
+    gain: float
+    selected: bool
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """Per period, the summed products of a constant 1, the ``candidates`` and a label, in order."""
+
+    candidates: Sequence[str]
+    sums: Mapping[int, np.ndarray]
+
+    @classmethod
+    def gather(
+        cls, examples: DataFrame, candidates: Sequence[str], label: str, period: str
+    ) -> "Evidence":
+        """Read the examples once. None of the named columns may hold nulls."""
+        size = len(candidates) + 2
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = {}
+            for batch in batches:
+                periods, *values = (column.to_numpy() for column in batch.columns)
+                matrix = np.column_stack([np.ones(len(batch)), *values])
+                for value in np.unique(periods):
+                    rows = matrix[periods == value]
+                    totals[value] = totals.get(value, 0) + (rows.T @ rows).ravel()
+            for value, total in totals.items():
+                arrays = [np.full(len(total), value), np.arange(len(total)), total]
                 yield pa.record_batch(arrays, ["period", "cell", "product"])
 
-    numbers = [F.col(name).cast("double") for name in columns]
-    sums = (
-        examples.select(F.col(period).cast("long"), *numbers)
-        .mapInArrow(multiply, "period long, cell long, product double")
-        .groupBy("period", "cell")
-        .sum("product")
-    )
-    return list(np.array([total for *_, total in sorted(sums.collect())]).reshape(-1, size, size))
-
-
-def _held_out_error(periods: list[np.ndarray], chosen: list[int]) -> float:
-    """The mean squared error of predicting each period from all earlier ones.
-
-    In the matrices, place 0 is the constant and the last place is the label.
-    """
-    used = [0, *chosen]
-    error, past = 0.0, periods[0]
-    for current in periods[1:]:
-        spread = np.diag(past)[used] - past[0, used] ** 2 / past[0, 0]
-        normal = past[np.ix_(used, used)] + np.diag(_RIDGE_PENALTY * spread)
-        residual = np.zeros(len(current))
-        residual[used] = np.linalg.lstsq(normal, past[used, -1])[0]
-        residual[-1] = -1
-        error += residual @ current @ residual
-        past = past + current
-    return float(error / sum(current[0, 0] for current in periods[1:]))
+        numbers = [F.col(name).cast("double") for name in (*candidates, label)]
+        cells = (
+            examples.select(F.col(period).cast("long"), *numbers)
+            .mapInArrow(multiply, "period long, cell long, product double")
+            .groupBy("period", "cell")
+            .sum("product")
+        )
+        sums = {}
+        for value, cell, total in sorted(cells.collect()):
+            sums.setdefault(value, np.zeros((size, size))).flat[cell] = total
+        return cls(candidates, sums)
+
+    def before(self, period: int) -> "Evidence":
+        """Only the periods before the given one."""
+        return replace(self, sums={value: s for value, s in self.sums.items() if value < period})
+
+    def select_forward(
+        self, among: Sequence[str] | None = None, steps: int | None = None
+    ) -> list[Step]:
+        """Add candidates one by one, always the one that lowers the held-out error most.
+
+        At least one is selected, and further ones as far as they gain more than luck would. With
+        fewer than two periods nothing can be validated, and there are no steps.
+        """
+        if len(self.sums) < 2:
+            return []
+        among = among or self.candidates
+        chosen, errors = [], [self._held_out_error([])]
+        for _ in among[:steps]:
+            trials = {n: self._held_out_error([*chosen, n]) for n in among if n not in chosen}
+            chosen.append(min(trials, key=trials.get))
+            errors.append(min(trials.values()))
+        best = min(range(1, len(errors)), key=lambda step: errors[step] + step * _LUCKY_GAIN)
+        scores = (errors / sum(list(self.sums.values())[1:])[0, 0]).tolist()
+        return [
+            Step(step, name, scores[step], scores[step - 1] - scores[step], step <= best)
+            for step, name in enumerate(chosen, start=1)
+        ]
+
+    def best_model(self, among: Sequence[str] | None = None) -> LogisticModel:
+        """A model of exactly the selected candidates, or of all if there is but one period."""
+        steps = self.select_forward(among, MAX_PREDICTORS)
+        selected = [step.feature for step in steps if step.selected]
+        return self.model(selected or among or self.candidates)
+
+    def model(self, predictors: Sequence[str]) -> LogisticModel:
+        """Log-odds by linear discriminant analysis: the ridge fit over its residual variance."""
+        total = sum(self.sums.values(), np.zeros((len(self.candidates) + 2,) * 2))
+        rows, yes = total[0, 0], total[0, -1]
+        prior = float(np.log((yes + 1) / (rows - yes + 1)))
+        if yes in (0, rows):
+            return LogisticModel(prior, dict.fromkeys(predictors, 0.0))
+        places = self._places(predictors)
+        residual = _residual_weights(total, places)
+        variance = (residual @ total @ residual + _PRIOR_ROWS / 4) / (rows + _PRIOR_ROWS)
+        weights = residual[places] / variance
+        midpoint = (total[-1, places] / yes + (total[0] - total[-1])[places] / (rows - yes)) / 2
+        intercept = prior - float(weights @ midpoint)
+        return LogisticModel(intercept, dict(zip(predictors, weights.tolist())))
+
+    def _held_out_error(self, predictors: Sequence[str]) -> float:
+        """The summed squared error of predicting each period from all earlier ones."""
+        error, (past, *later), places = 0.0, self.sums.values(), self._places(predictors)
+        for current in later:
+            residual = _residual_weights(past, places)
+            error += residual @ current @ residual
+            past = past + current
+        return error
+
+    def _places(self, predictors: Sequence[str]) -> list[int]:
+        return [1 + self.candidates.index(name) for name in predictors]
+
+
+def _residual_weights(sums: np.ndarray, places: list[int]) -> np.ndarray:
+    """The weights of all columns, the label's too, whose sum is the error of a ridge fit."""
+    used = [0, *places]
+    normal = sums[used][:, used]
+    variances = normal.diagonal() / sums[0, 0] - (normal[0] / sums[0, 0]) ** 2
+    penalties = np.where(variances > 1e-12, _PRIOR_ROWS * variances, 1)
+    penalties[0] = 0
+    residual = np.zeros(len(sums))
+    residual[used] = np.linalg.solve(normal + np.diag(penalties), sums[used, -1])
+    residual[-1] = -1
+    return residual

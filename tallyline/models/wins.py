@@ -2,39 +2,38 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.functions.calendar import day_literal
 from tallyline.models import form, ratings
 from tallyline.models.logistic import LogisticModel, quality
 from tallyline.models.results import decided, known_on
-from tallyline.models.selection import select_forward
+from tallyline.models.selection import SELECTION, Evidence
 from tallyline.plans.lineage import checkpointed
-from tallyline.plans.parallelism import concurrently
 from tallyline.schemas import TEAM_STATISTICS
 from tallyline.sources.inputs import checked
 from tallyline.sources.publications import Publication
 
-_AVERAGED = ("margin", *TEAM_STATISTICS)
+_MEASURED = ("margin", *TEAM_STATISTICS)
 
-CANDIDATES = ("rating", "win_share", *(f"avg_{name}" for name in _AVERAGED))
-PREDICTORS = ("rating", "win_share", "avg_margin", "avg_pts")
+LAST_GAME = tuple(f"last_{name}" for name in _MEASURED)
+CANDIDATES = ("rating", "win_share", *(f"avg_{name}" for name in _MEASURED), *LAST_GAME)
 TRAINING_SEASONS = 2
 
 
-def matchups(results: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
-    """One row per game with the home side's lead in each of the ``CANDIDATES`` named.
+def matchups(results: DataFrame) -> DataFrame:
+    """One row per game with the home side's lead in each of the ``CANDIDATES``.
 
     All come from earlier dates. A lead in form is weighted by the length of the shorter history,
     so that one lucky opening game says little; a lead that is unknown is 0.
     """
-    sides = form.rolling_predictors(results, statistics=_AVERAGED)
+    sides = form.rolling_predictors(results, statistics=_MEASURED, of_last_game=_MEASURED)
     sides = sides.join(ratings.morning_ratings(results), ["league", "team_id", "game_date"], "left")
     evidence = F.min("prior_games") / form.FORM_GAMES
     leads = []
-    for name in predictors:
+    for name in CANDIDATES:
         home, away = (
             F.max(F.when(F.col("side") == side, F.col(name))) for side in ("home", "away")
         )
@@ -46,50 +45,76 @@ def matchups(results: DataFrame, predictors: Sequence[str] = PREDICTORS) -> Data
 
 def select_predictors(games: DataFrame) -> DataFrame:
     """The ``CANDIDATES`` in the order in which they best predict the results of later seasons."""
-    return select_forward(matchups(decided(games), CANDIDATES), CANDIDATES, "home_won", "season")
+    steps = _evidence(matchups(decided(games))).select_forward()
+    return games.sparkSession.createDataFrame(steps, SELECTION)
 
 
 def predict(examples: DataFrame, models: Mapping[int, LogisticModel]) -> DataFrame:
     """Score the ``matchups`` of each season that has a model."""
-    probability = F.lit(None).cast("double")
-    for season, model in models.items():
-        probability = F.when(F.col("season") == season, model.probability()).otherwise(probability)
     return examples.where(F.col("season").isin(*models)).select(
-        "game_id", "season", "home_won", probability.alias("home_win_probability")
+        "game_id", "season", "home_won", _chance(models).alias("home_win_probability")
     )
 
 
-def backtest(games: DataFrame, target: str, predictors: Sequence[str] = PREDICTORS) -> Publication:
-    """Predict every season but the first two with a model trained on the seasons before it.
+def backtest_seasons(results: DataFrame, model_folder: str) -> dict[str, DataFrame]:
+    """Predict every season but the first two, selecting and training on the seasons before it.
 
-    The target gets each model under ``models/<season>``, the ``predictions``, and their
-    ``quality`` per season beside the accuracy of always picking the home team.
+    Each season's model is saved with its chosen predictors. Beside the ``predictions`` comes
+    their ``quality`` per season, with the accuracy that the previous game alone reaches and that
+    of always picking the home team.
     """
-    spark = games.sparkSession
-    examples = checkpointed(matchups(decided(checked(games, "game_results")), predictors))
-    seasons = sorted(season for (season,) in examples.select("season").distinct().collect())
-    tested = seasons[TRAINING_SEASONS:]
-
-    def train(season: int) -> LogisticModel:
-        model = LogisticModel.fit(examples.where(F.col("season") < season), predictors, "home_won")
-        model.save(spark, f"{target}/models/{season}")
-        return model
-
-    models = concurrently(spark, [partial(train, season) for season in tested])
-    predictions = predict(examples, dict(zip(tested, models)))
+    examples = checkpointed(matchups(results))
+    evidence = _evidence(examples)
+    tested = list(evidence.sums)[TRAINING_SEASONS:]
+    models, plain_models = (
+        {season: evidence.before(season).best_model(among) for season in tested}
+        for among in (CANDIDATES, LAST_GAME)
+    )
+    for season, model in models.items():
+        model.save(results.sparkSession, f"{model_folder}/{season}")
+
+    predictions = predict(examples, models)
     report = quality(predictions, "home_won", "home_win_probability", by=["season"])
     report = report.withColumnRenamed("positive_share", "home_pick_accuracy")
-    return Publication(spark, target).write({"predictions": predictions, "quality": report})
+    is_right = (F.col("home_win_probability") >= 0.5) == F.col("home_won")
+    plain = predict(examples, plain_models).groupBy("season")
+    plain = plain.agg(F.avg(is_right.cast("int")).alias("accuracy_without_rolling"))
+    return {"predictions": predictions, "quality": report.join(plain, "season")}
 
 
-def forecast(games: DataFrame, day: date, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+def backtest(games: DataFrame, target: str) -> Publication:
+    """Publish ``backtest_seasons`` of a table of games, with the models under ``models``."""
+    tested = backtest_seasons(decided(checked(games, "game_results")), f"{target}/models")
+    return Publication(games.sparkSession, target).write(tested)
+
+
+def forecast(games: DataFrame, day: date) -> DataFrame:
     """The home side's chance in every game from ``day`` on, from the results before that day."""
     games = checked(games, "game_results")
-    examples = checkpointed(matchups(known_on(games, day), predictors))
+    examples = checkpointed(matchups(known_on(games, day)))
     is_fixture = F.isnull("home_won")
-    model = LogisticModel.fit(examples.where(~is_fixture), predictors, "home_won")
+    model = _evidence(examples.where(~is_fixture)).best_model()
     chances = examples.where(is_fixture).select(
         "game_id", model.probability().alias("home_win_probability")
     )
     fixtures = games.select("game_id", "league", "game_date", "home_team_id", "away_team_id")
     return fixtures.join(chances, "game_id")
+
+
+def forecast_upcoming(games: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """The ``forecast`` of scheduled games, from all results before the first of them."""
+    games, upcoming = checked(games, "game_results"), checked(upcoming, "upcoming_games")
+    day = upcoming.agg(F.min("game_date")).first()[0] or date.max
+    played = games.where(F.col("game_date") < day_literal(day))
+    return forecast(played.unionByName(upcoming, allowMissingColumns=True), day)
+
+
+def _evidence(examples: DataFrame) -> Evidence:
+    return Evidence.gather(examples, CANDIDATES, "home_won", "season")
+
+
+def _chance(models: Mapping[int, LogisticModel]) -> Column:
+    chance = F.when(F.lit(False), 0.5)
+    for season, model in models.items():
+        chance = chance.when(F.col("season") == season, model.probability())
+    return chance

@@ -47,21 +47,16 @@ FEED_EXPORT = record(file_name=STRING, line_no=LONG, line=STRING)
 LEAGUES = record(league=STRING)
 CRAWL_PAGES = record(fetch_id=LONG, url=STRING, status=INT, html=STRING, fetched_at=TIME)
 PAGE_STORE = record(collection=STRING, page_key=STRING, url=STRING, html=STRING)
+BOX_SCORE_ARCHIVE = record(page_id=LONG, page_key=STRING, html=STRING)
 
 # One side's totals in a game: points; field goals, three-pointers and free throws made and
 # tried; offensive and defensive rebounds; assists, steals, blocks, turnovers and fouls.
 TEAM_STATISTICS = tuple("pts fg fga fg3 fg3a ft fta orb drb ast stl blk tov pf".split())
 TEAM_TOTALS = record(**dict.fromkeys(TEAM_STATISTICS, INT))
-GAME_RESULTS = record(
-    game_id=LONG,
-    league=STRING,
-    season=INT,
-    game_date=DATE,
-    home_team_id=LONG,
-    away_team_id=LONG,
-    home=TEAM_TOTALS,
-    away=TEAM_TOTALS,
+UPCOMING_GAMES = record(
+    game_id=LONG, league=STRING, season=INT, game_date=DATE, home_team_id=LONG, away_team_id=LONG
 )
+GAME_RESULTS = extended(UPCOMING_GAMES, home=TEAM_TOTALS, away=TEAM_TOTALS)
 
 # Types accepted in place of a declared one. A zoned timestamp is read on the session's clock.
 _STAND_INS = {

@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files within a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         return self.read_bytes(name).decode()
@@ -56,7 +60,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a new small file that appears whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        draft = f"_{name}.{uuid.uuid4().hex}.draft"
         self.write_text(draft, text)
         self.rename(draft, name)
 

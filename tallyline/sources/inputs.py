@@ -1,9 +1,11 @@
 """The input tables, read from Parquet and checked against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyline import schemas
 from tallyline.sources.files import Folder
+from tallyline.sources.page_versions import current_pages
 
 INPUTS = {
     "feed_actions": schemas.FEED_ACTIONS,
@@ -13,15 +15,29 @@ INPUTS = {
     "crawl_pages": schemas.CRAWL_PAGES,
     "page_store": schemas.PAGE_STORE,
     "game_results": schemas.GAME_RESULTS,
+    "upcoming_games": schemas.UPCOMING_GAMES,
+    "box_score_archive": schemas.BOX_SCORE_ARCHIVE,
 }
+LOAD_TIME = "loaded_at"
 
 
 def checked(rows: DataFrame, name: str) -> DataFrame:
     """Hold rows to the schema of the named input.
 
-    The event store's ``event_date`` is kept, so that filters on days can skip whole folders.
+    Events may lack ``loaded_at``, which only the jobs on late rows need. The event store's
+    ``event_date`` is kept, so that filters on days can skip whole folders.
     """
-    return schemas.conform(rows, INPUTS[name], name, keep=("event_date",))
+    if name == "page_store" and "page_state" in rows.columns:
+        rows = current_pages(rows)
+    excused = {LOAD_TIME} - set(rows.columns)
+    needed = [field for field in INPUTS[name] if field.name not in excused]
+    return schemas.conform(rows, StructType(needed), name, keep=("event_date",))
+
+
+def require_load_time(*tables: DataFrame) -> None:
+    """Refuse event tables that do not say when their rows were loaded."""
+    for events in tables:
+        schemas.conform(events, schemas.record(**{LOAD_TIME: schemas.TIME}), "events")
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:

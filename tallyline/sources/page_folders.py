@@ -6,8 +6,10 @@ write the files themselves through Arrow, on any file system that all executors
 functions are self-contained, so executors do not need this package.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import batched
+from zlib import crc32
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 _FULL_NAME_PART = ".{240}(?=...)"
 _CONTINUED = "~/"
 _FILES_AT_ONCE = 256
+_LISTERS_PER_FOLDER = 64
 
 
 def locate(root: str) -> tuple[fs.FileSystem, str]:
@@ -77,21 +80,42 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
-    """A file system lists a folder in one go, so each folder's names come from one task."""
-    system, base = locate(root)
+    """Every file, with each collection listed by many tasks where the file system is mounted.
 
-    def list_folders(batches: Batches) -> Batches:
-        for folder in (path for batch in batches for path in batch["folder"].to_pylist()):
-            entries = system.get_file_info(fs.FileSelector(folder, recursive=True))
-            for files in batched((entry for entry in entries if entry.is_file), _FILES_AT_ONCE):
-                listed = [{"path": file.path, "size_bytes": file.size} for file in files]
-                yield pa.RecordBatch.from_pylist(listed)
+    Each of them streams through the folder's names and looks up only its own share, as the
+    lookups are what costs. Arrow lists other file systems a whole folder at a time, in one task.
+    """
+    system, base = locate(root)
+    is_mounted = isinstance(system, fs.LocalFileSystem)
+    tasks = spark.sparkContext.defaultParallelism
+    shares = min(tasks, _LISTERS_PER_FOLDER) if is_mounted else 1
+
+    def scan(folder: str, share: int | None) -> Iterator[tuple[str, int]]:
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if share not in (None, crc32(os.fsencode(entry.name)) % shares):
+                    continue
+                if entry.is_dir():
+                    yield from scan(entry.path, None)
+                elif entry.is_file():
+                    yield entry.path, entry.stat().st_size
+
+    def ask(folder: str) -> Iterator[tuple[str, int]]:
+        entries = system.get_file_info(fs.FileSelector(folder, recursive=True))
+        return ((entry.path, entry.size) for entry in entries if entry.is_file)
+
+    def list_shares(batches: Batches) -> Batches:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            folder = collections[number // shares]
+            found = scan(folder, number % shares) if is_mounted else ask(folder)
+            for files in batched(found, _FILES_AT_ONCE):
+                yield pa.record_batch(list(map(list, zip(*files))), ["path", "size_bytes"])
 
     top_level = system.get_file_info(fs.FileSelector(base))
-    collections = pa.array([entry.path for entry in top_level if not entry.is_file], pa.string())
-    folders = spark.createDataFrame(pa.table({"folder": collections}))
+    collections = [entry.path for entry in top_level if not entry.is_file]
+    numbers = spark.range(len(collections) * shares, numPartitions=tasks)
     parts = F.split(F.substr("path", F.lit(len(base) + 2)), "/", 2)
-    return folders.mapInArrow(list_folders, "path string, size_bytes long").select(
+    return numbers.mapInArrow(list_shares, "path string, size_bytes long").select(
         from_file_name(parts[0]).alias("collection"),
         from_file_name(F.replace(parts[1], F.lit(_CONTINUED))).alias("page_key"),
         "size_bytes",

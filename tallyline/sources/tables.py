@@ -1,22 +1,25 @@
 """Typed, partitioned Parquet tables that a job can write again after a stop.
 
-A table is a plain folder that any Parquet reader understands. All writing is Spark's dynamic
-partition overwrite, so only the partitions that a job touches are listed, read or replaced.
-A table has one writer at a time, and only the writer opens it as a ``Table``.
+A table is a plain folder of Parquet files. All writing is Spark's overwrite of single partitions,
+so only those that a job touches are listed, read or replaced. A table has one writer at a time,
+and only the writer opens it as a ``Table``.
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote
+from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.plans.lineage import staged
+from tallyline.plans.parallelism import concurrently
 from tallyline.schemas import DATE, INT, STRING, SchemaError, conform, extended
 from tallyline.sources.files import Folder
 
@@ -24,9 +27,14 @@ Partition = date | int | None
 Sizes = dict[Partition, int]
 
 DEFAULT_BUCKETS = 8
+# A partition of a log is compacted beyond a few batches if that pays, and beyond the most anyway.
+FEW_BATCHES = 8
+MOST_BATCHES = 24
 
 _DECLARATION = "_table.json"
 _PENDING = "pending.json"
+_RECEIPT = "applied-"
+_COMPACTED = "(compacted)"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_FOR_ONE_TASK = 50_000
 
@@ -66,7 +74,8 @@ class Table:
     """A table at ``path``, created if absent and otherwise checked against the given shape.
 
     ``subfolders`` names columns that divide each partition further. Writing then replaces only
-    the subfolders that get rows, which makes a named batch safe to write twice.
+    the subfolders that get rows, which makes a named batch safe to write twice. ``settings`` are
+    choices that give the rows their meaning, and are as fixed as the shape.
     """
 
     def __init__(
@@ -76,15 +85,17 @@ class Table:
         schema: StructType,
         partitioning: ByDay | ByHash,
         subfolders: Sequence[str] = (),
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partitioning = partitioning
+        self._stored_schema = extended(schema, **{partitioning.name: partitioning.kind})
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._changes = Folder(spark, f"{self.path}/_changes")
         self._layout = [partitioning.name, *subfolders]
-        self._create_or_check()
+        self._create_or_check(settings or {})
         self._finish_pending_change()
 
     def partitions(self) -> list[Partition]:
@@ -106,8 +117,7 @@ class Table:
         if not paths:
             nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nothing).limit(0)
-        stored = extended(self.schema, **{self.partitioning.name: self.partitioning.kind})
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
@@ -135,7 +145,9 @@ class Table:
             return
         with self._changes.staging() as name:
             rows = conform(transform(self.read(partitions)), self.schema, self.path)
-            rows.write.parquet(f"{self._changes.path}/{name}")
+            placed = rows.withColumn(self.partitioning.name, self.partitioning.value())
+            in_order = placed.sortWithinPartitions(self.partitioning.name)
+            in_order.write.parquet(f"{self._changes.path}/{name}")
             covering = [self._format(partition) for partition in partitions]
             pending = {"change": change, "staged": name, "covering": covering}
             self._changes.create_text(_PENDING, json.dumps(pending))
@@ -155,15 +167,29 @@ class Table:
         """Whether a change of this name is complete."""
         return self._changes.has(self._receipt(change))
 
-    def mark_applied(self, change: str) -> None:
-        """Record that a change made of repeatable writes is complete."""
-        self._changes.write_text(self._receipt(change), "")
+    def mark_applied(self, change: str, partitions: Iterable[Partition] = ()) -> None:
+        """Record that a change made of repeatable writes is complete, and what it touched."""
+        receipt = {"change": change, "covering": list(map(self._format, partitions))}
+        self._changes.create_text(self._receipt(change), json.dumps(receipt))
 
-    def _create_or_check(self) -> None:
+    def applied_changes(self) -> list[str]:
+        """The names of all complete changes."""
+        names = (name for name in self._changes.names() if name.startswith(_RECEIPT))
+        return [unquote(name.removeprefix(_RECEIPT)) for name in names]
+
+    def touched_by(self, change: str) -> list[Partition]:
+        """The partitions of a complete change; all of them if its receipt does not say."""
+        receipt = self._changes.read_text(self._receipt(change))
+        if not receipt:
+            return self.partitions()
+        return list(map(self._parse, json.loads(receipt)["covering"]))
+
+    def _create_or_check(self, settings: Mapping[str, str]) -> None:
         declaration = {
             "columns": self.schema.simpleString(),
             "partitioning": vars(self.partitioning),
             "folders": self._layout,
+            **settings,
         }
         if self._folder.has(_DECLARATION):
             stored = json.loads(self._folder.read_text(_DECLARATION))
@@ -180,11 +206,14 @@ class Table:
             return
         pending = json.loads(self._changes.read_text(_PENDING))
         path = f"{self._changes.path}/{pending['staged']}"
-        rows = self.spark.read.schema(self.schema).parquet(path)
-        self._overwrite(rows, self.sizes_of(rows), map(self._parse, pending["covering"]))
+        rows = self.spark.read.schema(self._stored_schema).parquet(path)
+        self._apply(rows, list(map(self._parse, pending["covering"])))
         self._changes.rename(_PENDING, self._receipt(pending["change"]))
         _log.info("%s: applied change %s", self.path, pending["change"])
 
+    def _apply(self, rows: DataFrame, covering: list[Partition]) -> None:
+        self._overwrite(rows.select(*self.schema.names), self.sizes_of(rows), covering)
+
     def _overwrite(self, rows: DataFrame, sizes: Sizes, covering: Iterable[Partition] = ()) -> None:
         """Small partitions become one file each; with any large one, Spark splits them by size."""
         if sizes:
@@ -214,11 +243,15 @@ class Table:
 
     @staticmethod
     def _receipt(change: str) -> str:
-        return f"applied-{quote(change, safe='')}"
+        return _RECEIPT + quote(change, safe="")
 
 
 class BatchLog(Table):
-    """A table that only grows, by named batches. Its rows carry their ``batch``."""
+    """A table that grows by named batches, so that a write costs only what its batch does.
+
+    Its rows carry their ``batch``. If batches hold updates, ``combine`` reduces any rows to one
+    per key: readers do that through ``current``, and ``compact`` stores the outcome.
+    """
 
     def __init__(
         self,
@@ -227,7 +260,9 @@ class BatchLog(Table):
         schema: StructType,
         partitioning: ByDay | ByHash,
         subfolders: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
+        self._combine = combine
         with_batch = extended(schema, batch=STRING)
         super().__init__(spark, path, with_batch, partitioning, [*subfolders, "batch"])
 
@@ -238,3 +273,51 @@ class BatchLog(Table):
         """
         typed = conform(rows.withColumn("batch", F.lit(batch)), self.schema, self.path)
         self._overwrite(typed, self.sizes_of(typed) if sizes is None else sizes)
+
+    def current(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """What all batches come to together."""
+        return self._combined(self.read(partitions))
+
+    def compact(self, partitions: Iterable[Partition], is_final: Callable[[str], bool]) -> None:
+        """Where one of the partitions has grown many batches, fold those into one.
+
+        Only final batches are folded; any other may still be replaced by another try at it.
+        """
+        due = {part: batches for part in partitions if (batches := self._surplus_batches(part))}
+        if not due:
+            return
+        unfinished = {name for batches in due.values() for name in batches if not is_final(name)}
+        stays = F.col("batch").isin(*unfinished - {_COMPACTED})
+
+        def fold(rows: DataFrame) -> DataFrame:
+            folded = self._combined(rows.where(~stays)).withColumn("batch", F.lit(_COMPACTED))
+            return folded.unionByName(rows.where(stays))
+
+        self.rewrite(f"compaction-{uuid.uuid4().hex}", due, fold)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        unnamed = rows.drop("batch")
+        return self._combine(unnamed).select(*unnamed.columns)
+
+    def _surplus_batches(self, partition: Partition) -> list[str]:
+        """A partition's batches if it is due. That pays once the largest is not most of it."""
+        folder = Folder(self.spark, f"{self.path}/{self._folder_name(partition)}")
+        names = [name for name in folder.names() if name.startswith("batch=")]
+        if len(names) <= FEW_BATCHES:
+            return []
+        sizes = list(map(folder.size_of, names))
+        is_due = len(names) > MOST_BATCHES or 2 * sum(sizes) >= 3 * max(sizes)
+        return [unquote(name.removeprefix("batch=")) for name in names if is_due]
+
+    def _apply(self, rows: DataFrame, covering: list[Partition]) -> None:
+        """Each partition is replaced as a whole, so that folded batches go."""
+        column, *subfolders = self._layout
+
+        def replace(partition: Partition) -> None:
+            value = F.lit(self._format(partition)).try_cast(self.partitioning.kind)
+            own = rows.where(F.col(column).eqNullSafe(value)).drop(column).hint("rebalance")
+            path = f"{self.path}/{self._folder_name(partition)}"
+            writer = own.write.partitionBy(*subfolders).option("partitionOverwriteMode", "static")
+            writer.parquet(path, "overwrite")
+
+        concurrently(self.spark, [partial(replace, partition) for partition in covering])

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyline.functions.calendar import duration
 from tallyline.sources.inputs import INPUTS
-from tallyline.sources.tables import BatchLog, ByDay, ByHash, Table
+from tallyline.sources.tables import BatchLog, ByDay, ByHash, Sizes, Table
 
 # By default Spark ignores a file whose timestamp is a week behind the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -28,6 +28,13 @@ def arrivals(
     return arriving_files(spark, files_per_batch).schema(INPUTS[name]).parquet(folder)
 
 
+def log_batch(log: BatchLog, batch: str, rows: DataFrame, sizes: Sizes | None = None) -> None:
+    """Add a stream's batch to a log, and compact there. Earlier batches never come again."""
+    sizes = log.sizes_of(rows) if sizes is None else sizes
+    log.add(batch, rows, sizes)
+    log.compact(sizes, is_final=lambda name: name != batch)
+
+
 class StreamJob(ABC):
     """Keeps ``table`` current from a stream.
 
@@ -61,8 +68,10 @@ class StreamJob(ABC):
         """The stored table as it is now."""
         return self.table.read().drop("batch")
 
-    def _memory(self, name: str, schema: StructType, partitioning: ByDay | ByHash) -> BatchLog:
-        return BatchLog(self.table.spark, self._own_path(name), schema, partitioning)
+    def _memory(
+        self, name: str, schema: StructType, partitioning: ByDay | ByHash, **options
+    ) -> BatchLog:
+        return BatchLog(self.table.spark, self._own_path(name), schema, partitioning, **options)
 
     def _own_path(self, name: str) -> str:
         return f"{self.table.path}/_stream/{name}"

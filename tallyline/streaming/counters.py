@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyline.functions import measures
 from tallyline.functions.calendar import duration, slot_start
 from tallyline.schemas import DOUBLE, LONG, STRING, TIME, record
-from tallyline.sources.tables import DEFAULT_BUCKETS, ByDay, ByHash, Table
-from tallyline.streaming.arrivals import StreamJob
+from tallyline.sources.tables import DEFAULT_BUCKETS, BatchLog, ByDay, ByHash, Table
+from tallyline.streaming.arrivals import StreamJob, log_batch
 
 POST_COUNTERS = record(
     post_id=LONG, views=LONG, likes=LONG, ctr=DOUBLE, first_time=TIME, last_time=TIME
@@ -21,10 +21,14 @@ ACTIVITY_WINDOWS = record(
 
 
 class PostCounters(StreamJob):
-    """Views, likes, click-through rate and first and last activity per post; null is a post."""
+    """Views, likes, click-through rate and first and last activity per post; null is a post.
+
+    A batch only appends its own sums; ``result`` adds them up.
+    """
 
     def __init__(self, spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        super().__init__(Table(spark, target, POST_COUNTERS, ByHash("post_id", buckets)))
+        by_post = ByHash("post_id", buckets)
+        super().__init__(BatchLog(spark, target, POST_COUNTERS, by_post, combine=self._add))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("post_id", "action", "time")
@@ -36,7 +40,10 @@ class PostCounters(StreamJob):
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
         )
-        self.table.merge(batch, posts.select("*", measures.ctr()), self._add)
+        log_batch(self.table, batch, posts.select("*", measures.ctr()), self.table.sizes_of(rows))
+
+    def result(self) -> DataFrame:
+        return self.table.current()
 
     @staticmethod
     def _add(counters: DataFrame) -> DataFrame:

@@ -3,19 +3,23 @@
 Each job logs a batch as per-user sums, then recomputes the periods it touches from that log.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.analytics import flow, user_days
-from tallyline.analytics.slices import SLICES, sum_slices
+from tallyline.analytics.slices import null_label_for, sum_slices
+from tallyline.analytics.user_days import Received
 from tallyline.functions import measures
-from tallyline.functions.calendar import day_literal, week_start
+from tallyline.functions.calendar import day_literal, monday_of, week_start
+from tallyline.functions.profiles import largest
+from tallyline.jobs.slice_table import SliceTable
 from tallyline.operators.filters import not_null
 from tallyline.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from tallyline.sources.tables import ByDay, Table
-from tallyline.streaming.arrivals import StreamJob
+from tallyline.streaming.arrivals import StreamJob, log_batch
 
 KPIS = record(date=DATE, dau=LONG, likes=LONG, views=LONG, ctr=DOUBLE)
 FLOW = record(this_week=DATE, status=STRING, amount=LONG)
@@ -40,7 +44,7 @@ class DailyKpis(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(Table(spark, target, KPIS, ByDay("date")))
-        self._user_days = self._memory("user_days", _USER_DAYS, ByDay("date"))
+        self._user_days = self._memory("user_days", _USER_DAYS, ByDay("date"), combine=self._add)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return not_null(stream, "time").select(F.to_date("time").alias("date"), "user_id", "action")
@@ -48,7 +52,7 @@ class DailyKpis(StreamJob):
     def absorb(self, rows: DataFrame, batch: str) -> None:
         touched = self._user_days.sizes_of(rows)
         users = rows.groupBy("date", "user_id").agg(measures.likes(), measures.views())
-        self._user_days.add(batch, users, touched)
+        log_batch(self._user_days, batch, users, touched)
 
         days = self._user_days.read(touched).groupBy("date")
         days = days.agg(
@@ -56,6 +60,10 @@ class DailyKpis(StreamJob):
         )
         self.table.replace(days.select("*", measures.ctr()))
 
+    @staticmethod
+    def _add(users: DataFrame) -> DataFrame:
+        return users.groupBy("date", "user_id").agg(*measures.totals("likes", "views"))
+
 
 def both_services(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Feed and message events as one stream, so that the slice table has a single writer."""
@@ -67,9 +75,12 @@ def both_services(feed: DataFrame, messages: DataFrame) -> DataFrame:
 class DailySlices(StreamJob):
     """The slice table, from a stream made by ``both_services``."""
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        super().__init__(Table(spark, target, SLICES, ByDay()))
-        self._tallies = self._memory("tallies", _TALLIES, ByDay())
+    def __init__(
+        self, spark: SparkSession, target: str, received: Received = Received.LEGACY
+    ) -> None:
+        super().__init__(SliceTable(spark, target, received))
+        self._received = received
+        self._tallies = self._memory("tallies", _TALLIES, ByDay(), combine=self._add)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = not_null(stream, "time").drop("post_id", "source", "loaded_at")
@@ -79,21 +90,38 @@ class DailySlices(StreamJob):
         touched = self._tallies.sizes_of(rows)
         feed = user_days.feed_tallies(rows.where(F.col("in_feed")))
         messages = user_days.message_tallies(rows.where(~F.col("in_feed")))
-        self._tallies.add(batch, feed.unionByName(messages, allowMissingColumns=True), touched)
+        both = feed.unionByName(messages, allowMissingColumns=True)
+        log_batch(self._tallies, batch, both, touched)
 
         tallies = self._tallies.read(touched)
         feed_days = user_days.finish_feed(not_null(tallies, "views"))
         pairs = user_days.add_message_tallies(not_null(tallies, "messages"))
-        self.table.replace(sum_slices(feed_days, user_days.finish_messages(pairs)))
+        message_days = user_days.finish_messages(pairs, self._received)
+        null_label = null_label_for(self._received)
+        self.table.replace(sum_slices(feed_days, message_days, null_label=null_label))
+
+    @staticmethod
+    def _add(tallies: DataFrame) -> DataFrame:
+        """The other service's measures stay null, which tells the two kinds of tallies apart."""
+        alike = tallies.groupBy("event_date", "user_id", "receiver_id", "os", F.isnull("messages"))
+        sums = (F.sum(name).alias(name) for name in ("views", "likes", "messages"))
+        return alike.agg(*sums, *largest("gender", "age"))
 
 
 class WeeklyFlow(StreamJob):
-    """New, old and gone users per week, from a stream of feed events."""
+    """New, old and gone users per week, from a stream of feed events.
 
-    def __init__(self, spark: SparkSession, target: str, run_date: date) -> None:
+    ``today`` is asked for the run date at every batch, so the job can run on from week to week.
+    """
+
+    def __init__(
+        self, spark: SparkSession, target: str, today: Callable[[], date] = date.today
+    ) -> None:
         super().__init__(Table(spark, target, FLOW, ByDay("this_week")))
-        self._user_weeks = self._memory("user_weeks", _USER_WEEKS, ByDay("week"))
-        self._run_date = run_date
+        self._user_weeks = self._memory(
+            "user_weeks", _USER_WEEKS, ByDay("week"), combine=lambda weeks: weeks.distinct()
+        )
+        self._today = today
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         known = not_null(stream, "user_id", "time")
@@ -104,13 +132,13 @@ class WeeklyFlow(StreamJob):
 
         A week left out earlier because it had not begun is made good as well.
         """
-        touched = self._user_weeks.sizes_of(rows)
-        self._user_weeks.add(batch, rows.distinct(), touched)
+        touched, run_date = self._user_weeks.sizes_of(rows), self._today()
+        log_batch(self._user_weeks, batch, rows.distinct(), touched)
         expected = {week + flow.WEEK for week in self._user_weeks.partitions()}
         stale = {*touched, *(week + flow.WEEK for week in touched)}
-        stale |= expected - set(self.table.partitions())
+        stale |= expected - (set(self.table.partitions()) - {monday_of(run_date)})
 
-        weeks = self._user_weeks.read(stale | {week - flow.WEEK for week in stale})
-        statuses = flow.user_statuses(weeks.drop("batch").distinct(), self._run_date)
+        weeks = self._user_weeks.current(stale | {week - flow.WEEK for week in stale})
+        statuses = flow.user_statuses(weeks, run_date)
         statuses = statuses.where(F.col("this_week").isin(*map(day_literal, stale)))
         self.table.replace(flow.count_statuses(statuses, F.count("*")), covering=stale)

@@ -12,7 +12,7 @@ from tallyline.operators.joins import join_null_safe, possible_partners
 from tallyline.plans.lineage import staged
 from tallyline.schemas import FEED_EVENT, LONG, STRING, TIME, record
 from tallyline.sources.tables import BatchLog, ByDay, Sizes
-from tallyline.streaming.arrivals import StreamJob
+from tallyline.streaming.arrivals import StreamJob, log_batch
 
 LIKED_VIEWS = record(user_id=LONG, post_id=LONG, view_time=TIME, like_time=TIME, delay_seconds=LONG)
 
@@ -25,7 +25,7 @@ def _add_unseen(log: BatchLog, batch: str, rows: DataFrame) -> Sizes:
     days = log.sizes_of(rows)
     others = log.read(days).where(F.col("batch") != batch)
     seen = possible_partners(others, rows, rows.columns, sum(days.values()))
-    log.add(batch, join_null_safe(rows.distinct(), seen, rows.columns, "left_anti"), days)
+    log_batch(log, batch, join_null_safe(rows.distinct(), seen, rows.columns, "left_anti"), days)
     return days
 
 
@@ -66,7 +66,7 @@ class LikedViews(StreamJob):
         new = known.where(is_new)
         old = possible_partners(known.where(~is_new), new, _SUBJECT, sum(touched.values()))
         with staged(self._match(new, new.union(old)).union(self._match(old, new))) as matches:
-            self.table.add(batch, matches)
+            log_batch(self.table, batch, matches)
 
     def _match(self, viewing: DataFrame, liking: DataFrame) -> DataFrame:
         """A like is compared only with views in its own time slot and in the one before."""

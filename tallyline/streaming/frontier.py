@@ -8,15 +8,17 @@ from tallyline.collector.fetches import usable
 from tallyline.collector.frontier import unstored
 from tallyline.collector.site import BOX_SCORES, Site
 from tallyline.plans.lineage import staged
-from tallyline.schemas import INT, LONG, STRING, TIME, record
-from tallyline.sources.tables import DEFAULT_BUCKETS, ByHash, Table
-from tallyline.streaming.arrivals import StreamJob
+from tallyline.schemas import BOOLEAN, INT, LONG, STRING, TIME, record
+from tallyline.sources.tables import DEFAULT_BUCKETS, BatchLog, ByHash
+from tallyline.streaming.arrivals import StreamJob, log_batch
 
-# After the key come the columns that order its links, so that the first link is the smallest.
-QUEUE = record(page_key=STRING, found_at=TIME, fetch_id=LONG, link_no=INT, url=STRING)
+# The columns after the key order its entries: a fetch comes before any link, and links by age.
+QUEUE = record(
+    page_key=STRING, wanted=BOOLEAN, found_at=TIME, fetch_id=LONG, link_no=INT, url=STRING
+)
 
 
-def _first_links(queue: DataFrame) -> DataFrame:
+def _first_entries(queue: DataFrame) -> DataFrame:
     first = F.min(F.struct(*QUEUE.names[1:])).alias("first")
     return queue.groupBy("page_key").agg(first).select("page_key", "first.*")
 
@@ -24,8 +26,8 @@ def _first_links(queue: DataFrame) -> DataFrame:
 class BoxScoreQueue(StreamJob):
     """Arriving schedules add the keys they link to, and arriving box scores remove theirs.
 
-    Keys that ``store`` holds when the job starts are never queued. Fetched keys are remembered,
-    so a box score that arrives before its schedule is not queued either.
+    Keys that ``store`` holds when the job starts are never queued. A batch only appends
+    entries. That of a fetch outranks all links to its key, also those that arrive later.
     """
 
     def __init__(
@@ -37,8 +39,7 @@ class BoxScoreQueue(StreamJob):
         buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         by_key = ByHash("page_key", buckets)
-        super().__init__(Table(spark, target, QUEUE, by_key))
-        self._fetched = self._memory("fetched", record(page_key=STRING), by_key)
+        super().__init__(BatchLog(spark, target, QUEUE, by_key, combine=_first_entries))
         self._store, self._site = store, site
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,21 +47,13 @@ class BoxScoreQueue(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         is_box_score = F.col("url").contains(self._site.box_score_mark)
-        with staged(rows.where(is_box_score).select("page_key").distinct()) as arrived:
-            shrinking = self._fetched.sizes_of(arrived)
-            self._fetched.add(batch, arrived, shrinking)
-        with staged(self._linked_keys(rows.where(~is_box_score))) as linked:
-            touched = {*shrinking, *self.table.sizes_of(linked)}
-            fetched = self._fetched.read(touched).select("page_key")
-
-            def update(queue: DataFrame) -> DataFrame:
-                grown = _first_links(queue.unionByName(linked))
-                return grown.join(fetched, "page_key", "left_anti")
-
-            self.table.rewrite(batch, touched, update)
+        arrived = rows.where(is_box_score).select("page_key", F.lit(False).alias("wanted"))
+        linked = self._linked_keys(rows.where(~is_box_score))
+        with staged(linked.unionByName(arrived.distinct(), allowMissingColumns=True)) as entries:
+            log_batch(self.table, batch, entries)
 
     def result(self) -> DataFrame:
-        return self.table.read().select("page_key", "url", "found_at")
+        return self.table.current().where("wanted").select("page_key", "url", "found_at")
 
     def _linked_keys(self, pages: DataFrame) -> DataFrame:
         schedules = pages.where(self._site.is_wanted_schedule(F.col("page_key")))
@@ -69,4 +62,5 @@ class BoxScoreQueue(StreamJob):
         )
         found = found.where(self._site.is_box_score_link(F.col("href")))
         targets = links.resolved(found, self._site.prefix).where(F.col("page_key") != "")
-        return unstored(_first_links(targets), self._store, BOX_SCORES)
+        first_links = _first_entries(targets.withColumn("wanted", F.lit(True)))
+        return unstored(first_links, self._store, BOX_SCORES)

@@ -67,7 +67,7 @@ def _events(chance: random.Random, **choices: list) -> list[dict]:
 
 
 def _export_lines(feed: list[dict]) -> list[dict]:
-    names = ["plain.tsv", "_hidden.tsv", "a b+c%20:é.tsv"]
+    names = ["plain.tsv.gz", "_hidden.tsv", "a b+c%20:é.tsv"]
     lines = [
         "\t".join(r"\N" if row[name] is None else str(row[name]) for name in exports.HEADER.split())
         for row in feed[-200:]

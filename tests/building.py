@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -124,3 +125,8 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
     ):
         patch.setattr(owner, method, stop_or_go)
         yield
+
+
+def data_files(folder: str, within: str = "[!_]*") -> set[Path]:
+    """The Parquet files of a table, or of those of its subfolders that match a pattern."""
+    return set(Path(folder).glob(f"{within}/**/*.parquet"))

@@ -1,7 +1,9 @@
 """The commands, chained as an operator would chain them."""
 
+import gzip
 import json
 import shutil
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -36,7 +38,7 @@ def inputs(folder, *names):
 def test_a_missing_option_is_reported(capsys):
     with pytest.raises(SystemExit):
         run("load-slices", target="anywhere")
-    assert "--run-date" in capsys.readouterr().err
+    assert "required: --feed-actions, --message-actions\n" in capsys.readouterr().err
 
 
 def test_named_queries_are_listed_and_run(spark, awkward_dir, target, capsys):
@@ -70,6 +72,26 @@ def test_from_deliveries_to_the_report_and_the_database(spark, awkward_dir, tmp_
     stored = spark.read.parquet(str(slices)).select(*SLICES.names)
     assert_matches_sql(stored, awkward_dir, metrics.DAILY_SLICES)
 
+    run("merge-deliveries", event_store=store, target=tmp_path / "inbound", received="inbound")
+    stored = spark.read.parquet(str(tmp_path / "inbound")).select(*SLICES.names)
+    assert_matches_sql(stored, awkward_dir, metrics.DAILY_SLICES_INBOUND)
+
+
+def test_ingested_exports_feed_todays_report(spark, tmp_path, capsys):
+    day, landing = date.today() - timedelta(days=1), tmp_path / "landing"
+    landing.mkdir()
+    line = f"1\t2\tview\t{day} 10:00:00\t1\t20\tiOS\tads\n"
+    (landing / "a.tsv").write_text(line)
+    (landing / "x.tsv.gz").write_bytes(gzip.compress(f"2{line}".encode()))
+    run("ingest-exports", landing=landing, target=tmp_path / "exports", files_per_batch=1)
+    run("write-report", feed_actions=tmp_path / "exports" / "events", target=tmp_path / "reports")
+    assert f"{day}:\nDAU: 2\n" in capsys.readouterr().out
+
+
+def test_a_named_query_takes_a_run_date(spark, awkward_dir, target):
+    run("query", name="trailing_kpis", data=awkward_dir, run_date="2023-10-01", target=target)
+    assert_rows(spark.read.parquet(target).select("date"), [(date(2023, 9, 30),)])
+
 
 def test_events_are_extracted_from_a_database(spark, build, tmp_path, target):
     messages = build.messages(message(1, 2, "11-01 12:00"), message(None, 2, None))
@@ -111,10 +133,14 @@ OTHER_COMMANDS = {
     "sample-users": (EVENTS, {"share": 0.5, "seed": 3}),
     "segment-users": (EVENTS, {}),
     "train-gone-users": (FEED, {"week": "2023-12-25"}),
-    "train-likes": (FEED, {"cutoff": "2024-01-01"}),
+    "train-likes": (FEED, {"cutoff": "2024-01-01", "training_days": 3}),
     "backtest-wins": ({"game_results": "game_results"}, {}),
-    "stream-slices": ({**ARRIVING_FEED, "message_landing": "message_actions"}, {}),
-    "stream-kpis": (ARRIVING_FEED, {}),
+    "model-box-scores": ({"box_score_archive": "box_score_archive"}, {}),
+    "stream-slices": (
+        {**ARRIVING_FEED, "message_landing": "message_actions"},
+        {"received": "inbound"},
+    ),
+    "stream-kpis": (ARRIVING_FEED, {"files_per_batch": 1}),
     "stream-flow": (ARRIVING_FEED, {"run_date": RUN_DATE}),
     "stream-post-counters": (ARRIVING_FEED, {}),
     "stream-activity": (ARRIVING_FEED, {}),

@@ -9,9 +9,10 @@ from tallyline.collector.run import collect_pages
 from tallyline.collector.site import Site
 from tallyline.collector.store import PageStore
 from tallyline.schemas import GAME_RESULTS
+from tallyline.sources.inputs import read_input
 from tallyline.sources.tables import Table
 from tests import brute_force
-from tests.building import SITE_PREFIX, anchors, fetch, stopping_at
+from tests.building import SITE_PREFIX, anchors, data_files, fetch, stopping_at
 from tests.comparing import answer, assert_rows
 
 SITE = Site(SITE_PREFIX, seasons=range(1994, 1996), years=(1994,))
@@ -129,6 +130,7 @@ def test_a_stopped_repair_loses_no_page(spark, build, target):
     )
     store = PageStore(spark, target, buckets=2)
     store.import_pages(pages)
+    imported = data_files(target)
     with stopping_at(Table, "_overwrite"):
         store.repair(fetches)
     assert store.pages().count() == 4
@@ -142,6 +144,11 @@ def test_a_stopped_repair_loses_no_page(spark, build, target):
         "table.csv": "1,2",
     }
     assert_rows(contents(store).drop("collection"), expected.items())
+    as_input = read_input(spark, target, "page_store")
+    assert_rows(as_input.select("page_key", "html"), expected.items())
+    repaired = data_files(target)
+    store.repair(fetches)
+    assert imported < repaired == data_files(target)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
@@ -218,7 +225,25 @@ def test_every_verdict_of_the_reconciliation(box_scores):
     )
 
 
-def test_a_game_stored_twice_becomes_one_result(build):
+def test_a_table_inside_a_cell_loses_no_game_and_no_text(build):
+    def boxed(text):
+        return f"<table><tr><td>{text}</td></tr></table>"
+
+    link = anchors("/boxscores/g.html")
+    listed = row(away=boxed("Owls"), away_pts=3, home="Elks", home_pts=boxed(4), box=link)
+    listed += row(home="Next")
+    score = box("away", row(player=boxed("Ann"), pts=3)) + box("home", row(player="Bo", pts=4))
+    store = build.pages(
+        ("standings", "s.html", None, boxed(f"<table>{listed}</table>")),
+        ("scores", "g.html", None, score),
+    )
+    found = games.schedule_games(store).drop("page_key", "game_date")
+    assert_rows(found, [(1, "Owls", "Elks", 3, 4), (2, None, "Next", None, None)])
+    assert_rows(games.reconcile(store, SITE).select("verdict"), [("match",), ("unlinked",)])
+    assert_rows(games.player_lines(store).select("player", "pts"), [("Ann", 3), ("Bo", 4)])
+
+
+def test_every_stored_game_becomes_one_result_or_gets_a_reason(build):
     away = box("away", row(player="A", pts=7, ast=1), row(player="B", pts=2, ast="-"))
     page = f"<time datetime=1994-01-05>{away}{box('home', row(player='C', pts=4))}</html>"
     keys = ["g.html", "g.html?again", "cut.html"]
@@ -230,11 +255,14 @@ def test_a_game_stored_twice_becomes_one_result(build):
             anchors(*(f"/boxscores/{key}" for key in keys)),
         ),
         *(("scores", key, None, html) for key, html in zip(keys, (page, page, away))),
+        ("scores", "19940706CD0.html", None, page.replace("01-05", "07-06")),
         ("scores", "unlisted.html", None, page.replace("01-05", "01-06")),
     )
-    found = results.game_results(store, SITE)
+    found, unusable = results.game_results(store, SITE)
     assert found.schema.simpleString() == GAME_RESULTS.simpleString()
     shown = found.select(
         "league", "season", "game_date", "away.pts", "away.ast", "home.pts", "home.stl"
     )
-    assert_rows(shown, [("AB", 1994, date(1994, 1, 5), 9, 1, 4, None)])
+    named = [("AB", 1994, date(1994, 1, 5)), ("CD", 1995, date(1994, 7, 6))]
+    assert_rows(shown, [(*game, 9, 1, 4, None) for game in named])
+    assert_rows(unusable, [("cut.html", "cut_off"), ("unlisted.html", "no_league")])

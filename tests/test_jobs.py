@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tallyline.analytics.slices import daily_slices
-from tallyline.jobs import dashboard, kpi_report, slice_table
+from tallyline.analytics.user_days import Received
+from tallyline.jobs import daily_run, dashboard, kpi_report, slice_table
 from tallyline.jobs.deliveries import monthly_deliveries
 from tallyline.jobs.event_store import EventStore
 from tallyline.jobs.export_ingest import ExportIngest, arriving_lines
@@ -14,7 +15,7 @@ from tallyline.schemas import SchemaError
 from tallyline.sources import exports
 from tallyline.sources.inputs import load
 from tallyline.sources.tables import BatchLog, Table
-from tests.building import at, like, message, on, stopping_at, view
+from tests.building import at, data_files, like, message, on, stopping_at, view
 from tests.comparing import assert_rows
 
 
@@ -24,7 +25,7 @@ def files_of(target, day="*"):
 
 @pytest.fixture
 def table(spark, target):
-    return slice_table.open_slice_table(spark, target)
+    return slice_table.SliceTable(spark, target)
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +97,49 @@ def test_a_late_row_moves_a_user_between_slices(build, events, table, target):
     assert files_of(target) == merged
 
 
+def test_a_merge_opens_no_file_of_an_untouched_day(spark, build, events, table, tmp_path):
+    stores = [EventStore(spark, str(tmp_path), n) for n in ("feed_actions", "message_actions")]
+    for store, rows in zip(stores, events):
+        store.land("first", rows.drop("loaded_at"))
+    slice_table.merge_deliveries(*stores, table)
+    # These files are corrupted on purpose: opening one would fail the merge.
+    for untouched in data_files(tmp_path, "*_actions.parquet/event_date=2023-11-0[23]"):
+        untouched.write_bytes(b"not parquet")
+    late = build.feed(like(1, 1, "11-01"))
+    stores[0].land("second", late)
+    assert slice_table.merge_deliveries(*stores, table).count() == 3
+    assert_rows(table.read(), daily_slices(events[0].union(late), events[1]))
+    assert slice_table.merge_deliveries(*stores, table).isEmpty()
+
+
+def test_a_slice_table_keeps_one_meaning_of_received(spark, events, target):
+    inbound = slice_table.SliceTable(spark, target, Received.INBOUND)
+    unstamped = [rows.drop("loaded_at") for rows in events]
+    slice_table.backfill(*unstamped, inbound)
+    assert_rows(inbound.read(), daily_slices(*events, received=Received.INBOUND))
+    with pytest.raises(SchemaError, match="was created as"):
+        slice_table.SliceTable(spark, target)
+    with pytest.raises(SchemaError, match="loaded_at is missing"):
+        slice_table.merge_late_events(*unstamped, inbound, on("11-01"))
+
+
+def test_the_daily_run_counts_exports_once_after_a_stop(spark, events, tmp_path, target):
+    # The last line is corrupted on purpose for the test.
+    lines = [f"7\t2\tview\t2023-{day} 10:00:00\t1\t20\t\tads" for day in ("11-03", "10-01", "xx")]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.tsv").write_text("\n".join(lines))
+
+    def run():
+        unstamped = (rows.drop("loaded_at") for rows in events)
+        return daily_run.run_day(*unstamped, str(tmp_path / "landing"), target, on("11-09"))
+
+    with stopping_at(kpi_report, "write_report"):
+        run()
+    assert_rows(run(), [(on("11-02"), 0, 1, 0, 1, 0.0, 1, 1), (on("11-03"), 1, 2, 1, 1, 1.0, 0, 0)])
+    quarantine = spark.read.parquet(f"{target}/exports/quarantine")
+    assert_rows(quarantine.select("reason"), [("bad_time",)])
+
+
 def test_each_run_date_has_one_report(build, target):
     feed = build.feed(view(1, 1, "11-01"), like(1, 1, "11-02"))
     earlier = kpi_report.write_report(feed, target, on("11-02"))
@@ -166,5 +210,7 @@ def test_profiles_do_not_depend_on_the_order_of_deliveries(spark, build, target,
     }
     users = UserProfiles(spark, target)
     for name in order:
+        before = data_files(target)
         users.merge(name, deliveries[name])
+        assert before <= data_files(target)
     assert_rows(users.read(), [(1, at("11-01"), at("11-03"), 4, 0, 29, "Android", "ads")])

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyline.defaults import FORECAST_DAY, HOLDOUT_START, SCORED_WEEK
 from tallyline.functions.calendar import time_literal
-from tallyline.models import churn, form, likes, queries, ratings, segments, wins
+from tallyline.models import box_scores, churn, form, likes, queries, ratings, segments, wins
 from tallyline.models.logistic import LogisticModel
 from tallyline.models.results import decided
-from tallyline.models.selection import select_forward
+from tallyline.models.selection import Evidence
+from tallyline.schemas import BOX_SCORE_ARCHIVE
 from tallyline.sources.inputs import load, load_events
 from tests import brute_force
 from tests.building import game, like, message, on, view
@@ -48,6 +49,7 @@ def test_long_stretches_of_one_league_settle_in_few_passes(build, monkeypatch):
     rated = ratings.rate_games(decided(games), games_per_task=2000)
     assert_rows(rated.select(*RATING_COLUMNS), brute_force.elo(games.collect()))
     assert follow.call_count <= 4
+    assert rated.exceptAll(ratings.rate_games(decided(games))).isEmpty()
 
 
 def test_games_of_one_date_do_not_see_each_other(build):
@@ -81,9 +83,11 @@ def test_selection_finds_the_signal_and_reports_its_true_error(spark):
     columns = [column.tolist() for column in (noise, weak, strong, label, period)]
     examples = spark.createDataFrame(zip(*columns), ["noise", "weak", "strong", "label", "period"])
     candidates = ["noise", "flat", "weak", "strong"]
-    steps = select_forward(examples.withColumn("flat", F.lit(3.0)), candidates, "label", "period")
+    examples = examples.withColumn("flat", F.lit(3.0))
+    evidence = Evidence.gather(examples, candidates, "label", "period")
 
-    first, second, *rest = steps.orderBy("step").collect()
+    first, second, *rest = evidence.select_forward()
+    assert list(evidence.best_model().weights) == ["strong", "weak"]
     assert (first.feature, second.feature) == ("strong", "weak")
     assert first.selected and second.selected
     assert all(step.gain < 0.001 for step in rest)
@@ -92,6 +96,16 @@ def test_selection_finds_the_signal_and_reports_its_true_error(spark):
     assert first.brier_score == pytest.approx(error, rel=0.01)
 
 
+def test_a_model_from_product_sums_recovers_the_true_odds(spark):
+    chance = np.random.default_rng(1)
+    label = chance.random(20_000) < 0.7
+    rows = zip((chance.normal(size=20_000) + label).tolist(), label.tolist(), [0] * 20_000)
+    examples = spark.createDataFrame(rows, ["x", "label", "period"])
+    model = Evidence.gather(examples, ["x"], "label", "period").best_model()
+    assert model.weights["x"] == pytest.approx(1, abs=0.05)
+    assert model.intercept == pytest.approx(np.log(7 / 3) - 0.5, abs=0.05)
+
+
 def test_team_strength_is_the_best_predictor_of_a_win(spark, data_dir):
     steps = queries.win_feature_selection(spark, data_dir).orderBy("step").collect()
     assert sorted(step.feature for step in steps) == sorted(wins.CANDIDATES)
@@ -108,6 +122,8 @@ def test_the_win_model_beats_the_home_pick_and_ignores_the_future(spark, data_di
     assert all(row.accuracy > row.home_pick_accuracy for row in seasons)
 
     saved = {2023: LogisticModel.load(spark, f"{target}/models/2023")}
+    steps = wins.select_predictors(games.where("season < 2023")).where("selected").orderBy("step")
+    assert list(saved[2023].weights) == [step.feature for step in steps.collect()]
     assert_rows(
         wins.predict(wins.matchups(decided(games)), saved), predictions.where("season = 2023")
     )
@@ -142,6 +158,39 @@ def test_the_forecast_covers_all_fixtures_without_seeing_their_results(spark, da
     assert_rows(wins.forecast(unplayed, FORECAST_DAY), forecast)
 
 
+def test_every_upcoming_game_gets_a_chance(spark, data_dir):
+    forecast = queries.upcoming_forecast(spark, data_dir)
+    likely = forecast.where("home_win_probability BETWEEN 0.02 AND 0.98")
+    assert_rows(likely.select("game_id"), load(spark, data_dir, "upcoming_games").select("game_id"))
+
+
+def test_archived_pages_become_games_models_and_a_quarantine(spark, build, target):
+    def page(day, points, team="A &amp; B", end="</html>"):
+        tables = [
+            f'<table class="box full" data-side={side} data-team="{name}">'
+            f"<tr><td data-stat=pts> {own} <td data-stat=stl>2<tr><td data-stat=stl>1</table>"
+            for side, name, own in zip(("home", "away"), (team, "C"), points)
+        ]
+        return f"<time datetime={day}>{''.join(tables)}{end}"
+
+    # The pages are made up for the test, and the last four are broken on purpose.
+    bodies = [page("2000-01-01", (1, 2)), page("2001-06-30", (2, 1)), page("2001-07-01", (1, 2))]
+    bodies += [page("2001-07-01", (3, 2), "A &#38; B"), page("2001-07-02", (2, 1))]
+    bodies += [page("2001-07-02", (2, 2)), page("2001-07-03", (2, "-"))]
+    bodies += [page("2001-02-30", (1, 2)), page("2001-08-01", (1, 2), "")]
+    bodies += [page("x", (1, 2), end="")]
+    rows = [(n, "20000101AB0.html", body) for n, body in enumerate(bodies)] + [(99, "x", bodies[0])]
+    done = box_scores.model_pages(build.table(BOX_SCORE_ARCHIVE, rows), target)
+    predicted = done.read("predictions").drop("home_win_probability")
+    assert_rows(predicted, [("AB", date(2001, 7, 1), "A & B", "C", 2002, True)])
+    assert_rows(done.read("games").select("page_id", "home.stl"), [(n, 3) for n in (0, 1, 3, 5, 6)])
+    reasons = {7: "no_date", 8: "no_team", 9: "cut_off", 99: "no_league"}
+    assert_rows(done.read("quarantine").drop("page_key"), reasons.items())
+    accuracies = ["accuracy", "accuracy_without_rolling", "home_pick_accuracy"]
+    assert done.read("quality").select(*accuracies).dropna().count() == 1
+    assert LogisticModel.load(spark, f"{target}/models/2002").weights
+
+
 def test_the_gone_user_model_is_useful_and_ignores_the_future(spark, data_dir, target):
     feed = load(spark, data_dir, "feed_actions")
     tested = churn.train_and_test(feed, target, SCORED_WEEK)
@@ -170,6 +219,13 @@ def test_the_like_model_is_useful_and_ignores_later_likes(spark, data_dir, targe
     assert_rows(likes.LikeModel.load(spark, target).predict(recent), predictions)
 
 
+def test_a_quiet_fortnight_still_gives_a_fitted_like_model(spark, data_dir):
+    pairs = likes.viewed_pairs(load(spark, data_dir, "feed_actions"))
+    earlier = pairs.where(F.col("viewed_at") < time_literal(HOLDOUT_START - timedelta(days=20)))
+    weights = likes.LikeModel.fit(earlier, HOLDOUT_START, training_days=7).weights.weights
+    assert len(weights) == 2 and min(weights.values()) > 0
+
+
 def test_a_model_with_one_outcome_falls_back_to_the_base_rate(build):
     examples = build.table("x double, y boolean", [(1.0, True), (None, True)])
     model = LogisticModel.fit(examples, ["x"], "y")

@@ -4,20 +4,21 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyline.analytics import kpis
+from tallyline.analytics import kpis, sessions
 from tallyline.catalog import named_queries
 from tallyline.jobs.event_store import EventStore
 from tallyline.plans import lineage
 from tallyline.plans.parallelism import concurrently, kept_by, spread
 from tallyline.sources.files import Folder
 from tallyline.sources.inputs import load
-from tests.building import on, view
+from tests.building import at, on, view
 
 WITHOUT_SHUFFLE = ["enriched_events", "feed_preview", "feed_export_rejects", "usable_pages"]
 PARSING = ["extract_links", "extract_scoped_links", "schedule_games", "box_score_players"]
 ONE_PASS = ["user_flow", "rolling_active_users", "retention_matrix", "top_posts_by_day"]
-ONE_PASS += ["message_user_day_inbound", "kpi_hourly_alerts"]
+ONE_PASS += ["message_user_day_inbound", "kpi_hourly_alerts", "cohort_retention"]
 PER_KEY = ["feed_sessions", "like_attribution", "user_profile_history", "team_rolling_predictors"]
 
 
@@ -58,6 +59,19 @@ def test_without_hot_accounts_events_are_shuffled_once(plan, name):
     assert plan(name).count("Exchange") == 1
 
 
+def test_a_hot_account_adds_no_scan_to_the_plan_of_sessions(spark, awkward_dir):
+    result = sessions.feed_sessions(load(spark, awkward_dir, "feed_actions"), hot_rows=100)
+    assert plan_of(result).count("FileScan") == 1
+
+
+def test_a_century_of_silent_hours_is_spread_over_tasks(spark, build):
+    feed = build.feed(view(1, 1, "11-01"), view(1, 1, None) | {"time": at("11-01").replace(1900)})
+    by_task = kpis.hourly_events(feed).groupBy(F.spark_partition_id()).count()
+    shares = [count for _, count in by_task.collect()]
+    assert sum(shares) == 2 * (24 * (on("11-01") - on("11-01").replace(1900)).days + 1)
+    assert max(shares) < 2 * sum(shares) / spark.sparkContext.defaultParallelism
+
+
 def test_daily_users_read_two_columns(plan):
     assert "ReadSchema: struct<user_id:bigint,time:timestamp_ntz>" in plan("dau")
 

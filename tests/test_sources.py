@@ -1,8 +1,10 @@
 """Export lines, page folders and databases."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline import schemas
 from tallyline.schemas import LONG, STRING, TIME, SchemaError, record
@@ -80,6 +82,16 @@ def test_folders_written_by_other_tools_are_read(spark, tmp_path):
     )
 
 
+def test_one_collection_is_listed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "scores").mkdir()
+    for number in range(2000):
+        (tmp_path / "scores" / f"2020{number}.html").touch()
+    listed = page_folders.list_pages(spark, str(tmp_path))
+    shares = [count for _, count in listed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 2000
+    assert max(shares) < 4000 / min(spark.sparkContext.defaultParallelism, 8)
+
+
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as opened:
@@ -117,6 +129,12 @@ def test_times_keep_their_clock_values(spark, database):
     assert_rows(fetched, [(at("11-01 12:00:00.123456"), at("10-01 02:30"))])
 
 
+def test_a_database_can_have_its_own_way_to_spell_times(spark, database):
+    by_day = replace(database, time_as_text="CAST(DATE({}) AS CHAR(10))")
+    query = """SELECT * FROM (VALUES (TIMESTAMP('2023-11-01 12:00:00'))) t("at")"""
+    assert_rows(by_day.extract(spark, query, record(at=TIME)), [(at("11-01"),)])
+
+
 def test_an_answer_of_another_shape_is_refused(spark, database):
     with pytest.raises(SchemaError, match="id is string, not bigint; column note is missing"):
         database.extract(spark, """SELECT * FROM (VALUES ('1')) t("id")""", NOTES)

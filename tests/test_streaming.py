@@ -14,7 +14,18 @@ from tallyline.streaming.counters import ActivityWindows, PostCounters
 from tallyline.streaming.daily import DailyKpis, DailySlices, WeeklyFlow, both_services
 from tallyline.streaming.events import DistinctFeed, LikedViews
 from tallyline.streaming.frontier import BoxScoreQueue
-from tests.building import SITE_PREFIX, Stopped, anchors, at, fetch, like, message, on, view
+from tests.building import (
+    SITE_PREFIX,
+    Stopped,
+    anchors,
+    at,
+    data_files,
+    fetch,
+    like,
+    message,
+    on,
+    view,
+)
 from tests.comparing import assert_rows
 
 
@@ -87,16 +98,39 @@ def test_late_events_correct_their_day_and_leave_the_others(spark, build, tmp_pa
 def test_a_late_row_revises_its_week_and_the_next(spark, build, deliver, target):
     first = build.feed(view(1, 1, "11-06"), view(1, 1, "11-20"))
     late = build.feed(view(1, 1, "11-19"))
-    stored = deliver(WeeklyFlow(spark, target, on("11-22")), "feed_actions", first, late)
+    job = WeeklyFlow(spark, target, lambda: on("11-22"))
     weeks = [(on("11-06"), "new", 1), (on("11-13"), "old", 1), (on("11-20"), "old", 1)]
-    assert_rows(stored, weeks)
+    assert_rows(deliver(job, "feed_actions", first, late), weeks)
 
-    much_later = deliver(
-        WeeklyFlow(spark, target, on("12-20")), "feed_actions", build.feed(view(2, 1, "12-18"))
-    )
+    job = WeeklyFlow(spark, target, lambda: on("12-20"))
+    much_later = deliver(job, "feed_actions", build.feed(view(2, 1, "12-18")))
     assert_rows(much_later, [*weeks, (on("11-27"), "gone", -1), (on("12-18"), "new", 1)])
 
 
+def test_a_running_flow_crosses_into_a_new_week(spark, build, tmp_path, target):
+    landing, clock = str(tmp_path / "landing"), [on("11-08")]
+    build.feed(view(1, 1, "11-08")).coalesce(1).write.parquet(landing)
+    job = WeeklyFlow(spark, target, lambda: clock[-1])
+    running = job.start(arrivals(spark, landing, "feed_actions"), every=timedelta(seconds=0.2))
+    try:
+        running.processAllAvailable()
+        clock.append(on("11-15"))
+        build.feed(view(2, 1, "11-15")).coalesce(1).write.parquet(landing, "append")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    expected = [(on("11-06"), "new", 1), (on("11-13"), "new", 1), (on("11-13"), "gone", -1)]
+    assert_rows(job.result(), expected)
+
+
+def test_a_small_batch_of_counts_leaves_the_stored_files_alone(spark, build, deliver, target):
+    job = PostCounters(spark, target, buckets=2)
+    deliver(job, "feed_actions", build.feed(*(view(1, post, "11-01") for post in range(20))))
+    before = data_files(target)
+    deliver(job, "feed_actions", build.feed(*(like(1, post, "11-02") for post in range(5))))
+    assert before and before < data_files(target)
+
+
 def test_post_counters_add_each_batch_once(spark, build, deliver, target):
     first = build.feed(view(1, 1, "11-02"), like(1, None, None))
     second = build.feed(like(None, 1, "11-01"), view(1, 1, None), view(1, 2, "11-03"))

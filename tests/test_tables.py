@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.schemas import DATE, LONG, SchemaError, conform, record
+from tallyline.sources import tables
 from tallyline.sources.files import Folder
 from tallyline.sources.publications import IncompletePublication, Publication
 from tallyline.sources.tables import BatchLog, ByDay, ByHash, Table
-from tests.building import on, stopping_at
+from tests.building import data_files, on, stopping_at
 from tests.comparing import assert_rows
 
 DAYS = record(event_date=DATE, n=LONG)
@@ -103,15 +104,57 @@ def test_a_rewrite_may_empty_a_partition_and_leaves_no_staged_copy(spark, build,
     assert not list(Path(target).glob("_changes/staged-*"))
 
 
-def test_a_half_written_publication_is_refused_until_rerun(spark, target):
-    publication = Publication(spark, target).write({"a": spark.range(1), "b": spark.range(1)})
+def test_files_per_day_stay_bounded_over_thirty_batches(spark, build, target):
+    log, most_files = BatchLog(spark, target, DAYS, ByDay()), 0
+    for number in range(30):
+        log.add(f"b/{number}", build.table(DAYS, [(FIRST, number), (None, number)]), {FIRST: 1})
+        log.compact([FIRST, None], is_final=f"b/{number}".__ne__)
+        most_files = max(most_files, len(data_files(target)) / 2)
+    assert most_files <= tables.FEW_BATCHES
+    assert_rows(log.current(), [(day, n) for day in (FIRST, None) for n in range(30)])
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [(Folder, "create_text"), (BatchLog, "_apply"), (Folder, "rename", 2)],
+    ids=["staged", "announced", "published"],
+)
+def test_a_stopped_compaction_loses_nothing_and_spares_an_open_batch(
+    spark, build, target, monkeypatch, stop
+):
+    def opened():
+        return BatchLog(spark, target, COUNTS, ByHash("key", 1), combine=add_up)
+
+    monkeypatch.setattr(tables, "FEW_BATCHES", 2)
+    for batch in ("one", "two", "open"):
+        opened().add(batch, build.table(COUNTS, [(1, 1), (None, 10)]))
+    with stopping_at(*stop):
+        opened().compact([0], is_final=lambda batch: batch != "open")
+    opened().add("open", build.table(COUNTS, [(1, 1), (None, 10)]))
+    opened().compact([0], is_final=lambda batch: batch != "open")
+    assert_rows(opened().current(), [(1, 3), (None, 30)])
+    assert opened().read().count() == 4
+
+
+def test_a_failed_write_leaves_the_last_whole_publication_readable(spark, target):
+    def sizes():
+        return [publication.read(name).count() for name in "ab"]
+
+    publication = Publication(spark, target)
     failing = spark.range(1).select(F.raise_error("stopped for the test").cast("long").alias("id"))
     with pytest.raises(Exception, match="stopped for the test"):
-        publication.write({"a": spark.range(2), "b": failing})
+        publication.write({"a": spark.range(9), "b": failing})
     with pytest.raises(IncompletePublication):
         publication.read("a")
-    publication.write({"a": spark.range(3), "b": spark.range(3)})
-    assert publication.read("a").count() == publication.read("b").count() == 3
+    publication.write({"a": spark.range(1), "b": spark.range(1)})
+    with pytest.raises(Exception, match="stopped for the test"):
+        publication.write({"a": spark.range(2), "b": failing})
+    assert sizes() == [1, 1]
+    with stopping_at(Publication, "_write_all", call=2):
+        publication.write({"a": spark.range(3), "b": spark.range(3)})
+    assert sizes() == [3, 3]
+    publication.write({"a": spark.range(4), "b": spark.range(4)})
+    assert sizes() == [4, 4] and spark.read.parquet(f"{target}/a").count() == 4
 
 
 def test_a_publication_does_not_replace_other_data(spark, target):
