@@ -84,11 +84,15 @@ def _settle_furniture(nodes: list[Node]) -> None:
 
 def _declared(nodes: list[Node]) -> set[Node]:
     """The ``article`` and ``main`` elements with all that they hold."""
-    declared = set()
+    return _within(nodes, [node for node in nodes if node.tag in ("article", "main")])
+
+
+def _within(nodes: list[Node], roots: list[Node]) -> set[Node]:
+    found = set(roots)
     for node in nodes:
-        if node.tag in ("article", "main") or node.parent in declared:
-            declared.add(node)
-    return declared
+        if node.parent in found:
+            found.add(node)
+    return found
 
 
 def _densities(nodes: list[Node]) -> dict[Node, float]:
@@ -132,18 +136,18 @@ def _content_roots(nodes: list[Node], densities: dict[Node, float]) -> set[Node]
             continue
         if node in on_path:
             pending.extend(node.children)
-        elif not articles and _is_title_of(node, best):
-            roots.add(node)
         elif densities[node] >= threshold and continues_article(node):
             roots.add(node)
         elif densities[node] >= threshold:
             pending.extend(node.children)
-    return roots
+    return roots if articles else roots | _title_of(best, nodes)
 
 
-def _is_title_of(node: Node, best: Node) -> bool:
-    """A heading beside the article's text belongs to it, though it is too short to be dense."""
-    return node.parent is best.parent and node.tag == "h1"
+def _title_of(best: Node, nodes: list[Node]) -> set[Node]:
+    """The main heading beside an article that has none; it is too short to pass the threshold."""
+    inside, around = _within(nodes, [best]), _within(nodes, [best.parent])
+    titles = [node for node in nodes if node.tag == "h1" and node.chars and node in around]
+    return set(titles[-1:]) if inside.isdisjoint(titles) else set()
 
 
 def _is_menu(node: Node) -> bool:

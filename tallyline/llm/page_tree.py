@@ -38,8 +38,10 @@ _FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo recommended related replies reply responses search share
     sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Classes such as "has-sidebar" or "tag-social" describe the page and not the element.
-_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Classes such as "has-sidebar" describe the page, and "post-header" is part of the article.
+_HARMLESS = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header\b"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A tag, a comment or a declaration; one that is cut off reaches to the end. Nothing backtracks.
 _MARKUP = re.compile(
@@ -162,7 +164,7 @@ class _Builder:
 
 def _is_marked_as_furniture(attributes: dict[str, str]) -> bool:
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    words = _WORD.findall(_DESCRIPTIVE.sub("", names))
+    words = _WORD.findall(_HARMLESS.sub("", names))
     return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
 

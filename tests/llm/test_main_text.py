@@ -29,6 +29,10 @@ LAYOUTS = {
         <div><p>{NOTE}</p>{MENU}</div></div><div>{REMARKS}</div><div>{NOTE}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{NOTE}</table>",
     "title beside it": f"<div>{MENU}</div><div><h1>Title</h1><div>{FIRST}{SECOND}</div></div>",
+    "title in a box": f"""<div class=site-header><h1>Site</h1></div><div class=post-header>
+        <h1>Title</h1></div><div class=post-body>{FIRST}{SECOND}</div>""",
+    "bare site name": f"<h1>Site</h1>{MENU}<div>{STORY}</div>",
+    "long bare comments": f"{MENU}<div><div>{STORY}</div><div>{REMARKS * 5}</div></div>",
     "split by an advert": f"""{MENU}<div><h1>Title</h1><div class=part>{FIRST}</div>
         <div class=x7>{NOTE}</div><div class=part>{SECOND}</div></div>{MENU}""",
     "clutter inside": f"""<article><h1>Title</h1>{FIRST}<div class=ad-slot>{NOTE}</div>{MENU}
