@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import bounded_sample, texts, whole_text
 from tallyline.llm.pii import rules
-from tallyline.llm.pii.examples import excerpts, training_batches
+from tallyline.llm.pii.examples import EXCERPTS_PER_TEXT, excerpts, training_batches
 from tallyline.llm.pii.network import Network
 from tallyline.llm.pii.rules import KINDS, Span
 from tallyline.llm.pii.tagging import SYMBOLS, TAGS, tagged_spans
@@ -48,8 +48,10 @@ class Detector:
         """
         labels = [] if spans is None else [spans.alias("spans")]
         labelled = docs.select("doc_id", whole_text().alias("text"), *labels)
-        sample = bounded_sample(labelled, "doc_id", max_texts)
-        rows = sorted(map_slices(sample, _excerpts, "symbols binary, tags binary").collect())
+        chosen = bounded_sample(docs.select("doc_id"), "doc_id", max_texts)
+        sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
+        cut = map_slices(sample, _excerpts, "symbols binary, tags binary")
+        rows = cut.distinct().orderBy(*cut.columns).take(max_texts * EXCERPTS_PER_TEXT)
         pool = [tuple(np.frombuffer(part, np.uint8) for part in row) for row in rows]
         network = Network.untrained(SYMBOLS, TAGS)
         network.train(training_batches(pool or excerpts("", [])), steps)

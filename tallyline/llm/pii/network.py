@@ -1,11 +1,12 @@
 """A bidirectional LSTM over characters with a linear-chain CRF on top (Huang, Xu and Yu, 2015).
 
-Every character of a corpus passes through it, so it is small and its gates are hard sigmoids,
-which cost a third of the smooth ones. Arrays hold many windows side by side in their last axis,
-and both directions advance in the same matrix product.
+Every character of a corpus passes through it, so its cells are cheap: the gates are hard sigmoids,
+and a cell forgets just as much as it writes (Greff et al., 2017). Arrays hold many windows side by
+side in their last axis, and both directions advance in the same matrix product.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,16 @@ EMBEDDING = 7
 
 # A step reads the previous output, the character's embedding and a constant 1.
 _INPUTS = HIDDEN + EMBEDDING + 1
+_GATES = 3
 _RATE = 0.015
 _LARGEST_GRADIENT = 1.0
 _LARGEST_TRANSITION = 2.0
+# Outside spans, tag 0 is taught to lead by more than transitions can make up, to spare decoding.
+_LEAD, _LEAD_WEIGHT = 4 * _LARGEST_TRANSITION, 0.05
 
 
 class Network(NamedTuple):
-    """The weights. The four gates are, in order: keep, write, show, and the value to write."""
+    """The weights. The gates are, in order: how much to write, how much to show, and the value."""
 
     embedding: np.ndarray
     gates: np.ndarray
@@ -35,13 +39,13 @@ class Network(NamedTuple):
     def untrained(cls, symbols: int, tags: int) -> "Network":
         """Random weights that start out remembering, and preferring tag 0."""
         chance = np.random.default_rng(0)
-        gates = chance.normal(0, 0.06, (2, 4 * HIDDEN, _INPUTS))
-        gates[:, :, -1] = np.repeat([0.8, 0.5, 0.5, 0.5], HIDDEN)
+        gates = chance.normal(0, 0.08, (2, _GATES * HIDDEN, _INPUTS))
+        gates[:, :, -1] = np.repeat([0.3, 0.6, 0.5], HIDDEN)
         weights = (
             chance.normal(0, 1, (symbols, EMBEDDING)),
             gates,
-            chance.normal(0, 0.3, (2, tags, HIDDEN)),
-            4 * np.eye(tags, 1),
+            chance.normal(0, 1, (2, tags, HIDDEN)),
+            _LEAD * np.eye(tags, 1),
             np.zeros((tags, tags)),
         )
         return cls(*(array.astype(np.float32) for array in weights))
@@ -57,33 +61,35 @@ class Network(NamedTuple):
             optimiser.step([shrink * gradient for gradient in gradients], rate)
             self.transitions.clip(-_LARGEST_TRANSITION, _LARGEST_TRANSITION, out=self.transitions)
 
-    def tag_scores(self, symbols: np.ndarray) -> np.ndarray:
-        """Scores by position, tag and window, for symbols by position and window."""
-        return self._emit(self._recur(symbols))
+    def tag_scores(self, symbols: np.ndarray, positions: Iterable[slice]) -> Iterator[np.ndarray]:
+        """Read whole windows, and give each range's scores by position, tag and window."""
+        return map(partial(self._emit, self._recur(symbols)), positions)
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Network"]:
-        """The tags' negative log-likelihood per window, and its gradient by backpropagation."""
+        """The loss per window, and its gradient by backpropagation through time."""
         trace = []
         states = self._recur(symbols, trace)
-        loss, by_score, by_transition = _chain_loss(self._emit(states), self.transitions, tags)
+        scores = self._emit(states, slice(None))
+        chain_loss, by_score, by_transition = _chain_loss(scores, self.transitions, tags)
+        lead_loss, by_lead = _lead_loss(scores, tags)
+        by_score += by_lead
         by_score = np.stack([by_score, by_score[::-1]], axis=1)
         by_hidden = self.output.mT @ by_score
-        by_gates = np.empty((len(symbols), 2, 4 * HIDDEN, symbols.shape[1]), states.dtype)
+        by_gates = np.empty((len(symbols), 2, _GATES * HIDDEN, symbols.shape[1]), states.dtype)
         by_state, by_cell = np.zeros_like(states), 0
         for step in reversed(range(len(symbols))):
             gates, before, cell = trace[step]
-            keep, write, show, value = _each_gate(gates)
+            write, show, value = _each_gate(gates)
             by_output = by_hidden[step] + by_state[step + 1, :, :HIDDEN]
-            by_cell = (by_cell + by_output * show) * (np.abs(cell) < 1)
-            by_write, by_value = by_cell * (2 * value - 1), 2 * by_cell * write
-            parts = by_cell * before, by_write, by_output * cell, by_value
+            by_cell = by_cell + by_output * show
+            parts = by_cell * (2 * value - 1 - before), by_output * cell, 2 * by_cell * write
             by_gates[step] = np.concatenate(parts, axis=1) * ((gates > 0) & (gates < 1))
             by_state[step] = self.gates.mT @ by_gates[step]
-            by_cell = by_cell * keep
+            by_cell = by_cell * (1 - write)
         by_input = by_state[:-1, 0, HIDDEN:-1] + by_state[-2::-1, 1, HIDDEN:-1]
         by_embedding = np.zeros_like(self.embedding)
         np.add.at(by_embedding, symbols, by_input.mT)
-        return loss, Network(
+        return chain_loss + lead_loss, Network(
             by_embedding,
             (by_gates @ states[:-1].mT).sum(axis=0),
             (by_score @ states[1:, :, :HIDDEN].mT).sum(axis=0),
@@ -101,25 +107,35 @@ class Network(NamedTuple):
         cell = np.zeros((2, HIDDEN, windows), states.dtype)
         for step in range(steps):
             gates = self.gates @ states[step]
-            keep, write, show, value = _each_gate(gates.clip(0, 1, out=gates))
+            write, show, value = _each_gate(gates.clip(0, 1, out=gates))
             before, cell = cell, 2 * value
             cell -= 1
+            cell -= before
             cell *= write
-            cell += keep * before
-            np.multiply(show, cell.clip(-1, 1, out=cell), out=states[step + 1, :, :HIDDEN])
+            cell += before
+            np.multiply(show, cell, out=states[step + 1, :, :HIDDEN])
             if trace is not None:
                 trace.append((gates, before, cell))
         return states
 
-    def _emit(self, states: np.ndarray) -> np.ndarray:
-        scores = self.output[0] @ states[1:, 0, :HIDDEN]
-        scores += self.output[1] @ states[:0:-1, 1, :HIDDEN]
+    def _emit(self, states: np.ndarray, positions: slice) -> np.ndarray:
+        scores = self.output[0] @ states[1:, 0, :HIDDEN][positions]
+        scores += self.output[1] @ states[:0:-1, 1, :HIDDEN][positions]
         scores += self.bias
         return scores
 
 
 def _each_gate(gates: np.ndarray) -> np.ndarray:
-    return gates.reshape(2, 4, HIDDEN, -1).swapaxes(0, 1)
+    return gates.reshape(2, _GATES, HIDDEN, -1).swapaxes(0, 1)
+
+
+def _lead_loss(scores: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray]:
+    """How far tag 0 falls short of its lead outside spans, per window, and the gradient of that."""
+    weight = _LEAD_WEIGHT / tags.shape[1]
+    shortfalls = (scores[:, 1:] - scores[:, :1] + _LEAD).clip(0) * (tags[:, None] == 0)
+    pushes = weight * np.sign(shortfalls)
+    gradient = np.concatenate([-pushes.sum(axis=1, keepdims=True), pushes], axis=1)
+    return weight * shortfalls.sum(), gradient
 
 
 def _chain_loss(

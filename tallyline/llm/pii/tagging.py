@@ -16,10 +16,12 @@ from tallyline.llm.pii.rules import KINDS, Span
 # Tag 0 is outside any span. Each kind has a tag for a span's first character and one for the rest.
 TAGS = 1 + 2 * len(KINDS)
 SYMBOLS = 129
-STRIDE = 256
+STRIDE = 512
 MARGIN = 32
 
+# These keep the arrays in work within a core's cache.
 _WINDOWS_AT_ONCE = 512
+_POSITIONS_AT_ONCE = 16
 
 
 def _symbol(character: str) -> int:
@@ -45,13 +47,15 @@ def tags_of(spans: Iterable[Span], length: int) -> np.ndarray:
     return tags
 
 
-def tagged_spans(network: Network, texts: Sequence[str], stride: int = STRIDE) -> list[list[Span]]:
+def tagged_spans(network: Network, texts: Sequence[str]) -> list[list[Span]]:
     """The spans that the network finds in each text. No text affects another's."""
     lengths = np.array([len(text) for text in texts])
-    counts = lengths // stride + 1
-    windows = np.concatenate([_windows(*pair, stride) for pair in zip(texts, counts.tolist())])
-    places, scores = _open_places(network, windows, stride)
-    origins = stride * (counts.cumsum() - counts)
+    counts = lengths // STRIDE + 1
+    windows = np.concatenate(list(map(_windows, texts, counts.tolist())))
+    filled = np.full(len(windows), STRIDE)
+    filled[counts.cumsum() - 1] = lengths % STRIDE
+    places, scores = _open_places(network, windows, filled)
+    origins = STRIDE * (counts.cumsum() - counts)
     owners = np.searchsorted(origins, places, side="right") - 1
     is_text = places - origins[owners] < lengths[owners]
     places, scores, owners = places[is_text], scores[is_text], owners[is_text]
@@ -69,26 +73,31 @@ def tagged_spans(network: Network, texts: Sequence[str], stride: int = STRIDE) -
     return found
 
 
-def _windows(text: str, count: int, stride: int) -> np.ndarray:
-    padded = symbols_of(" " * MARGIN + text.ljust(count * stride + MARGIN))
-    return sliding_window_view(padded, stride + 2 * MARGIN)[::stride]
+def _windows(text: str, count: int) -> np.ndarray:
+    padded = symbols_of(" " * MARGIN + text.ljust(count * STRIDE + MARGIN))
+    return sliding_window_view(padded, STRIDE + 2 * MARGIN)[::STRIDE]
 
 
 def _open_places(
-    network: Network, windows: np.ndarray, stride: int
+    network: Network, windows: np.ndarray, filled: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places where the best path may leave tag 0, and their scores.
 
     Where tag 0 leads by more than any two transitions can make up, every best path takes it.
     Leaving these places out changes no result, and spares nearly all memory and decoding.
+    Windows that are ``filled`` about equally far are read together, and no further than that.
     """
     moves = network.transitions
     gains = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
     places, kept = [], []
-    for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-        scores = network.tag_scores(windows[first : first + _WINDOWS_AT_ONCE].T)[MARGIN:-MARGIN]
-        is_open = (scores[:, 1:] + gains[1:, None]).max(axis=1) >= scores[:, 0]
-        window, step = np.nonzero(is_open.T)
-        places.append((first + window) * stride + step)
-        kept.append(scores[step, :, window])
-    return np.concatenate(places), np.concatenate(kept)
+    for block in np.array_split(np.argsort(filled), len(windows) // _WINDOWS_AT_ONCE + 1):
+        end = MARGIN + max(filled[block[-1]], 1)
+        starts = range(MARGIN, end, _POSITIONS_AT_ONCE)
+        ranges = [slice(start, min(start + _POSITIONS_AT_ONCE, end)) for start in starts]
+        symbols = windows[block, : end + MARGIN].T
+        for start, scores in zip(starts, network.tag_scores(symbols, ranges)):
+            step, window = np.nonzero((scores[:, 1:] + gains[1:, None]).max(axis=1) >= scores[:, 0])
+            places.append(block[window] * STRIDE + start - MARGIN + step)
+            kept.append(scores[step, :, window])
+    order = np.argsort(places := np.concatenate(places))
+    return places[order], np.concatenate(kept)[order]
