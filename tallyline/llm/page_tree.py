@@ -115,7 +115,7 @@ class _Builder:
             self.end_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        if tag == "a":
+        if tag == "a" and self._open[-1].in_link:
             self.end("a")
         elif tag in BLOCKS and not self._open[-1].is_unseen:
             self.end_line()

@@ -38,6 +38,7 @@ LAYOUTS = {
     "clutter inside": f"""<article><h1>Title</h1>{FIRST}<div class=ad-slot>{NOTE}</div>{MENU}
         <script>w("<p>x</p>")</script><p hidden>{NOTE}</p><form><p>{NOTE}</form>{SECOND}
         <section class=comments><article>{COMMENTS}</article></section></article>""",
+    "open bookmark": f"{MENU}<a name=top><article><h1>Title</h1>{FIRST}<a id=half>{SECOND}",
     "wrapped in a form": f"<form>{MENU}<div>{STORY}</div></form>",
     "lines in boxes": f"{MENU}<div><h1>Title</h1><div>{'</div><div>'.join(LINES)}</div></div>",
     "line breaks": f"{MENU}<div><h1>Title</h1>{'<br><br>'.join(LINES)}</div><div>{NOTE}</div>",
