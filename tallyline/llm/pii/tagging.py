@@ -28,12 +28,13 @@ def _symbol(character: str) -> int:
     return ord("0" if character.isdigit() else " " if character.isspace() else character.lower())
 
 
-_SYMBOL_OF = np.array([*(_symbol(chr(code)) for code in range(128)), 128], np.uint8)
+_SYMBOL_OF = bytes(_symbol(chr(code)) for code in range(128)) + bytes([128]) * 128
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 def symbols_of(text: str) -> np.ndarray:
     """One symbol per code point. Digits share one, as do blanks, cases and all beyond ASCII."""
-    return _SYMBOL_OF.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+    return np.frombuffer(text.encode().translate(_SYMBOL_OF, _CONTINUATION_BYTES), np.uint8)
 
 
 def tags_of(spans: Iterable[Span], length: int) -> np.ndarray:
