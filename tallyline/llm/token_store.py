@@ -73,8 +73,8 @@ class TokenStore:
             raise FileExistsError(f"{path} holds a token store already")
         system.create_dir(folder)
         keyed = texts(docs).where(F.isnotnull("doc_id"))
-        count, cores = keyed.count(), docs.sparkSession.sparkContext.defaultParallelism
-        shards = max(ceil(count / docs_per_shard), cores)
+        count, tasks = keyed.count(), docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        shards = max(ceil(count / docs_per_shard), int(tasks))
         indexes = max(ceil(count / keys_per_index), 1)
         id_type = "<u2" if vocabulary.largest_id() < 1 << 16 else ID_TYPE
         in_order = keyed.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
@@ -83,7 +83,7 @@ class TokenStore:
             keys = dict(_write_indexes(places, indexes, path).collect())
         manifest = {
             "id_type": id_type,
-            "shard_tokens": [tokens.get(shard, 0) for shard in range(shards)],
+            "shard_tokens": [tokens.get(shard, 0) for shard in range(max(tokens, default=0) + 1)],
             "index_keys": [keys.get(index, 0) for index in range(indexes)],
         }
         with _created(path, _MANIFEST) as file:
