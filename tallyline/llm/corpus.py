@@ -5,9 +5,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import MAX_BROADCAST_HASHES
+from tallyline.operators.joins import MAX_BROADCAST_HASHES, lookup
 from tallyline.plans.lineage import written
 
+_FEWEST_HOT_ROWS = 256
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a folder that holds each one as ``<name>.parquet``."""
@@ -34,6 +36,15 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_HASHES else narrow
 
 
+def even_lookup(stored: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a table with one row per key, splitting each key that exceeds a task's fair share.
+
+    There cannot be more such keys than tasks, whatever the size of the table.
+    """
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup(stored, one, key, how, max(stored.count() // tasks, _FEWEST_HOT_ROWS))
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of a key and so alike for any partitioning."""
     draw = F.xxhash64(key, F.lit("sample"))

@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import bounded_sample
+from tallyline.llm.corpus import bounded_sample, even_lookup
 from tallyline.llm.linking import Forest, search_tiles, with_leaders
 from tallyline.llm.multi_index import VECTORS_AT_ONCE, MultiIndex
 from tallyline.llm.numerics import unit_rows
 from tallyline.llm.tasks import Columns, map_partitions, map_slices, matrix
-from tallyline.operators.joins import lookup
 from tallyline.plans.lineage import Workspace, written
 
 _ROUTED = "node long, copies long, vector binary, cells binary, bucket long, is_probe boolean"
@@ -79,7 +78,7 @@ def find_near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataF
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         counted = nodes.join(degrees, "node", "left").select("digest", "node", n_links)
-        members = lookup(usable.select("vec_id", "digest"), counted, "digest").drop("digest")
+        members = even_lookup(usable.select("vec_id", "digest"), counted, "digest").drop("digest")
         links = found.select("node", "root").toDF("src", "dst")
         grouped = with_leaders(space.stage(members), links, F.col("vec_id"))
     alone = loners.select("vec_id", F.lit(0).cast("long"), "vec_id")

@@ -14,8 +14,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import broadcast_if_few, kept_rows, text_hash, texts
-from tallyline.operators.joins import lookup
+from tallyline.llm.corpus import broadcast_if_few, even_lookup, kept_rows, text_hash, texts
 from tallyline.plans.lineage import written
 from tallyline.plans.parallelism import spread
 
@@ -86,7 +85,7 @@ def find_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     groups = recipes.groupBy("recipe").agg(
         F.min(claim).alias("best"), F.count("*").alias("group_size")
     )
-    return lookup(recipes, groups, "recipe").select(
+    return even_lookup(recipes, groups, "recipe").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
@@ -124,5 +123,5 @@ def _recipes(compared: DataFrame, chunking: Chunking) -> DataFrame:
         .groupBy("text_sha256")
         .agg(F.sort_array(F.collect_list(F.struct("place", "chunk"))).alias("spelled"))
     )
-    amended = lookup(recipes, written(spelled, "spelled-chunks"), "text_sha256", "left")
+    amended = even_lookup(recipes, written(spelled, "spelled-chunks"), "text_sha256", "left")
     return amended.withColumn("recipe", F.struct("recipe", "spelled")).drop("spelled")

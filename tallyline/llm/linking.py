@@ -8,10 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import broadcast_if_few
+from tallyline.llm.corpus import broadcast_if_few, even_lookup
 from tallyline.llm.tasks import Columns, map_groups
 from tallyline.operators.graphs import component_roots
-from tallyline.operators.joins import lookup
 from tallyline.plans.lineage import written
 
 
@@ -81,7 +80,7 @@ def with_leaders(members: DataFrame, links: DataFrame, rank: Column) -> DataFram
 
     Members have a ``node``, which many may share, and links join a ``src`` to a ``dst`` node.
     """
-    placed = lookup(members, component_roots(links), "node", "left")
+    placed = even_lookup(members, component_roots(links), "node", "left")
     placed = written(placed.withColumn("root", F.coalesce("root", "node")), "classes")
     leaders = placed.groupBy("root").agg(F.min(rank).alias("leader"))
-    return lookup(placed, leaders, "root").drop("root")
+    return even_lookup(placed, leaders, "root").drop("root")

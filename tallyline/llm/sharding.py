@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.best_fit import best_fit_decreasing
-from tallyline.llm.corpus import broadcast_if_few, whole_text
+from tallyline.llm.corpus import broadcast_if_few, even_lookup, whole_text
 from tallyline.llm.tasks import Columns, map_groups
-from tallyline.operators.joins import lookup
 from tallyline.operators.ranking import number_rows
 from tallyline.plans.lineage import Workspace, written
 
@@ -135,7 +134,7 @@ def _place(rows: DataFrame, levels: list[DataFrame]) -> DataFrame:
         items = level.join(containers, "container").select("item", "shard")
         containers = bins.union(items)
     order = [F.col(name) for name in ("shard", "item", "doc_id", "text_crc32")]
-    numbered = number_rows(lookup(rows, items, "item"), order, "number")
+    numbered = number_rows(even_lookup(rows, items, "item"), order, "number")
     firsts = written(numbered.groupBy("shard").agg(F.min("number").alias("first")), "shards")
     slot = (F.col("number") - F.col("first")).alias("slot")
     placed = numbered.join(broadcast_if_few(firsts), "shard")
