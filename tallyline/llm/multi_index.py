@@ -7,6 +7,7 @@ of a few thousand centroids thus cut the space into millions of cells.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import islice
+from math import ceil
 
 import numpy as np
 
@@ -20,16 +21,21 @@ _CALIBRATION_PAIRS = 2048
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks of equal size, and how many cells a search ``visits``."""
+    """Two codebooks of equal size, and where a search stops.
+
+    It stops after ``visits`` cells, or at the first that is further than its own by more than the
+    ``margin``. So a vector deep inside its cell visits few others.
+    """
 
     codebooks: tuple[np.ndarray, np.ndarray]
     visits: int = 1
+    margin: float = np.inf
 
     @classmethod
     def fit(
         cls, sample: np.ndarray, centroids: int, cosine: float, target_recall: float
     ) -> "MultiIndex":
-        """Learn the codebooks from unit vectors, and the visits that reach the target recall.
+        """Learn the codebooks from unit vectors, and the stop that reaches the target recall.
 
         Recall is measured on the hardest pairs: sampled vectors and neighbours placed at exactly
         the least cosine that counts. Closer pairs are found more often.
@@ -40,12 +46,14 @@ class MultiIndex:
         left = sample[chance.integers(len(sample), size=_CALIBRATION_PAIRS)]
         right = _neighbours(left, sample, cosine, chance)
         homes = index.cells(left)[:, 0], index.cells(right)[:, 0]
-        found = np.zeros(len(left), bool)
-        for visits, cells in enumerate(zip(index.traverse(left), index.traverse(right)), start=1):
-            found |= (cells[0] == homes[1]) | (cells[1] == homes[0])
-            if found.mean() >= target_recall:
+        margins = np.full(len(left), np.inf)
+        for visits, steps in enumerate(zip(index.traverse(right), index.traverse(left)), start=1):
+            for (cells, further), home in zip(steps, homes):
+                margins = np.minimum(margins, np.where(cells == home, further, np.inf))
+            if np.isinf(margins).mean() <= (1 - target_recall) / 4:
                 break
-        return replace(index, visits=visits)
+        margin = np.sort(margins)[ceil(target_recall * len(margins)) - 1]
+        return replace(index, visits=visits, margin=float(margin))
 
     @property
     def side(self) -> int:
@@ -53,25 +61,28 @@ class MultiIndex:
         return len(self.codebooks[0])
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cells that each vector visits; the first is its own."""
-        return np.stack(list(islice(self.traverse(vectors), self.visits)), axis=1)
+        """The cells that each vector visits. Its own comes first, and also fills unused places."""
+        steps = islice(self.traverse(vectors), self.visits)
+        cells, further = (np.stack(part, axis=1) for part in zip(*steps))
+        return np.where(further <= self.margin, cells, cells[:, :1])
 
-    def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """Every vector's next nearest cell, by the multi-sequence algorithm.
+    def traverse(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every vector's next nearest cell, and how much further than its own cell that is.
 
-        With both codebooks sorted by distance, each row offers its first unvisited column, and
-        the nearest offer is taken. After ``n`` steps only the first ``n + 1`` rows can win.
+        This is the multi-sequence algorithm. With both codebooks sorted by squared distance, each
+        row offers its first unvisited column, and the nearest offer is taken. After ``n`` steps
+        only the first ``n + 1`` rows can win.
         """
         distances = list(map(centroid_distances, _halves(vectors), self.codebooks))
         rows, columns = (np.argsort(half, axis=1) for half in distances)
         down, across = (np.sort(half, axis=1) for half in distances)
         across = np.pad(across, ((0, 0), (0, 1)), constant_values=np.inf)
         offers, taken = down + across[:, :1], np.zeros(down.shape, np.int32)
-        each = np.arange(len(vectors))
+        each, nearest = np.arange(len(vectors)), offers[:, 0].copy()
         for step in range(self.side**2):
             row = offers[:, : step + 1].argmin(axis=1)
             column = taken[each, row]
-            yield rows[each, row] * self.side + columns[each, column]
+            yield rows[each, row] * self.side + columns[each, column], offers[each, row] - nearest
             taken[each, row] += 1
             offers[each, row] = down[each, row] + across[each, column + 1]
 
