@@ -5,7 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from math import ceil
+from math import ceil, prod
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,8 @@ SLICE_BYTES = 2 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
-_SUMS_PER_TASK = 32
+_SUMS_PER_TASK = 1024
+_SUM_BYTES_PER_TASK = 128 << 20
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -119,9 +120,10 @@ def tally(
 
         return map_partitions(source, work, "sums binary")
 
-    sums, tasks = summed(rows, add), max(rows.sparkSession.sparkContext.defaultParallelism, 2)
+    sums, tasks = summed(rows, add), rows.rdd.getNumPartitions()
+    per_task = min(max(_SUM_BYTES_PER_TASK // (8 * prod(shape)), 2), _SUMS_PER_TASK)
     while tasks > 1:
-        tasks = ceil(tasks / _SUMS_PER_TASK)
+        tasks = ceil(tasks / per_task)
         sums = summed(sums.repartition(tasks), merge)
     totals = (np.frombuffer(row.sums, np.int64).reshape(shape) for row in sums.collect())
     return sum(totals, np.zeros(shape, np.int64))
