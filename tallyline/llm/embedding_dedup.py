@@ -8,7 +8,7 @@ no pair is ever written.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from hashlib import sha256
 from math import ceil, sqrt
 
@@ -22,7 +22,7 @@ from tallyline.llm.linking import Forest, search_tiles, with_leaders
 from tallyline.llm.multi_index import VECTORS_AT_ONCE, MultiIndex
 from tallyline.llm.numerics import unit_rows
 from tallyline.llm.tasks import Columns, map_partitions, map_slices, matrix
-from tallyline.plans.lineage import Workspace, written
+from tallyline.plans.lineage import Workspace, staged, written
 
 _ROUTED = "node long, copies long, vector binary, cells binary, bucket long, is_probe boolean"
 _FOUND = "node long, root long, links long"
@@ -59,12 +59,9 @@ def find_near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataF
     nothing, nor do vectors of different lengths. A repeated row links to its repeats, and a null
     id names a component only if it has no other.
     """
-    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
-    dtype, kind = ("<f4", "array<float>") if is_single else ("<f8", "array<double>")
-    given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
-    schema = "vec_id long, digest binary, width int, vector binary"
+    packed, dtype = _packed(embeddings)
     with Workspace() as space:
-        rows = space.stage(map_slices(given, partial(_pack, dtype), schema))
+        rows = space.stage(packed)
         loners = written(rows.where(F.isnull("digest")).select("vec_id"), "unusable-vectors")
         usable = rows.where(F.isnotnull("digest"))
         nodes = usable.groupBy("digest", "width", "vector").agg(F.count("*").alias("copies"))
@@ -86,8 +83,35 @@ def find_near_vectors(embeddings: DataFrame, search: Search = Search()) -> DataF
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _pack(dtype: str, batch: pa.RecordBatch) -> Columns:
-    """Each usable vector as bytes, with its digest and width; nulls for the others."""
+def link_recall(
+    embeddings: DataFrame, found: DataFrame, search: Search = Search(), one_in: int = 20
+) -> float:
+    """The share of their true links that a result has for the ids divisible by ``one_in``.
+
+    These rows are compared with all rows by brute force, tile by tile. Without links it is 1.
+    """
+
+    def count(probes: pa.Table, entries: pa.Table) -> Columns:
+        width = probes["bucket"][0].as_py()
+        sides = (unit_rows(matrix(rows["vector"], dtype, width)) for rows in (probes, entries))
+        return [[sum(len(left) for left, _ in _close_pairs(*sides, search.min_cosine))]]
+
+    packed, dtype = _packed(embeddings)
+    is_query = F.col("vec_id") % one_in == 0
+    with staged(packed.where(F.isnotnull("digest"))) as usable:
+        rows = usable.withColumn("is_probe", F.explode(F.lit([False, True])))
+        rows = rows.where(is_query | ~F.col("is_probe"))
+        rows = rows.withColumnsRenamed({"vec_id": "node", "width": "bucket"})
+        tiles = search_tiles(rows, count, "pairs long", search.tile_rows)
+        true_links = (tiles.agg(F.sum("pairs")).first()[0] or 0) - usable.where(is_query).count()
+    (found_links,) = found.where(is_query).agg(F.sum("n_links")).first()
+    return found_links / true_links if true_links > 0 else 1.0
+
+
+def _packed(embeddings: DataFrame) -> tuple[DataFrame, str]:
+    """Each usable vector as bytes with its digest and width, else nulls; and the numbers' type."""
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    dtype, kind = ("<f4", "array<float>") if is_single else ("<f8", "array<double>")
 
     def describe(vector: np.ndarray | None) -> tuple:
         if vector is None or not np.isfinite(vector).all() or not vector.any():
@@ -95,8 +119,12 @@ def _pack(dtype: str, batch: pa.RecordBatch) -> Columns:
         content = vector.astype(dtype).tobytes()
         return sha256(content).digest(), len(vector), content
 
-    vectors = batch["embedding"].to_numpy(zero_copy_only=False)
-    return batch["vec_id"], *zip(*map(describe, vectors))
+    def work(batch: pa.RecordBatch) -> Columns:
+        vectors = batch["embedding"].to_numpy(zero_copy_only=False)
+        return batch["vec_id"], *zip(*map(describe, vectors))
+
+    given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
+    return map_slices(given, work, "vec_id long, digest binary, width int, vector binary"), dtype
 
 
 def _search(nodes: DataFrame, count: int, dtype: str, width: int, search: Search) -> DataFrame:

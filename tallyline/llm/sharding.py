@@ -65,6 +65,22 @@ def shard_evenly(
             slack *= 2
 
 
+def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
+    """Write the documents of a placement to a new folder, with one subfolder per ``shard``.
+
+    All columns stay, except one of that name. Many tasks write each shard, and its files sorted by
+    name hold the rows in the order of their slots. Rows of equal id and text stay together.
+    """
+    places = placed.groupBy(F.struct("doc_id", "text_crc32").alias("key"))
+    places = places.agg(F.min(F.struct("shard", "slot")).alias("place"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    key = F.struct(doc_id, F.crc32(whole_text().cast("binary")).alias("text_crc32"))
+    rows = even_lookup(docs.select(F.struct("*").alias("row"), key.alias("key")), places, "key")
+    in_order = rows.select("row", "place.*").orderBy("shard", "slot").select("row.*", "shard")
+    names = ["_replaced" if name == "shard" else name for name in docs.columns]
+    in_order.toDF(*names, "shard").drop("_replaced").write.partitionBy("shard").parquet(path)
+
+
 def _measure(
     docs: DataFrame, group: Column | None, space: Workspace
 ) -> tuple[DataFrame, DataFrame]:

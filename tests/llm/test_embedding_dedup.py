@@ -5,7 +5,7 @@ import pytest
 
 from tallyline.llm import queries
 from tallyline.llm.corpus import read_table
-from tallyline.llm.embedding_dedup import Search, find_near_vectors
+from tallyline.llm.embedding_dedup import Search, find_near_vectors, link_recall
 from tallyline.llm.multi_index import MultiIndex
 from tallyline.llm.numerics import unit_rows
 from tests import brute_force
@@ -47,10 +47,12 @@ def test_pairs_at_the_threshold_reach_the_target_recall_and_none_below_it_links(
     close, apart = turned(base[:2000], 0.9501, chance), turned(base[2000:], 0.9499, chance)
     vectors = np.vstack([base, close, apart])
     search = Search(target_recall=target, cell_rows=8)
-    found = find_near_vectors(build.table(EMBEDDINGS, enumerate(vectors.tolist())), search)
+    embeddings = build.table(EMBEDDINGS, enumerate(vectors.tolist()))
+    found = find_near_vectors(embeddings, search)
     links = np.array([row.n_links for row in found.orderBy("vec_id").collect()]).reshape(2, 3000)
     assert (links[0] == links[1]).all() and links.max() == 1 and not links[:, 2000:].any()
     assert links[0, :2000].mean() >= target - 0.03
+    assert link_recall(embeddings, found) == pytest.approx(links[0, :2000:20].mean())
     index = MultiIndex.fit(vectors, 28, 0.95, target)
     assert index.visits < 0.1 * index.side**2
 

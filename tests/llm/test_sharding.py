@@ -3,14 +3,16 @@
 import random
 from collections import defaultdict
 from math import ceil, log2
+from pathlib import Path
 from zlib import crc32
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.llm import best_fit, queries
-from tallyline.llm.sharding import shard_by_capacity, shard_evenly
+from tallyline.llm.sharding import shard_by_capacity, shard_evenly, write_shards
 from tests.comparing import assert_rows
 from tests.llm.made_up import ODD_TEXTS
 
@@ -82,11 +84,17 @@ def test_any_column_can_name_the_groups(documents):
     assert sorted(ids for _, ids in members.collect()) == [[1, 5], [2, 4], [3]]
 
 
-def test_odd_rows(odd_docs):
+def test_odd_rows(spark, odd_docs, target):
     placed = shard_evenly(odd_docs, 4)
     assert len(loads_of(placed)) == 4
     assert_rows(placed.select("doc_id", "size", "text_crc32"), measured(ODD_TEXTS))
 
+    write_shards(odd_docs, placed, target)
+    assert_rows(spark.read.parquet(target).drop("shard"), odd_docs.drop("shard"))
+    files = map(pq.ParquetFile, sorted(Path(target).glob("shard=*/*.parquet")))
+    stored = [doc_id for file in files for doc_id in file.read()["doc_id"].to_pylist()]
+    assert stored == [row.doc_id for row in placed.orderBy("shard", "slot").collect()]
+
 
 def test_no_documents(no_docs):
     assert shard_evenly(no_docs, 16).isEmpty()
