@@ -41,12 +41,19 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the strings and binary values of a slice take about ``limit`` bytes."""
+    """Cut a batch so that the strings and binary values of a slice take about ``limit`` bytes.
+
+    A Python worker outlives its tasks, so what each slice freed is handed back to the system.
+    Arrow's own allocator would hold on to much of it.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     sizes = np.zeros(len(batch), np.int64)
     for column in batch.columns:
         if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    return (batch[run] for run in runs(sizes, limit))
+    for run in runs(sizes, limit):
+        yield batch[run]
+        pa.default_memory_pool().release_unused()
 
 
 def map_partitions(

@@ -7,7 +7,7 @@ more cheaply than arrays; ``numpy.frombuffer(value, ID_TYPE)`` reads one.
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +18,12 @@ from tokenizers import Tokenizer
 ID_TYPE = "<u4"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Larger slices of text repeat more of their words.
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 
-_MEMORY_BYTES = 96 << 20
+_MEMORY_BYTES = 64 << 20
 _WORDS_AT_ONCE = 4096
 _ID_LISTS = pa.list_(pa.uint32())
+_KNOWN = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
 _TRIAL_TEXT = " It's  one\ttwo,\n\n3 4\r\nfünf\x0b- six\x0c. "
 
 
@@ -61,7 +62,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         whole, by_word = self._encode_each([_TRIAL_TEXT]), self._encode_each(_TRIAL_TEXT.split())
         self._reads_words_alone = whole.flatten().equals(by_word.flatten())
-        self._forget()
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
@@ -74,25 +75,24 @@ class _Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_each, groups)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(places)
-
-    def _encode_each(self, texts: list[str] | tuple[str, ...]) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        """The ids of distinct words. The memory grows by parts and is never copied as a whole."""
+        if self._known.nbytes > _MEMORY_BYTES:
+            self._known = _KNOWN.empty_table()
+        asked_as = pc.index_in(self._known["word"], words)
+        places = asked_as.drop_null().to_numpy()
+        is_new = np.bincount(places, minlength=len(words)) == 0
+        new = words.filter(is_new)
+        starts = range(0, len(new) + 1, _WORDS_AT_ONCE)
+        groups = (new.slice(start, _WORDS_AT_ONCE).to_pylist() for start in starts)
+        learned = pa.concat_arrays(list(map(self._encode_each, groups)))
+        found = pa.concat_arrays([*self._known["ids"].filter(asked_as.is_valid()).chunks, learned])
+        self._known = pa.concat_tables([self._known, pa.table([new, learned], schema=_KNOWN)])
+        return found.take(np.argsort(np.concatenate([places, np.flatnonzero(is_new)])))
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
