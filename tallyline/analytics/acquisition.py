@@ -33,21 +33,26 @@ def cohort_retention(feed: DataFrame, cohort_date: date, by: str = "source") ->
     On any day a member counts once per value its user showed then. So ``days`` is negative where
     a user was active earlier under another value; ``retention_matrix`` has neither effect.
 
-    The feed is read once, into distinct days per user and value, which a window matches up.
+    The feed is read once. Each user's days under a value are shuffled as bits, 64 to a ``block``,
+    and only the members' are spelled out again.
     """
-    shown = not_null(feed, "user_id", "time").select("user_id", by, F.to_date("time").alias("date"))
-    start = day_literal(cohort_date)
-    first_day = F.min("date").over(Window.partitionBy("user_id", by))
-    joins_cohort = (F.col("date") == start) & (first_day == start)
-    memberships = F.collect_list("member").over(Window.partitionBy("user_id"))
+    offset = F.datediff(F.to_date("time"), day_literal(cohort_date))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, F.lit(64)))
+    blocks = not_null(feed, "user_id", "time").groupBy(
+        "user_id", by, F.floor(offset / 64).cast("int").alias("block")
+    )
+    is_first = F.col("block") == F.min("block").over(Window.partitionBy("user_id", by))
+    joins_cohort = is_first & (F.col("block") == 0) & (F.bit_get("bits", F.lit(0)) == 1)
     peak = F.max("active").over(Window.partitionBy(by))
     return (
-        shown.distinct()
+        blocks.agg(F.bit_or(day_bit).alias("bits"))
         .repartition("user_id")
         .withColumn("member", F.when(joins_cohort, F.struct(by)))
-        .withColumn("memberships", memberships)
-        .select(F.inline("memberships"), F.datediff("date", start).alias("days"))
-        .groupBy(by, "days")
+        .withColumn("members", F.collect_list("member").over(Window.partitionBy("user_id")))
+        .select(F.inline("members"), "block", "bits")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("bits", "place") == 1)
+        .groupBy(by, (64 * F.col("block") + F.col("place")).alias("days"))
         .agg(F.count("*").alias("active"))
         .select(by, "days", (100 * F.col("active") / peak).alias("rate"))
     )

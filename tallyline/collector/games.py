@@ -27,7 +27,7 @@ def _cell_name(cell: Column) -> Column:
     return html.raw_attribute(cell, "data-stat")
 
 
-def _records(markup: Column, needed: str, context: Callable[[Column], Sequence[Column]]) -> Column:
+def _records(rows: Column, needed: str, context: Callable[[Column], Sequence[Column]]) -> Column:
     """The rows having a cell ``needed``: their ``cells``, the cells' ``names`` and the context."""
 
     def record(row: Column) -> Column:
@@ -38,7 +38,7 @@ def _records(markup: Column, needed: str, context: Callable[[Column], Sequence[C
             ),
         )
 
-    records = F.transform(html.rows(markup), record)
+    records = F.transform(rows, record)
     return F.filter(records, lambda found: F.array_contains(found["names"], needed))
 
 
@@ -56,7 +56,7 @@ def _cell(name: str) -> Column:
 
 def _listed_games(store: DataFrame, context: Callable[[Column], Sequence[Column]]) -> DataFrame:
     schedules = in_collection(store, SCHEDULES).where(F.col("page_key").contains(PAGE_MARK))
-    return _numbered(schedules, _records(F.col("html"), "home", context), "game_no")
+    return _numbered(schedules, _records(html.rows(F.col("html")), "home", context), "game_no")
 
 
 def schedule_games(store: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def player_lines(store: DataFrame) -> DataFrame:
 
     def lines(table: Column) -> Column:
         owner = [table[name].alias(name) for name in ("side", "team")]
-        return _records(table["markup"], "player", lambda row: owner)
+        return _records(html.own_rows(table["markup"]), "player", lambda row: owner)
 
     players = F.flatten(F.transform(_box_tables(), lines))
     return _numbered(in_collection(store, BOX_SCORES), players, "line_no").select(

@@ -245,6 +245,11 @@ def rows(markup: Column) -> Column:
     return _table_parts(markup, "tr")
 
 
+def own_rows(table: Column) -> Column:
+    """The ``rows`` of one of the ``tables``, found faster as nothing in it is nested any more."""
+    return _scan(table, "tr", "/?tr")
+
+
 def cells(markup: Column) -> Column:
     """Every ``th`` or ``td`` cell from its opening tag on, in document order."""
     return _scan(markup, _CELL, f"/?(?:{_CELL}|tr)")
