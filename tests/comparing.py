@@ -3,18 +3,17 @@
 from collections.abc import Iterable
 from functools import cache
 from math import isclose
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyline.sources.inputs import INPUTS
-
 
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for name in INPUTS:
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return database
 
 
