@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 import tallyline
@@ -25,6 +25,9 @@ SLICE_BYTES = 2 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under two slices, as a batch ends only with the row that crosses its limit.
+_BATCH_BYTES = 3_900_000
 _SUMS_PER_TASK = 1024
 _SUM_BYTES_PER_TASK = 128 << 20
 
@@ -93,8 +96,7 @@ def map_groups(
 
 def text_function(work: Callable[[pa.Array], Sequence], result: str) -> Callable[[Column], Column]:
     """A column function that gives ``work`` slices of texts, with null read as empty."""
-    _ship_library(SparkSession.active().sparkContext)
-    kind = to_arrow_type(DataType.fromDDL(result))
+    (kind,) = _prepare(SparkSession.active(), f"result {result}").types
 
     def run(texts: pa.Array) -> pa.Array:
         parts = slices(pa.record_batch([texts.fill_null("")], ["text"]))
@@ -142,7 +144,14 @@ def matrix(values: pa.Array | pa.ChunkedArray, dtype: str, width: int) -> np.nda
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    """Ready a session for this module's tasks, and give a schema's Arrow form.
+
+    Unless the session has its own limit, batches for Python get a small one. Their buffers lie
+    outside the heap, and an executor keeps the most that they ever took.
+    """
     _ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
