@@ -3,21 +3,16 @@
 import re
 from hashlib import sha256
 
-import duckdb
 import pytest
 
 from tallyline.llm import queries, sql
 from tallyline.llm.exact_dedup import Chunking, drop_copies, find_copies
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.made_up import prose
 
 
 def test_copies_match_their_statement(spark, data_dir):
-    database = duckdb.connect()
-    database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-    expected, found = database.sql(sql.EXACT_COPIES), queries.exact_copies(spark, data_dir)
-    assert found.columns == expected.columns
-    assert_rows(found, expected.fetchall())
+    assert_matches_sql(queries.exact_copies(spark, data_dir), data_dir, sql.EXACT_COPIES)
 
 
 @pytest.mark.parametrize("script", [{}, {code: code + 0x4E00 for code in range(128)}])
