@@ -20,6 +20,7 @@ MAX_EXAMPLES = 40_000
 
 _FEATURES = 2 * DIMENSIONS + 2
 _WORDS_AT_ONCE = 2048
+_ECHO_COSINE = 0.95
 _HIDDEN_UNITS = 32
 _STEPS, _BATCH, _RATE = 1000, 256, 0.01
 # The weight decay is this over the number of examples, so that few labels give a smooth model.
@@ -32,22 +33,22 @@ _MODEL_FILE = "quality.npz"
 def pooled(batch: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
     """Per text, what its word vectors are like; all zero for a text without words.
 
-    These are their mean and spread in each dimension, the mean cosine of neighbours, which shows
-    stutter, and the squared length of the mean, which shows a narrow vocabulary.
+    These are their mean and root mean square in each dimension, and the shares of them that the
+    next word and the one after it echo, which show stutter.
     """
     features = np.zeros((len(batch), _FEATURES))
     for row, words in zip(features, hashed_words(batch)):
         for start in range(0, len(words), _WORDS_AT_ONCE):
-            with_next = word_vectors.take(words[start : start + _WORDS_AT_ONCE + 1], axis=0)
+            with_next = word_vectors.take(words[start : start + _WORDS_AT_ONCE + 2], axis=0)
             vectors = with_next[:_WORDS_AT_ONCE]
             ones = np.ones(len(vectors), np.float32)
             row[:DIMENSIONS] += ones @ vectors
             row[DIMENSIONS:-2] += ones @ np.square(vectors)
-            row[-2] += np.vdot(with_next[:-1], with_next[1:])
+            for gap in (1, 2):
+                cosines = np.vecdot(with_next[:-gap], with_next[gap:])[:_WORDS_AT_ONCE]
+                row[-gap] += np.count_nonzero(cosines > _ECHO_COSINE)
         row /= max(len(words), 1)
-    squared_means = features[:, :DIMENSIONS] ** 2
-    features[:, DIMENSIONS:-2] = np.sqrt((features[:, DIMENSIONS:-2] - squared_means).clip(0))
-    features[:, -1] = squared_means.sum(axis=1)
+    features[:, DIMENSIONS:-2] **= 0.5
     # Each of the last two speaks for all dimensions, and is scaled to weigh as much.
     features[:, -2:] *= DIMENSIONS**0.5
     return features.astype(np.float32)
