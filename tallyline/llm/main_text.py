@@ -17,7 +17,7 @@ from tallyline.plans.parallelism import spread
 
 # Elements that are a piece of an article and never the whole of it.
 _PIECES = HEADINGS | {"", *"blockquote dd dl figure li ol p pre table tbody tr ul".split()}
-# How much more a density sum counts where the author declares the article to be.
+# How much more a density sum counts where markup or else the title says that the article is.
 _DECLARED_WEIGHT = 4
 # A further part of the article, if nothing else marks it as one, has this share of the best sum.
 _LEAST_PART = 0.25
@@ -110,7 +110,8 @@ def _densities(nodes: list[Node]) -> dict[Node, float]:
 
 def _content_roots(nodes: list[Node], densities: dict[Node, float]) -> set[Node]:
     """The subtree with the highest density sum, and the further parts above its threshold."""
-    declared = _declared(nodes)
+    titled = [node.parent for node in nodes if node.tag == "h1" and node.parent is not nodes[0]]
+    declared = _declared(nodes) or _within(nodes, titled)
     sums = {
         node: sum(map(densities.get, node.children)) * (_DECLARED_WEIGHT if node in declared else 1)
         for node in nodes
@@ -140,14 +141,21 @@ def _content_roots(nodes: list[Node], densities: dict[Node, float]) -> set[Node]
             roots.add(node)
         elif densities[node] >= threshold:
             pending.extend(node.children)
-    return roots if articles else roots | _title_of(best, nodes)
+    return roots if articles else roots | _under_same_title(best, nodes)
+
 
+def _under_same_title(best: Node, nodes: list[Node]) -> set[Node]:
+    """The main heading beside a text that has none, and the boxes like the text's that share it.
 
-def _title_of(best: Node, nodes: list[Node]) -> set[Node]:
-    """The main heading beside an article that has none; it is too short to pass the threshold."""
+    These belong to the article even where they are too short to pass the threshold.
+    """
     inside, around = _within(nodes, [best]), _within(nodes, [best.parent])
     titles = [node for node in nodes if node.tag == "h1" and node.chars and node in around]
-    return set(titles[-1:]) if inside.isdisjoint(titles) else set()
+    if not titles or not inside.isdisjoint(titles):
+        return set()
+    beside = best.parent.children if titles[-1].parent is best.parent is not nodes[0] else []
+    alike = (node for node in beside if (node.tag, node.classes) == (best.tag, best.classes))
+    return {titles[-1], *(node for node in alike if node.chars and not _is_menu(node))}
 
 
 def _is_menu(node: Node) -> bool:

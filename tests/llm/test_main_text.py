@@ -35,6 +35,8 @@ LAYOUTS = {
     "long bare comments": f"{MENU}<div><div>{STORY}</div><div>{REMARKS * 5}</div></div>",
     "split by an advert": f"""{MENU}<div><h1>Title</h1><div class=part>{FIRST}</div>
         <div class=x7>{NOTE}</div><div class=part>{SECOND}</div></div>{MENU}""",
+    "uneven parts": f"""{MENU}<div><h1>Title</h1><div>{LINES[0]}</div>
+        <div><p>{"<p>".join(LINES[1:])}</div></div><div>{NOTE}</div>""",
     "clutter inside": f"""<article><h1>Title</h1>{FIRST}<div class=ad-slot>{NOTE}</div>{MENU}
         <script>w("<p>x</p>")</script><p hidden>{NOTE}</p><form><p>{NOTE}</form>{SECOND}
         <section class=comments><article>{COMMENTS}</article></section></article>""",
