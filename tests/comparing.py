@@ -19,7 +19,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def answer(data_dir: str, sql: str) -> list[tuple]:
     """DuckDB's rows for a statement over the tables of a folder."""
-    return _database(data_dir).sql(sql).fetchall()
+    return _database(data_dir).cursor().sql(sql).fetchall()
 
 
 def columns_of(data_dir: str, sql: str) -> list[str]:
