@@ -7,7 +7,7 @@ more cheaply than arrays; ``numpy.frombuffer(value, ID_TYPE)`` reads one.
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 TEXT_BYTES_AT_ONCE = 4 << 20
 
 _MEMORY_BYTES = 64 << 20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 256
+_FENCE = "^"
 _ID_LISTS = pa.list_(pa.uint32())
 _KNOWN = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
 _TRIAL_TEXT = " It's  one\ttwo,\n\n3 4\r\nfünf\x0b- six\x0c. "
@@ -62,6 +63,8 @@ class _Encoder:
         self.tokenizer.no_padding()
         whole, by_word = self._encode_each([_TRIAL_TEXT]), self._encode_each(_TRIAL_TEXT.split())
         self._reads_words_alone = whole.flatten().equals(by_word.flatten())
+        (fence_ids,) = self._encode_each([_FENCE]).to_pylist()
+        self._fence_id = fence_ids[0] if len(fence_ids) == 1 else -1
         self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,18 +80,27 @@ class _Encoder:
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The memory grows by parts and is never copied as a whole."""
         if self._known.nbytes > _MEMORY_BYTES:
-            self._known = _KNOWN.empty_table()
+            # Frequent words were met early, so the later half is the one to forget.
+            self._known = self._known.slice(0, len(self._known) // 2)
         asked_as = pc.index_in(self._known["word"], words)
         places = asked_as.drop_null().to_numpy()
         is_new = np.bincount(places, minlength=len(words)) == 0
         new = words.filter(is_new)
-        starts = range(0, len(new) + 1, _WORDS_AT_ONCE)
-        groups = (new.slice(start, _WORDS_AT_ONCE).to_pylist() for start in starts)
-        learned = pa.concat_arrays(list(map(self._encode_each, groups)))
+        groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        learned = pa.concat_arrays([self._encode_each([]), *map(self._encode_words, groups)])
         found = pa.concat_arrays([*self._known["ids"].filter(asked_as.is_valid()).chunks, learned])
         self._known = pa.concat_tables([self._known, pa.table([new, learned], schema=_KNOWN)])
         return found.take(np.argsort(np.concatenate([places, np.flatnonzero(is_new)])))
 
+    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
+        """As one text with a fence after each word, which is faster, unless a word has its id."""
+        ids = self._encode_each([f" {_FENCE} ".join([*words, ""])]).values.to_numpy()
+        fences = np.flatnonzero(ids == self._fence_id)
+        if len(fences) != len(words):
+            return self._encode_each(list(words))
+        bounds = np.append(0, fences - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, fences))
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)

@@ -17,7 +17,7 @@ from tallyline.llm.packing import Harmonic, Piece, pack, padded_sequences
 from tallyline.llm.tokenizing import ID_TYPE, Vocabulary
 from tests.llm.made_up import ODD_TEXTS, prose
 
-FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0aZé1.'ΣΑ🏀́", "'s", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0aZé1^.'ΣΑ🏀́", "'s", "<|endoftext|>", "word"]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(vocabulary, plain_ids, tex
     assert [ids.tolist() for ids in found] == [[*plain_ids(text), 2] for text in texts]
 
 
-def test_a_full_memory_of_words_starts_over(vocabulary, plain_ids, monkeypatch):
+def test_a_full_memory_of_words_makes_room(vocabulary, plain_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 100)
     for text in (prose(1, 50), prose(2, 50)):
         assert vocabulary.encode(pa.array([text]))[0].tolist() == [*plain_ids(text), 2]
