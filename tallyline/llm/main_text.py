@@ -5,13 +5,15 @@ density, and the node whose children's densities add up highest holds the articl
 density on the path from there to the body is the threshold for further parts of it.
 """
 
+from itertools import takewhile
 from math import e, log
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.page_tree import HEADINGS, Node, parse_page
+from tallyline.llm.page_furniture import find_furniture
+from tallyline.llm.page_tree import HEADINGS, Node, declared_content, parse_page, within
 from tallyline.llm.tasks import text_function
 from tallyline.plans.parallelism import spread
 
@@ -19,6 +21,8 @@ from tallyline.plans.parallelism import spread
 _PIECES = HEADINGS | {"", *"blockquote dd dl figure li ol p pre table tbody tr ul".split()}
 # How much more a density sum counts where markup or else the title says that the article is.
 _DECLARED_WEIGHT = 4
+# Where both say so, an article of a few words must still win over a long notice.
+_TITLED_ARTICLE_WEIGHT = 256
 # A further part of the article, if nothing else marks it as one, has this share of the best sum.
 _LEAST_PART = 0.25
 # A container of several links with this share of its text in them is a menu.
@@ -47,10 +51,10 @@ def main_text_of(html: Column) -> Column:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces between their words."""
     nodes = parse_page(html)
-    _settle_furniture(nodes)
-    inside = _content_roots(nodes, _densities(nodes))
+    furniture = find_furniture(nodes)
+    inside = _content_roots(nodes, _densities(nodes, furniture))
     for node in nodes:
-        if node.parent in inside and not node.is_furniture and not _is_menu(node):
+        if node.parent in inside and node not in furniture and not _is_menu(node):
             inside.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in inside)
 
@@ -65,42 +69,12 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * log(1 + node.chars / link_chars * tags / links, base)
 
 
-def _settle_furniture(nodes: list[Node]) -> None:
-    """Pass the marks of furniture down, except from what wraps the article or holds its title."""
-    lengths = {node: node.chars - node.link_chars for node in nodes}
-    held = {node: {node.tag} & {"main", "article", "h1"} for node in nodes}
-    for node in reversed(nodes[1:]):
-        lengths[node.parent] += lengths[node]
-        held[node.parent] |= held[node]
-    declared = _declared(nodes)
-    for node in nodes[1:]:
-        if node.is_furniture:
-            signs = held[node] if node.tag == "form" else held[node] - {"article"}
-            wraps_page = "main" in signs or (signs and 2 * lengths[node] > lengths[nodes[0]])
-            is_title = "h1" in signs and node in declared
-            node.is_furniture = not (is_title or (wraps_page and node.tag != "header"))
-        node.is_furniture |= node.parent.is_furniture
-
-
-def _declared(nodes: list[Node]) -> set[Node]:
-    """The ``article`` and ``main`` elements with all that they hold."""
-    return _within(nodes, [node for node in nodes if node.tag in ("article", "main")])
-
-
-def _within(nodes: list[Node], roots: list[Node]) -> set[Node]:
-    found = set(roots)
-    for node in nodes:
-        if node.parent in found:
-            found.add(node)
-    return found
-
-
-def _densities(nodes: list[Node]) -> dict[Node, float]:
+def _densities(nodes: list[Node], furniture: set[Node]) -> dict[Node, float]:
     """Sum the counts upwards. Furniture adds no text but its tags, which thin what holds it."""
     for node in reversed(nodes[1:]):
         parent = node.parent
         parent.tags += node.tags + bool(node.tag)
-        if node.is_furniture:
+        if node in furniture:
             node.chars = node.link_chars = node.links = 0
         parent.chars += node.chars
         parent.link_chars += node.link_chars
@@ -110,23 +84,22 @@ def _densities(nodes: list[Node]) -> dict[Node, float]:
 
 def _content_roots(nodes: list[Node], densities: dict[Node, float]) -> set[Node]:
     """The subtree with the highest density sum, and the further parts above its threshold."""
-    titled = [node.parent for node in nodes if node.tag == "h1" and node.parent is not nodes[0]]
-    declared = _declared(nodes) or _within(nodes, titled)
-    sums = {
-        node: sum(map(densities.get, node.children)) * (_DECLARED_WEIGHT if node in declared else 1)
-        for node in nodes
-    }
+    weights = _weights(nodes)
+    sums = {node: sum(map(densities.get, node.children)) * weights.get(node, 1) for node in nodes}
     path = [max(nodes, key=sums.get)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(map(densities.get, path))
     articles = [node for node in path if node.tag == "article"]
     best = articles[0] if articles else next(node for node in path if node.tag not in _PIECES)
+    # A box that begins with a heading is a whole, and nothing unmarked outside of it continues it.
+    wholes = (node for node in path if node.children and node.children[0].tag in HEADINGS)
+    in_reach = within(nodes, [nodes[0] if articles else next(wholes, nodes[0])])
 
     def continues_article(node: Node) -> bool:
-        if (node.tag, node.classes) == (best.tag, best.classes):
+        if node.kind == best.kind:
             is_marked = not articles and (node.classes or node.tag == "section")
-            return bool(is_marked) or sums[node] >= _LEAST_PART * sums[best]
+            return bool(is_marked) or (node in in_reach and sums[node] >= _LEAST_PART * sums[best])
         is_beside = node.parent is best.parent and node.parent.tag != "body"
         return not articles and is_beside and node.tag in _PIECES
 
@@ -144,20 +117,42 @@ def _content_roots(nodes: list[Node], densities: dict[Node, float]) -> set[Node]
     return roots if articles else roots | _under_same_title(best, nodes)
 
 
+def _weights(nodes: list[Node]) -> dict[Node, int]:
+    """Where sums count more: in what markup or else the title marks, and more so if both do."""
+    titles = [node for node in nodes if node.tag == "h1" and node.chars]
+    titled = within(nodes, (title.parent for title in titles if title.parent is not nodes[0]))
+    over_title = set(titles)
+    for node in reversed(nodes[1:]):
+        if node in over_title:
+            over_title.add(node.parent)
+    weights = dict.fromkeys(declared_content(nodes) or titled, _DECLARED_WEIGHT)
+    doubly = within(nodes, (node for node in over_title if node.tag == "article"))
+    return weights | dict.fromkeys(doubly, _TITLED_ARTICLE_WEIGHT)
+
+
 def _under_same_title(best: Node, nodes: list[Node]) -> set[Node]:
-    """The main heading beside a text that has none, and the boxes like the text's that share it.
+    """The title beside a text that has none, and the pieces and like boxes that follow it.
 
     These belong to the article even where they are too short to pass the threshold.
     """
-    inside, around = _within(nodes, [best]), _within(nodes, [best.parent])
+    if best is nodes[0]:
+        return set()
+    inside, around = within(nodes, [best]), within(nodes, [best.parent])
     titles = [node for node in nodes if node.tag == "h1" and node.chars and node in around]
-    if not titles or not inside.isdisjoint(titles):
+    if not inside.isdisjoint(titles):
         return set()
-    beside = best.parent.children if titles[-1].parent is best.parent is not nodes[0] else []
-    alike = (node for node in beside if (node.tag, node.classes) == (best.tag, best.classes))
-    return {titles[-1], *(node for node in alike if node.chars and not _is_menu(node))}
+    beside = [node for node in best.parent.children if node.chars and not _is_menu(node)]
+    before = takewhile(lambda node: node is not best, beside)
+    title = titles[-1] if titles else next((n for n in before if n.tag in HEADINGS), None)
+    if title not in beside or best.parent is nodes[0]:
+        return {title} - {None}
+    following = beside[beside.index(title) :]
+    return {node for node in following if node.kind == best.kind or node.tag in _PIECES}
 
 
 def _is_menu(node: Node) -> bool:
+    """Whether a container is mostly links, or is a box around nothing but one link."""
+    if node.links == 1:
+        return node.tag == "div" and node.link_chars == node.chars and not node.children[0].tag
     is_container = node.tag not in ("", "p", "li", "td") and node.tag not in HEADINGS
     return is_container and node.links > 1 and node.link_chars >= _MENU_SHARE * node.chars

@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+from tallyline.llm.page_names import FURNITURE_WORDS, telling_words
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that end a line of text.
 BLOCKS = HEADINGS | frozenset(
@@ -29,20 +32,6 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
-# Tags, roles and words of classes or ids by which authors mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion footer gdpr header masthead menu menubar modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply responses search share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Classes such as "has-sidebar" describe the page, and "post-header" is part of the article.
-_HARMLESS = re.compile(
-    r"\b(?:has|with|no|tag|category)[-_]\S*|\b(?:article|entry|post|story)[-_]+header\b"
-)
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A tag, a comment or a declaration; one that is cut off reaches to the end. Nothing backtracks.
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -67,14 +56,33 @@ class Node:
     parent: "Node | None"
     tag: str = ""
     classes: str = ""
+    words: frozenset[str] = frozenset()
     text: str = ""
-    is_furniture: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
     tags: int = 0
     children: list["Node"] = field(default_factory=list)
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """Equal for the elements that a page's template makes alike."""
+        return self.tag, self.classes
+
+
+def within(nodes: list[Node], roots: Iterable[Node]) -> set[Node]:
+    """The roots with all that they hold, among nodes in page order."""
+    found = set(roots)
+    for node in nodes:
+        if node.parent in found:
+            found.add(node)
+    return found
+
+
+def declared_content(nodes: list[Node]) -> set[Node]:
+    """The ``article`` and ``main`` elements with all that they hold."""
+    return within(nodes, (node for node in nodes if node.tag in ("article", "main")))
+
 
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the body first. Only lines of text have their counts filled in."""
@@ -122,12 +130,13 @@ class _Builder:
             while (inner := self._open[-1].block.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
                 self.end(inner)
         _, block, in_link, is_unseen = self._open[-1]
-        is_furniture = tag in _FURNITURE_TAGS or _is_marked_as_furniture(given)
+        words = _words(tag, given)
         is_unseen = is_unseen or tag in _UNSEEN or _is_hidden(given)
         if tag in BLOCKS and not is_unseen:
-            block = self._add(Node(block, tag, given.get("class", ""), is_furniture=is_furniture))
-        elif is_furniture and tag in ("span", "a", "ins"):
-            is_unseen = True
+            block = self._add(Node(block, _meant_tag(tag, given), given.get("class", ""), words))
+        elif words & FURNITURE_WORDS and tag in ("span", "a", "ins"):
+            # In a listing such names are those of syntax highlighting.
+            is_unseen = is_unseen or not (self._open_tags["pre"] or self._open_tags["code"])
         is_link = tag == "a" and "href" in given and not is_unseen
         self._links += is_link
         self._open.append(_Open(tag, block, in_link or is_link, is_unseen))
@@ -162,10 +171,15 @@ class _Builder:
         return node
 
 
-def _is_marked_as_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    words = _WORD.findall(_HARMLESS.sub("", names))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+def _words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The id of a heading only repeats its text, so it tells nothing."""
+    named = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    return telling_words(" ".join(attributes[name] for name in named if name in attributes))
+
+
+def _meant_tag(tag: str, attributes: dict[str, str]) -> str:
+    role = attributes.get("role")
+    return role if tag in ("div", "section") and role in ("article", "main") else tag
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

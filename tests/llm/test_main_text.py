@@ -18,6 +18,9 @@ MENU = "<ul>" + "".join(f"<li><a href=/{n}>{prose(n, 2)}</a>" for n in range(8))
 NOTE = prose(50, 14)
 COMMENTS = "".join(f"<div><a href=/u>reader</a><p>{prose(60 + n, 150)}</p></div>" for n in range(9))
 REMARKS = "".join(f"<div><a href=/u>reader</a><p>{prose(70 + n, 20)}</p></div>" for n in range(4))
+SIGNED = "".join(f"<div><b>reader</b><p>{prose(80 + n, 150)}</p></div>" for n in range(40))
+UNSIGNED = "".join(f"<article><p>{prose(80 + n, 150)}</p></article>" for n in range(40))
+MINOR_STORY = STORY.replace("h1>", "h2>")
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOTE}</header><nav>{MENU}</nav><main><article>{STORY}
@@ -44,6 +47,24 @@ LAYOUTS = {
     "wrapped in a form": f"<form>{MENU}<div>{STORY}</div></form>",
     "lines in boxes": f"{MENU}<div><h1>Title</h1><div>{'</div><div>'.join(LINES)}</div></div>",
     "line breaks": f"{MENU}<div><h1>Title</h1>{'<br><br>'.join(LINES)}</div><div>{NOTE}</div>",
+    "wrapper named after its sidebar": f"""<div class=content-sidebar-wrap>
+        <div class=content>{MINOR_STORY}</div><div class=sidebar>{NOTE}</div></div>""",
+    "post in a widget": f"{MENU}<div class=widget><div class=post>{MINOR_STORY}</div></div>",
+    "minor title in a form": f"<form>{MENU}<div>{MINOR_STORY}</div></form>",
+    "minor title in a header": f"""<header><h1>Site</h1></header>
+        <article><header><h2>Title</h2></header>{FIRST}{SECOND}</article>""",
+    "minor title beside it": f"{MENU}<div><h2>Title</h2><div>{FIRST}{SECOND}</div></div>",
+    "header in a bare box": f"{MENU}<div><header><h1>Title</h1></header>{FIRST}{SECOND}</div>",
+    "state in a class": f"{MENU}<div class='post comments-open'>{MINOR_STORY}</div>",
+    "roles": f"{MENU}<div role=main>{MINOR_STORY}</div><div><p>{prose(90, 400)}</p></div>",
+    "names run together": f"""<div class=cookiebar>{NOTE}</div><div><h1>Title</h1>{FIRST}
+        <div class=adbox>{NOTE}</div>{SECOND}<ol class=commentlist><li>{NOTE}</ol></div>""",
+    "bare advert": f"<div><h1>Title</h1>{FIRST}<div><a href=//shop>{NOTE}</a></div>{SECOND}</div>",
+    "comments as articles": f"<main><article>{STORY}</article><section>{UNSIGNED}</section></main>",
+    "comments with bylines": f"{MENU}<div>{STORY}</div><div>{SIGNED}</div>",
+    "comments with links": f"{MENU}<div>{STORY}{COMMENTS * 5}</div>",
+    "comments under a heading": f"<div>{STORY}<div><h3>2 Kommentare</h3><p>{NOTE}</div></div>",
+    "long bare notice": f"<div><p>{prose(90, 150)}</p></div>{MENU}<div>{STORY}</div>",
 }
 
 
@@ -61,6 +82,37 @@ def test_blocks_keep_their_text_whatever_the_inline_markup():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "part, lines",
+    [
+        ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        (f"<ol>{f'<li><b>Step</b><p>{NOTE}</p></li>' * 3}</ol>", ["Step", NOTE] * 3),
+        (f"<section><h2><a href=#part>Part</a></h2><p>{NOTE}</section>" * 3, ["Part", NOTE] * 3),
+    ],
+    ids=["heading", "listing", "steps", "sections"],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_what_only_resembles_furniture_stays(tag, part, lines):
+    page = f"{MENU}<{tag}>{STORY}{part}</{tag}>"
+    assert main_text(page).split("\n") == ["Title", *LINES, *lines]
+
+
+def test_short_pieces_around_the_densest_box_stay():
+    page = f"{MENU}<div><h1>Title</h1><p>Lead<div>{FIRST}{SECOND}</div><h2>End</h2><ul><li>a</div>"
+    assert main_text(page).split("\n") == ["Title", "Lead", *LINES, "End", "a"]
+
+
+@pytest.mark.parametrize("name", ["", "sidebar", "comments"])
+def test_a_tiny_article_wins_over_a_long_box(name):
+    box = f"<div class='{name}'><div class=content>{FIRST}{SECOND}</div></div>"
+    assert main_text(f"{box}{MENU}<article><h1>Title</h1><p>Tiny.</article>") == "Title\nTiny."
+
+
+def test_a_page_of_comments_alone_has_no_text():
+    assert main_text(f"{MENU}<div id=comments><div class=content>{COMMENTS}</div></div>") == ""
+
+
 def test_the_given_pages_yield_their_articles(spark, data_dir):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
