@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import broadcast_if_few, even_lookup, kept_rows, text_hash, texts
 from tallyline.plans.lineage import written
-from tallyline.plans.parallelism import spread
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -74,7 +73,7 @@ def find_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     then the one with the smallest id; a null id comes last. Null, empty and blank texts form one
     group. Rows repeated with the same id and text all count, and share one verdict.
     """
-    compared = spread(texts(docs)).select(
+    compared = texts(docs).select(
         "doc_id",
         F.length("text").alias("code_points"),
         text_hash().alias("text_hash"),

@@ -55,5 +55,12 @@ def test_a_group_with_a_third_of_all_rows(spark):
     assert_rows(found, [(1, 12_000, 12_000)])
 
 
+def test_nothing_leaves_spark_sql(documents, monkeypatch):
+    docs = documents([(1, "a b"), (2, "ab")])
+    for name in ("rdd", "mapInArrow", "mapInPandas", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), name, None)
+    assert_rows(drop_copies(docs).select("doc_id"), [(1,)])
+
+
 def test_no_documents(no_docs):
     assert find_copies(no_docs).isEmpty() and drop_copies(no_docs).schema == no_docs.schema
