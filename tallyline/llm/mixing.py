@@ -1,27 +1,32 @@
 """Sampling a corpus to target shares of several facets at once, such as source, language and topic.
 
-Tokens are summed per *cell*, a combination of facet values. Iterative proportional fitting
-(Deming and Stephan, 1940) rakes the cells' weights, one facet after another, until all marginals
-meet their targets. A cell's weight is then the probability of sampling each of its documents.
+Tokens are summed per *cell*, a combination of facet values. Iterative proportional fitting rakes
+the cells' weights, one facet after another, until all marginals meet their targets. A cell's
+weight is then the probability of sampling each of its documents.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import kept_rows
+from tallyline.llm.corpus import even_lookup, kept_rows
+from tallyline.llm.raking import Cells, Margin, quotas_within, rake
+from tallyline.llm.tasks import Columns, map_slices, tally
 from tallyline.llm.topics import describe_documents
+from tallyline.operators.joins import join_null_safe
+from tallyline.plans.lineage import Workspace, written
 
-MAX_CELLS = 500_000
+LOCAL_CELLS = 500_000
+MAX_CONTEXTS = 500_000
 
-_MAX_SWEEPS = 500
-_TOLERANCE = 1e-9
-_LARGEST_WEIGHT = 1e12
 _DRAW_BITS = 53
+# Expected tokens are summed as whole parts of the corpus, which no partitioning rounds differently.
+_PARTS = 2**60
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,8 @@ def mix(
     targets: Mapping[str, Target],
     token_share: float,
     seed: int = 0,
-    max_cells: int = MAX_CELLS,
+    local_cells: int = LOCAL_CELLS,
+    max_contexts: int = MAX_CONTEXTS,
 ) -> DataFrame:
     """Give every row a ``probability`` and draw whether it is ``kept``; both replace such columns.
 
@@ -49,24 +55,42 @@ def mix(
     tokens gives them all, and the others make up the rest. If targets contradict each other, the
     first facet's is met. Null is a facet value like any other, and null or negative tokens count
     as none. The draw depends only on id and seed, so rows of one id and cell share their fate.
-    More than ``max_cells`` cells, which are collected and broadcast, are refused.
+
+    The first facet may have any number of values. Up to ``local_cells`` cells are collected to
+    spare each sweep its job; more stay on the cluster, with the same result. The other facets'
+    combinations are broadcast, so more than ``max_contexts`` of them are refused.
     """
     if not targets or not 0 <= token_share <= 1:
         raise ValueError("a mix needs at least one facet and a token share from 0 to 1")
-    cell = F.struct(*targets)
-    tokens = F.sum(F.greatest(F.col("tokens").cast("long"), F.lit(0)))
-    sums = rows.groupBy(cell).agg(tokens).toDF("cell", "tokens")
-    cells = sums.orderBy("cell").limit(max_cells + 1).toArrow()
-    if len(cells) > max_cells:
-        raise ValueError(f"the facets form more than {max_cells} cells; merge rare values first")
-    chances = pa.array(_probabilities(cells, targets, token_share), pa.float64())
-    table = pa.table({"cell": cells["cell"], "probability": chances})
-    by_cell = rows.sparkSession.createDataFrame(table)
-    keyed = rows.drop("probability", "kept").select(F.struct("*").alias("row"), cell.alias("cell"))
+    (first, *others), (lead_target, *other_targets) = targets.keys(), targets.values()
+    keyed = rows.drop("probability", "kept").select(
+        F.struct("*").alias("row"),
+        F.struct(F.col(first).alias("value")).alias("lead"),
+        F.struct(*others or [F.lit(0)]).alias("context"),
+    )
+    tokens = F.sum(F.greatest(F.col("row.tokens").cast("long"), F.lit(0))).alias("tokens")
+    with Workspace() as space:
+        cells = space.stage(keyed.groupBy("lead", "context").agg(tokens))
+        is_small = cells.count() <= local_cells
+        contexts, sizes = _contexts(cells, max_contexts)
+        total = int(sizes.sum())
+        leads = space.advance(_weighted(_leads(cells, contexts), lead_target))
+        leads = _with_quotas(leads, token_share * total)
+        margins = [
+            _margin(values, sizes, target, token_share * total)
+            for values, target in zip(contexts.flatten(), other_targets)
+        ]
+        factors = rake(_drawing(leads, total, is_small), margins, len(contexts))
+        scales = written(_scales(leads, factors), "mix-scales")
+    if is_small:
+        keyed = keyed.join(F.broadcast(scales), "lead")
+    else:
+        keyed = even_lookup(keyed, scales, "lead")
+    keyed = _with_context_column(keyed, contexts, "factor", factors)
+    probability = F.least(F.col("scale") * F.col("factor"), F.lit(1.0))
     hashed = F.xxhash64(F.col("row.doc_id").cast("long"), F.lit(f"mix {seed}"))
-    draw = F.shiftrightunsigned(hashed, 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
-    kept = (draw < F.col("probability")).alias("kept")
-    return keyed.join(F.broadcast(by_cell), "cell").select("row.*", "probability", kept)
+    kept = F.shiftrightunsigned(hashed, 64 - _DRAW_BITS) / 2.0**_DRAW_BITS < probability
+    return keyed.select("row.*", probability.alias("probability"), kept.alias("kept"))
 
 
 def mix_documents(
@@ -79,44 +103,98 @@ def mix_documents(
     return kept_rows(docs, mix(describe_documents(docs), targets, token_share, seed))
 
 
-def rake(tokens: np.ndarray, facets: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Each cell's probability, given per facet the cells' value numbers and each value's quota."""
-    weights = np.ones(len(tokens))
-    for _ in range(_MAX_SWEEPS):
-        furthest = 0.0
-        for values, quotas in reversed(facets):
-            drawn = np.bincount(values, tokens * weights.clip(max=1), len(quotas))
-            factors = np.divide(quotas, drawn, out=np.zeros(len(quotas)), where=drawn > 0)
-            weights = (weights * factors[values]).clip(max=_LARGEST_WEIGHT)
-            furthest = max(furthest, np.abs(drawn - quotas).max(initial=0))
-        if furthest <= _TOLERANCE * tokens.sum():
-            break
-    return weights.clip(max=1)
-
-
-def quotas_within(available: np.ndarray, weights: np.ndarray, budget: float) -> np.ndarray:
-    """Share out a budget by weight, giving no value more than it has."""
-    quotas, is_open = np.zeros(len(available)), weights > 0
-    while is_open.any():
-        rest = budget - quotas[~is_open].sum()
-        quotas[is_open] = rest * weights[is_open] / weights[is_open].sum()
-        is_short = quotas > available
-        if not is_short.any():
-            break
-        quotas[is_short], is_open = available[is_short], is_open & ~is_short
-    return quotas
-
-
-def _probabilities(cells: pa.Table, targets: Mapping[str, Target], share: float) -> np.ndarray:
-    tokens = cells["tokens"].to_numpy().astype(np.float64)
-    facets = []
-    for column, target in zip(cells["cell"].flatten(), targets.values()):
-        coded = column.combine_chunks().dictionary_encode(null_encoding="encode")
-        values = coded.indices.to_numpy()
-        available = np.bincount(values, tokens)
-        if isinstance(target, Tempered):
-            weights = available.clip(1) ** target.exponent
-        else:
-            weights = np.array([target.get(value, 0.0) for value in coded.dictionary.to_pylist()])
-        facets.append((values, quotas_within(available, weights, share * tokens.sum())))
-    return rake(tokens, facets)
+def _contexts(cells: DataFrame, most: int) -> tuple[pa.StructArray, np.ndarray]:
+    """The combinations of all facets but the first, and the tokens of each."""
+    found = cells.groupBy("context").sum("tokens").orderBy("context").limit(most + 1).toArrow()
+    if len(found) > most:
+        raise ValueError(f"the later facets have more than {most} contexts; put the widest first")
+    return found[0].combine_chunks(), found[1].to_numpy()
+
+
+def _with_context_column(
+    rows: DataFrame, contexts: pa.StructArray, name: str, values: np.ndarray
+) -> DataFrame:
+    table = rows.sparkSession.createDataFrame(pa.table({"context": contexts, name: values}))
+    return rows.join(F.broadcast(table), "context")
+
+
+def _leads(cells: DataFrame, contexts: pa.StructArray) -> DataFrame:
+    """Per ``value`` of the first facet, the tokens ``available`` and at most a cell per context."""
+    numbered = _with_context_column(cells, contexts, "number", np.arange(len(contexts)))
+    return numbered.groupBy(F.col("lead.value").alias("value")).agg(
+        F.sum("tokens").alias("available"),
+        F.sort_array(F.collect_list(F.struct("number", "tokens"))).alias("cells"),
+    )
+
+
+def _weighted(leads: DataFrame, target: Target) -> DataFrame:
+    if isinstance(target, Tempered):
+        return leads.withColumn("weight", F.greatest("available", F.lit(1)) ** target.exponent)
+    weights = [(value, float(weight)) for value, weight in target.items()]
+    listed = leads.sparkSession.createDataFrame(weights, _schema(leads, "weight"))
+    return join_null_safe(leads, listed, ["value"], "left").fillna({"weight": 0.0})
+
+
+def _with_quotas(leads: DataFrame, budget: float) -> DataFrame:
+    """``quotas_within`` for a table: the level rises until no further value falls short."""
+    available, weight = F.col("available"), F.greatest("weight", F.lit(0.0))
+    level, known = 0.0, None
+    while True:
+        is_short = level * weight > available
+        short, given, pull = leads.agg(
+            F.count_if(is_short),
+            F.sum(F.when(is_short, available).otherwise(0)),
+            F.sum(F.when(~is_short, weight)),
+        ).first()
+        if short == known or not pull:
+            return leads.select("value", "cells", F.least(level * weight, available).alias("quota"))
+        level, known = max(level, (budget - given) / pull), short
+
+
+def _margin(values: pa.Array, tokens: np.ndarray, target: Target, budget: float) -> Margin:
+    coded = values.dictionary_encode(null_encoding="encode")
+    numbers = coded.indices.to_numpy()
+    available = np.bincount(numbers, tokens)
+    if isinstance(target, Tempered):
+        weights = available.clip(1) ** target.exponent
+    else:
+        weights = np.array([target.get(value, 0.0) for value in coded.dictionary.to_pylist()])
+    return Margin(numbers, quotas_within(available, weights.clip(0), budget))
+
+
+def _drawing(leads: DataFrame, total: int, is_small: bool) -> Callable[[np.ndarray], np.ndarray]:
+    """The function from the contexts' factors to the tokens that each context then gives."""
+    part = max(total, 1) / _PARTS
+    collected = leads.drop("value").toArrow().to_batches() if is_small else []
+
+    def add(factors: np.ndarray, sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        cells = _cells(batch)
+        np.add.at(sums, cells.contexts, np.rint(cells.drawn(factors) / part).astype(np.int64))
+
+    def draw(factors: np.ndarray) -> np.ndarray:
+        if not is_small:
+            return part * tally(leads.drop("value"), partial(add, factors), factors.shape)
+        sums = np.zeros(len(factors), np.int64)
+        for batch in collected:
+            add(factors, sums, batch)
+        return part * sums
+
+    return draw
+
+
+def _scales(leads: DataFrame, factors: np.ndarray) -> DataFrame:
+    def work(batch: pa.RecordBatch) -> Columns:
+        return batch["value"], _cells(batch).scales(factors)
+
+    scaled = map_slices(leads, work, _schema(leads, "scale"))
+    return scaled.select(F.struct("value").alias("lead"), "scale")
+
+
+def _cells(leads: pa.RecordBatch) -> Cells:
+    contexts, tokens = (field.to_numpy() for field in leads["cells"].flatten().flatten())
+    rows = np.arange(len(leads)).repeat(leads["cells"].value_lengths())
+    return Cells(rows, contexts, tokens, leads["quota"].to_numpy())
+
+
+def _schema(leads: DataFrame, number: str) -> str:
+    return f"value {leads.schema['value'].dataType.simpleString()}, {number} double"

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm import queries
-from tallyline.llm.mixing import Tempered, mix, mix_documents, quotas_within, rake
+from tallyline.llm.mixing import Tempered, mix, mix_documents
+from tallyline.llm.raking import Cells, Margin, quotas_within, rake
 from tallyline.llm.topics import describe_documents
 from tests.comparing import assert_rows
 
@@ -19,15 +20,34 @@ def shares(mixed, facet, weight):
     return {value: tokens / sum(sums.values()) for value, tokens in sums.items()}
 
 
+def raked(cells, margin):
+    def draw(factors):
+        return np.bincount(cells.contexts, cells.drawn(factors), len(factors))
+
+    return cells.drawn(rake(draw, [margin], len(margin.values))) / cells.tokens
+
+
 def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
     tokens = np.array([400.0, 100, 200, 300])
     rows, columns = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
-    chances = rake(tokens, [(rows, np.array([50.0, 150])), (columns, np.array([100.0, 100]))])
+    cells = Cells(rows, columns, tokens, np.array([50.0, 150]))
+    chances = raked(cells, Margin(np.arange(2), np.array([100.0, 100])))
     assert np.bincount(rows, tokens * chances) == pytest.approx([50, 150])
     assert np.bincount(columns, tokens * chances) == pytest.approx([100, 100])
     assert chances[0] * chances[3] == pytest.approx(chances[1] * chances[2])
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_raking_recovers_known_probabilities_though_some_cells_give_all(seed):
+    chance = np.random.default_rng(seed)
+    rows, columns = np.divmod(np.arange(200), 5)
+    tokens = chance.integers(1, 1000, 200)
+    known = (chance.uniform(0.1, 1, 40)[rows] * np.linspace(0.2, 2, 5)[columns]).clip(max=1)
+    cells = Cells(rows, columns, tokens, np.bincount(rows, tokens * known))
+    margin = Margin(np.arange(5), np.bincount(columns, tokens * known))
+    assert known.max() == 1 and raked(cells, margin) == pytest.approx(known)
+
+
 def test_a_short_value_gives_all_and_the_others_make_up_the_rest():
     quotas = quotas_within(np.array([10.0, 500, 500, 500]), np.array([2.0, 1, 2, 0]), 310)
     assert quotas == pytest.approx([10, 100, 200, 0])
@@ -54,8 +74,27 @@ def test_contradicting_targets_meet_the_first(build):
     rows = build.table(ROWS, [(1, 100, "a", "en"), (2, 100, "b", "de"), (3, None, "b", "de")])
     mixed = mix(rows, {"source": {"a": 1, "b": 3}, "lang": {"en": 3, "de": 1}}, 0.4)
     assert_rows(mixed.select("doc_id", "probability"), [(1, 0.2), (2, 0.6), (3, 0.6)])
-    with pytest.raises(ValueError, match="more than 1 cells"):
-        mix(rows, {"source": Tempered(1)}, 0.5, max_cells=1)
+    with pytest.raises(ValueError, match="more than 1 contexts"):
+        mix(rows, {"source": Tempered(1), "lang": Tempered(1)}, 0.5, max_contexts=1)
+
+
+def test_one_facet_alone_with_a_value_that_falls_short(build):
+    rows = build.table(ROWS, [(1, 10, "a"), (2, 500, "b"), (3, 490, None), (4, -5, "c")])
+    mixed = mix(rows, {"source": Tempered(0)}, 0.5).select("doc_id", "probability")
+    assert_rows(mixed, [(1, 1.0), (2, 0.49), (3, 0.5), (4, 0.0)])
+
+
+def test_many_sources_are_raked_on_the_cluster_with_the_same_result(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id AS doc_id",
+        "1 + pmod(hash(id), 99) AS tokens",
+        "if(id % 3 = 0, NULL, pmod(hash(id, 1), 1500)) AS source",
+        "pmod(hash(id, 2), 5) < 2 AS lang",
+    )
+    targets = {"source": Tempered(0.9), "lang": Tempered(0)}
+    mixed = mix(rows, targets, 0.4, local_cells=100)
+    assert shares(mixed, "lang", F.col("probability")) == pytest.approx({True: 0.5, False: 0.5})
+    assert_rows(mixed, mix(rows, targets, 0.4))
 
 
 def test_the_corpus_meets_all_three_marginals(spark, data_dir, corpus):
