@@ -1,6 +1,7 @@
 """Main text of pages that are made up for the tests, some broken on purpose."""
 
 import html
+import random
 import re
 
 import pytest
@@ -113,6 +114,18 @@ def test_a_page_of_comments_alone_has_no_text():
     assert main_text(f"{MENU}<div id=comments><div class=content>{COMMENTS}</div></div>") == ""
 
 
+def test_random_markup_yields_only_its_own_words_in_order():
+    tags = "a article div form h1 h2 header li main p pre section span table td ul".split()
+    names = ["", "", "class=post", "class=sidebar", "id=comments", "role=main", "href=/"]
+    for chance in map(random.Random, range(3000)):
+        parts = [
+            chance.choice([f"<{tag} {chance.choice(names)}>", f"</{tag}>", f" {number} "])
+            for number, tag in enumerate(chance.choices(tags, k=chance.randrange(60)))
+        ]
+        words = main_text("".join(parts)).split()
+        assert words == [part.strip() for part in parts if part.strip() in words]
+
+
 def test_the_given_pages_yield_their_articles(spark, data_dir):
     def article(page):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
