@@ -1,7 +1,9 @@
 """A quality classifier: pooled word vectors, a two-layer network and a calibrated probability."""
 
 import io
+from array import array
 from dataclasses import astuple, dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import bounded_sample, texts
 from tallyline.llm.numerics import Adam
-from tallyline.llm.tasks import Columns, map_slices, matrix, text_function
+from tallyline.llm.tasks import Columns, map_slices, text_function
 from tallyline.llm.word_vectors import DIMENSIONS, hashed_words, learn_word_vectors
 from tallyline.plans.parallelism import spread
 from tallyline.sources.files import Folder
@@ -20,6 +22,7 @@ MAX_EXAMPLES = 40_000
 
 _FEATURES = 2 * DIMENSIONS + 2
 _WORDS_AT_ONCE = 2048
+_EXAMPLES_AT_ONCE = 5000
 _ECHO_COSINE = 0.95
 _HIDDEN_UNITS = 32
 _STEPS, _BATCH, _RATE = 1000, 256, 0.01
@@ -164,7 +167,10 @@ class QualityModel:
 def _examples(
     docs: DataFrame, labels: DataFrame, word_vectors: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of a bounded sample, in an order that no partitioning changes."""
+    """The features and labels of a bounded sample, in an order that no partitioning changes.
+
+    They are fetched a portion at a time, so that the JVM never holds the whole sample.
+    """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
     marks = marks.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality"))
     marks = marks.toDF("doc_id", "label").join(docs.select("doc_id").distinct(), "doc_id")
@@ -176,8 +182,14 @@ def _examples(
 
     described = map_slices(labelled, describe, "doc_id long, label int, features binary")
     once = described.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
-    examples = once.toArrow().sort_by("doc_id")
-    return matrix(examples["features"], "f4", _FEATURES), examples["label"].to_numpy()
+    portions = once.repartition(max(ceil(size / _EXAMPLES_AT_ONCE), 1))
+    ids, classes, content = array("q"), array("i"), bytearray()
+    for doc_id, label, features in portions.toLocalIterator():
+        ids.append(doc_id)
+        classes.append(label)
+        content += features
+    order = np.argsort(ids)
+    return np.frombuffer(content, "f4").reshape(-1, _FEATURES)[order], np.asarray(classes)[order]
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ DIMENSIONS = 64
 CONTEXT_WORDS = 2
 
 _NONZEROS = 4
+_VECTORS_AT_ONCE = 1024
 _BLANK, _LETTER, _SIGN = range(3)
 
 
@@ -62,8 +63,12 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     """
     contexts = tally(spread(texts(docs).select("text")), _add_contexts, (WORDS, DIMENSIONS))
     common = unit_rows(contexts.sum(axis=0, keepdims=True))
-    peculiar = unit_rows(contexts) - common * contexts.any(axis=1, keepdims=True)
-    return unit_rows(peculiar + unit_rows(index_vectors()) / 4).astype(np.float32)
+    vectors = np.empty((WORDS, DIMENSIONS), np.float32)
+    for start in range(0, WORDS, _VECTORS_AT_ONCE):
+        some = slice(start, start + _VECTORS_AT_ONCE)
+        peculiar = unit_rows(contexts[some]) - common * contexts[some].any(axis=1, keepdims=True)
+        vectors[some] = unit_rows(peculiar + unit_rows(index_vectors()[some]) / 4)
+    return vectors
 
 
 def _add_contexts(contexts: np.ndarray, batch: pa.RecordBatch) -> None:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,18 @@ def test_words_of_like_contexts_get_like_vectors(documents):
     assert cat @ dog > 0.8 > 0.3 > cat @ run
 
 
+def test_word_vectors_are_learnt_without_many_copies_of_their_table(documents):
+    docs = documents([(1, prose(1, 50))])
+    word_vectors.learn_word_vectors(docs)
+    tracemalloc.start()
+    try:
+        vectors = word_vectors.learn_word_vectors(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * vectors.nbytes
+
+
 def test_pooling_covers_a_long_text_whole(monkeypatch):
     texts, vectors = pa.array([prose(1, 500)]), word_vectors.index_vectors()
     at_once = quality.pooled(texts, vectors)

@@ -25,6 +25,25 @@ def test_a_tally_merges_all_tasks_through_several_levels(spark, monkeypatch):
     assert tasks.tally(spark.range(100, numPartitions=9), add, (3,)).tolist() == [34, 33, 33]
 
 
+def test_a_large_tally_is_exact_and_arrives_in_small_pieces(spark, monkeypatch):
+    def add(total, batch):
+        ids = batch["id"].to_numpy()
+        np.add.at(total, (ids % 1001, ids % 500), ids - 2000)
+
+    def collect_and_measure(frame):
+        found = collect(frame)
+        sizes.extend(len(row.sums) for row in found)
+        return found
+
+    rows, expected = spark.range(5000, numPartitions=5), np.zeros((1001, 500), np.int64)
+    add(expected, pa.record_batch({"id": np.arange(5000)}))
+    collect, sizes = type(rows).collect, []
+    monkeypatch.setattr(type(rows), "collect", collect_and_measure)
+    monkeypatch.setattr(tasks, "_SUMS_PER_TASK", 3)
+    assert np.array_equal(tasks.tally(rows, add, expected.shape), expected)
+    assert max(sizes) < 100_000 and sum(sizes) <= expected.nbytes
+
+
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     few, many = (bounded_sample(spark.range(5000, numPartitions=n), "id", 50) for n in (1, 7))
     assert few.count() == 50
