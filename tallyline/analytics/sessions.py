@@ -10,9 +10,12 @@ from tallyline.operators.filters import not_null
 from tallyline.operators.joins import HOT_KEY_ROWS, HotKeys
 from tallyline.operators.timelines import extent, number_spells, spell_slot
 from tallyline.plans.lineage import checkpointed
+from tallyline.plans.parallelism import partitioned_by
 
 SESSION_GAP = timedelta(minutes=30)
 
+_LANES_PER_SLOT = 16
+
 
 def feed_sessions(
     feed: DataFrame, gap: timedelta = SESSION_GAP, hot_rows: int = HOT_KEY_ROWS
@@ -20,7 +23,7 @@ def feed_sessions(
     """One row per session, numbered per user; only a pause longer than ``gap`` starts a new one.
 
     An ordinary user's events are shuffled once and sorted together. The accounts with the most
-    events take a longer way that spreads them over all tasks.
+    events take a longer way that spreads them over all tasks. A larger feed gets more tasks.
     """
     events = not_null(feed, "user_id", "time").select(
         "user_id",
@@ -33,19 +36,28 @@ def feed_sessions(
     )
     hot_users = HotKeys.measure(events, "user_id", hot_rows)
     usual, crowded = hot_users.split(events)
-    sessions = _measure(number_spells(usual, ["user_id"], gap, "session_no"))
-    return sessions.union(_measure(_number_by_slots(crowded, gap))) if hot_users.count else sessions
-
-
-def _number_by_slots(events: DataFrame, gap: timedelta) -> DataFrame:
-    """Find the sessions among time slots, and let the events' sums join them slot by slot."""
-    slotted = events.withColumn("slot", spell_slot("started_at", gap))
-    sums = measures.totals("events", "views", "likes")
-    slot_posts = slotted.groupBy("user_id", "slot", "post_id").agg(*extent(), *sums)
-    slot_posts = checkpointed(slot_posts)
-    slots = slot_posts.groupBy("user_id", "slot").agg(*extent())
-    numbered = number_spells(slots, ["user_id"], gap, "session_no")
-    return slot_posts.join(numbered.select("user_id", "slot", "session_no"), ["user_id", "slot"])
+    sessions = _measure(number_spells(usual, ["user_id"], gap, "session_no", feed.count()))
+    if not hot_users.count:
+        return sessions
+    return sessions.union(_measure(_number_by_slots(crowded, gap, hot_users.row_count)))
+
+
+def _number_by_slots(events: DataFrame, gap: timedelta, row_count: int) -> DataFrame:
+    """Find the sessions among time slots, and let the events' sums join them slot by slot.
+
+    A slot's posts are divided into lanes, so that one crowded slot is not joined in one task.
+    """
+    lane = F.pmod(F.xxhash64("post_id"), F.lit(_LANES_PER_SLOT))
+    slotted = events.withColumns({"slot": spell_slot("started_at", gap), "lane": lane})
+    place = ["user_id", "slot", "lane"]
+    by_post = partitioned_by(slotted, row_count, *place, "post_id").groupBy(*place, "post_id")
+    slot_posts = checkpointed(by_post.agg(*extent(), *measures.totals("events", "views", "likes")))
+    slot_posts = partitioned_by(slot_posts, row_count, *place)
+    spans = slot_posts.groupBy(*place).agg(*extent())
+    numbers = number_spells(spans, ["user_id"], gap, "session_no", row_count)
+    numbers = partitioned_by(numbers.select(*place, "session_no"), row_count, *place)
+    numbered = slot_posts.join(numbers, place)
+    return partitioned_by(numbered, row_count, "user_id", "session_no", "post_id")
 
 
 def _measure(numbered: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def possible_partners(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """All values of a key column that hold many rows, ``count`` of them.
+    """The key column's values that hold many rows: ``count`` of them, with ``row_count`` in all.
 
     They stay on the cluster: ``table`` has each one's hash and the number of ways to split it.
     """
@@ -54,6 +54,7 @@ class HotKeys:
     key_type: DataType | None = None
     table: DataFrame | None = None
     count: int = 0
+    row_count: int = 0
 
     @classmethod
     def of_sizes(cls, sizes: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
@@ -65,8 +66,9 @@ class HotKeys:
         tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ways = _SALTS_PER_TASK * F.least(F.ceil(F.max(size) / hot_rows), F.lit(tasks))
         hot = sizes.where(F.col(size) >= hot_rows).groupBy(F.xxhash64(key).alias(_HASH))
-        table = checkpointed(hot.agg(ways.cast("int").alias(_WAYS)))
-        return cls(key, sizes.schema[key].dataType, table, table.count())
+        table = checkpointed(hot.agg(ways.cast("int").alias(_WAYS), F.sum(size).alias("_rows")))
+        count, row_count = table.agg(F.count("*"), F.sum("_rows")).first()
+        return cls(key, sizes.schema[key].dataType, table.drop("_rows"), count, row_count or 0)
 
     @classmethod
     def measure(cls, many: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":

@@ -10,6 +10,7 @@ from tallyline.functions.calendar import interval, slot_start
 from tallyline.operators.filters import not_null
 from tallyline.operators.joins import HOT_KEY_ROWS, HotKeys
 from tallyline.plans.lineage import checkpointed
+from tallyline.plans.parallelism import partitioned_by
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _TICK = timedelta(microseconds=1)
@@ -69,12 +70,16 @@ def spell_slot(time: str, gap: timedelta) -> Column:
     return slot_start(time, max(gap, _TICK))
 
 
-def number_spells(spans: DataFrame, keys: Sequence[str], gap: timedelta, name: str) -> DataFrame:
+def number_spells(
+    spans: DataFrame, keys: Sequence[str], gap: timedelta, name: str, row_count: int | None = None
+) -> DataFrame:
     """Number each key's spells from 1: runs of spans with no pause longer than ``gap``.
 
     A span reaches from ``started_at`` to ``ended_at`` and may overlap others. A key's spans are
     sorted in one task, so reduce a hot key to one per ``spell_slot``, which the calendar bounds.
+    The number of tasks follows ``row_count``, a bound on the spans; without it they are counted.
     """
+    spans = partitioned_by(spans, spans.count() if row_count is None else row_count, *keys)
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("started_at") <= reached + interval(gap)

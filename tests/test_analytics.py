@@ -19,6 +19,7 @@ from tallyline.analytics import (
 )
 from tallyline.analytics.user_days import MEASURES, Received
 from tallyline.operators.filters import on_days
+from tallyline.plans import parallelism
 from tallyline.sources.inputs import load, load_events
 from tests import brute_force
 from tests.building import at, like, message, on, view
@@ -162,6 +163,23 @@ def test_hot_accounts_get_the_same_sessions(spark, awkward_dir, gap):
     assert_rows(sessions.feed_sessions(feed, gap, hot_rows=12), sessions.feed_sessions(feed, gap))
 
 
+def test_a_larger_feed_is_cut_into_sessions_by_more_tasks(build, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 100)
+    feed = build.feed(*(view(n % 1000, n, "11-01") for n in range(2000)))
+    by_task = sessions.feed_sessions(feed).groupBy(F.spark_partition_id()).sum("events")
+    shares = [share for _, share in by_task.collect()]
+    assert sum(shares) == 2000 and max(shares) < 200
+
+
+def test_a_crowded_slot_stays_one_session_over_many_tasks(build, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 50)
+    burst = [view(1, n % 200, f"11-01 10:{n % 30:02}") for n in range(600)]
+    feed = build.feed(*burst, like(1, 7, "11-01 10:59"), view(1, None, "11-01 11:30"))
+    first = (1, 1, at("11-01 10:00"), at("11-01 10:59"), 601, 200, 600, 1)
+    second = (1, 2, at("11-01 11:30"), at("11-01 11:30"), 1, 0, 1, 0)
+    assert_rows(sessions.feed_sessions(feed, hot_rows=100), [first, second])
+
+
 def test_at_equal_times_the_larger_id_replies(build):
     messages = build.messages(
         message(2, 1, "11-01 10:00"),
