@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyline.analytics.posts import reactions
 from tallyline.functions import measures
 from tallyline.functions.calendar import interval, seconds_between, slot_start
-from tallyline.operators.joins import join_null_safe, possible_partners
+from tallyline.operators.joins import possible_partners
 from tallyline.plans.lineage import staged
+from tallyline.plans.parallelism import partitioned_by
 from tallyline.schemas import FEED_EVENT, LONG, STRING, TIME, record
 from tallyline.sources.tables import BatchLog, ByDay, Sizes
 from tallyline.streaming.arrivals import StreamJob, log_batch
@@ -21,11 +22,20 @@ _REACTIONS = record(user_id=LONG, post_id=LONG, action=STRING, time=TIME)
 
 
 def _add_unseen(log: BatchLog, batch: str, rows: DataFrame) -> Sizes:
-    """Add the distinct rows that no other batch brought. A copy can only lie in a row's own day."""
-    days = log.sizes_of(rows)
-    others = log.read(days).where(F.col("batch") != batch)
-    seen = possible_partners(others, rows, rows.columns, sum(days.values()))
-    log_batch(log, batch, join_null_safe(rows.distinct(), seen, rows.columns, "left_anti"), days)
+    """Add the distinct rows that no other batch brought. A copy can only lie in a row's own day.
+
+    New and stored rows meet in one shuffle, whose number of tasks follows their number.
+    """
+    days, columns = log.sizes_of(rows), rows.columns
+    arriving = sum(days.values())
+    others = log.read(days).where(F.col("batch") != batch).select(*columns)
+    seen = possible_partners(others, rows, columns, arriving)
+    # Stored rows are distinct, so narrowing leaves no more of them than there are new rows.
+    row_count = arriving + (others.count() if seen is others else arriving)
+    both = rows.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
+    copies = partitioned_by(both, row_count, *columns).groupBy(*columns)
+    unseen = copies.agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+    log_batch(log, batch, unseen, days)
     return days
 
 

@@ -5,9 +5,12 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.analytics.slices import daily_slices
 from tallyline.collector.site import Site
+from tallyline.operators import joins
+from tallyline.plans import parallelism
 from tallyline.streaming.arrivals import arrivals
 from tallyline.streaming.conversations import Conversations
 from tallyline.streaming.counters import ActivityWindows, PostCounters
@@ -162,6 +165,26 @@ def test_events_delivered_again_are_recognised(spark, build, deliver, target):
     assert_rows(stored, build.feed(*known, new).drop("loaded_at"))
 
 
+@pytest.mark.parametrize("most_hashes", [0, joins.MAX_BROADCAST_HASHES])
+def test_a_larger_batch_is_rid_of_copies_by_more_tasks(
+    spark, build, target, monkeypatch, most_hashes
+):
+    def measure_and_add(batch, rows, sizes):
+        shares.extend(share for _, share in rows.groupBy(F.spark_partition_id()).count().collect())
+        add(batch, rows, sizes)
+
+    job = DistinctFeed(spark, target)
+    add, shares = job.table.add, []
+    monkeypatch.setattr(job.table, "add", measure_and_add)
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", most_hashes)
+    events = [view(None, None, None), *(view(n, n, "11-01") for n in range(1599))]
+    job.absorb(job.prepare(build.feed(*events[:800], *events[:50])), "0")
+    job.absorb(job.prepare(build.feed(*events, *events[-50:])), "1")
+    assert_rows(job.result(), build.feed(*events).drop("loaded_at"))
+    assert sum(shares) == 1600 and max(shares) < 150
+
+
 def test_views_and_likes_match_in_either_order_and_across_midnight(spark, build, deliver, target):
     first = build.feed(
         like(1, 1, "11-02 00:10"),
