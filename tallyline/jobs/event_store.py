Read each delivery once in event_store_load

Symptom: Landing a delivery scanned it three times: to count its days, to write the timed rows, and to pick out the few rows without time.
Evidence: On 7.4 million input rows, event_store_load read 103,423,166 rows in 30 scans and 61 stages; each quarantine scan decoded every column to keep about one row in a thousand of the delivery.
Fix: Write the delivery once, by day, to a hidden draft, count the days there, and move the day folders into the table and the quarantine. Files left by a stopped try are still overwritten by Spark, and the stored layout is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 790 -> 639 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 4.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2521 -> 1999 s, shuffle 12.11 -> 12.11 GB, spill 0.00 -> 0.00 GB, read 51.10 -> 23.81 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 761 -> 573 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 3.96 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -35,15 +35,17 @@ class EventStore:
         rows = checked(rows, self.name)
         if self.events.has_applied(delivery):
             return
-        days = self.events.sizes_of(rows)
-        untimed = {None: days.pop(None)} if None in days else {}
-        concurrently(
-            rows.sparkSession,
-            [
-                lambda: self.events.add(delivery, rows.where(F.isnotnull("time")), days),
-                lambda: self.quarantine.add(delivery, rows.where(F.isnull("time")), untimed),
-            ],
-        )
+        # One pass over the delivery writes the files of both tables.
+        with self.events.drafted(delivery, rows) as draft:
+            days = self.events.sizes_of(draft.read())
+            untimed = {None: days.pop(None)} if None in days else {}
+            concurrently(
+                rows.sparkSession,
+                [
+                    lambda: self.events.take(delivery, draft, days),
+                    lambda: self.quarantine.take(delivery, draft, untimed),
+                ],
+            )
         self.events.mark_applied(delivery, days)
 
     def summary(self) -> DataFrame:

@@ -24,11 +24,12 @@ class Folder:
         """Whether a file or folder of this name is present."""
         return self._fs.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder."""
-        if not self._fs.exists(self._root):
+    def names(self, subfolder: str | None = None) -> list[str]:
+        """The names directly inside the folder, or inside one of its subfolders."""
+        folder = self._entry(subfolder) if subfolder else self._root
+        if not self._fs.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))
 
     def size_of(self, name: str) -> int:
         """The bytes of a file, or of all files within a folder."""
@@ -69,6 +70,13 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move a file or subfolder to the same place within ``target``, where it is not yet."""
+        place = target._entry(name)
+        self._fs.mkdirs(place.getParent())
+        if self._fs.exists(place) or not self._fs.rename(self._entry(name), place):
+            raise OSError(f"cannot move {name} from {self.path} to {target.path}")
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The name of a new subfolder, removed when the block succeeds and kept if it fails."""

@@ -1,14 +1,15 @@
 """Typed, partitioned Parquet tables that a job can write again after a stop.
 
-A table is a plain folder of Parquet files. All writing is Spark's overwrite of single partitions,
-so only those that a job touches are listed, read or replaced. A table has one writer at a time,
-and only the writer opens it as a ``Table``.
+A table is a plain folder of Parquet files. Single partitions are overwritten by Spark or moved in
+from a draft, so only those that a job touches are listed, read or replaced. A table has one writer
+at a time, and only the writer opens it as a ``Table``.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -215,22 +216,25 @@ class Table:
         self._overwrite(rows.select(*self.schema.names), self.sizes_of(rows), covering)
 
     def _overwrite(self, rows: DataFrame, sizes: Sizes, covering: Iterable[Partition] = ()) -> None:
-        """Small partitions become one file each; with any large one, Spark splits them by size."""
         if sizes:
-            column = self.partitioning.name
-            placed = rows.withColumn(column, self.partitioning.value())
-            if max(sizes.values()) > _ROWS_FOR_ONE_TASK:
-                placed = placed.hint("rebalance", column)
-            else:
-                tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
-                placed = placed.repartition(tasks, column)
-            writer = placed.write.partitionBy(*self._layout)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+            self._write(rows, sizes)
             _log.info("%s: %d partitions are up to date", self.path, len(sizes))
         for name in map(self._folder_name, set(covering) - set(sizes)):
             if self._folder.has(name):
                 self.read([]).drop(*self._layout).write.parquet(f"{self.path}/{name}", "overwrite")
 
+    def _write(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
+        """Partitions known to be small become one file each; else Spark splits them by size."""
+        column = self.partitioning.name
+        placed = rows.withColumn(column, self.partitioning.value())
+        if sizes is None or max(sizes.values()) > _ROWS_FOR_ONE_TASK:
+            placed = placed.hint("rebalance", column)
+        else:
+            tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+            placed = placed.repartition(tasks, column)
+        writer = placed.write.partitionBy(*self._layout)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+
     def _folder_name(self, partition: Partition) -> str:
         return f"{self.partitioning.name}={self._format(partition)}"
 
@@ -269,10 +273,39 @@ class BatchLog(Table):
     def add(self, batch: str, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add a batch, in place of any earlier try at it.
 
-        Rows that are costly to compute twice should come with the ``sizes_of`` their source.
+        The rows are computed once. Given the ``sizes_of`` them or of their source, an empty batch
+        starts no job, and the partitions of a small one are written side by side.
         """
         typed = conform(rows.withColumn("batch", F.lit(batch)), self.schema, self.path)
-        self._overwrite(typed, self.sizes_of(typed) if sizes is None else sizes)
+        if sizes is None:
+            self._write(typed)
+        else:
+            self._overwrite(typed, sizes)
+
+    @contextmanager
+    def drafted(self, batch: str, rows: DataFrame) -> Iterator["BatchLog"]:
+        """A log of just this batch, hidden from readers, for the length of a block."""
+        with self._changes.staging() as name:
+            path, subfolders = f"{self._changes.path}/{name}", self._layout[1:-1]
+            draft = BatchLog(self.spark, path, self.schema, self.partitioning, subfolders)
+            draft.add(batch, rows)
+            yield draft
+
+    def take(self, batch: str, draft: "BatchLog", sizes: Sizes) -> None:
+        """Add the given partitions of a ``drafted`` batch by moving its files here.
+
+        Where an earlier try at the batch left files, the rows are written over those instead.
+        """
+        tried = {}
+        for partition, size in sizes.items():
+            names = draft._batch_folders(partition)
+            if any(map(self._folder.has, names)):
+                tried[partition] = size
+            else:
+                for name in names:
+                    draft._folder.move(name, self._folder)
+        self.add(batch, draft.read(tried), tried)
+        _log.info("%s: batch %s is in %d partitions", self.path, batch, len(sizes))
 
     def current(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """What all batches come to together."""
@@ -299,6 +332,13 @@ class BatchLog(Table):
         unnamed = rows.drop("batch")
         return self._combine(unnamed).select(*unnamed.columns)
 
+    def _batch_folders(self, partition: Partition) -> list[str]:
+        """The folders that hold a partition's files, as paths within the table."""
+        paths = [self._folder_name(partition)]
+        for _ in self._layout[1:]:
+            paths = [f"{path}/{name}" for path in paths for name in self._folder.names(path)]
+        return paths
+
     def _surplus_batches(self, partition: Partition) -> list[str]:
         """A partition's batches if it is due. That pays once the largest is not most of it."""
         folder = Folder(self.spark, f"{self.path}/{self._folder_name(partition)}")

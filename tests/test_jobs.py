@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.analytics.slices import daily_slices
 from tallyline.analytics.user_days import Received
@@ -13,6 +14,7 @@ from tallyline.jobs.export_ingest import ExportIngest, arriving_lines
 from tallyline.jobs.user_profiles import UserProfiles
 from tallyline.schemas import SchemaError
 from tallyline.sources import exports
+from tallyline.sources.files import Folder
 from tallyline.sources.inputs import load
 from tallyline.sources.tables import BatchLog, Table
 from tests.building import at, data_files, like, message, on, stopping_at, view
@@ -176,6 +178,59 @@ def test_a_delivery_is_stored_once_and_late_rows_join_their_day(spark, build, ta
     assert_rows(store.quarantine.read().drop("batch"), build.feed(november[2]))
 
 
+def test_a_delivery_is_read_once(spark, build, target):
+    def count_row():
+        rows_read.add(1)
+        return True
+
+    rows_read = spark.sparkContext.accumulator(0)
+    rows = build.feed(view(1, 1, "10-31"), view(1, 1, "11-01"), view(1, 1, None))
+    counted = rows.where(F.udf(count_row, "boolean").asNondeterministic()())
+    EventStore(spark, target, "feed_actions").land("one", counted)
+    assert rows_read.value == 3
+
+
+@pytest.mark.parametrize("times", [[], [None], ["11-01"], ["10-01 02:30", "11-01", None]])
+def test_odd_deliveries_are_stored_unchanged(spark, build, target, times):
+    rows = [view(user, None, time, os=None) for time in times for user in (1, 1, None)]
+    store, name = EventStore(spark, target, "feed_actions"), "a/b: 100%"
+    store.land(name, build.feed(*rows))
+    named = build.feed(*rows).withColumn("batch", F.lit(name))
+    assert_rows(store.events.read(), named.where(F.isnotnull("time")))
+    assert_rows(store.quarantine.read(), named.where(F.isnull("time")))
+    days = [on(time) for time in times if time]
+    assert sorted(store.events.touched_by(name)) == store.events.partitions() == days
+    assert not list(Path(target).glob("*/_changes/staged-*"))
+
+
+def test_days_of_the_far_past_and_future_get_their_rows(spark, build, target):
+    times = [at("10-10").replace(year) for year in (1, 999, 1582, 9999)]
+    rows = build.feed(*(view(1, 1, None) | {"time": time} for time in times))
+    store = EventStore(spark, target, "feed_actions")
+    store.land("one", rows)
+    assert store.events.partitions() == [time.date() for time in times]
+    assert store.events.read().count() == 4
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [(Table, "sizes_of"), (Folder, "move", 2), (Table, "mark_applied")],
+    ids=["drafted", "half moved", "moved"],
+)
+def test_a_stopped_delivery_is_replaced_by_the_next_try(spark, build, target, stop):
+    def delivery(user):
+        return build.feed(*(view(user, 1, time) for time in ("10-31", "11-01", None)))
+
+    store = EventStore(spark, target, "feed_actions")
+    store.land("one", delivery(1))
+    with stopping_at(*stop):
+        store.land("two", delivery(2))
+    assert load(spark, target, "feed_actions").where(F.isnull("time")).isEmpty()
+    store.land("two", delivery(3))
+    stored = store.events.read().union(store.quarantine.read())
+    assert_rows(stored.drop("batch"), delivery(1).union(delivery(3)))
+
+
 def test_export_files_are_loaded_once_and_every_line_is_accounted_for(spark, tmp_path, target):
     # The second file's first lines are corrupted on purpose for the test.
     valid = "1\t2\tview\t2023-11-01 10:00:00\t1\t20\t\tads"
