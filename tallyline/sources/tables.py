@@ -15,7 +15,7 @@ from datetime import date
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,7 +76,8 @@ class Table:
 
     ``subfolders`` names columns that divide each partition further. Writing then replaces only
     the subfolders that get rows, which makes a named batch safe to write twice. ``settings`` are
-    choices that give the rows their meaning, and are as fixed as the shape.
+    choices that give the rows their meaning, and are as fixed as the shape. New files are
+    ``sorted_by`` the given columns, so that a filter on those skips the pages it does not need.
     """
 
     def __init__(
@@ -87,6 +88,7 @@ class Table:
         partitioning: ByDay | ByHash,
         subfolders: Sequence[str] = (),
         settings: Mapping[str, str] | None = None,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema
@@ -96,6 +98,7 @@ class Table:
         self.path = self._folder.path
         self._changes = Folder(spark, f"{self.path}/_changes")
         self._layout = [partitioning.name, *subfolders]
+        self._sorted_by = sorted_by
         self._create_or_check(settings or {})
         self._finish_pending_change()
 
@@ -232,9 +235,15 @@ class Table:
         else:
             tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
             placed = placed.repartition(tasks, column)
-        writer = placed.write.partitionBy(*self._layout)
+        writer = self._writer(placed, self._layout)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 
+    def _writer(self, rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+        """Spark sorts by the folders anyway, so ordering their files needs no second sort."""
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*folders, *self._sorted_by)
+        return rows.write.partitionBy(*folders)
+
     def _folder_name(self, partition: Partition) -> str:
         return f"{self.partitioning.name}={self._format(partition)}"
 
@@ -265,10 +274,11 @@ class BatchLog(Table):
         partitioning: ByDay | ByHash,
         subfolders: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self._combine = combine
-        with_batch = extended(schema, batch=STRING)
-        super().__init__(spark, path, with_batch, partitioning, [*subfolders, "batch"])
+        with_batch, folders = extended(schema, batch=STRING), [*subfolders, "batch"]
+        super().__init__(spark, path, with_batch, partitioning, folders, sorted_by=sorted_by)
 
     def add(self, batch: str, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add a batch, in place of any earlier try at it.
@@ -287,7 +297,8 @@ class BatchLog(Table):
         """A log of just this batch, hidden from readers, for the length of a block."""
         with self._changes.staging() as name:
             path, subfolders = f"{self._changes.path}/{name}", self._layout[1:-1]
-            draft = BatchLog(self.spark, path, self.schema, self.partitioning, subfolders)
+            shape = self.schema, self.partitioning, subfolders
+            draft = BatchLog(self.spark, path, *shape, sorted_by=self._sorted_by)
             draft.add(batch, rows)
             yield draft
 
@@ -357,7 +368,7 @@ class BatchLog(Table):
             value = F.lit(self._format(partition)).try_cast(self.partitioning.kind)
             own = rows.where(F.col(column).eqNullSafe(value)).drop(column).hint("rebalance")
             path = f"{self.path}/{self._folder_name(partition)}"
-            writer = own.write.partitionBy(*subfolders).option("partitionOverwriteMode", "static")
+            writer = self._writer(own, subfolders).option("partitionOverwriteMode", "static")
             writer.parquet(path, "overwrite")
 
         concurrently(self.spark, [partial(replace, partition) for partition in covering])

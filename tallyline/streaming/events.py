@@ -59,7 +59,10 @@ class LikedViews(StreamJob):
         self, spark: SparkSession, target: str, within: timedelta = timedelta(minutes=30)
     ) -> None:
         super().__init__(BatchLog(spark, target, LIKED_VIEWS, ByDay(of="view_time")))
-        self._reactions = self._memory("reactions", _REACTIONS, ByDay(of="time"))
+        # Views and likes are read back separately; in this order each scan skips the other's pages.
+        self._reactions = self._memory(
+            "reactions", _REACTIONS, ByDay(of="time"), sorted_by=["action"]
+        )
         self._within = within
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -67,14 +70,15 @@ class LikedViews(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: str) -> None:
         """A match belongs to the batch that brought the later of its two rows."""
+        # Listed before the batch adds its own days: if none is near, Spark plans only one join.
+        stored = self._reactions.partitions()
         touched = _add_unseen(self._reactions, batch, rows)
         reach = self._within + timedelta(days=1)
-        stored = self._reactions.partitions()
         nearby = [day for day in stored if any(abs(day - other) < reach for other in touched)]
-        known = self._reactions.read(nearby)
         is_new = F.col("batch") == batch
-        new = known.where(is_new)
-        old = possible_partners(known.where(~is_new), new, _SUBJECT, sum(touched.values()))
+        new = self._reactions.read(touched).where(is_new)
+        earlier = self._reactions.read(nearby).where(~is_new)
+        old = possible_partners(earlier, new, _SUBJECT, sum(touched.values()))
         with staged(self._match(new, new.union(old)).union(self._match(old, new))) as matches:
             log_batch(self.table, batch, matches)
 

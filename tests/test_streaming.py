@@ -4,6 +4,7 @@ import os
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from tallyline.analytics.slices import daily_slices
 from tallyline.collector.site import Site
 from tallyline.operators import joins
 from tallyline.plans import parallelism
+from tallyline.plans.lineage import staged
+from tallyline.sources import tables
 from tallyline.streaming.arrivals import arrivals
 from tallyline.streaming.conversations import Conversations
 from tallyline.streaming.counters import ActivityWindows, PostCounters
@@ -207,6 +210,46 @@ def test_views_and_likes_match_in_either_order_and_across_midnight(spark, build,
     assert_rows(deliver(LikedViews(spark, target), "feed_actions", first, second), expected)
 
 
+def test_a_batch_far_from_stored_days_reads_its_views_and_likes_back_once(
+    spark, build, target, monkeypatch
+):
+    def count_scans_and_stage(matches):
+        scans.append(matches._jdf.queryExecution().executedPlan().toString().count("FileScan"))
+        return staged(matches)
+
+    job, scans, days = LikedViews(spark, target), [], ["11-01", "11-09"]
+    monkeypatch.setattr("tallyline.streaming.events.staged", count_scans_and_stage)
+    for day in days:
+        job.absorb(job.prepare(build.feed(view(1, 1, day), like(1, 1, day))), day)
+    assert_rows(job.result(), [(1, 1, at(day), at(day), 0) for day in days])
+    assert scans == [2, 2]
+
+
+def test_remembered_likes_lie_apart_from_views_also_after_compaction(
+    spark, build, target, monkeypatch
+):
+    monkeypatch.setattr(tables, "FEW_BATCHES", 2)
+    job = LikedViews(spark, target)
+    for post in range(3):
+        rows = (react(user, post, "11-01") for user in range(20) for react in (view, like))
+        job.absorb(job.prepare(build.feed(*rows)), str(post))
+    files = data_files(f"{target}/_stream/reactions")
+    assert {file.parent.name for file in files} == {"batch=(compacted)", "batch=2"}
+    for file in files:
+        actions = pq.ParquetFile(file).read()["action"].to_pylist()
+        assert actions == sorted(actions)
+    assert job.result().count() == 60
+
+
+def test_incomplete_and_repeated_reactions_add_no_match(spark, build, deliver, target):
+    places = [(1, 1, "11-01"), (None, 1, "11-01"), (1, None, "11-01"), (1, 1, None)]
+    rows = [react(*place) for place in places for react in (view, like)]
+    rows += [view(1, 1, "11-01 00:01", action=action) for action in (None, "", "LIKE")]
+    portions = build.feed(), build.feed(*rows, *rows), build.feed(*rows)
+    stored = deliver(LikedViews(spark, target), "feed_actions", *portions)
+    assert_rows(stored, [(1, 1, at("11-01"), at("11-01"), 0)])
+
+
 def test_a_late_message_bridges_two_conversations(spark, build, deliver, target):
     first = build.messages(
         message(1, 2, "11-01 23:20"), message(2, 1, "11-02 00:20"), message(3, 3, "11-01")
