@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.plans.lineage import staged
-from tallyline.plans.parallelism import concurrently
+from tallyline.plans.parallelism import TASK, concurrently
 from tallyline.schemas import DATE, INT, STRING, SchemaError, conform, extended
 from tallyline.sources.files import Folder
 
@@ -227,10 +227,15 @@ class Table:
                 self.read([]).drop(*self._layout).write.parquet(f"{self.path}/{name}", "overwrite")
 
     def _write(self, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Partitions known to be small become one file each; else Spark splits them by size."""
+        """Partitions known to be small become one file each; else Spark splits them by size.
+
+        Rows with a ``TASK`` were dealt out by partition already, and are written where they are.
+        """
         column = self.partitioning.name
         placed = rows.withColumn(column, self.partitioning.value())
-        if sizes is None or max(sizes.values()) > _ROWS_FOR_ONE_TASK:
+        if TASK in rows.columns:
+            placed = placed.drop(TASK)
+        elif sizes is None or max(sizes.values()) > _ROWS_FOR_ONE_TASK:
             placed = placed.hint("rebalance", column)
         else:
             tasks = min(len(sizes), self.spark.sparkContext.defaultParallelism)
@@ -286,7 +291,7 @@ class BatchLog(Table):
         The rows are computed once. Given the ``sizes_of`` them or of their source, an empty batch
         starts no job, and the partitions of a small one are written side by side.
         """
-        typed = conform(rows.withColumn("batch", F.lit(batch)), self.schema, self.path)
+        typed = conform(rows.withColumn("batch", F.lit(batch)), self.schema, self.path, (TASK,))
         if sizes is None:
             self._write(typed)
         else:

@@ -1,5 +1,6 @@
 """Streams that pass rows on: distinct feed events, and views matched with their likes."""
 
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tallyline.functions import measures
 from tallyline.functions.calendar import interval, seconds_between, slot_start
 from tallyline.operators.joins import possible_partners
 from tallyline.plans.lineage import staged
-from tallyline.plans.parallelism import partitioned_by
+from tallyline.plans.parallelism import Groups, partitioned_by
 from tallyline.schemas import FEED_EVENT, LONG, STRING, TIME, record
 from tallyline.sources.tables import BatchLog, ByDay, Sizes
 from tallyline.streaming.arrivals import StreamJob, log_batch
@@ -24,16 +25,19 @@ _REACTIONS = record(user_id=LONG, post_id=LONG, action=STRING, time=TIME)
 def _add_unseen(log: BatchLog, batch: str, rows: DataFrame) -> Sizes:
     """Add the distinct rows that no other batch brought. A copy can only lie in a row's own day.
 
-    New and stored rows meet in one shuffle, whose number of tasks follows their number.
+    New and stored rows meet in one shuffle, whose number of tasks follows their number. A large
+    batch is written by those same tasks, unless mostly stored rows would leave their files small.
     """
     days, columns = log.sizes_of(rows), rows.columns
     arriving = sum(days.values())
     others = log.read(days).where(F.col("batch") != batch).select(*columns)
     seen = possible_partners(others, rows, columns, arriving)
     # Stored rows are distinct, so narrowing leaves no more of them than there are new rows.
-    row_count = arriving + (others.count() if seen is others else arriving)
+    sizes = Counter(days) + Counter(log.sizes_of(others) if seen is others else days)
+    by_day = Groups(log.partitioning.value(), sizes) if 2 * arriving > sizes.total() else None
     both = rows.withColumn("is_new", F.lit(True)).union(seen.withColumn("is_new", F.lit(False)))
-    copies = partitioned_by(both, row_count, *columns).groupBy(*columns)
+    both = partitioned_by(both, sizes.total(), *columns, stored_in=by_day)
+    copies = both.groupBy(*both.drop("is_new").columns)
     unseen = copies.agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
     log_batch(log, batch, unseen, days)
     return days

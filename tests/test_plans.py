@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyline.analytics import kpis, sessions
 from tallyline.catalog import named_queries
 from tallyline.jobs.event_store import EventStore
-from tallyline.plans import lineage
-from tallyline.plans.parallelism import concurrently, kept_by, spread
+from tallyline.plans import lineage, parallelism
+from tallyline.plans.parallelism import Groups, concurrently, kept_by, partitioned_by, spread
 from tallyline.sources.files import Folder
 from tallyline.sources.inputs import load
 from tests.building import at, on, view
@@ -98,6 +98,14 @@ def test_only_narrow_scans_are_spread(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
+@pytest.mark.parametrize("needed, tasks", [(101, 101), (200, 200), (1000, 2000)])
+def test_dealing_by_groups_does_not_make_a_shuffle_buffer_its_rows(spark, needed, tasks):
+    row_count = needed * parallelism.ROWS_PER_TASK
+    groups = Groups(F.col("id"), {0: row_count})
+    dealt = partitioned_by(spark.range(1), row_count, "id", stored_in=groups)
+    assert dealt.rdd.getNumPartitions() == tasks
+
+
 def test_rows_kept_by_a_key_are_not_shuffled_again(spark):
     with kept_by(spark.range(100, numPartitions=3), "id") as kept:
         kept.count()

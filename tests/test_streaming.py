@@ -1,11 +1,13 @@
 """Streaming jobs on arriving files, with late rows and a replayed batch in every test."""
 
 import os
+import re
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyline.analytics.slices import daily_slices
@@ -188,6 +190,50 @@ def test_a_larger_batch_is_rid_of_copies_by_more_tasks(
     assert sum(shares) == 1600 and max(shares) < 150
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Shrinks what counts as a large batch. Returns how many rows fill a task on every core."""
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    return 200 * spark.sparkContext.defaultParallelism
+
+
+def test_a_large_batch_is_shuffled_once_and_its_busiest_day_is_split(
+    spark, build, target, monkeypatch, small_tasks
+):
+    def note_plan_and_write(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return DataFrameWriter(rows)
+
+    times = ["11-01", "11-02", "11-02", "11-02", None]
+    feed = build.feed(*(view(1, post, times[post % 5]) for post in range(2 * small_tasks)))
+    job, plans = DistinctFeed(spark, target), []
+    monkeypatch.setattr(type(feed), "write", property(note_plan_and_write))
+    job.absorb(job.prepare(feed), "0")
+    assert_rows(job.result(), feed.drop("loaded_at"))
+    assert len(re.findall(r"\bExchange ", "".join(plans))) == 1
+    file_rows = [pq.read_metadata(file).num_rows for file in data_files(target)]
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    assert max(file_rows) < 150 and len(file_rows) < tasks + len(set(times))
+
+
+@pytest.mark.parametrize(
+    "times",
+    [[None], [None, at("10-01 02:30"), at("11-01"), at("10-10").replace(1582)]],
+    ids=["without time", "odd days"],
+)
+def test_large_batches_keep_each_odd_event_once(spark, build, deliver, target, small_tasks, times):
+    def events(posts):
+        rows = (view(None, post, None, os=name) for post in posts for name in (None, "", "iOS"))
+        return [row | {"time": time} for row in rows for time in times]
+
+    known, new = events([None, -1]), events(range(small_tasks // 2))
+    first = build.feed(*known, *known[:1] * small_tasks)
+    second = build.feed(*known, *new, *new[:50])
+    stored = deliver(DistinctFeed(spark, target), "feed_actions", first, build.feed(), second)
+    assert_rows(stored, build.feed(*known, *new).drop("loaded_at"))
+
+
 def test_views_and_likes_match_in_either_order_and_across_midnight(spark, build, deliver, target):
     first = build.feed(
         like(1, 1, "11-02 00:10"),
